@@ -1,0 +1,111 @@
+"""Prepare each advisor's report message. Sending is left to a mailer that reads the outbox."""
+
+from __future__ import annotations
+
+import html
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.functions.columns import named
+from rollbook.functions.dates import date_literal
+from rollbook.functions.text import enclose, html_escape
+from rollbook.operators.counts import cumulative_status_counts, ensure_statuses
+from rollbook.operators.pivot import column_under, value_columns
+from rollbook.operators.records import STUDENT_COLUMNS, advisor_names, homeroom_records
+from rollbook.options import InvalidOption, ReportOptions, ReportWindow
+from rollbook.sources.schemas import DISPLAY_NAMES
+from rollbook.sources.stored import StoredTable
+from rollbook.sources.tables import Tables
+
+SUBJECT = "Homeroom attendance"
+TEMPLATE = """\
+<!DOCTYPE html>
+<html>
+<head><meta charset="utf-8"><title>${subject}</title></head>
+<body>
+<h1>${subject}</h1>
+<p>Dear ${advisor},</p>
+<p>These are your students' homeroom marks from ${start_date} to ${end_date}.</p>
+${table}
+</body>
+</html>
+"""
+
+
+def _render(template: str, fields: Mapping[str, Column]) -> Column:
+    """Fill each ``${name}`` of the template. What the fields hold is never read as a template."""
+    pieces = re.split(r"\$\{(\w+)\}", template)
+    if unknown := set(pieces[1::2]) - set(fields):
+        raise InvalidOption(f"The template has unknown fields: {', '.join(sorted(unknown))}")
+    return F.concat(*(fields[p] if at % 2 else F.lit(p) for at, p in enumerate(pieces)))
+
+
+def _advisor_tables(counts: DataFrame, absent_status: str) -> DataFrame:
+    """Per advisor: totals, and an HTML ``table`` with one line per student, most absences first."""
+    statuses = value_columns(counts)
+    absences = named(column_under(counts, absent_status))
+    numbers = F.array(*(named(status.name) for status in statuses))
+    texts = [html_escape(F.col(column)) for column in STUDENT_COLUMNS]
+    cells = F.concat_ws("</td><td>", *texts, numbers.cast("array<string>"))
+    line = F.struct(
+        (-absences).alias("absences"),
+        (-F.col("grade_num").cast("long")).alias("grade"),
+        enclose("<tr><td>", cells, "</td></tr>").alias("html"),
+    )
+    headers = [DISPLAY_NAMES[column] for column in STUDENT_COLUMNS]
+    headers += [status.metadata["header"] for status in statuses]
+    head = "".join(f"<th>{html.escape(header)}</th>" for header in headers)
+    lines = F.array_join(F.sort_array(F.collect_list(line))["html"], "\n")
+    return counts.groupBy("advisor_id").agg(
+        F.count("*").alias("report_rows"),
+        F.sum(F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)).alias("marks"),
+        F.sum(absences).alias("absent_marks"),
+        enclose(f"<table>\n<tr>{head}</tr>\n", lines, "\n</table>").alias("table"),
+    )
+
+
+def advisor_digests(
+    tables: Tables, options: ReportOptions, subject: str = SUBJECT, template: str = TEMPLATE
+) -> DataFrame:
+    """One HTML message per advisor, with the status counts of their own students only.
+
+    The template may use ``${subject}``, ``${advisor}``, ``${start_date}``, ``${end_date}`` and
+    ``${table}``. Names and statuses are escaped.
+    """
+    start, end, _ = options.window
+    records = homeroom_records(tables, *options.window, extra=["advisor_id"])
+    counts = cumulative_status_counts(
+        records, ["advisor_id", *STUDENT_COLUMNS], absent_status=options.absent_status
+    )
+    advisors = _advisor_tables(ensure_statuses(counts, options.manual_statuses), options.absent_status)
+    fields = {
+        "subject": F.lit(html.escape(subject)),
+        "advisor": html_escape(F.coalesce("homeroom_advisor", F.lit("advisor"))),
+        "start_date": F.lit(str(start)),
+        "end_date": F.lit(str(end)),
+        "table": F.col("table"),
+    }
+    return advisors.join(advisor_names(tables["teachers"]), "advisor_id").select(
+        "advisor_id",
+        "homeroom_advisor",
+        "report_rows",
+        "marks",
+        "absent_marks",
+        F.lit(subject).alias("subject"),
+        _render(template, fields).alias("body"),
+    )
+
+
+def queue_digests(digests: DataFrame, window: ReportWindow, out_dir: str) -> DataFrame:
+    """Add the messages to ``<out_dir>/outbox``, and return those queued for the window.
+
+    An advisor who already has a message for a window with this start gets no second one.
+    """
+    messages = digests.withColumn("start_date", date_literal(window.start))
+    outbox = StoredTable(digests.sparkSession, f"{out_dir}/outbox", "start_date", messages.schema)
+    this_window = [str(window.start)]
+    outbox.append(messages.join(outbox.read(this_window), "advisor_id", "left_anti"))
+    return outbox.read(this_window)
