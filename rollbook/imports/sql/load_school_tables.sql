@@ -1,19 +1,18 @@
-WITH cells AS (
-  SELECT 'year_groups' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM year_groups)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-  UNION ALL SELECT 'teachers', * FROM (SELECT COLUMNS(*)::VARCHAR FROM teachers)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-  UNION ALL SELECT 'students', * FROM (SELECT COLUMNS(*)::VARCHAR FROM students)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-  UNION ALL SELECT 'classes', * FROM (SELECT COLUMNS(*)::VARCHAR FROM classes)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-  UNION ALL SELECT 'memberships', * FROM (SELECT COLUMNS(*)::VARCHAR FROM memberships)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-  UNION ALL SELECT 'homeroom_marks', * FROM (SELECT COLUMNS(*)::VARCHAR FROM homeroom_marks)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-  UNION ALL SELECT 'class_marks', * FROM (SELECT COLUMNS(*)::VARCHAR FROM class_marks)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
-SELECT table_name, column_name, count(*) AS row_count,
-       count(*) FILTER (value IS NULL) AS null_count, count(DISTINCT value) AS distinct_count
-FROM cells
-GROUP BY table_name, column_name
+WITH figures AS (
+  SELECT 'year_groups' AS table_name, * FROM (UNPIVOT (
+    SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM year_groups) ON COLUMNS(*))
+  UNION ALL SELECT 'teachers', * FROM (UNPIVOT (
+    SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM teachers) ON COLUMNS(*))
+  UNION ALL SELECT 'students', * FROM (UNPIVOT (
+    SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM students) ON COLUMNS(*))
+  UNION ALL SELECT 'classes', * FROM (UNPIVOT (
+    SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM classes) ON COLUMNS(*))
+  UNION ALL SELECT 'memberships', * FROM (UNPIVOT (
+    SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM memberships) ON COLUMNS(*))
+  UNION ALL SELECT 'homeroom_marks', * FROM (UNPIVOT (
+    SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM homeroom_marks) ON COLUMNS(*))
+  UNION ALL SELECT 'class_marks', * FROM (UNPIVOT (
+    SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM class_marks) ON COLUMNS(*)))
+SELECT table_name, name AS column_name, value[1] AS row_count, value[1] - value[2] AS null_count,
+       value[3] AS distinct_count
+FROM figures

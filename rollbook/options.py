@@ -65,6 +65,10 @@ class ReportWindow(NamedTuple):
     end: dt.date
     work_week: WorkWeek
 
+    def dates(self) -> list[dt.date]:
+        """All the window's dates, weekends included."""
+        return [self.start + dt.timedelta(days) for days in range((self.end - self.start).days + 1)]
+
 
 def parse_date(value: dt.date | str) -> dt.date:
     """Accept a date, or text that names a real date as ``YYYY-MM-DD``."""

@@ -20,7 +20,7 @@ from rollbook.operators.records import class_records, homeroom_records, with_sum
 from rollbook.options import Command, ReportOptions, ReportWindow
 from rollbook.session import run_together
 from rollbook.sources.bundles import Bundle, report_bundle, write_parquet
-from rollbook.sources.csv_files import spreadsheet_csv
+from rollbook.sources.csv_files import csv_export, spreadsheet_csv
 from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
 
@@ -43,12 +43,10 @@ class Report:
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     sheets: Sequence[reconcile.Sheet] = ()
 
-    def publish(self, out_dir: str) -> Bundle:
-        """Write to ``<out_dir>/<command>/<start>_<end>``: tables as Parquet, sheets as CSV."""
-        writers = {
-            name: partial(write_parquet, with_display_names(table))
-            for name, table in self.tables.items()
-        }
+    def publish(self, out_dir: str, format: str = "parquet") -> Bundle:
+        """Write to ``<out_dir>/<command>/<start>_<end>``, as Parquet or CSV. Sheets are always CSV."""
+        write = {"parquet": write_parquet, "csv": csv_export}[format]
+        writers = {name: partial(write, with_display_names(t)) for name, t in self.tables.items()}
         writers |= {sheet.rule.file_name: partial(_write_sheet, sheet) for sheet in self.sheets}
         spark, (start, end, _) = self.records[0].sparkSession, self.window
         bundle = report_bundle(spark, writers, f"{out_dir}/{self.command}", start, end)

@@ -20,6 +20,8 @@ SETTINGS = {
     # Where every partition of the roster is measured to be small, hash it and spare the sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression makes wide tables slow to plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
