@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.audits.roster import placement_checks
 from rollbook.functions.dates import is_school_day
 from rollbook.functions.statuses import is_absent, mark_counts, sums
+from rollbook.operators.joins import lookup_join
 from rollbook.operators.records import (
     ENROLMENT,
     class_details,
@@ -41,14 +42,14 @@ def _homeroom_reasons(tables: Tables, absent_status: str) -> DataFrame:
         .when(F.col("year_group_id") != F.col("own_group"), "other_year_group")
         .otherwise(KEPT)
     )
-    marks = keyed_marks(tables["homeroom_marks"]).join(stage(students), "student_key", "left")
+    marks = lookup_join(keyed_marks(tables["homeroom_marks"]), stage(students), ["student_key"], "left")
     return marks.groupBy("date", reason.alias("reason")).agg(*mark_counts(absent_status))
 
 
 def _class_reasons(tables: Tables, absent_status: str) -> DataFrame:
     """One join settles nearly all marks. Only the rest keep their ids, to be looked into."""
-    enrolled = stage(reportable_enrolments(tables)).withColumn("outcome", F.lit(KEPT))
-    marks = keyed_marks(tables["class_marks"]).join(enrolled, ENROLMENT, "left")
+    enrolled = reportable_enrolments(tables).withColumn("outcome", F.lit(KEPT))
+    marks = lookup_join(keyed_marks(tables["class_marks"]), enrolled, ENROLMENT, "left")
     unsettled_ids = [F.when(F.col("outcome").isNull(), F.col(key)).alias(key) for key in ENROLMENT]
     counted = (
         marks.withColumn("outcome", F.coalesce(_own_fault(), "outcome"))
@@ -92,9 +93,15 @@ def _all_marks(homeroom_marks: DataFrame, class_marks: DataFrame) -> DataFrame:
 
 
 def repeated_marks(homeroom_marks: DataFrame, class_marks: DataFrame) -> DataFrame:
-    """The marks entered more than once: how often, in how many versions, and if statuses clash."""
+    """The marks entered more than once: how often, in how many versions, and if statuses clash.
+
+    A first pass shuffles only a hash of each key. Texts are compared where a hash repeats.
+    """
     key = ["source", "student_key", "target_id", "date", "period"]
-    versions = _all_marks(homeroom_marks, class_marks).groupBy(*key, "status", "note").count()
+    marks = _all_marks(homeroom_marks, class_marks).withColumn("key_hash", F.xxhash64(*key))
+    repeated = stage(marks.groupBy("key_hash").count().where(F.col("count") > 1))
+    suspects = lookup_join(marks, repeated, ["key_hash"], "left_semi")
+    versions = suspects.groupBy(*key, "status", "note").count()
     return (
         versions.groupBy(*key)
         .agg(
@@ -140,5 +147,5 @@ def absence_sample(
     )
     lots = population.withColumn("lot", F.xxhash64(F.lit(seed), *member))
     order = in_sequence(lots, ["lot", "student_id", "date"], within=["year_group"])
-    places = order.row_number("place").rows().join(sizes, "year_group")
+    places = lookup_join(order.row_number("place").rows(), sizes, ["year_group"])
     return places.where(F.col("place") <= F.col("drawn")).select(*member, "population", "drawn")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.calendar import marked_period, roster_days
+from rollbook.operators.joins import lookup_join
 from rollbook.operators.records import (
     ENROLMENT,
     LESSON,
@@ -50,9 +51,9 @@ def incomplete_class_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI
     sizes = enrolments.groupBy("class_id").agg(F.count("*").alias("enrolled"))
     marks = keyed_marks(marks_in_window(tables["class_marks"], work_week=work_week))
     counts = F.col("is_enrolled") & F.col("status").isNotNull()
+    enrolled = enrolments.withColumn("is_enrolled", F.lit(True))
     lessons = (
-        marks.dropna(subset="period")
-        .join(enrolments.withColumn("is_enrolled", F.lit(True)), ENROLMENT, "left")
+        lookup_join(marks.dropna(subset="period"), enrolled, ENROLMENT, "left")
         .groupBy(LESSON)
         .agg(F.count_distinct(F.when(counts, F.col("student_key"))).alias("marked"))
     )

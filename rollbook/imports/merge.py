@@ -23,8 +23,8 @@ from rollbook.imports.feeds import (
     latest_changes,
     rejected_changes,
 )
-from rollbook.imports.store import SchoolStore
-from rollbook.operators.joins import null_safe_join
+from rollbook.imports.store import SET_BY, SchoolStore
+from rollbook.operators.joins import lookup_join
 from rollbook.session import run_together
 from rollbook.sources.folders import stage
 from rollbook.sources.schemas import declared_schema
@@ -59,24 +59,31 @@ def winning_rows(
         changes = changes.where(F.col("kind") == fed.kind)
         changes = changes.where(between_dates(F.col("date"), start, end))
     valid = changes.where(is_valid()).select(*CHANGE_ORDER, *columns)
-    return latest_changes(valid, fed.keys).select(columns)
+    return latest_changes(valid, fed.keys).select(*columns, F.col("change_id").alias(SET_BY))
+
+
+def _match(rows: DataFrame, winners: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return lookup_join(rows, winners, keys, how, nullable=["period"])
 
 
 def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put each winner in place of all stored rows of its key. Other rows stay, repeats included."""
-    return null_safe_join(stored, winners.select(*keys), keys, "left_anti").unionByName(winners)
+    kept = _match(stored, winners.select(*keys), keys, "left_anti")
+    return kept.unionByName(winners, allowMissingColumns=True)
 
 
 def with_origin(
     after: DataFrame, before: DataFrame, winners: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Say of each row ``after`` an :func:`upsert` whether it was kept, updated or inserted."""
-    changed = winners.select(*keys)
-    held = null_safe_join(before.select(*keys), changed, keys, "left_semi")
-    # A changed key is counted once on its own, and again for each row that the table held.
+    held = _match(before.select(*keys), winners.select(*keys, SET_BY), keys, "inner")
+    # A winner is counted once on its own, and again for each row that it replaced.
     origin = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("origin")
-    origins = changed.unionByName(held).groupBy(*keys).agg(origin)
-    return null_safe_join(after, stage(origins), keys, "left").fillna({"origin": "kept"})
+    origins = winners.select(SET_BY).union(held.select(SET_BY)).groupBy(SET_BY).agg(origin)
+    never_changed = F.col(SET_BY).isNull()
+    changed = lookup_join(after.where(~never_changed), origins, [SET_BY], "left")
+    rows = changed.unionByName(after.where(never_changed), allowMissingColumns=True)
+    return rows.fillna({"origin": "kept"}).drop(SET_BY)
 
 
 def set_aside(quarantine: StoredTable, rejected: DataFrame) -> None:
@@ -97,7 +104,7 @@ def _merge_table(
     store: SchoolStore, feeds: Tables, name: str, start: dt.date | None, end: dt.date | None
 ) -> DataFrame:
     winners = stage(winning_rows(feeds, name, start, end))
-    table, rows, touched = store.table(name), store.read(name), None
+    table, rows, touched = store.table(name), store.read_with_provenance(name), None
     if table.partition_by is not None:
         touched, date = distinct_dates(winners, "date"), F.col("date")
         only_in_source = between_dates(date, start, end) & ~on_dates(date, table.dates())

@@ -15,6 +15,8 @@ from rollbook.sources.schemas import MARK_TABLES, SCHOOL_TABLES, conform
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import LazyTables, Tables
 
+SET_BY = "set_by_change_id"
+
 
 @dataclass(frozen=True)
 class SchoolStore:
@@ -37,6 +39,11 @@ class SchoolStore:
         return StoredTable(self.spark, f"{self.path}/quarantine/{feed}")
 
     def read(self, name: str) -> DataFrame:
+        """A table under its declared columns."""
+        return self.read_with_provenance(name).drop(SET_BY)
+
+    def read_with_provenance(self, name: str) -> DataFrame:
+        """A table in which, once it has had an import, ``SET_BY`` names the change behind a row."""
         table = self.table(name)
         if self.source is None:
             return table.read()
@@ -45,7 +52,7 @@ class SchoolStore:
         if table.partition_by is None:
             return table.read()
         other_dates = self.source[name].where(~on_dates(F.col("date"), table.dates()))
-        return table.read().unionByName(other_dates)
+        return table.read().unionByName(other_dates, allowMissingColumns=True)
 
     def tables(self) -> Tables:
         """The tables for one job. Each stays as it was when the job first used it."""

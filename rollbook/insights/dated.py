@@ -6,24 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import mark_counts
+from rollbook.operators.joins import lookup_join
 from rollbook.operators.records import (
     ENROLMENT,
     class_details,
     homeroom_mark_join,
-    keyed_marks,
-    marks_in_window,
-    recorded_marks,
     student_details,
+    usable_marks,
 )
 from rollbook.options import ABSENT
 from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
 
 
-def _school_day_marks(marks: DataFrame) -> DataFrame:
-    return keyed_marks(recorded_marks(marks_in_window(marks)))
-
-
 def homeroom_counts_dated_roster(homeroom_marks: DataFrame, placements: DataFrame) -> DataFrame:
     """Count marks per year group, advisor and status, as the student was placed that day.
 
@@ -32,7 +27,7 @@ def homeroom_counts_dated_roster(homeroom_marks: DataFrame, placements: DataFram
     date = F.col("date")
     begun = F.col("first_day").isNull() | (F.col("first_day") <= date)
     not_over = F.col("next_day").isNull() | (date < F.col("next_day"))
-    placed = homeroom_mark_join(stage(placements), _school_day_marks(homeroom_marks))
+    placed = homeroom_mark_join(stage(placements), usable_marks(homeroom_marks))
     groups = placed.where(begun & not_over).groupBy("year_group_id", "advisor_id", "status")
     return groups.agg(F.count("*").alias("marks"))
 
@@ -53,8 +48,7 @@ def class_counts_dated_enrolment(tables: Tables, absent_status: str = ABSENT) ->
         .join(student_details(tables["students"]), "student_key", "left_semi")
     )
     counts = (
-        _school_day_marks(tables["class_marks"])
-        .join(stage(enrolments), ENROLMENT)
+        lookup_join(usable_marks(tables["class_marks"]), enrolments, ENROLMENT)
         .where(F.col("is_live") | (F.col("date") <= F.col("last_day")))
         .groupBy("class_id")
         .agg(*mark_counts(absent_status), F.count_if(~F.col("is_live")).alias("dropped"))

@@ -13,7 +13,7 @@ from rollbook.functions.dates import school_day_number
 from rollbook.functions.statuses import is_absent
 from rollbook.functions.text import has_text
 from rollbook.operators.records import STUDENT_DAY
-from rollbook.operators.sequences import in_sequence
+from rollbook.operators.sequences import with_rank
 from rollbook.options import ABSENT
 
 
@@ -90,8 +90,8 @@ def top_absentees(homeroom: DataFrame, places: int = 10, absent_status: str = AB
         .groupBy("year_group", "student_id")
         .agg(F.count_distinct("date").alias("absent_days"))
     )
-    ordered = in_sequence(students, ["absent_days"], within=["year_group"], direction=F.desc)
-    top = ordered.rank("absence_rank").rows().where(F.col("absence_rank") <= places)
+    ranked = with_rank(students, "absence_rank", ["absent_days"], ["year_group"], F.desc)
+    top = ranked.where(F.col("absence_rank") <= places)
     return top.withColumn("absence_rank", F.col("absence_rank").cast("int"))
 
 

@@ -21,7 +21,8 @@ FEATURES = ("habit", "absent_1_back", "absent_2_back", "shared_absence", "monday
 def risk_features(days: DataFrame) -> DataFrame:
     """Add ``FEATURES`` to marked days. None of them looks at the day's own or at later marks."""
     days = stage(days).withColumn("absent", F.col("is_absent").cast("double"))
-    network = days.groupBy("date").agg(F.avg("absent").alias("network_share"))
+    # One row per date, whatever the number of students.
+    network = F.broadcast(days.groupBy("date").agg(F.avg("absent").alias("network_share")))
     by_date = Window.partitionBy("student_id").orderBy("date")
     before = by_date.rowsBetween(Window.unboundedPreceding, -1)
     observed, expected = (F.sum(name).over(before) + 1 for name in ("absent", "network_share"))
@@ -35,7 +36,7 @@ def risk_features(days: DataFrame) -> DataFrame:
     )
     # At two decimals, any number of days falls into a bounded number of distinct cases.
     features = [F.round(value, 2).alias(name) for name, value in zip(FEATURES, values, strict=True)]
-    return days.join(stage(network), "date").select("student_id", "date", "is_absent", *features)
+    return days.join(network, "date").select("student_id", "date", "is_absent", *features)
 
 
 def train_risk_model(features: DataFrame) -> PipelineModel:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import mark_counts, sums
+from rollbook.operators.joins import lookup_join
 from rollbook.operators.records import ENROLMENT, keyed_marks, recorded_marks
 from rollbook.options import ABSENT
 from rollbook.sources.folders import stage
@@ -34,8 +35,8 @@ def adjusted_class_absence(
     totals = counts.groupBy("class_id").agg(*sums("marks", "absent_marks"))
     classes = totals.select("class_id", F.lit(1.0).alias("factor"))
     for sweep in range(1, sweeps + 1):
-        students = _fit_side(counts.join(classes, "class_id"), "student_key", base_rate)
-        classes = _fit_side(counts.join(students, "student_key"), "class_id", base_rate)
+        students = _fit_side(lookup_join(counts, classes, ["class_id"]), "student_key", base_rate)
+        classes = _fit_side(lookup_join(counts, students, ["student_key"]), "class_id", base_rate)
         if sweep % _SWEEPS_PER_PLAN == 0:
             classes = stage(classes)
     return totals.join(classes.withColumnRenamed("factor", "class_factor"), "class_id")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import null_safe_join
+from rollbook.operators.joins import lookup_join
 from rollbook.operators.pivot import TOTAL, flat_header, pivot_headers, unpivot_cells
 from rollbook.operators.sequences import in_sequence
 from rollbook.sources.folders import stage
@@ -63,7 +63,7 @@ class Breakdown:
         ):
             margin = cells.where(F.col(other[0]).isNull()).select(*axis)
             numbers = in_sequence(margin, axis).row_number(name).rows()
-            numbered = null_safe_join(numbered, numbers, axis)
+            numbered = lookup_join(numbered, numbers, axis, nullable=axis)
         return numbered
 
     def all_numbered_cells(self, records: DataFrame) -> DataFrame:

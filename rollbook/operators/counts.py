@@ -18,7 +18,7 @@ from rollbook.operators.pivot import (
     value_columns,
 )
 from rollbook.operators.records import STUDENT_COLUMNS
-from rollbook.operators.sequences import in_sequence
+from rollbook.operators.sequences import with_rank
 from rollbook.options import ABSENT
 from rollbook.sources.folders import stage
 
@@ -71,8 +71,7 @@ def order_by_absences(counts: DataFrame, absent_status: str = ABSENT) -> DataFra
 
 def rank_by_absences(counts: DataFrame, absent_column: str) -> DataFrame:
     """Add ``sort_rank``, a row's place in :func:`order_by_absences`. Ties share it."""
-    ordered = in_sequence(counts, [absent_column, "grade_num"], direction=F.desc)
-    return ordered.rank("sort_rank").rows()
+    return with_rank(counts, "sort_rank", [absent_column, "grade_num"], direction=F.desc)
 
 
 def chosen_status_counts(

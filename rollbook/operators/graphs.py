@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import union_all
+from rollbook.operators.joins import lookup_join, union_all
 from rollbook.sources.folders import stage
 
 
@@ -48,7 +48,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         labels = followed.select("node", F.coalesce("last", "leader").alias("leader"))
     labels = stage(labels)
     components = labels.groupBy("leader").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return labels.join(stage(components), "leader").select("node", "least", "size")
+    return lookup_join(labels, components, ["leader"]).select("node", "least", "size")
 
 
 def hops_from_sources(sources: DataFrame, visits: DataFrame, meeting: Sequence[str]) -> DataFrame:
@@ -64,7 +64,7 @@ def hops_from_sources(sources: DataFrame, visits: DataFrame, meeting: Sequence[s
     while not layers[-1].isEmpty():
         entered = unreached.join(layers[-1], node).groupBy(*meeting).agg(nearest)
         unreached = stage(unreached.join(layers[-1], node, "left_anti"))
-        layers.append(stage(unreached.join(entered, list(meeting)).groupBy(node).agg(nearest)))
+        layers.append(stage(lookup_join(unreached, entered, meeting).groupBy(node).agg(nearest)))
     return union_all(
         layer.select(node, F.lit(hops).alias("hops"), "nearest_source")
         for hops, layer in enumerate(layers)

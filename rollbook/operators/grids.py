@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import DAY_NAMES, SCHOOL_DAYS_PER_WEEK, week_start
+from rollbook.functions.dates import DAY_NAMES, SCHOOL_DAYS_PER_WEEK, date_literal, week_start
 from rollbook.functions.text import fill_cell, quoted_summary
-from rollbook.operators.pivot import key_columns, pivot_cells
+from rollbook.operators.pivot import as_value_columns, key_columns
 from rollbook.operators.records import absence_split, non_present_marks
-from rollbook.operators.sequences import in_sequence
+from rollbook.operators.sequences import with_rank
 from rollbook.options import ABSENT, PRESENT, WorkWeek
 from rollbook.sources.folders import stage
 from rollbook.sources.stored import distinct_dates
@@ -27,49 +28,79 @@ CLASS_ROW = ("student_id", "student_name", "class_name", "grade", "grade_num", "
 
 _GRID_ORDER = ("grade_num", "student_name")
 _NO_ABSENCE = "-"
+_CELL = "struct<date: date, cell: string, records: bigint>"
+
+
+class Grid(NamedTuple):
+    """A grid's ``table``, and as ``conflicts`` its cells that hold several ``records``."""
+
+    table: DataFrame
+    conflicts: DataFrame
 
 
 @dataclass(frozen=True)
-class Grid:
-    """The filled cells of a grid, and the ``filler`` that stands in all others, marked or not.
+class GridEntries:
+    """The records that a grid shows, each with its ``cell`` text, ready to be laid out.
 
-    Where several records fall in one cell the least text stands, and :meth:`conflicts` lists the
-    cell. A null in a row's ``keys`` groups like any value.
+    The ``filler`` stands in all other cells, marked or not. Where several records fall in one
+    cell, the least text stands. A null in a row's ``keys`` groups like any value.
     """
 
-    cells: DataFrame
-    keys: tuple[str, ...]
+    entries: DataFrame
+    keys: Sequence[str]
     filler: str
 
-    def by_date(self, dates: Sequence[dt.date | str] | None = None) -> DataFrame:
-        """One column for each of the dates, by default those with a filled cell, in report order."""
-        shown = distinct_dates(self.cells, "date") if dates is None else map(str, dates)
-        headers = {date: date for date in shown}
-        wide = pivot_cells(self.cells, self.keys, F.col("date"), headers, "cell", self.filler)
-        return order_by_grade_name(wide)
+    def by_date(self, dates: Sequence[dt.date | str] | None = None) -> Grid:
+        """One column for each of the dates, by default those with an entry, in report order."""
+        shown = distinct_dates(self.entries, "date") if dates is None else map(str, dates)
+        days = {date: date_literal(date) for date in shown}
+        rows = stage(self._spread(self.entries, self.keys, days))
+        cells = as_value_columns(map(F.col, days), {date: date for date in days}, self.keys)
+        return Grid(order_by_grade_name(rows.select(*self.keys, *cells)), self._conflicts(rows, days))
 
-    def by_weekday(self, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
+    def by_weekday(self, work_week: str = WorkWeek.MON_FRI) -> Grid:
         """Every week's grid in one table: a column per weekday, and a ``sort_rank`` per week."""
         first = WorkWeek(work_week).first_weekday
-        weekdays = [(first + offset) % 7 for offset in range(SCHOOL_DAYS_PER_WEEK)]
-
-        def cell_on(weekday: int) -> Column:
-            text = F.min(F.when(F.weekday("date") == weekday, F.col("cell")))
-            return fill_cell(text, self.filler).alias(DAY_NAMES[weekday].lower())
-
-        week = week_start("date", work_week).alias("week_start")
-        weeks = self.cells.groupBy(week, *self.keys).agg(*map(cell_on, weekdays))
-        return in_sequence(weeks, _GRID_ORDER, within=["week_start"]).rank("sort_rank").rows()
-
-    def conflicts(self) -> DataFrame:
-        """The cells that hold more than one record, with the number of ``records``."""
-        return self.cells.where(F.col("records") > 1)
+        days = {
+            DAY_NAMES[(first + offset) % 7].lower(): F.date_add("week_start", offset)
+            for offset in range(SCHOOL_DAYS_PER_WEEK)
+        }
+        entries = self.entries.withColumn("week_start", week_start("date", work_week))
+        weeks = self._spread(entries, [*self.keys, "week_start"], days)
+        rows = with_rank(weeks, "sort_rank", _GRID_ORDER, within=["week_start"])
+        table = rows.select("week_start", *self.keys, *days, "sort_rank")
+        return Grid(table, self._conflicts(rows, days))
+
+    def _spread(self, entries: DataFrame, row: Sequence[str], days: Mapping[str, Column]) -> DataFrame:
+        """One aggregate gives each day's text and, beside it, its number of records."""
+        cells = []
+        for name, date in days.items():
+            text = F.when(F.col("date") == date, F.col("cell"))
+            cells += [fill_cell(F.min(text), self.filler).alias(name), F.count(text).alias(f"_{name}")]
+        return entries.groupBy(*row).agg(F.count("*").alias("_records"), *cells)
+
+    def _conflicts(self, rows: DataFrame, days: Mapping[str, Column]) -> DataFrame:
+        cells = F.array(*(F.struct(date, name, f"_{name}").cast(_CELL) for name, date in days.items()))
+        candidates = rows.where(F.col("_records") > 1)
+        listed = candidates.select(*self.keys, F.inline(cells.cast(f"array<{_CELL}>")))
+        return listed.where(F.col("records") > 1)
+
+
+def absent_days(records: DataFrame, keys: Sequence[str], absent_status: str = ABSENT) -> GridEntries:
+    """The note of each absence, or the status in quotes where there is no note."""
+    absences, _ = absence_split(records, absent_status)
+    no_note = f'"{absent_status}"'
+    text = fill_cell(F.col("note"), missing=no_note, empty=no_note)
+    return GridEntries(absences.withColumn("cell", text), keys, _NO_ABSENCE)
 
 
-def warn_of_conflicts(conflicts: DataFrame, path: str) -> None:
-    """Log how many cells hold several records, and where they are listed."""
-    if cells := conflicts.count():
-        log.warning("%d grid cells hold more than one record; they are listed in %s", cells, path)
+def not_present(
+    records: DataFrame, keys: Sequence[str], present_status: str = PRESENT
+) -> GridEntries:
+    """The status and note of each mark that is not the present status."""
+    text = quoted_summary(F.col("status"), F.col("note"))
+    others = non_present_marks(records, present_status)
+    return GridEntries(others.withColumn("cell", text), keys, present_status)
 
 
 def order_by_grade_name(grid: DataFrame) -> DataFrame:
@@ -78,21 +109,7 @@ def order_by_grade_name(grid: DataFrame) -> DataFrame:
     return grid.orderBy(*map(F.asc_nulls_last, (*_GRID_ORDER, *others)))
 
 
-def _grid(records: DataFrame, keys: Sequence[str], text: Column, filler: str) -> Grid:
-    cells = records.groupBy(*keys, "date").agg(
-        F.min(text).alias("cell"), F.count("*").alias("records")
-    )
-    return Grid(stage(cells), tuple(keys), filler)
-
-
-def absent_days(records: DataFrame, keys: Sequence[str], absent_status: str = ABSENT) -> Grid:
-    """The note of each absence, or the status in quotes where there is no note."""
-    absences, _ = absence_split(records, absent_status)
-    no_note = f'"{absent_status}"'
-    return _grid(absences, keys, fill_cell(F.col("note"), no_note, no_note), _NO_ABSENCE)
-
-
-def not_present(records: DataFrame, keys: Sequence[str], present_status: str = PRESENT) -> Grid:
-    """The status and note of each mark that is not the present status."""
-    text = quoted_summary(F.col("status"), F.col("note"))
-    return _grid(non_present_marks(records, present_status), keys, text, present_status)
+def warn_of_conflicts(conflicts: DataFrame, path: str) -> None:
+    """Log how many cells hold several records, and where they are listed."""
+    if cells := conflicts.count():
+        log.warning("%d grid cells hold more than one record; they are listed in %s", cells, path)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.columns import named
+
 
 def fits_broadcast(*tables: DataFrame) -> bool:
     """Whether every table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -17,13 +19,29 @@ def fits_broadcast(*tables: DataFrame) -> bool:
     return all(int(str(size)) <= conf.autoBroadcastJoinThreshold() for size in sizes)
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nullable: Collection[str] = (),
 ) -> DataFrame:
-    """An inner or left-sided join in which a null key matches a null key."""
-    other = {key: f"_right_{key}" for key in keys}
-    same = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other[key])) for key in keys))
-    return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())
+    """An inner or left-sided join in which a hot key of ``rows`` can be split over tasks.
+
+    Adaptive execution splits a key only if the join has shuffles of its own, and not where it
+    shares one with an aggregate before or after it. Comparing expressions instead of bare columns
+    rules that out. In the ``nullable`` keys, a null matches a null.
+    """
+    theirs = {key: f"_lookup_{place}" for place, key in enumerate(keys)}
+
+    def same(key: str) -> Column:
+        left, right = named(key), F.col(theirs[key])
+        if key in nullable:
+            return left.eqNullSafe(right)
+        return F.coalesce(left, left) == F.coalesce(right, right)
+
+    condition = reduce(operator.and_, map(same, keys))
+    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

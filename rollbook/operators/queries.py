@@ -19,7 +19,7 @@ from rollbook.operators.pivot import column_under, unpivot_cells
 from rollbook.options import ABSENT, EXCUSED, LATE, PRESENT, SUSPENDED
 from rollbook.session import run_together
 from rollbook.sources.csv_files import csv_export, read_csv
-from rollbook.sources.folders import stage, work_folder
+from rollbook.sources.folders import work_folder
 from rollbook.sources.schemas import DISPLAY_NAMES
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import load_tables
@@ -125,39 +125,37 @@ def class_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("row_no", "column_no", "date", "status", *across, "header", "marks")
 
 
-def _weekly_grids(grid: grids.Grid, out_dir: str | None) -> DataFrame:
-    spark = grid.cells.sparkSession
+def _weekly_grids(entries: grids.GridEntries, out_dir: str | None) -> DataFrame:
+    grid = entries.by_weekday()
+    spark = grid.table.sparkSession
     conflicts = StoredTable(spark, f"{out_dir or work_folder(spark, 'grid')}/{grids.CONFLICTS}")
-
-    def report_conflicts() -> None:
-        conflicts.replace(grid.conflicts())
-        grids.warn_of_conflicts(conflicts.read(), conflicts.path)
-
-    return run_together(spark, {"weeks": grid.by_weekday, "conflicts": report_conflicts})["weeks"]
+    conflicts.replace(grid.conflicts)
+    grids.warn_of_conflicts(conflicts.read(), conflicts.path)
+    return grid.table
 
 
 def homeroom_absent_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly grids of homeroom absences. Cells with several records are listed in ``out_dir``."""
-    grid = grids.absent_days(homeroom_records(spark, data_dir), grids.HOMEROOM_ROW)
-    return _weekly_grids(grid, out_dir)
+    entries = grids.absent_days(homeroom_records(spark, data_dir), grids.HOMEROOM_ROW)
+    return _weekly_grids(entries, out_dir)
 
 
 def class_absent_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly grids of missed lessons. Cells with several records are listed in ``out_dir``."""
-    grid = grids.absent_days(class_records(spark, data_dir), grids.CLASS_ROW)
-    return _weekly_grids(grid, out_dir)
+    entries = grids.absent_days(class_records(spark, data_dir), grids.CLASS_ROW)
+    return _weekly_grids(entries, out_dir)
 
 
 def homeroom_not_present(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Like :func:`homeroom_absent_days`, for every status but ``Present``."""
-    grid = grids.not_present(homeroom_records(spark, data_dir), grids.HOMEROOM_ROW)
-    return _weekly_grids(grid, out_dir)
+    entries = grids.not_present(homeroom_records(spark, data_dir), grids.HOMEROOM_ROW)
+    return _weekly_grids(entries, out_dir)
 
 
 def class_non_presents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Like :func:`class_absent_days`, for every status but ``Present``."""
-    grid = grids.not_present(class_records(spark, data_dir), grids.CLASS_ROW)
-    return _weekly_grids(grid, out_dir)
+    entries = grids.not_present(class_records(spark, data_dir), grids.CLASS_ROW)
+    return _weekly_grids(entries, out_dir)
 
 
 def daily_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +166,7 @@ def daily_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _contradicting_lessons(spark: SparkSession, data_dir: str, rule: reconcile.Rule) -> DataFrame:
     homeroom, classes = homeroom_records(spark, data_dir), class_records(spark, data_dir)
-    lessons = reconcile.class_index(stage(reconcile.mismatch_lessons(homeroom, classes, [rule])))
+    lessons = reconcile.class_index(reconcile.mismatch_lessons(homeroom, classes, [rule]))
     text = status_note(F.col("status"), F.col("note")).alias("status_note")
     return lessons.select(*reconcile.day_columns(rule), "slot_no", "class_name", text)
 

@@ -8,15 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import is_absent, sums
 from rollbook.functions.text import fill_cell, status_note
+from rollbook.operators.joins import lookup_join, union_all
 from rollbook.operators.records import STUDENT_DAY
 from rollbook.operators.sequences import in_sequence
 from rollbook.options import ABSENT
+from rollbook.session import run_together
 from rollbook.sources.folders import stage
 from rollbook.sources.schemas import DISPLAY_NAMES
 
@@ -30,7 +33,7 @@ HOMEROOM_CONTEXT = (
     "hr_summary",
 )
 
-_FLAGGED_DAY = ["report", *STUDENT_DAY]
+_FLAGGED_DAY = [*STUDENT_DAY, "report"]
 _LESSON_ORDER = ("period", "class_name", "status", "note")
 
 
@@ -81,8 +84,9 @@ def daily_tallies(homeroom: DataFrame, classes: DataFrame, absent_status: str =
     return both.dropna(subset="student_id").withColumns(ones).drop("_in_class")
 
 
-def with_total_classes(days: DataFrame) -> DataFrame:
-    """Add ``total_classes``, which counts class marks, not distinct or timetabled classes."""
+def sum_tallies(tallies: DataFrame) -> DataFrame:
+    """Sum per student and day. ``total_classes`` counts marks, not distinct or timetabled classes."""
+    days = tallies.groupBy(STUDENT_DAY).agg(*sums(*DAY_COUNTS))
     return days.withColumn("total_classes", F.col("classes_absent") + F.col("classes_not_absent"))
 
 
@@ -93,8 +97,7 @@ def daily_backbone(
 
     One aggregate over both sides takes the place of an outer join of their separate counts.
     """
-    tallies = daily_tallies(homeroom, classes, absent_status)
-    return with_total_classes(tallies.groupBy(STUDENT_DAY).agg(*sums(*DAY_COUNTS)))
+    return sum_tallies(daily_tallies(homeroom, classes, absent_status))
 
 
 def mismatch_days(backbone: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -138,7 +141,7 @@ def mismatch_homeroom_context(
         "hr_summary", status_note(F.col("status"), F.col("note"))
     )
     if same is None:
-        return days.join(entries.select(*_FLAGGED_DAY, *HOMEROOM_CONTEXT), _FLAGGED_DAY)
+        return lookup_join(entries.select(*_FLAGGED_DAY, *HOMEROOM_CONTEXT), days, _FLAGGED_DAY)
     keys = ["report", "student_id", "_same"]
     entries = entries.withColumn("_same", same).select(*keys, *HOMEROOM_CONTEXT).distinct()
     return days.withColumn("_same", same).join(entries, keys).drop("_same")
@@ -149,7 +152,7 @@ def mismatch_class_detail(
 ) -> DataFrame:
     """Repeat each flagged day for every class record that contradicts its homeroom mark."""
     lessons = _by_report(classes, ~is_absent(absent_status), rules)
-    return lessons.select(*_FLAGGED_DAY, *_LESSON_ORDER).join(days, _FLAGGED_DAY)
+    return lookup_join(lessons.select(*_FLAGGED_DAY, *_LESSON_ORDER), days, _FLAGGED_DAY)
 
 
 def mismatch_lessons(
@@ -158,9 +161,26 @@ def mismatch_lessons(
     rules: Sequence[Rule] = RULES,
     absent_status: str = ABSENT,
 ) -> DataFrame:
-    """Every contradicting class record, with its day's counts and homeroom context."""
+    """Every contradicting class record, with its day's counts and homeroom context.
+
+    Only a day with an absence can disagree. Such days are few and quick to find, so the class
+    records are read in full just once, and all the rest works on those days' alone.
+    """
+    absences = union_all(
+        (homeroom if rule.absent_in_homeroom else classes)
+        .where(is_absent(absent_status))
+        .select(STUDENT_DAY)
+        for rule in rules
+    )
+    suspects = stage(absences.dropna().distinct())
+    sides = {"homeroom": homeroom, "classes": classes.select(*STUDENT_DAY, *_LESSON_ORDER)}
+    narrowing = {
+        side: partial(stage, lookup_join(records, suspects, STUDENT_DAY, "left_semi"))
+        for side, records in sides.items()
+    }
+    homeroom, classes = run_together(suspects.sparkSession, narrowing).values()
     flagged = mismatch_days(daily_backbone(homeroom, classes, absent_status), rules)
-    days = stage(mismatch_homeroom_context(flagged, homeroom, rules, absent_status))
+    days = mismatch_homeroom_context(flagged, homeroom, rules, absent_status)
     return mismatch_class_detail(days, classes, rules, absent_status)
 
 
@@ -207,22 +227,23 @@ class Sheet:
         fixed = [DISPLAY_NAMES[column] for column in self.lines.columns[:-1]]
         return fixed + self._slot_names("Class", "StatusNote")
 
+    def in_order(self) -> DataFrame:
+        return self.lines.orderBy("date", "student_id")
+
     def wide(self) -> DataFrame:
         """The sheet with the slots as columns: ``class_1``, ``status_note_1`` and so on."""
         names = self._slot_names("class_", "status_note_")
         slots = [fill_cell(F.get("slots", at), "").alias(name) for at, name in enumerate(names)]
-        return self.lines.select(*self.lines.columns[:-1], *slots)
+        return self.in_order().select(*self.lines.columns[:-1], *slots)
 
     def _slot_names(self, *stems: str) -> list[str]:
         return [f"{stem}{slot + 1}" for slot in range(self.width) for stem in stems]
 
 
 def mismatch_layout(slotted_days: DataFrame, rule: Rule) -> Sheet:
-    """Lay out one rule's :func:`class_slots` by date and student, as wide as its fullest day."""
+    """Lay out one rule's :func:`class_slots` in a sheet as wide as its fullest day."""
     days = slotted_days.where(F.col("report") == rule.name)
     width = days.agg(F.max("contradicting_classes")).first()[0] or 0
     unused = F.array_repeat(F.lit(""), 2 * width - F.size("slots"))
-    lines = days.orderBy("date", "student_id").select(
-        *day_columns(rule), F.concat("slots", unused).alias("slots")
-    )
+    lines = days.select(*day_columns(rule), F.concat("slots", unused).alias("slots"))
     return Sheet(rule, lines, width)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import between_dates, day_name, is_school_day
 from rollbook.functions.statuses import is_absent
 from rollbook.functions.text import quoted_summary
-from rollbook.operators.joins import fits_broadcast
+from rollbook.operators.joins import fits_broadcast, lookup_join
 from rollbook.options import ABSENT, PRESENT, WorkWeek
 from rollbook.sources.tables import Tables
 
@@ -73,6 +73,16 @@ def recorded_marks(marks: DataFrame) -> DataFrame:
     return marks.where(F.col("status").isNotNull())
 
 
+def usable_marks(
+    marks: DataFrame,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    work_week: str = WorkWeek.MON_FRI,
+) -> DataFrame:
+    """The :func:`keyed_marks` of the window's school days that have a status."""
+    return keyed_marks(recorded_marks(marks_in_window(marks, start, end, work_week)))
+
+
 def absence_split(records: DataFrame, absent_status: str = ABSENT) -> tuple[DataFrame, DataFrame]:
     """The absent records, and those with any other status."""
     absent = is_absent(absent_status)
@@ -129,12 +139,9 @@ def active_classes(classes: DataFrame) -> DataFrame:
     return class_details(classes).where("is_active").drop("is_active")
 
 
-def live_memberships(memberships: DataFrame, distinct: bool = False) -> DataFrame:
+def live_memberships(memberships: DataFrame) -> DataFrame:
     """The student and class of every enrolment that has not been dropped."""
     live = memberships.where(F.col("deleted_at").isNull())
-    # Repeats go before the projection. A later join on the pair then has a shuffle of its own
-    # on both sides, without which adaptive execution cannot split a hot pair.
-    live = live.select("user_id", "class_id", "deleted_at").distinct() if distinct else live
     return live.select(F.col("user_id").alias("student_key"), "class_id")
 
 
@@ -149,7 +156,7 @@ def homeroom_roster(students: DataFrame, year_groups: DataFrame, teachers: DataF
 
 def homeroom_mark_join(roster: DataFrame, marks: DataFrame) -> DataFrame:
     """Join :func:`keyed_marks` to their student, if taken in the student's present year group."""
-    return marks.join(roster, ["student_key", "year_group_id"])
+    return lookup_join(marks, roster, ["student_key", "year_group_id"])
 
 
 def class_mark_join(students: DataFrame, classes: DataFrame, marks: DataFrame) -> DataFrame:
@@ -163,14 +170,19 @@ def enrolled_marks(marks: DataFrame, memberships: DataFrame) -> DataFrame:
     return marks.join(live_memberships(memberships), ENROLMENT, "left_semi")
 
 
-def _detailed_enrolments(tables: Tables) -> DataFrame:
-    enrolments = live_memberships(tables["memberships"], distinct=True)
-    return class_mark_join(tables["students"], tables["classes"], enrolments)
-
-
 def reportable_enrolments(tables: Tables) -> DataFrame:
     """Each pair, once, of a known student and an active class in which they are enrolled."""
-    return _detailed_enrolments(tables).select(ENROLMENT)
+    return (
+        live_memberships(tables["memberships"])
+        .distinct()
+        .join(active_classes(tables["classes"]), "class_id", "left_semi")
+        .join(student_details(tables["students"]), "student_key", "left_semi")
+    )
+
+
+def _dealt_out(marks: DataFrame, start: dt.date | None) -> DataFrame:
+    """Spread a window's marks over the tasks. In a table of modest size they lie in one or two."""
+    return marks if start is None else marks.hint("rebalance", "student_key", "date")
 
 
 def homeroom_records(
@@ -183,11 +195,11 @@ def homeroom_records(
     """One row per homeroom mark that counts. ``extra`` adds ids, such as ``advisor_id``."""
     parts = [tables[name] for name in ("students", "year_groups", "teachers")]
     roster = homeroom_roster(*parts)
+    marks = usable_marks(tables["homeroom_marks"], start, end, work_week)
     # The planner cannot tell that the roster has at most one row per student.
     if fits_broadcast(*parts):
-        roster = F.broadcast(roster)
-    marks = recorded_marks(marks_in_window(tables["homeroom_marks"], start, end, work_week))
-    records = homeroom_mark_join(roster, keyed_marks(marks))
+        roster, marks = F.broadcast(roster), _dealt_out(marks, start)
+    records = homeroom_mark_join(roster, marks)
     return records.withColumn("day", day_name("date")).select(*HOMEROOM_COLUMNS, *extra)
 
 
@@ -199,17 +211,18 @@ def class_records(
 ) -> DataFrame:
     """One row per lesson mark that counts.
 
-    While the roster tables are small enough to broadcast, the marks are not shuffled at all.
+    While the roster tables are small enough to broadcast, the marks look each of them up in turn.
     Beyond that the roster is joined up first, so that the marks are shuffled once, by student and
     class together. That key also spreads out a class that the whole school attends.
     """
     students, classes, memberships = (tables[n] for n in ("students", "classes", "memberships"))
-    marks = recorded_marks(marks_in_window(tables["class_marks"], start, end, work_week))
-    marks = keyed_marks(marks)
+    marks = usable_marks(tables["class_marks"], start, end, work_week)
     if fits_broadcast(students, classes, memberships):
-        records = class_mark_join(students, classes, enrolled_marks(marks, memberships))
+        enrolled = enrolled_marks(_dealt_out(marks, start), memberships)
+        records = class_mark_join(students, classes, enrolled)
     else:
-        records = marks.join(_detailed_enrolments(tables), ENROLMENT)
+        enrolments = class_mark_join(students, classes, live_memberships(memberships).distinct())
+        records = lookup_join(marks, enrolments, ENROLMENT)
     return records.withColumn("day", day_name("date")).select(*CLASS_COLUMNS)
 
 

@@ -1,8 +1,9 @@
 """Ranks, row numbers and neighbours within groups of any size.
 
 A window function sorts a whole group in one task, and a ranking of all students is one group.
-Here the sorted rows are cut into slices of even size. Each slice runs the window on its own,
-and then takes over what it must know about the rest of its group from the other slices.
+So the groups are measured first. If one has more than ``spark.rollbook.maxWindowRows`` rows, the
+sorted table is cut into slices of even size. Each slice runs the window on its own, and then takes
+over from the other slices what it must know about the rest of its group.
 """
 
 from __future__ import annotations
@@ -14,9 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
+from rollbook.operators.joins import lookup_join
 from rollbook.sources.folders import stage
 
-_GROUP, _KEY, _SLICE = "_group", "_sort_key", "_slice"
+MAX_WINDOW_ROWS, _DEFAULT_MAX_WINDOW_ROWS = "spark.rollbook.maxWindowRows", "50000"
+
+# The first is constant. It gives a table that is one group a grouping column like any other.
+_WHOLE, _SLICE = "_whole", "_slice"
 
 Direction = Callable[[Column], Column]
 
@@ -26,27 +31,26 @@ class Sequenced:
     """Rows in order within groups. Build it with :func:`in_sequence`; finish with ``rows()``."""
 
     _rows: DataFrame
+    _group: tuple[str, ...]
     _order: tuple[Column, ...]
-    _is_split: bool
+    _is_sliced: bool = False
 
     def rows(self) -> DataFrame:
-        return self._rows.drop(_GROUP, _KEY, _SLICE)
+        return self._rows.drop(_WHOLE, _SLICE)
 
     def where(self, condition: Column) -> Sequenced:
         return replace(self, _rows=self._rows.where(condition))
 
-    def row_number(self, name: str) -> Sequenced:
-        """Number each group's rows from 1."""
-        local = F.row_number().over(self._in_slice()).cast("long")
-        rows = self._with_earlier_rows(self._rows, "_before", _GROUP)
-        return self._with(rows, name, local + F.col("_before"), "_before")
+    def row_number(self, name: str, copies: str | None = None) -> Sequenced:
+        """Number each group's rows from 1. A row takes up as many numbers as it has ``copies``."""
+        weight = F.col(copies) if copies else F.lit(1)
+
+        def total_before(value: Column, window: WindowSpec) -> Column:
+            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    def rank(self, name: str) -> Sequenced:
-        """Give each row 1 plus the number of its group's rows that sort strictly earlier."""
-        local = F.rank().over(self._in_slice()).cast("long")
-        rows = self._with_earlier_rows(self._rows, "_before", _GROUP)
-        rows = self._with_earlier_rows(rows, "_tied", _GROUP, _KEY)
-        return self._with(rows, name, local + F.col("_before") - F.col("_tied"), "_before", "_tied")
+        rows = self._carry(self._rows, F.sum(weight), total_before)
+        parts = (total_before(weight, self._in_slice()), F.col("_carried"))
+        return self._add(rows, name, 1 + sum(F.coalesce(part, F.lit(0)) for part in parts))
 
     def previous(self, name: str, value: Column) -> Sequenced:
         """The ``value`` of the row before, or null. Values must not be null, nor sort keys tie."""
@@ -56,41 +60,52 @@ class Sequenced:
         """The ``value`` of the row after, or null. Values must not be null, nor sort keys tie."""
         return self._neighbour(name, value, F.lead, F.min_by)
 
-    def _neighbour(self, name: str, value: Column, shift: Callable, pick: Callable) -> Sequenced:
-        local = shift(value).over(self._in_slice())
-        if not self._is_split:
-            return self._with(self._rows, name, local)
+    def _neighbour(self, name: str, value: Column, shift: Callable, edge: Callable) -> Sequenced:
         places = self._rows.withColumn("_place", F.row_number().over(self._in_slice()))
-        edges = places.groupBy(_GROUP, _SLICE).agg(pick(value, "_place").alias("_edge"))
-        across = shift("_edge").over(Window.partitionBy(_GROUP).orderBy(_SLICE))
-        rows = _take_over(self._rows, edges.withColumn("_edge", across), "_edge")
-        return self._with(rows, name, F.coalesce(local, F.col("_edge")), "_edge")
-
-    def _with_earlier_rows(self, rows: DataFrame, name: str, *same: str) -> DataFrame:
-        """Add how many rows that agree with a row in ``same`` lie in earlier slices."""
-        if not self._is_split:
-            return rows.withColumn(name, F.lit(0))
-        earlier = (
-            Window.partitionBy(*same).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        sizes = self._rows.groupBy(*same, _SLICE).agg(F.count("*").alias(name))
-        carried = sizes.withColumn(name, F.sum(name).over(earlier))
-        return _take_over(rows, carried, name).withColumn(name, F.coalesce(name, F.lit(0)))
+        rows = self._carry(places, edge(value, "_place"), lambda v, slices: shift(v).over(slices))
+        return self._add(rows, name, F.coalesce(shift(value).over(self._in_slice()), "_carried"))
+
+    def _carry(
+        self, rows: DataFrame, summary: Column, across: Callable[[Column, WindowSpec], Column]
+    ) -> DataFrame:
+        """Add ``_carried``: a window function ``across`` the ``summary`` of each of a group's slices."""
+        if not self._is_sliced:
+            return self._rows.withColumn("_carried", F.lit(None))
+        keys, slices = [*self._group, _SLICE], Window.partitionBy(*self._group).orderBy(_SLICE)
+        summaries = rows.groupBy(keys).agg(summary.alias("_summary"))
+        carried = summaries.select(*keys, across(F.col("_summary"), slices).alias("_carried"))
+        # Only one group can cross a border, so this holds at most one row per slice.
+        crossing = F.broadcast(carried.where(F.col("_carried").isNotNull()))
+        return lookup_join(self._rows, crossing, keys, "left", nullable=self._group)
 
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(_GROUP, _SLICE).orderBy(*self._order)
-
-    def _with(self, rows: DataFrame, name: str, value: Column, *helpers: str) -> Sequenced:
-        return replace(self, _rows=rows.withColumn(name, value).drop(*helpers))
-
+        return Window.partitionBy(*self._group, _SLICE).orderBy(*self._order)
+
+    def _add(self, rows: DataFrame, name: str, value: Column) -> Sequenced:
+        return replace(self, _rows=rows.withColumn(name, value).drop("_carried"))
+
+    def _has_large_group(self) -> bool:
+        limit = int(self._rows.sparkSession.conf.get(MAX_WINDOW_ROWS, _DEFAULT_MAX_WINDOW_ROWS))
+        sizes = self._rows.groupBy(*self._group).agg(F.count("*").alias("_rows"))
+        return not sizes.where(F.col("_rows") > limit).isEmpty()
+
+    def _sliced(self) -> Sequenced:
+        # The salt lets a long run of ties span slices. A retried task computes the same salt.
+        salt = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        slices = (
+            self._rows.withColumn(_SLICE, salt)
+            .repartitionByRange(*self._group, *self._order, _SLICE)
+            .withColumn(_SLICE, F.spark_partition_id())
+        )
+        # Spark draws the borders from a sample. Staging keeps them the same for all who read them.
+        return replace(self, _rows=stage(slices), _is_sliced=True)
 
-def _take_over(rows: DataFrame, carried: DataFrame, name: str) -> DataFrame:
-    """Join what crosses the border between two slices.
 
-    Only one group can cross a border, so the broadcast holds at most one row per slice.
-    """
-    keys = [column for column in carried.columns if column != name]
-    return rows.join(F.broadcast(carried.where(F.col(name).isNotNull())), keys, "left")
+def _in_one_slice(
+    rows: DataFrame, order: Sequence[str], within: Sequence[str], direction: Direction
+) -> Sequenced:
+    staged = stage(rows.withColumns({_WHOLE: F.lit(0), _SLICE: F.lit(0)}))
+    return Sequenced(staged, tuple(within) or (_WHOLE,), tuple(direction(named(c)) for c in order))
 
 
 def in_sequence(
@@ -100,16 +115,25 @@ def in_sequence(
     direction: Direction = F.asc_nulls_last,
 ) -> Sequenced:
     """Sort the rows by the ``order`` columns within each group of ``within``, or as one group."""
-    key = F.struct(*(named(column).alias(f"k{i}") for i, column in enumerate(order)))
-    sort = tuple(direction(F.col(f"{_KEY}.k{i}")) for i in range(len(order)))
-    # The salt lets a long run of ties span slices. A retried task computes the same salt.
-    salt = F.xxhash64(*map(named, rows.columns), F.spark_partition_id())
-    group = F.struct(*within) if within else F.lit(0)
-    sliced = (
-        rows.withColumns({_GROUP: group, _KEY: key, _SLICE: salt})
-        .repartitionByRange(_GROUP, *sort, _SLICE)
-        .withColumn(_SLICE, F.spark_partition_id())
-    )
-    # Spark draws the borders from a sample. Staging keeps them the same for all who read them.
-    staged = stage(sliced)
-    return Sequenced(staged, sort, _is_split=len(staged.inputFiles()) > 1)
+    whole = _in_one_slice(rows, order, within, direction)
+    return whole._sliced() if whole._has_large_group() else whole
+
+
+def with_rank(
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str],
+    within: Sequence[str] = (),
+    direction: Direction = F.asc_nulls_last,
+) -> DataFrame:
+    """Give each row 1 plus the number of its group's rows that sort strictly earlier.
+
+    Of a large table only the distinct sort keys are put in order, each with its number of rows.
+    """
+    whole = _in_one_slice(rows, order, within, direction)
+    if not whole._has_large_group():
+        return whole._add(whole._rows, name, F.rank().over(whole._in_slice()).cast("long")).rows()
+    keys = [*reversed(order), *within]
+    ties = whole.rows().groupBy(*map(named, keys)).agg(F.count("*").alias("_tied"))
+    ranks = in_sequence(ties, order, within, direction).row_number(name, copies="_tied")
+    return lookup_join(whole.rows(), ranks.rows().drop("_tied"), keys, nullable=keys)

@@ -56,7 +56,7 @@ class Report:
 
 
 def _write_sheet(sheet: reconcile.Sheet, path: str) -> None:
-    spreadsheet_csv(sheet.lines, path, SHEET_TEXT_COLUMNS, sheet.headers)
+    spreadsheet_csv(sheet.in_order(), path, SHEET_TEXT_COLUMNS, sheet.headers)
 
 
 def _cumulative_absences(records: DataFrame, options: ReportOptions) -> DataFrame:
@@ -72,23 +72,22 @@ def _summary_tables(
     breakdown: Callable[[DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
     """The four tables that the homeroom and class reports share, and their grids' conflicts."""
+    not_present = grids.not_present(records, grid_row, options.present_status)
+    absent_days = grids.absent_days(records, grid_row, options.absent_status)
     built = run_together(
         records.sparkSession,
         {
             "cumulative_absences": partial(_cumulative_absences, records, options),
-            not_present_name: partial(grids.not_present, records, grid_row, options.present_status),
+            not_present_name: not_present.by_date,
             "status_breakdown": partial(breakdown, records),
-            "absent_days": partial(grids.absent_days, records, grid_row, options.absent_status),
+            "absent_days": absent_days.by_date,
         },
     )
-    both_grids = {name: built[name] for name in (not_present_name, "absent_days")}
+    both = {name: built[name] for name in (not_present_name, "absent_days")}
     conflicts = union_all(
-        grid.conflicts().select(F.lit(name).alias("grid"), "*") for name, grid in both_grids.items()
+        grid.conflicts.select(F.lit(name).alias("grid"), "*") for name, grid in both.items()
     )
-    by_date = run_together(
-        records.sparkSession, {name: grid.by_date for name, grid in both_grids.items()}
-    )
-    return built | by_date | {grids.CONFLICTS: conflicts}
+    return built | {name: grid.table for name, grid in both.items()} | {grids.CONFLICTS: conflicts}
 
 
 def homeroom_report(tables: Tables, options: ReportOptions) -> Report:
@@ -118,7 +117,8 @@ def combined_report(tables: Tables, options: ReportOptions) -> Report:
     records = [homeroom_records(tables, *options.window), class_records(tables, *options.window)]
     lessons = reconcile.mismatch_lessons(*records, absent_status=options.absent_status)
     days = stage(reconcile.class_slots(lessons))
-    sheets = [reconcile.mismatch_layout(days, rule) for rule in reconcile.RULES]
+    layouts = {rule: partial(reconcile.mismatch_layout, days, rule) for rule in reconcile.RULES}
+    sheets = list(run_together(days.sparkSession, layouts).values())
     return Report(Command.COMBINED, options.window, records, sheets=sheets)
 
 

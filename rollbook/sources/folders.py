@@ -10,6 +10,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A staged file can be shared out among tasks in parts of this many rows.
+_ROWS_PER_SPLIT = 250_000
+
 _checkpoint_dir_lock = threading.Lock()
 
 
@@ -89,5 +92,5 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, "staged")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.row.count.limit", _ROWS_PER_SPLIT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from rollbook.functions.dates import week_start
 from rollbook.functions.statuses import is_absent
 from rollbook.operators.breakdowns import CLASS_STATUS_BREAKDOWN
 from rollbook.operators.counts import chosen_status_counts
-from rollbook.operators.reconcile import daily_backbone, mismatch_days
+from rollbook.operators.reconcile import DAY_COUNTS, daily_tallies, mismatch_days, sum_tallies
 from rollbook.operators.records import STUDENT_COLUMNS, STUDENT_DAY, class_records, homeroom_records
 from rollbook.options import ABSENT, LATE, PRESENT
 from rollbook.sources.stored import StoredTable
@@ -33,18 +34,15 @@ def weekly_counts(
 ) -> LiveTable:
     """Keep each student's weekly homeroom counts: a column per status, and ``other_marks``."""
     keys = ["week_start", *STUDENT_COLUMNS]
-
-    def count(rows: DataFrame) -> DataFrame:
-        records = _homeroom_records(rows, roster).withColumn("week_start", week_start("date"))
-        return chosen_status_counts(records, keys, statuses)
-
+    records = _homeroom_records(marks, roster).withColumn("week_start", week_start("date"))
+    count = partial(chosen_status_counts, keys=keys, statuses=statuses)
     path = f"{out_dir}/weekly_counts"
-    table = StoredTable(marks.sparkSession, path, "week_start", count(marks).schema)
+    table = StoredTable(marks.sparkSession, path, "week_start", count(records).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         add_counts(table, count(batch), keys, batch_id)
 
-    return LiveTable(marks, table, apply)
+    return LiveTable(records.select(*keys, "status"), table, apply)
 
 
 def class_breakdown(marks: DataFrame, roster: Tables, out_dir: str) -> LiveTable:
@@ -75,24 +73,17 @@ def flagged_days(
     afresh from those counts, which withdraws any that a later mark has undone.
     """
     spark = homeroom_marks.sparkSession
-    both = homeroom_marks.withColumn("in_class", F.lit(False)).unionByName(
-        class_marks.withColumn("in_class", F.lit(True)), allowMissingColumns=True
-    )
-
-    def count(rows: DataFrame) -> DataFrame:
-        homeroom = _homeroom_records(rows.where("NOT in_class").select(homeroom_marks.columns), roster)
-        classes = _class_records(rows.where("in_class").select(class_marks.columns), roster)
-        return daily_backbone(homeroom, classes, absent_status)
-
-    backbone = count(both)
+    records = _homeroom_records(homeroom_marks, roster), _class_records(class_marks, roster)
+    tallies = daily_tallies(*records, absent_status).select(*STUDENT_DAY, *DAY_COUNTS)
+    backbone = sum_tallies(tallies)
     days = StoredTable(spark, f"{out_dir}/flagged_days_counts", "date", backbone.schema)
     flags = StoredTable(spark, f"{out_dir}/flagged_days", "date", mismatch_days(backbone).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dates = add_counts(days, count(batch), STUDENT_DAY, batch_id)
+        dates = add_counts(days, sum_tallies(batch), STUDENT_DAY, batch_id)
         flags.replace(mismatch_days(days.read(dates)), dates, batch_id)
 
-    return LiveTable(both, flags, apply)
+    return LiveTable(tallies, flags, apply)
 
 
 def absence_alerts(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rollbook import load_tables, session_builder
+from rollbook.operators.sequences import MAX_WINDOW_ROWS
 from rollbook.sources.tables import Tables
 from tests.schools import SMALL_SCHOOL
 from tests.support import write_tables
@@ -36,6 +37,7 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set(MAX_WINDOW_ROWS, "1")
     return session
 
 

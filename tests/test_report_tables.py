@@ -109,7 +109,7 @@ def test_a_student_without_a_grade_has_records_but_is_not_counted(school):
 
 
 def test_an_absence_without_a_note_still_shows(homeroom):
-    grid = grids.absent_days(homeroom, grids.HOMEROOM_ROW).by_date()
+    grid = grids.absent_days(homeroom, grids.HOMEROOM_ROW).by_date().table
     assert rows_of(grid.select("student_id", "2024-01-08", "2024-01-09")) == [
         ("001", "sick", '"Absent"'),
         ("003", "-", '"Absent"'),
@@ -117,7 +117,7 @@ def test_an_absence_without_a_note_still_shows(homeroom):
 
 
 def test_the_not_present_grid_shows_status_and_note(homeroom):
-    grid = grids.not_present(homeroom, grids.HOMEROOM_ROW).by_date([jan(8), jan(9), jan(10)])
+    grid = grids.not_present(homeroom, grids.HOMEROOM_ROW).by_date([jan(8), jan(9), jan(10)]).table
     assert rows_of(grid.drop(*grids.HOMEROOM_ROW[1:])) == [
         ("001", 'Absent "sick"', 'Absent ""', "Present"),
         ("002", "Present", 'Late "bus"', "Present"),
@@ -127,8 +127,8 @@ def test_the_not_present_grid_shows_status_and_note(homeroom):
 
 def test_grids_use_the_schools_own_words(homeroom):
     records = homeroom.replace({"Absent": "Away", "Present": "Here"}).where("student_id = '003'")
-    absences = grids.absent_days(records, grids.HOMEROOM_ROW, "Away").by_date()
-    others = grids.not_present(records, grids.HOMEROOM_ROW, "Here").by_date([jan(8), jan(9)])
+    absences = grids.absent_days(records, grids.HOMEROOM_ROW, "Away").by_date().table
+    others = grids.not_present(records, grids.HOMEROOM_ROW, "Here").by_date([jan(8), jan(9)]).table
     assert [row[5:] for row in rows_of(absences)] == [('"Away"',)]
     assert [row[5:] for row in rows_of(others)] == [("Here", 'Away ""')]
 
@@ -136,12 +136,12 @@ def test_grids_use_the_schools_own_words(homeroom):
 def test_weekly_grids_follow_the_work_week(school):
     tables = school(homeroom_marks=[(1, 1, jan(7), "Absent", "a"), (1, 1, jan(11), "Absent", "b")])
     grid = grids.absent_days(homeroom_records(tables, work_week="sun-thurs"), grids.HOMEROOM_ROW)
-    weeks = grid.by_weekday("sun-thurs").select("week_start", "sunday", "monday", "thursday")
+    weeks = grid.by_weekday("sun-thurs").table.select("week_start", "sunday", "monday", "thursday")
     assert rows_of(weeks) == [(jan(7), "a", "-", "b")]
 
 
 def test_a_cell_with_two_records_shows_the_least_and_is_reported(school):
     marks = [*SMALL_SCHOOL["homeroom_marks"], (1, 1, jan(8), "Absent", "dentist")]
     grid = grids.absent_days(homeroom_records(school(homeroom_marks=marks), *WEEK), grids.HOMEROOM_ROW)
-    assert grid.by_date().first()["2024-01-08"] == "dentist"
-    assert rows_of(grid.conflicts().select("student_id", "date", "records")) == [("001", jan(8), 2)]
+    assert grid.by_date().table.first()["2024-01-08"] == "dentist"
+    assert rows_of(grid.by_date().conflicts.select("student_id", "date", "records")) == [("001", jan(8), 2)]

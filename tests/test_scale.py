@@ -54,9 +54,9 @@ def test_a_hot_enrolment_is_split_over_tasks(spark, school_dir):
     assert sum(sizes) == 40_000 and max(sizes) <= 10_000
 
 
-def test_one_long_tie_is_ranked_by_several_tasks(spark_at_scale):
-    rows = spark_at_scale.range(20_000).withColumn("absences", F.lit(0))
-    ranked = in_sequence(rows, ["absences"]).rank("rank").rows()
-    tasks = ranked.groupBy(F.spark_partition_id(), "rank").count().collect()
-    assert {task["rank"] for task in tasks} == {1}
-    assert max(task["count"] for task in tasks) < 10_000
+def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark_at_scale):
+    copies = spark_at_scale.range(20_000, numPartitions=1).selectExpr("'a' student", "1 period")
+    numbered = in_sequence(copies, ["period"], ["student"]).row_number("slot").rows()
+    slots = numbered.select(F.spark_partition_id().alias("task"), "slot").toPandas()
+    assert sorted(slots.slot) == list(range(1, 20_001))
+    assert slots.task.value_counts().max() < 10_000

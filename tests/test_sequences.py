@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.sequences import in_sequence
+from rollbook.operators.sequences import in_sequence, with_rank
 from tests.support import assert_same_table, frame
 
 
@@ -27,7 +27,7 @@ def rows(request):
 )
 def test_rank_with_long_ties(rows, within, direction):
     plain = F.rank().over(Window.partitionBy(*within).orderBy(direction("a"), direction("b")))
-    ranked = in_sequence(rows, ["a", "b"], within, direction).rank("rank").rows()
+    ranked = with_rank(rows, "rank", ["a", "b"], within, direction)
     assert_same_table(ranked, rows.withColumn("rank", plain.cast("long")))
 
 
