@@ -7,46 +7,57 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.statuses import sums
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.pivot import TOTAL, flat_header, pivot_headers, unpivot_cells
 from rollbook.operators.sequences import in_sequence
+from rollbook.session import run_together
 from rollbook.sources.folders import stage
 
-_GRADE = ("grade_num", "grade")
+_GRADE = ("grade", "grade_num")
 
 
 @dataclass(frozen=True)
 class Breakdown:
-    """The layout of a cross table: ``rows`` down and ``levels`` across, both in sort order.
+    """The layout of a cross table: ``rows`` down and ``levels`` across.
 
-    A column's header shows the levels in ``show``. In a margin, the summed-over keys are null.
+    A column's header shows the levels in ``show``. The columns are in order of grade number, and
+    then of header. In a margin, the keys that it sums over are null.
     """
 
     rows: tuple[str, ...]
     levels: tuple[str, ...]
     show: tuple[str, ...]
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that say where a cell is."""
+        return [*self.rows, *self.levels]
+
+    @property
+    def _column_order(self) -> list[str]:
+        return ["grade_num", *self.show]
+
     def inner_cells(self, records: DataFrame) -> DataFrame:
         """The cells above zero, without margins. Records that lack a key or a number drop out."""
-        keys = [*self.rows, *self.levels]
-        complete = records.dropna(subset=["student_id", *keys])
-        return complete.groupBy(*keys).agg(F.count("*").alias("marks"))
+        complete = records.dropna(subset=["student_id", *self.columns])
+        return complete.groupBy(*self.columns).agg(F.count("*").alias("marks"))
 
     def cells(self, records: DataFrame) -> DataFrame:
         """The cells above zero, with margins but no other subtotals."""
-        keys = [*self.rows, *self.levels]
-        sets = [keys, list(self.rows), list(self.levels), []]
-        return self.inner_cells(records).groupingSets(sets, *keys).agg(F.sum("marks").alias("marks"))
+        sets = [self.columns, list(self.rows), list(self.levels), []]
+        return self.inner_cells(records).groupingSets(sets, *self.columns).agg(*sums("marks"))
 
     def long_table(self, records: DataFrame) -> DataFrame:
         """The table to publish when its columns grow with the network: a row per cell above zero."""
         cells = self.cells(records).withColumn("header", flat_header(self.show))
-        ordered = order_summary_rows(cells, [*self.rows, *self.levels])
-        return self._label_total_row(ordered).select(*self.rows, *self.levels, "header", "marks")
+        ordered = order_summary_rows(cells, [*self.rows, *self._column_order])
+        return self._label_total_row(ordered).select(*self.columns, "header", "marks")
 
     def wide_table(self, records: DataFrame) -> DataFrame:
         """The table to publish when its columns are few, with ``Total`` last in both directions."""
@@ -55,16 +66,19 @@ class Breakdown:
     def numbered_cells(self, records: DataFrame) -> DataFrame:
         """The cells above zero with their ``row_no`` and ``column_no``, for any number of either."""
         cells = stage(self.cells(records))
-        numbered = cells.withColumn("header", flat_header(self.show))
         # The total column has one cell for each row, and the total row one for each column.
-        for name, axis, other in (
-            ("row_no", self.rows, self.levels),
-            ("column_no", self.levels, self.rows),
-        ):
+        axes = {"row_no": (self.rows, self.levels), "column_no": (self._column_order, self.rows)}
+
+        def number(name: str) -> DataFrame:
+            axis, other = axes[name]
             margin = cells.where(F.col(other[0]).isNull()).select(*axis)
-            numbers = in_sequence(margin, axis).row_number(name).rows()
-            numbered = lookup_join(numbered, numbers, axis, nullable=axis)
-        return numbered
+            return in_sequence(margin, axis).row_number(name).rows()
+
+        numbers = run_together(cells.sparkSession, {name: partial(number, name) for name in axes})
+        numbered = cells.withColumn("header", flat_header(self.show))
+        for name, (axis, _) in axes.items():
+            numbered = lookup_join(numbered, numbers[name], axis, nullable=axis)
+        return numbered.select(*axes, *self.columns, "header", "marks")
 
     def all_numbered_cells(self, records: DataFrame) -> DataFrame:
         """Every cell of :meth:`wide_table`, zeros included, with ``row_no`` and ``column_no``."""
@@ -76,7 +90,7 @@ class Breakdown:
         return cells.select("row_no", "column_no", *self.rows, "levels.*", "header", "marks")
 
     def _spread(self, records: DataFrame) -> DataFrame:
-        return pivot_headers(stage(self.cells(records)), self.rows, self.levels, self.show)
+        return pivot_headers(stage(self.cells(records)), self.rows, self._column_order, self.show)
 
     def _label_total_row(self, table: DataFrame) -> DataFrame:
         labels = dict.fromkeys(self.rows, "") | {self.rows[0]: TOTAL}

@@ -105,24 +105,19 @@ def status_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
             for source, read in sources.items()
         },
     )
-    columns = ["row_no", "column_no", "status", "grade", "grade_num", "header", "marks"]
     return union_all(
-        cells.select(F.lit(source).alias("source"), *columns) for source, cells in tables.items()
+        cells.select(F.lit(source).alias("source"), "*") for source, cells in tables.items()
     )
 
 
 def homeroom_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homeroom marks by date and status against grade and advisor: the cells above zero."""
-    cells = breakdowns.HOMEROOM_STATUS_BREAKDOWN.numbered_cells(homeroom_records(spark, data_dir))
-    across = ["grade", "grade_num", "homeroom_advisor"]
-    return cells.select("row_no", "column_no", "date", "status", *across, "header", "marks")
+    return breakdowns.HOMEROOM_STATUS_BREAKDOWN.numbered_cells(homeroom_records(spark, data_dir))
 
 
 def class_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lesson marks by date and status against grade: every cell."""
-    cells = breakdowns.CLASS_STATUS_BREAKDOWN.all_numbered_cells(class_records(spark, data_dir))
-    across = ["grade", "grade_num"]
-    return cells.select("row_no", "column_no", "date", "status", *across, "header", "marks")
+    return breakdowns.CLASS_STATUS_BREAKDOWN.all_numbered_cells(class_records(spark, data_dir))
 
 
 def _weekly_grids(entries: grids.GridEntries, out_dir: str | None) -> DataFrame:

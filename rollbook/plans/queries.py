@@ -109,8 +109,7 @@ def import_then_class_report(
 ) -> DataFrame:
     """Import, publish the class report, and return its breakdown without margins or zeros."""
     (records,) = _import_then_publish(Command.CLASS, spark, data_dir, out_dir, options).records
-    cells = CLASS_STATUS_BREAKDOWN.inner_cells(records)
-    return cells.select("date", "status", "grade", "grade_num", "marks")
+    return CLASS_STATUS_BREAKDOWN.inner_cells(records)
 
 
 def import_then_combined_report(

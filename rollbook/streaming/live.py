@@ -1,7 +1,8 @@
 """A stored table that a stream keeps current.
 
-A mark counts however late it comes, so no stream has a watermark. Where the keys multiply with
-time, the table itself is therefore the state: a batch reads and rewrites only the dates it touches.
+A mark counts however late it comes, so no watermark could ever release a stream's state. The
+state therefore lies in tables, of which a batch reads and rewrites only the dates that it touches.
+That also keeps adaptive execution, and its handling of hot keys, which stateful streams go without.
 """
 
 from __future__ import annotations
@@ -45,15 +46,13 @@ class LiveTable:
     stream: DataFrame
     table: StoredTable
     apply: Callable[[DataFrame, int], None]
-    output_mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.stream.writeStream.outputMode(self.output_mode)
+            self.stream.writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.table.path}/_progress")
-            .foreachBatch(self.apply)
             .trigger(**trigger)
             .start()
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -29,35 +29,36 @@ def _class_records(marks: DataFrame, roster: Tables) -> DataFrame:
     return class_records(ChainMap({"class_marks": marks}, roster))
 
 
-def weekly_counts(
-    marks: DataFrame, roster: Tables, out_dir: str, statuses: Sequence[str] = (ABSENT, LATE, PRESENT)
+def _live_counts(
+    records: DataFrame, count: Callable[[DataFrame], DataFrame], keys: Sequence[str], path: str
 ) -> LiveTable:
-    """Keep each student's weekly homeroom counts: a column per status, and ``other_marks``."""
-    keys = ["week_start", *STUDENT_COLUMNS]
-    records = _homeroom_records(marks, roster).withColumn("week_start", week_start("date"))
-    count = partial(chosen_status_counts, keys=keys, statuses=statuses)
-    path = f"{out_dir}/weekly_counts"
-    table = StoredTable(marks.sparkSession, path, "week_start", count(records).schema)
+    """Add each batch's ``count`` to a table that is partitioned by the first of the ``keys``."""
+    table = StoredTable(records.sparkSession, path, keys[0], count(records).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         add_counts(table, count(batch), keys, batch_id)
 
-    return LiveTable(records.select(*keys, "status"), table, apply)
+    return LiveTable(records, table, apply)
 
 
-def class_breakdown(marks: DataFrame, roster: Tables, out_dir: str) -> LiveTable:
-    """Keep the lesson marks counted by date, status and grade.
-
-    These cells are few at any size of school, so the stream's own state holds their totals.
-    """
-    keys = ["date", "status", "grade", "grade_num"]
-    totals = CLASS_STATUS_BREAKDOWN.inner_cells(_class_records(marks, roster)).select(*keys, "marks")
-    table = StoredTable(marks.sparkSession, f"{out_dir}/class_breakdown", schema=totals.schema)
+def weekly_counts(
+    marks: DataFrame,
+    roster: Tables,
+    out_dir: str,
+    statuses: Sequence[str] = (ABSENT, LATE, PRESENT),
+) -> LiveTable:
+    """Keep each student's weekly homeroom counts: a column per status, and ``other_marks``."""
+    keys = ["week_start", *STUDENT_COLUMNS]
+    records = _homeroom_records(marks, roster).withColumn("week_start", week_start("date"))
+    count = partial(chosen_status_counts, keys=keys, statuses=statuses)
+    return _live_counts(records.select(*keys, "status"), count, keys, f"{out_dir}/weekly_counts")
 
-    def apply(cells: DataFrame, batch_id: int) -> None:
-        table.replace(cells, batch_id=batch_id)
 
-    return LiveTable(totals, table, apply, output_mode="complete")
+def class_breakdown(marks: DataFrame, roster: Tables, out_dir: str) -> LiveTable:
+    """Keep the lesson marks counted by date, status and grade."""
+    keys, count = ["date", "status", "grade", "grade_num"], CLASS_STATUS_BREAKDOWN.inner_cells
+    records = _class_records(marks, roster).select(*keys, "student_id")
+    return _live_counts(records, count, keys, f"{out_dir}/class_breakdown")
 
 
 def flagged_days(
@@ -95,31 +96,34 @@ def absence_alerts(
 ) -> LiveTable:
     """Store an alert, with the batch that raised it, when a student reaches so many absent days.
 
-    The stream's state is each student's set of absent dates. A late mark can only move the day on
-    which a threshold was reached earlier, and corrects the stored alert.
+    Of each student only the earliest absent dates are remembered, as many as the last threshold.
+    A late mark can move the day on which a threshold was reached, and corrects the stored alert.
     """
-    reached = [
-        F.struct(F.lit(days).alias("threshold"), F.get("dates", days - 1).alias("reached_on"))
-        for days in thresholds
-    ]
-    alerts = (
-        _homeroom_records(marks.where(is_absent(absent_status)), roster)
-        .dropna(subset="student_id")
-        .groupBy("student_id")
-        .agg(F.sort_array(F.collect_set("date")).alias("dates"))
-        .select("student_id", F.inline(F.array(*reached)))
-        .dropna(subset="reached_on")
-    )
-
-    def raised_in(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("raised_in_batch", F.lit(batch_id).cast("long"))
-
-    path = f"{out_dir}/absence_alerts"
-    table = StoredTable(marks.sparkSession, path, schema=raised_in(alerts, 0).schema)
-
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        known = table.read().unionByName(raised_in(updates, batch_id))
-        earliest = [F.min(column).alias(column) for column in ("reached_on", "raised_in_batch")]
-        table.replace(known.groupBy("student_id", "threshold").agg(*earliest), batch_id=batch_id)
-
-    return LiveTable(alerts, table, apply, output_mode="update")
+    spark = marks.sparkSession
+    records = _homeroom_records(marks.where(is_absent(absent_status)), roster)
+    absences = records.select(STUDENT_DAY).dropna()
+
+    def earliest(days: DataFrame) -> DataFrame:
+        dates = F.slice(F.sort_array(F.collect_set("date")), 1, max(thresholds)).alias("dates")
+        students = days.groupBy("student_id").agg(dates)
+        return students.select("student_id", F.posexplode("dates").alias("days_before", "date"))
+
+    def reached(days: DataFrame, batch_id: int) -> DataFrame:
+        return days.select(
+            "student_id",
+            (F.col("days_before") + 1).alias("threshold"),
+            F.col("date").alias("reached_on"),
+            F.lit(batch_id).cast("long").alias("raised_in_batch"),
+        ).where(F.col("threshold").isin(*thresholds))
+
+    layout = earliest(absences)
+    days = StoredTable(spark, f"{out_dir}/absence_alerts_days", schema=layout.schema)
+    alerts = StoredTable(spark, f"{out_dir}/absence_alerts", schema=reached(layout, 0).schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days.replace(earliest(days.read().select(STUDENT_DAY).union(batch)))
+        known = alerts.read().union(reached(days.read(), batch_id))
+        first = [F.min(column).alias(column) for column in ("reached_on", "raised_in_batch")]
+        alerts.replace(known.groupBy("student_id", "threshold").agg(*first))
+
+    return LiveTable(absences, alerts, apply)
