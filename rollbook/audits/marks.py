@@ -1,24 +1,27 @@
-"""Audits of the marks themselves: which are left out, repeated, misspelt or due for a spot check."""
+"""Audits of the marks: which are left out, repeated, misspelt or due for a spot check."""
 
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.audits.roster import placement_checks
 from rollbook.functions.dates import is_school_day
-from rollbook.functions.statuses import is_absent, mark_counts, sums
+from rollbook.functions.statuses import has_status, is_absent, mark_counts, sums
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.records import (
     ENROLMENT,
     class_details,
     keyed_marks,
+    recorded_marks,
     reportable_enrolments,
+    student_details,
 )
 from rollbook.operators.sequences import in_sequence
-from rollbook.options import ABSENT
+from rollbook.options import ABSENT, IN_SCHOOL
 from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
 
@@ -42,7 +45,7 @@ def _homeroom_reasons(tables: Tables, absent_status: str) -> DataFrame:
         .when(F.col("year_group_id") != F.col("own_group"), "other_year_group")
         .otherwise(KEPT)
     )
-    marks = lookup_join(keyed_marks(tables["homeroom_marks"]), stage(students), ["student_key"], "left")
+    marks = keyed_marks(tables["homeroom_marks"]).join(stage(students), "student_key", "left")
     return marks.groupBy("date", reason.alias("reason")).agg(*mark_counts(absent_status))
 
 
@@ -56,7 +59,7 @@ def _class_reasons(tables: Tables, absent_status: str) -> DataFrame:
         .groupBy("date", "outcome", *unsettled_ids)
         .agg(*mark_counts(absent_status))
     )
-    students = tables["students"].select(F.col("id").alias("student_key"), F.lit(True).alias("known"))
+    students = student_details(tables["students"]).select("student_key", F.lit(True).alias("known"))
     reason = (
         F.when(F.col("outcome").isNotNull(), F.col("outcome"))
         .when(F.col("known").isNull(), "unknown_student")
@@ -92,15 +95,17 @@ def _all_marks(homeroom_marks: DataFrame, class_marks: DataFrame) -> DataFrame:
     )
 
 
-def repeated_marks(homeroom_marks: DataFrame, class_marks: DataFrame) -> DataFrame:
-    """The marks entered more than once: how often, in how many versions, and if statuses clash.
+def _possibly_repeated(marks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All marks that share their key, and hardly any others, found by counting only its hash."""
+    hashed = marks.withColumn("key_hash", F.xxhash64(*key))
+    repeated = stage(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
+    return lookup_join(hashed, repeated, ["key_hash"], "left_semi").drop("key_hash")
 
-    A first pass shuffles only a hash of each key. Texts are compared where a hash repeats.
-    """
+
+def repeated_marks(homeroom_marks: DataFrame, class_marks: DataFrame) -> DataFrame:
+    """The marks entered more than once: how often, in how many versions, and if statuses clash."""
     key = ["source", "student_key", "target_id", "date", "period"]
-    marks = _all_marks(homeroom_marks, class_marks).withColumn("key_hash", F.xxhash64(*key))
-    repeated = stage(marks.groupBy("key_hash").count().where(F.col("count") > 1))
-    suspects = lookup_join(marks, repeated, ["key_hash"], "left_semi")
+    suspects = _possibly_repeated(_all_marks(homeroom_marks, class_marks), key)
     versions = suspects.groupBy(*key, "status", "note").count()
     return (
         versions.groupBy(*key)
@@ -113,6 +118,31 @@ def repeated_marks(homeroom_marks: DataFrame, class_marks: DataFrame) -> DataFra
     )
 
 
+def timetable_clashes(class_marks: DataFrame, absent_status: str = ABSENT) -> DataFrame:
+    """The periods in which a student has a status in several classes, or that are not known.
+
+    A mark without a period may clash with any other. Where the student attended one of the
+    ``classes``, ``excusable_absences`` counts the others that have them absent.
+    """
+    slot, no_period = ["student_key", "date", "period"], F.col("period").isNull()
+    marks = keyed_marks(recorded_marks(class_marks))
+    classes = (
+        _possibly_repeated(marks.where(~no_period), slot)
+        .unionByName(marks.where(no_period))
+        .groupBy(*slot, "class_id")
+        .agg(
+            F.bool_or(is_absent(absent_status)).alias("absent"),
+            F.bool_or(has_status(*IN_SCHOOL)).alias("attended"),
+        )
+    )
+    missed = F.count_if(F.col("absent") & ~F.col("attended"))
+    slots = classes.groupBy(slot).agg(
+        F.count("*").alias("classes"),
+        F.when(F.bool_or("attended"), missed).otherwise(0).alias("excusable_absences"),
+    )
+    return slots.where(no_period | (F.col("classes") > 1))
+
+
 def status_spellings(homeroom_marks: DataFrame, class_marks: DataFrame) -> DataFrame:
     """Every status in use, with the commonest of those that differ only in case or outer spaces."""
     in_class = F.col("source") == "class"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.audits import marks, registers, roster
+from rollbook.audits import corrections, marks, registers, roster
 from rollbook.operators.records import homeroom_records
 from rollbook.sources.tables import load_tables
 
@@ -44,3 +44,24 @@ def unmarked_homeroom_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_class_registers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lessons whose register was started but not finished."""
     return registers.incomplete_class_registers(load_tables(spark, data_dir))
+
+
+def untaken_homeroom_registers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The school days on which an advisor's whole homeroom went unmarked."""
+    return registers.untaken_homeroom_registers(load_tables(spark, data_dir))
+
+
+def timetable_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a student is marked in several classes at once, or may be for want of a period."""
+    return marks.timetable_clashes(load_tables(spark, data_dir)["class_marks"])
+
+
+def status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored statuses the waiting changes would turn into which."""
+    tables = load_tables(spark, data_dir)
+    return corrections.status_corrections(tables, feeds=tables)
+
+
+def register_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their day each year group's and each class's marks are still being changed."""
+    return corrections.register_timeliness(load_tables(spark, data_dir)["mark_feed"])

@@ -45,6 +45,18 @@ def unmarked_homeroom_days(tables: Tables, work_week: str = WorkWeek.MON_FRI) ->
     return gaps.select(*day, F.get(F.lit(list(_GAPS)), "best").alias("reason"))
 
 
+def untaken_homeroom_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
+    """The school days on which none of an advisor's ``students`` has a usable homeroom mark.
+
+    One reminder to the advisor then settles what would be a question about each student.
+    """
+    roster = homeroom_roster(tables["students"], tables["year_groups"], tables["teachers"])
+    homerooms = roster.groupBy("advisor_id", "homeroom_advisor").agg(F.count("*").alias("students"))
+    gaps = unmarked_homeroom_days(tables, work_week).groupBy("advisor_id", "date").count()
+    whole_gaps = gaps.join(homerooms, "advisor_id").where(F.col("count") == F.col("students"))
+    return whole_gaps.select("advisor_id", "homeroom_advisor", "date", "students")
+
+
 def incomplete_class_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
     """The lessons whose register was started but leaves enrolled students without a status."""
     enrolments = stage(reportable_enrolments(tables))

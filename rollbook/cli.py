@@ -34,6 +34,7 @@ def _options(args: argparse.Namespace) -> ReportOptions:
         absent_status=args.absent_status,
         present_status=args.present_status,
         manual_statuses=tuple(args.manual_status),
+        match_date=not args.all_homeroom_entries,
     )
 
 
@@ -56,9 +57,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _digests(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = _options(args)
+    tables, options = _store(spark, args).tables(), _options(args)
     template = args.template.read_text(encoding="utf-8") if args.template else digests.TEMPLATE
-    messages = digests.advisor_digests(_store(spark, args).tables(), options, args.subject, template)
+    messages = digests.advisor_digests(tables, options, args.subject, template)
     queued = digests.queue_digests(messages, options.window, args.out)
     log.info("The outbox holds %d messages for this window", queued.count())
 
@@ -97,12 +98,21 @@ def _parser() -> argparse.ArgumentParser:
     window.add_argument("--date", type=parse_date, default=dt.date.today(), help="the last day")
     window.add_argument("--present-status", default=PRESENT, help="the school's word for presence")
     window.add_argument("--manual-status", action="append", default=[], help="show even if unused")
+    window.add_argument(
+        "--all-homeroom-entries",
+        action="store_true",
+        help="in the combined report, show all like homeroom entries of the window",
+    )
 
     parser = argparse.ArgumentParser(prog="rollbook", description="School attendance jobs")
     jobs = parser.add_subparsers(dest="job", required=True)
 
     def add_job(
-        name: str, run: Callable, purpose: str, *shared: argparse.ArgumentParser, source: bool = False
+        name: str,
+        run: Callable[[SparkSession, argparse.Namespace], None],
+        purpose: str,
+        *shared: argparse.ArgumentParser,
+        source: bool = False,
     ) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=purpose, description=purpose, parents=shared)
         job.add_argument("--out", required=True, help="the folder of the store and the reports")
@@ -112,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
         return job
 
     for command in Command:
-        job = add_job(command, _report, f"import changes, then publish the {command} report", window)
+        job = add_job(command, _report, f"import, then publish the {command} report", window)
         job.add_argument("--skip-import", action="store_true", help="use the tables as they are")
         job.add_argument("--output-format", choices=["parquet", "csv"], default="parquet")
     job = add_job("digests", _digests, "queue a message for every advisor", window)

@@ -15,6 +15,7 @@ from rollbook.functions.dates import parse_iso_date
 VALID = "valid"
 HOMEROOM, CLASS = "homeroom", "class"
 CHANGE_ORDER = ("changed_at", "change_id")
+MARK_KEY = ("kind", "student_key", "target_id", "date", "period")
 
 # Nine digits always fit an int.
 _PERIOD_PATTERN = r"\A[0-9]{1,9}\z"
@@ -96,12 +97,16 @@ def typed_mark_changes(checked: DataFrame) -> DataFrame:
     )
 
 
+def valid_mark_changes(feed: DataFrame) -> DataFrame:
+    """The :func:`typed_mark_changes` of a raw feed."""
+    return typed_mark_changes(check_mark_changes(feed))
+
+
 def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the change made last, and of those made at one instant the greatest ``change_id``.
 
     This is an aggregate rather than a window, so a busy key is thinned out before the shuffle.
     """
-    values = [column for column in changes.columns if column not in (*keys, *CHANGE_ORDER)]
-    latest = F.max(F.struct(*CHANGE_ORDER, *values)).alias("latest")
-    columns = [name if name in keys else F.col("latest")[name].alias(name) for name in changes.columns]
-    return changes.groupBy(*keys).agg(latest).select(columns)
+    order_first = dict.fromkeys([*CHANGE_ORDER, *changes.columns])
+    latest = F.max(F.struct(*(name for name in order_first if name not in keys))).alias("latest")
+    return changes.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(changes.columns)

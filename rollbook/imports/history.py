@@ -77,12 +77,15 @@ def daily_placements(students: DataFrame, student_feed: DataFrame) -> DataFrame:
 
 
 def import_restatement(tables: Tables, feeds: Tables, absent_status: str = ABSENT) -> DataFrame:
-    """The students' weeks whose homeroom figures a full import would change. Nothing is imported."""
+    """The students' weeks whose homeroom figures a full import would change."""
 
     def refreshed(name: str) -> DataFrame:
         return upsert(tables[name], winning_rows(feeds, name), FED_TABLES[name].keys)
 
-    imported = {"students": stage(refreshed("students")), "homeroom_marks": refreshed("homeroom_marks")}
+    imported = {
+        "students": stage(refreshed("students")),
+        "homeroom_marks": refreshed("homeroom_marks"),
+    }
     before = homeroom_records(tables).withColumn("after", F.lit(False))
     both = before.unionByName(
         homeroom_records(ChainMap(imported, tables)).withColumn("after", F.lit(True))

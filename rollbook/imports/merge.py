@@ -62,13 +62,16 @@ def winning_rows(
     return latest_changes(valid, fed.keys).select(*columns, F.col("change_id").alias(SET_BY))
 
 
-def _match(rows: DataFrame, winners: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_on_key(
+    rows: DataFrame, winners: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join stored rows to their key's winner. Only a period can be null, and matches a null."""
     return lookup_join(rows, winners, keys, how, nullable=["period"])
 
 
 def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put each winner in place of all stored rows of its key. Other rows stay, repeats included."""
-    kept = _match(stored, winners.select(*keys), keys, "left_anti")
+    kept = join_on_key(stored, winners.select(*keys), keys, "left_anti")
     return kept.unionByName(winners, allowMissingColumns=True)
 
 
@@ -76,7 +79,7 @@ def with_origin(
     after: DataFrame, before: DataFrame, winners: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Say of each row ``after`` an :func:`upsert` whether it was kept, updated or inserted."""
-    held = _match(before.select(*keys), winners.select(*keys, SET_BY), keys, "inner")
+    held = join_on_key(before.select(*keys), winners.select(*keys, SET_BY), keys)
     # A winner is counted once on its own, and again for each row that it replaced.
     origin = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("origin")
     origins = winners.select(SET_BY).union(held.select(SET_BY)).groupBy(SET_BY).agg(origin)

@@ -28,11 +28,14 @@ def load_school_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.profile()
 
 
-def mark_feed_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def mark_feed_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Split the mark feed into typed changes and a quarantine, and return each change's verdict."""
     store, feed = _store(spark, out_dir), load_tables(spark, data_dir)["mark_feed"]
     checked = stage(feeds.check_mark_changes(feeds.once_each(feed)))
-    typed, rejected = feeds.typed_mark_changes(checked), feeds.rejected_changes(checked, feed.columns)
+    typed = feeds.typed_mark_changes(checked)
+    rejected = feeds.rejected_changes(checked, feed.columns)
     run_together(
         spark,
         {
@@ -51,7 +54,9 @@ def _upserted(spark: SparkSession, data_dir: str, out_dir: str | None, name: str
     return with_origin(store.table(name).read(), before, winners, FED_TABLES[name].keys)
 
 
-def homeroom_marks_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def homeroom_marks_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge new and corrected homeroom marks; return the table with each row's ``origin``."""
     return _upserted(spark, data_dir, out_dir, "homeroom_marks")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import week_start
+from rollbook.functions.dates import school_day_number, week_start
 from rollbook.functions.statuses import absence_rate, has_status, is_absent, mark_counts, sums
 from rollbook.options import ABSENT, LATE, SICK
 
@@ -55,6 +55,27 @@ def attendance_rollup(homeroom: DataFrame, absent_status: str = ABSENT) -> DataF
     return groups.select("level", *hierarchy, "students", "marks", "absent_marks", rate)
 
 
+def absence_return_curve(days: DataFrame) -> DataFrame:
+    """Of the spells that have lasted so many ``absent_days``, the share that end the next day.
+
+    It shows after how many days an absence stops ending by itself, and a call home is due. A spell
+    that runs into an unmarked day, or into the end of the data, counts as far as it was seen.
+    """
+    by_date = Window.partitionBy("student_id").orderBy("date")
+    day_no = school_day_number("date")
+    continues = F.lag("is_absent").over(by_date) & (F.lag(day_no).over(by_date) == day_no - 1)
+    seen_next_day = F.lead(day_no).over(by_date) == day_no + 1
+    return (
+        days.withColumn("began", F.when(~continues.eqNullSafe(True), day_no))
+        .withColumn("is_back", F.when(seen_next_day, ~F.lead("is_absent").over(by_date)))
+        .withColumn("absent_days", (day_no - F.max("began").over(by_date) + 1).cast("int"))
+        .where("is_absent AND is_back IS NOT NULL")
+        .groupBy("absent_days")
+        .agg(F.count("*").alias("spells"), F.count_if("is_back").alias("returns"))
+        .withColumn("return_rate", F.col("returns") / F.col("spells"))
+    )
+
+
 def absence_spike_days(
     homeroom: DataFrame,
     base_days: int = 14,
@@ -74,7 +95,7 @@ def absence_spike_days(
     by_date = Window.partitionBy("year_group").orderBy(F.unix_date("date"))
     before = by_date.rangeBetween(-base_days, -1)
     compared = days.withColumns(
-        {"base_marks": F.sum("marks").over(before), "base_out_marks": F.sum("out_marks").over(before)}
+        {f"base_{count}": F.sum(count).over(before) for count in ("marks", "out_marks")}
     )
     # The shares are compared as exact products, which can outgrow a bigint.
     out, base_out = (F.col(name).cast("decimal(19)") for name in ("out_marks", "base_out_marks"))

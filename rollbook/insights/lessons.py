@@ -48,7 +48,10 @@ def _without_assemblies(rows: DataFrame, class_marks: DataFrame, max_students: i
 
 
 def class_skipping_hotspots(
-    class_marks: DataFrame, homeroom_marks: DataFrame, classes: DataFrame, absent_status: str = ABSENT
+    class_marks: DataFrame,
+    homeroom_marks: DataFrame,
+    classes: DataFrame,
+    absent_status: str = ABSENT,
 ) -> DataFrame:
     """Rank each program's active classes by how often students who are in school miss them."""
     counts = (

@@ -29,6 +29,12 @@ def absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.absence_streaks(marked_days(absences))
 
 
+def absence_spell_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each absentee's spells of absence, and a score that weighs frequent short ones most."""
+    absences, _ = absence_split(homeroom_records(load_tables(spark, data_dir)))
+    return students.absence_spell_scores(marked_days(absences))
+
+
 def unexplained_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students whose homeroom absences have no note from anyone that day."""
     tables = load_tables(spark, data_dir)
@@ -60,8 +66,13 @@ def attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.attendance_rollup(homeroom_records(load_tables(spark, data_dir)))
 
 
+def absence_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often students are back the next day, by how long they have been absent."""
+    return cohorts.absence_return_curve(marked_days(homeroom_records(load_tables(spark, data_dir))))
+
+
 def absence_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a year group's absence and sickness doubled against the two weeks before."""
+    """The days on which a year group's absence and sickness doubled within two weeks."""
     return cohorts.absence_spike_days(homeroom_records(load_tables(spark, data_dir)))
 
 

@@ -6,7 +6,7 @@ date, so the calendar bounds a student's rows, however many marks carry their nu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import school_day_number
@@ -60,15 +60,30 @@ def absence_streaks(days: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
+def absence_spell_scores(days: DataFrame) -> DataFrame:
+    """Each absentee's Bradford factor: spells of absence squared, times absent days.
+
+    It tells many short absences, which call for a talk, from one long illness of as many days.
+    """
+    students = absence_streaks(days, min_days=1).groupBy("student_id")
+    totals = students.agg(
+        F.count("*").alias("spells"),
+        F.sum("school_days").alias("absent_days"),
+        F.max("school_days").alias("longest_spell"),
+    )
+    return totals.withColumn("score", F.col("spells") * F.col("spells") * F.col("absent_days"))
+
+
 def unexplained_absences(
     homeroom: DataFrame, classes: DataFrame, absent_status: str = ABSENT
 ) -> DataFrame:
     """The students with homeroom absences on whose days no record of either kind has a note."""
     noted = has_text(F.col("note")).alias("noted")
-    evidence = homeroom.select(*STUDENT_DAY, is_absent(absent_status).alias("absent"), noted)
-    evidence = evidence.unionByName(classes.select(*STUDENT_DAY, F.lit(False).alias("absent"), noted))
+    mornings = homeroom.select(*STUDENT_DAY, is_absent(absent_status).alias("absent"), noted)
+    lessons = classes.select(*STUDENT_DAY, F.lit(False).alias("absent"), noted)
     absent_days = (
-        evidence.where("student_id IS NOT NULL AND (absent OR noted)")
+        mornings.unionByName(lessons)
+        .where("student_id IS NOT NULL AND (absent OR noted)")
         .groupBy(STUDENT_DAY)
         .agg(F.bool_or("absent").alias("absent"), F.bool_or("noted").alias("noted"))
         .where("absent")
@@ -96,23 +111,35 @@ def top_absentees(homeroom: DataFrame, places: int = 10, absent_status: str = AB
 
 
 def partial_day_patterns(classes: DataFrame, absent_status: str = ABSENT) -> DataFrame:
-    """For each day with a missed period: ``whole_day``, ``came_late``, ``left_early`` or ``scattered``."""
-    periods = (
+    """For each day with a missed period: where the missed ones lie among those attended.
+
+    A day's periods are gathered as bits, 32 to a ``block``, so they are shuffled as one row.
+    """
+    bit = F.expr("shiftleft(1L, period & 31)")
+    blocks = (
         classes.dropna(subset=["student_id", "period"])
-        .groupBy(*STUDENT_DAY, "period")
-        .agg(F.bool_or(is_absent(absent_status)).alias("is_missed"))
+        .groupBy(*STUDENT_DAY, F.shiftright("period", 5).cast("long").alias("block"))
+        .agg(
+            F.bit_or(bit).alias("marked"),
+            F.bit_or(F.when(is_absent(absent_status), bit).otherwise(0)).alias("missed"),
+        )
     )
-    missed = F.when(F.col("is_missed"), F.col("period"))
-    attended = F.when(~F.col("is_missed"), F.col("period"))
+    missed, attended = F.col("missed"), F.col("marked") - F.col("missed")
+
+    def all_before(early: Column, late: Column) -> Column:
+        base = F.shiftleft("block", 32)
+        lowest_late = F.when(late > 0, base + late.bitwiseAND(-late))
+        return F.max(F.when(early > 0, base + early)) < F.min(lowest_late)
+
     pattern = (
-        F.when(F.min(attended).isNull(), "whole_day")
-        .when(F.max(missed) < F.min(attended), "came_late")
-        .when(F.min(missed) > F.max(attended), "left_early")
+        F.when(F.max(attended) == 0, "whole_day")
+        .when(all_before(missed, attended), "came_late")
+        .when(all_before(attended, missed), "left_early")
         .otherwise("scattered")
     )
-    days = periods.groupBy(STUDENT_DAY).agg(
-        F.count("*").cast("int").alias("marked_periods"),
-        F.count(missed).cast("int").alias("missed_periods"),
+    days = blocks.groupBy(STUDENT_DAY).agg(
+        F.sum(F.bit_count("marked")).cast("int").alias("marked_periods"),
+        F.sum(F.bit_count("missed")).cast("int").alias("missed_periods"),
         pattern.alias("pattern"),
     )
     return days.where(F.col("missed_periods") > 0)

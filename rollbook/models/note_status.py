@@ -47,7 +47,7 @@ def suggest_statuses(model: PipelineModel | None, notes: DataFrame) -> DataFrame
 
 
 def check_suggestions(model: PipelineModel | None, counts: DataFrame) -> DataFrame:
-    """Per note: its marks with and without a status, the suggestion, and the marks that match it."""
+    """Per note: its marks with and without a status, the suggestion, and how many match it."""
 
     def marks_where(condition: Column, name: str) -> Column:
         return F.sum(F.when(condition, F.col("marks")).otherwise(0)).alias(name)

@@ -32,8 +32,9 @@ def absence_risk_model(
     out_dir: str | None = None,
     first_day: dt.date = FIRST_PREDICTED_DAY,
 ) -> DataFrame:
-    """Each student's chance of absence on the coming days. The model is saved as ``absence_risk``."""
-    features = absence_risk.risk_features(marked_days(homeroom_records(load_tables(spark, data_dir))))
+    """Each student's chance of absence per day. The model is saved as ``absence_risk``."""
+    days = marked_days(homeroom_records(load_tables(spark, data_dir)))
+    features = absence_risk.risk_features(days)
     is_past = F.col("date") < date_literal(first_day)
     model = absence_risk.train_risk_model(features.where(is_past))
     save_model(spark, model, _output(spark, out_dir, "absence_risk"))
@@ -56,7 +57,8 @@ def grade_absence_forecast(
     spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_PREDICTED_DAY
 ) -> DataFrame:
     """Each grade's forecast and actual homeroom absence rate on the coming days."""
-    return forecast.grade_absence_forecast(homeroom_records(load_tables(spark, data_dir)), first_day)
+    homeroom = homeroom_records(load_tables(spark, data_dir))
+    return forecast.grade_absence_forecast(homeroom, first_day)
 
 
 def status_from_note_model(

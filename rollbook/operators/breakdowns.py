@@ -54,7 +54,7 @@ class Breakdown:
         return self.inner_cells(records).groupingSets(sets, *self.columns).agg(*sums("marks"))
 
     def long_table(self, records: DataFrame) -> DataFrame:
-        """The table to publish when its columns grow with the network: a row per cell above zero."""
+        """The table to publish when its columns would be many: a row per cell above zero."""
         cells = self.cells(records).withColumn("header", flat_header(self.show))
         ordered = order_summary_rows(cells, [*self.rows, *self._column_order])
         return self._label_total_row(ordered).select(*self.columns, "header", "marks")
@@ -64,7 +64,7 @@ class Breakdown:
         return self._label_total_row(order_summary_rows(self._spread(records), self.rows))
 
     def numbered_cells(self, records: DataFrame) -> DataFrame:
-        """The cells above zero with their ``row_no`` and ``column_no``, for any number of either."""
+        """The cells above zero with their ``row_no`` and ``column_no``, however many."""
         cells = stage(self.cells(records))
         # The total column has one cell for each row, and the total row one for each column.
         axes = {"row_no": (self.rows, self.levels), "column_no": (self._column_order, self.rows)}

@@ -79,9 +79,10 @@ def window_coverage(marks: DataFrame) -> DataFrame:
     teaching = is_school_day("date", work_week)
     return (
         window_days.join(daily, "date", "left")
+        .fillna({"recorded": 0})
         .groupBy("as_of", "scope", "work_week", "start_date")
         .agg(
             F.count_if(teaching).cast("int").alias("school_days"),
-            F.coalesce(F.sum(F.when(teaching, F.col("recorded"))), F.lit(0)).alias("recorded_marks"),
+            F.sum(F.when(teaching, F.col("recorded")).otherwise(0)).alias("recorded_marks"),
         )
     )

@@ -31,7 +31,7 @@ def _link_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """For each ``node`` in a two-column table of links: its component's ``least`` node and ``size``.
+    """For each ``node`` in a table of linked pairs: its component's ``least`` node and ``size``.
 
     Every step merges each node into a pseudo-random neighbour. That shrinks the graph by a steady
     factor, so even a long chain takes only logarithmically many steps (Bögeholz, Brand and Todor,
@@ -47,7 +47,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         followed = leaders.join(labels.toDF("leader", "last"), "leader", "left")
         labels = followed.select("node", F.coalesce("last", "leader").alias("leader"))
     labels = stage(labels)
-    components = labels.groupBy("leader").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    components = labels.groupBy("leader").agg(
+        F.min("node").alias("least"), F.count("*").alias("size")
+    )
     return lookup_join(labels, components, ["leader"]).select("node", "least", "size")
 
 

@@ -56,7 +56,8 @@ class GridEntries:
         days = {date: date_literal(date) for date in shown}
         rows = stage(self._spread(self.entries, self.keys, days))
         cells = as_value_columns(map(F.col, days), {date: date for date in days}, self.keys)
-        return Grid(order_by_grade_name(rows.select(*self.keys, *cells)), self._conflicts(rows, days))
+        table = order_by_grade_name(rows.select(*self.keys, *cells))
+        return Grid(table, self._conflicts(rows, days))
 
     def by_weekday(self, work_week: str = WorkWeek.MON_FRI) -> Grid:
         """Every week's grid in one table: a column per weekday, and a ``sort_rank`` per week."""
@@ -71,22 +72,27 @@ class GridEntries:
         table = rows.select("week_start", *self.keys, *days, "sort_rank")
         return Grid(table, self._conflicts(rows, days))
 
-    def _spread(self, entries: DataFrame, row: Sequence[str], days: Mapping[str, Column]) -> DataFrame:
+    def _spread(
+        self, entries: DataFrame, row: Sequence[str], days: Mapping[str, Column]
+    ) -> DataFrame:
         """One aggregate gives each day's text and, beside it, its number of records."""
         cells = []
         for name, date in days.items():
             text = F.when(F.col("date") == date, F.col("cell"))
-            cells += [fill_cell(F.min(text), self.filler).alias(name), F.count(text).alias(f"_{name}")]
+            cells.append(fill_cell(F.min(text), self.filler).alias(name))
+            cells.append(F.count(text).alias(f"_{name}"))
         return entries.groupBy(*row).agg(F.count("*").alias("_records"), *cells)
 
     def _conflicts(self, rows: DataFrame, days: Mapping[str, Column]) -> DataFrame:
-        cells = F.array(*(F.struct(date, name, f"_{name}").cast(_CELL) for name, date in days.items()))
+        cells = [F.struct(date, name, f"_{name}").cast(_CELL) for name, date in days.items()]
         candidates = rows.where(F.col("_records") > 1)
-        listed = candidates.select(*self.keys, F.inline(cells.cast(f"array<{_CELL}>")))
+        listed = candidates.select(*self.keys, F.inline(F.array(*cells).cast(f"array<{_CELL}>")))
         return listed.where(F.col("records") > 1)
 
 
-def absent_days(records: DataFrame, keys: Sequence[str], absent_status: str = ABSENT) -> GridEntries:
+def absent_days(
+    records: DataFrame, keys: Sequence[str], absent_status: str = ABSENT
+) -> GridEntries:
     """The note of each absence, or the status in quotes where there is no note."""
     absences, _ = absence_split(records, absent_status)
     no_note = f'"{absent_status}"'

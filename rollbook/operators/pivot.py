@@ -55,6 +55,12 @@ def column_under(table: DataFrame, header: str) -> str:
     return {column.metadata["header"]: column.name for column in value_columns(table)}[header]
 
 
+def row_total(table: DataFrame) -> Column:
+    """The sum of a row's counts."""
+    counts = F.array(*(named(column.name) for column in value_columns(table)))
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+
+
 def as_value_columns(
     values: Iterable[Column], headers: Mapping[str, str], taken: Sequence[str]
 ) -> list[Column]:
@@ -106,7 +112,7 @@ def pivot_headers(
 
 
 def unpivot_cells(table: DataFrame, value: str, value_type: str) -> DataFrame:
-    """One row per cell: the key columns, ``column_no``, ``header``, ``column_key`` and the value."""
+    """One row per cell: the keys, ``column_no``, ``header``, ``column_key`` and the value."""
     columns, keys = value_columns(table), [named(name) for name in key_columns(table)]
     values = F.array(*(named(column.name) for column in columns)).cast(f"array<{value_type}>")
 

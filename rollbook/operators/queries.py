@@ -129,7 +129,9 @@ def _weekly_grids(entries: grids.GridEntries, out_dir: str | None) -> DataFrame:
     return grid.table
 
 
-def homeroom_absent_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def homeroom_absent_days(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Weekly grids of homeroom absences. Cells with several records are listed in ``out_dir``."""
     entries = grids.absent_days(homeroom_records(spark, data_dir), grids.HOMEROOM_ROW)
     return _weekly_grids(entries, out_dir)
@@ -141,7 +143,9 @@ def class_absent_days(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _weekly_grids(entries, out_dir)
 
 
-def homeroom_not_present(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def homeroom_not_present(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Like :func:`homeroom_absent_days`, for every status but ``Present``."""
     entries = grids.not_present(homeroom_records(spark, data_dir), grids.HOMEROOM_ROW)
     return _weekly_grids(entries, out_dir)
@@ -161,7 +165,8 @@ def daily_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _contradicting_lessons(spark: SparkSession, data_dir: str, rule: reconcile.Rule) -> DataFrame:
     homeroom, classes = homeroom_records(spark, data_dir), class_records(spark, data_dir)
-    lessons = reconcile.class_index(reconcile.mismatch_lessons(homeroom, classes, [rule]))
+    numbered = reconcile.class_index(reconcile.contradicting_lessons(homeroom, classes, [rule]))
+    lessons = reconcile.mismatch_homeroom_context(numbered, homeroom, [rule])
     text = status_note(F.col("status"), F.col("note")).alias("status_note")
     return lessons.select(*reconcile.day_columns(rule), "slot_no", "class_name", text)
 

@@ -8,18 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import is_absent, sums
 from rollbook.functions.text import fill_cell, status_note
-from rollbook.operators.joins import lookup_join, union_all
+from rollbook.operators.joins import fits_broadcast, lookup_join, union_all
 from rollbook.operators.records import STUDENT_DAY
 from rollbook.operators.sequences import in_sequence
 from rollbook.options import ABSENT
-from rollbook.session import run_together
 from rollbook.sources.folders import stage
 from rollbook.sources.schemas import DISPLAY_NAMES
 
@@ -35,6 +33,7 @@ HOMEROOM_CONTEXT = (
 
 _FLAGGED_DAY = [*STUDENT_DAY, "report"]
 _LESSON_ORDER = ("period", "class_name", "status", "note")
+LESSON_COLUMNS = [*STUDENT_DAY, *_LESSON_ORDER]
 
 
 @dataclass(frozen=True)
@@ -68,7 +67,9 @@ IN_BUT_ABSENT_FROM_CLASS = Rule(
 RULES = (ABSENT_BUT_IN_CLASS, IN_BUT_ABSENT_FROM_CLASS)
 
 
-def daily_tallies(homeroom: DataFrame, classes: DataFrame, absent_status: str = ABSENT) -> DataFrame:
+def daily_tallies(
+    homeroom: DataFrame, classes: DataFrame, absent_status: str = ABSENT
+) -> DataFrame:
     """The records of both sides in one table, each with a 1 in its column of ``DAY_COUNTS``."""
     both = homeroom.withColumn("_in_class", F.lit(False)).unionByName(
         classes.withColumn("_in_class", F.lit(True)), allowMissingColumns=True
@@ -85,7 +86,7 @@ def daily_tallies(homeroom: DataFrame, classes: DataFrame, absent_status: str =
 
 
 def sum_tallies(tallies: DataFrame) -> DataFrame:
-    """Sum per student and day. ``total_classes`` counts marks, not distinct or timetabled classes."""
+    """Sum per student and day. ``total_classes`` counts marks, not timetabled classes."""
     days = tallies.groupBy(STUDENT_DAY).agg(*sums(*DAY_COUNTS))
     return days.withColumn("total_classes", F.col("classes_absent") + F.col("classes_not_absent"))
 
@@ -155,33 +156,27 @@ def mismatch_class_detail(
     return lookup_join(lessons.select(*_FLAGGED_DAY, *_LESSON_ORDER), days, _FLAGGED_DAY)
 
 
-def mismatch_lessons(
+def contradicting_lessons(
     homeroom: DataFrame,
     classes: DataFrame,
     rules: Sequence[Rule] = RULES,
     absent_status: str = ABSENT,
 ) -> DataFrame:
-    """Every contradicting class record, with its day's counts and homeroom context.
+    """The :func:`mismatch_class_detail` of every day that one of the rules flags.
 
-    Only a day with an absence can disagree. Such days are few and quick to find, so the class
-    records are read in full just once, and all the rest works on those days' alone.
+    The class records are needed twice, to count and to list. Unless they are a small table, they
+    are first cut down to the days with an absence, which are few and the only ones to disagree.
     """
-    absences = union_all(
-        (homeroom if rule.absent_in_homeroom else classes)
-        .where(is_absent(absent_status))
-        .select(STUDENT_DAY)
-        for rule in rules
-    )
-    suspects = stage(absences.dropna().distinct())
-    sides = {"homeroom": homeroom, "classes": classes.select(*STUDENT_DAY, *_LESSON_ORDER)}
-    narrowing = {
-        side: partial(stage, lookup_join(records, suspects, STUDENT_DAY, "left_semi"))
-        for side, records in sides.items()
-    }
-    homeroom, classes = run_together(suspects.sparkSession, narrowing).values()
-    flagged = mismatch_days(daily_backbone(homeroom, classes, absent_status), rules)
-    days = stage(mismatch_homeroom_context(flagged, homeroom, rules, absent_status))
-    return mismatch_class_detail(days, classes, rules, absent_status)
+    lessons = classes.select(LESSON_COLUMNS)
+    if not fits_broadcast(lessons):
+        absent_sides = (homeroom if rule.absent_in_homeroom else lessons for rule in rules)
+        absences = union_all(
+            side.where(is_absent(absent_status)).select(STUDENT_DAY) for side in absent_sides
+        )
+        suspects = stage(absences.dropna().distinct())
+        lessons = stage(lookup_join(lessons, suspects, STUDENT_DAY, "left_semi"))
+    days = mismatch_days(daily_backbone(homeroom, lessons, absent_status), rules)
+    return mismatch_class_detail(days, lessons, rules, absent_status)
 
 
 def class_index(detail: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class Sequenced:
     def _carry(
         self, rows: DataFrame, summary: Column, across: Callable[[Column, WindowSpec], Column]
     ) -> DataFrame:
-        """Add ``_carried``: a window function ``across`` the ``summary`` of each of a group's slices."""
+        """Add ``_carried``: a window function ``across`` the summaries of a group's slices."""
         if not self._is_sliced:
             return self._rows.withColumn("_carried", F.lit(None))
         keys, slices = [*self._group, _SLICE], Window.partitionBy(*self._group).orderBy(_SLICE)

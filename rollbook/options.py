@@ -97,7 +97,9 @@ def report_window(as_of: dt.date | str, scope: str, work_week: str) -> ReportWin
 class ReportOptions:
     """What a report covers. Wrong values raise :class:`InvalidOption` at once.
 
-    ``manual_statuses`` get a column in the counts even if no mark uses them.
+    ``manual_statuses`` get a column in the counts even if no mark uses them. Without
+    ``match_date``, the combined report shows a flagged day beside each of the student's like
+    homeroom entries in the window, and not just beside that day's.
     """
 
     as_of: dt.date | str = field(default_factory=dt.date.today)
@@ -106,6 +108,7 @@ class ReportOptions:
     absent_status: str = ABSENT
     present_status: str = PRESENT
     manual_statuses: tuple[str, ...] = ()
+    match_date: bool = True
 
     def __post_init__(self) -> None:
         report_window(self.as_of, self.scope, self.work_week)

@@ -13,7 +13,7 @@ from rollbook.functions.columns import named
 from rollbook.functions.dates import SCHOOL_DAYS_PER_WEEK, date_literal, on_dates, week_start
 from rollbook.operators.counts import order_by_absences, spread_statuses, status_counts, statuses_in
 from rollbook.operators.joins import union_all
-from rollbook.operators.pivot import column_under, value_columns, with_display_names
+from rollbook.operators.pivot import column_under, row_total, with_display_names
 from rollbook.operators.records import STUDENT_COLUMNS, class_records, homeroom_records
 from rollbook.options import ABSENT, Command, WorkWeek
 from rollbook.session import run_together
@@ -53,20 +53,21 @@ def publish_missing_weeks(
     )
     counts = StoredTable(spark, work_folder(spark, "weekly-counts"), partition_by="week_start")
     counts.replace(status_counts(missing, ["week_start", *STUDENT_COLUMNS]))
-    weeks = {week: partial(_publish_week, counts, week, path, absent_status) for week in counts.dates()}
+    weeks = {
+        week: partial(_publish_week, counts, week, path, absent_status) for week in counts.dates()
+    }
     return [*finished, *run_together(spark, weeks).values()]
 
 
 def _describe(job: str, bundle: Bundle, absent_status: str) -> DataFrame:
     table = bundle.read(_TABLE)
-    counts = F.array(*(named(column.name) for column in value_columns(table)))
     absences = named(column_under(table, absent_status))
     return table.agg(
         F.lit(job).alias("job"),
         date_literal(bundle.start_date).alias("week_start"),
         date_literal(bundle.end_date).alias("week_end"),
         F.count("*").alias("report_rows"),
-        F.sum(F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)).alias("marks"),
+        F.sum(row_total(table)).alias("marks"),
         F.sum(absences).alias("absent_marks"),
         F.count_if(absences > 0).alias("absent_rows"),
     )
@@ -82,8 +83,8 @@ def backfill_weekly_counts(
     """Complete the homeroom and the class weeks under ``out_dir``, and describe every table."""
 
     def backfill(job: str) -> list[DataFrame]:
-        records = _RECORDS[job](tables, work_week=work_week)
-        bundles = publish_missing_weeks(records, f"{out_dir}/weekly-{job}", work_week, absent_status)
+        records, path = _RECORDS[job](tables, work_week=work_week), f"{out_dir}/weekly-{job}"
+        bundles = publish_missing_weeks(records, path, work_week, absent_status)
         return [_describe(job, bundle, absent_status) for bundle in bundles]
 
     jobs = run_together(spark, {job: partial(backfill, job) for job in _RECORDS})

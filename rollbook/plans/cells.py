@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import fill_cell
 from rollbook.operators.grids import CONFLICTS
 from rollbook.operators.joins import union_all
-from rollbook.operators.pivot import TOTAL, unpivot_cells
+from rollbook.operators.pivot import TOTAL, key_columns, unpivot_cells
 from rollbook.operators.reconcile import Sheet
 from rollbook.plans.reports import SHEET_TEXT_COLUMNS
 from rollbook.session import run_together
@@ -26,7 +26,7 @@ def table_cells(bundle: Bundle, name: str) -> DataFrame:
     table = bundle.read(name)
     if name == "raw_data":
         cells = table.withColumns({"header": F.lit("Summary"), "cell": F.col("Summary")})
-    elif name == "status_breakdown" and "Homeroom Advisor" in table.columns:
+    elif "marks" in key_columns(table):
         cells = table.withColumn("cell", F.col("marks").cast("string"))
     else:
         cells = unpivot_cells(table, "cell", "string")

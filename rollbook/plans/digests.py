@@ -13,7 +13,7 @@ from rollbook.functions.columns import named
 from rollbook.functions.dates import date_literal
 from rollbook.functions.text import enclose, html_escape
 from rollbook.operators.counts import cumulative_status_counts, ensure_statuses
-from rollbook.operators.pivot import column_under, value_columns
+from rollbook.operators.pivot import column_under, row_total, value_columns
 from rollbook.operators.records import STUDENT_COLUMNS, advisor_names, homeroom_records
 from rollbook.options import InvalidOption, ReportOptions, ReportWindow
 from rollbook.sources.schemas import DISPLAY_NAMES
@@ -61,7 +61,7 @@ def _advisor_tables(counts: DataFrame, absent_status: str) -> DataFrame:
     lines = F.array_join(F.sort_array(F.collect_list(line))["html"], "\n")
     return counts.groupBy("advisor_id").agg(
         F.count("*").alias("report_rows"),
-        F.sum(F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)).alias("marks"),
+        F.sum(row_total(counts)).alias("marks"),
         F.sum(absences).alias("absent_marks"),
         enclose(f"<table>\n<tr>{head}</tr>\n", lines, "\n</table>").alias("table"),
     )
@@ -80,7 +80,8 @@ def advisor_digests(
     counts = cumulative_status_counts(
         records, ["advisor_id", *STUDENT_COLUMNS], absent_status=options.absent_status
     )
-    advisors = _advisor_tables(ensure_statuses(counts, options.manual_statuses), options.absent_status)
+    counts = ensure_statuses(counts, options.manual_statuses)
+    advisors = _advisor_tables(counts, options.absent_status)
     fields = {
         "subject": F.lit(html.escape(subject)),
         "advisor": html_escape(F.coalesce("homeroom_advisor", F.lit("advisor"))),

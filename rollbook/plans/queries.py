@@ -79,7 +79,11 @@ def monthly_sun_thurs_report(
 
 
 def _import_then_publish(
-    command: Command, spark: SparkSession, data_dir: str, out_dir: str | None, options: ReportOptions
+    command: Command,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    options: ReportOptions,
 ) -> reports.Report:
     source, out_dir = load_tables(spark, data_dir), _output(spark, out_dir)
     store = SchoolStore(spark, f"{out_dir}/store", source)
@@ -133,7 +137,9 @@ def import_then_combined_report(
     )
 
 
-def run_report_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_report_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run every request in ``report_requests``, and return each one's outcome."""
     tables = load_tables(spark, data_dir)
     return run_requests(tables["report_requests"], tables, _output(spark, out_dir))

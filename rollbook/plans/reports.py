@@ -44,7 +44,7 @@ class Report:
     sheets: Sequence[reconcile.Sheet] = ()
 
     def publish(self, out_dir: str, format: str = "parquet") -> Bundle:
-        """Write to ``<out_dir>/<command>/<start>_<end>``, as Parquet or CSV. Sheets are always CSV."""
+        """Write to ``<out_dir>/<command>/<start>_<end>``. Sheets are CSV in either format."""
         write = {"parquet": write_parquet, "csv": csv_export}[format]
         writers = {name: partial(write, with_display_names(t)) for name, t in self.tables.items()}
         writers |= {sheet.rule.file_name: partial(_write_sheet, sheet) for sheet in self.sheets}
@@ -61,7 +61,8 @@ def _write_sheet(sheet: reconcile.Sheet, path: str) -> None:
 
 def _cumulative_absences(records: DataFrame, options: ReportOptions) -> DataFrame:
     counts = cumulative_status_counts(records, absent_status=options.absent_status)
-    return order_by_absences(ensure_statuses(counts, options.manual_statuses), options.absent_status)
+    counts = ensure_statuses(counts, options.manual_statuses)
+    return order_by_absences(counts, options.absent_status)
 
 
 def _summary_tables(
@@ -114,12 +115,23 @@ def class_report(tables: Tables, options: ReportOptions) -> Report:
 
 def combined_report(tables: Tables, options: ReportOptions) -> Report:
     """Two sheets of the days on which homeroom and class marks disagree."""
-    records = [homeroom_records(tables, *options.window), class_records(tables, *options.window)]
-    lessons = reconcile.mismatch_lessons(*records, absent_status=options.absent_status)
-    days = stage(reconcile.class_slots(lessons))
+    sides = {
+        "homeroom": homeroom_records(tables, *options.window),
+        "classes": class_records(tables, *options.window).select(reconcile.LESSON_COLUMNS),
+    }
+    spark, absent = sides["homeroom"].sparkSession, options.absent_status
+    staging = {side: partial(stage, records) for side, records in sides.items()}
+    homeroom, classes = run_together(spark, staging).values()
+    lessons = reconcile.contradicting_lessons(homeroom, classes, absent_status=absent)
+    same = None if options.match_date else F.lit("whole window")
+    days = stage(
+        reconcile.mismatch_homeroom_context(
+            reconcile.class_slots(lessons), homeroom, absent_status=absent, same=same
+        )
+    )
     layouts = {rule: partial(reconcile.mismatch_layout, days, rule) for rule in reconcile.RULES}
-    sheets = list(run_together(days.sparkSession, layouts).values())
-    return Report(Command.COMBINED, options.window, records, sheets=sheets)
+    sheets = list(run_together(spark, layouts).values())
+    return Report(Command.COMBINED, options.window, [homeroom, classes], sheets=sheets)
 
 
 def build_report(command: str, tables: Tables, options: ReportOptions) -> Report:

@@ -34,9 +34,6 @@ class Folder:
         found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
         return sorted(status.getPath().getName() for status in found)
 
-    def record_names(self) -> list[str]:
-        return [name.removesuffix(".json") for name in self.names("*.json")]
-
     def has_record(self, name: str) -> bool:
         return self._files.exists(self._record_path(name))
 

@@ -7,8 +7,10 @@ in force. Nothing is overwritten or deleted, so a job can read a table while it
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +21,21 @@ from rollbook.sources.folders import Folder
 
 
 class Versions:
-    """The numbered records of one output. It expects one writer at a time."""
+    """The consecutively numbered records of one output. It expects one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._records = Folder(spark, f"{path}/_versions")
-        names = self._records.record_names()
-        self._number = int(names[-1]) if names else 0
-        self.current: dict[str, Any] = self._records.read_record(names[-1]) if names else {}
+        # A stream leaves far too many records to list, so the first free number is searched for.
+        beyond = next(2**power for power in count() if self._is_free(2**power))
+        self._next = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free)
+        self.current = self._records.read_record(f"{self._next - 1:010d}") if beyond > 1 else {}
 
     def commit(self, record: dict[str, Any]) -> None:
         """Put the record in force, unless another one has been since ``current`` was read."""
-        self._records.create_record(f"{self._number + 1:010d}", record)
+        self._records.create_record(f"{self._next:010d}", record)
+
+    def _is_free(self, number: int) -> bool:
+        return not self._records.has_record(f"{number:010d}")
 
 
 def new_write_name() -> str:
@@ -75,8 +81,7 @@ class StoredTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch is in the table already."""
-        last = self._versions().current.get("batch_id")
-        return last is not None and batch_id <= last
+        return batch_id <= self._versions().current.get("batch_id", -1)
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only the partitions of ``dates``."""
@@ -104,14 +109,17 @@ class StoredTable:
             for folder in versions.current.get("folders", [])
             if dates is not None and _date_of(folder) not in dates
         ]
-        folders = kept + self._write(rows)
-        versions.commit(
-            {"schema": rows.schema.jsonValue(), "folders": folders, "batch_id": batch_id}
-        )
+        written = {"schema": rows.schema.jsonValue(), "folders": kept + self._write(rows)}
+        progress = {} if batch_id is None else {"batch_id": batch_id}
+        versions.commit(versions.current | written | progress)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add the rows to the table."""
-        self.replace(rows, dates=(), batch_id=batch_id)
+        self.replace(rows, dates=())
+
+    def compact(self, dates: Collection[str] | None = None) -> None:
+        """Rewrite the many small files that appends leave, of the whole table or of ``dates``."""
+        self.replace(self.read(dates), dates)
 
     def _versions(self) -> Versions:
         return Versions(self.spark, self.path)

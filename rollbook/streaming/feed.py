@@ -2,72 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.imports.feeds import (
+    MARK_KEY,
     check_mark_changes,
     is_valid,
     latest_changes,
     rejected_changes,
-    typed_mark_changes,
+    valid_mark_changes,
 )
-from rollbook.imports.merge import set_aside
+from rollbook.operators.joins import lookup_join
+from rollbook.session import run_together
 from rollbook.sources.stored import StoredTable, distinct_dates
 from rollbook.streaming.live import LiveTable, add_counts, cached, fold_into
 
-MARK_KEY = ("kind", "student_key", "target_id", "date", "period")
 
+def _with_day_changed(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("changed_on", F.to_date("changed_at"))
 
-def _valid_changes(feed: DataFrame) -> DataFrame:
-    return typed_mark_changes(check_mark_changes(feed))
 
+def _not_in_log(changes: DataFrame, log: StoredTable) -> DataFrame:
+    """The changes, once each, that the log lacks. A copy can lie only under its own day."""
+    if log.exists():
+        logged = log.read(distinct_dates(changes, "changed_on")).select("change_id")
+        changes = lookup_join(changes, logged, ["change_id"], "left_anti")
+    return changes.distinct()
 
-def _set_aside_invalid(batch: DataFrame, table: StoredTable) -> None:
-    rejected = rejected_changes(check_mark_changes(batch), batch.columns)
-    set_aside(StoredTable(table.spark, f"{table.path}_quarantine"), rejected)
 
+def _append_new(log: StoredTable, changes: DataFrame) -> None:
+    log.append(_not_in_log(_with_day_changed(changes), log))
 
-def _with_day_changed(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("changed_on", F.to_date("changed_at"))
 
+def _with_quarantine(
+    feed: DataFrame, table: StoredTable, apply_valid: Callable[[DataFrame, int], object]
+) -> LiveTable:
+    """Apply each batch's valid changes, and log the others with their verdict beside the table."""
+    quarantine = StoredTable(table.spark, f"{table.path}_quarantine", "changed_on")
 
-def _not_in_log(changes: DataFrame, log: StoredTable) -> DataFrame:
-    """The changes, once each, that the log lacks. A copy can lie only under its own day."""
-    logged = log.read(distinct_dates(changes, "changed_on")).select("change_id")
-    return changes.distinct().join(logged, "change_id", "left_anti")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rejected = rejected_changes(check_mark_changes(batch), feed.columns)
+        jobs = {
+            "valid": partial(apply_valid, valid_mark_changes(batch), batch_id),
+            "invalid": partial(_append_new, quarantine, rejected),
+        }
+        run_together(table.spark, jobs)
+
+    return LiveTable(feed, table, apply)
 
 
 def change_log(feed: DataFrame, out_dir: str) -> LiveTable:
     """Append each valid change once to a typed log, however late or often it is delivered.
 
-    Invalid changes go to ``<out_dir>/change_log_quarantine`` with their verdict.
+    Invalid changes go to ``<out_dir>/change_log_quarantine``.
     """
-    schema = _with_day_changed(_valid_changes(feed)).schema
+    schema = _with_day_changed(valid_mark_changes(feed)).schema
     log = StoredTable(feed.sparkSession, f"{out_dir}/change_log", "changed_on", schema)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _set_aside_invalid(batch, log)
-        log.append(_not_in_log(_with_day_changed(_valid_changes(batch)), log))
-
-    return LiveTable(feed, log, apply)
+    return _with_quarantine(feed, log, lambda changes, _: _append_new(log, changes))
 
 
 def latest_marks(feed: DataFrame, out_dir: str) -> LiveTable:
     """Keep each mark's current value. An older change that comes later overwrites nothing.
 
-    Invalid changes go to ``<out_dir>/latest_marks_quarantine`` with their verdict.
+    Invalid changes go to ``<out_dir>/latest_marks_quarantine``.
     """
-    schema = _valid_changes(feed).schema
+    schema = valid_mark_changes(feed).schema
     marks = StoredTable(feed.sparkSession, f"{out_dir}/latest_marks", "date", schema)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _set_aside_invalid(batch, marks)
-        fold_into(marks, _valid_changes(batch), partial(latest_changes, keys=MARK_KEY), batch_id)
+    def merge(changes: DataFrame, batch_id: int) -> None:
+        fold_into(marks, changes, partial(latest_changes, keys=MARK_KEY), batch_id)
 
-    return LiveTable(feed, marks, apply)
+    return _with_quarantine(feed, marks, merge)
 
 
 def _change_traits(feed: DataFrame) -> DataFrame:

@@ -84,7 +84,9 @@ def fold_into(
     return dates
 
 
-def add_counts(table: StoredTable, counts: DataFrame, keys: Sequence[str], batch_id: int) -> list[str]:
+def add_counts(
+    table: StoredTable, counts: DataFrame, keys: Sequence[str], batch_id: int
+) -> list[str]:
     """Add a batch's counts to the stored ones, exactly once; return the dates touched."""
     totals = sums(*(column for column in counts.columns if column not in keys))
     return fold_into(table, counts, lambda rows: rows.groupBy(*keys).agg(*totals), batch_id)

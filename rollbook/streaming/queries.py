@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.imports.feeds import MARK_KEY
 from rollbook.sources.folders import work_folder
 from rollbook.sources.tables import load_tables
 from rollbook.streaming import feed, marks
@@ -24,14 +25,18 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return feed.change_log(changes, _output(spark, out_dir)).catch_up().drop("changed_on")
 
 
-def stream_latest_marks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_marks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The current value of each mark in the feed."""
     changes = read_stream(spark, data_dir, "mark_feed")
     current = feed.latest_marks(changes, _output(spark, out_dir)).catch_up()
-    return current.select(*feed.MARK_KEY, "change_id", "status", "note")
+    return current.select(*MARK_KEY, "change_id", "status", "note")
 
 
-def stream_feed_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feed_activity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The mark feed's volume, invalid changes and backdated changes in sliding hours."""
     changes = read_stream(spark, data_dir, "mark_feed")
     return feed.feed_activity(changes, _output(spark, out_dir)).catch_up().drop("window_date")
@@ -53,7 +58,9 @@ def stream_class_breakdown(
     return marks.class_breakdown(classes, roster, _output(spark, out_dir)).catch_up()
 
 
-def stream_mismatch_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_mismatch_days(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The days on which the homeroom and the class stream disagree."""
     streams = [read_stream(spark, data_dir, name) for name in ("homeroom_marks", "class_marks")]
     roster = load_tables(spark, data_dir)

@@ -68,7 +68,7 @@ ODD_STATUSES = [
     *("header", "cell", "marks", "_pivot", "a.b`c", "<b>", "null", "～", "\U0001f600", None),
 ]
 ODD_NOTES = [
-    *(None, "", " ", "\t 　", "\x1c\x85", "​", "NULL", "-", " fever ", "発熱", "#2"),
+    *(None, "", " ", "\t\u00a0\u3000", "\x1c\x85", "\u200b", "NULL", "-", " fever ", "発熱", "#2"),
     *('bus, "late"', "room 4\\", "one\ntwo", "one\r\ntwo", "\r", '"', "<i>&amp;", "x" * 3000),
 ]
 _NAMES = ["Ari", "Ari", "Bo", 'Cy "C" O\'Neil, Jr.', "Ζωή", "<script>", "", "\U0001f600", None]
@@ -90,8 +90,9 @@ class _UntidySchool:
     def student(self, key: int | None) -> tuple:
         grade = self.mostly(self.pick(_GRADES), (None, 10), ("Grade 9", None))
         number = self.mostly(f"{key or 0:03d}", "001", "", 'a"b', None)
-        placement = self.mostly(self.pick([1, 2, 3, 4]), 9, None), self.mostly(self.pick([1, 2, 3, 4]), 9, None)
-        return (key, number, self.pick(_NAMES), *grade, *placement)
+        year_group = self.mostly(self.random.randint(1, 4), 9, None)
+        advisor = self.mostly(self.random.randint(1, 4), 9, None)
+        return (key, number, self.pick(_NAMES), *grade, year_group, advisor)
 
     def entry(self) -> tuple:
         status = self.pick(["Present"] * 5 + ["Absent"] * 4 + ["Late", "Sick", "Away", "Excused"])
@@ -110,9 +111,11 @@ class _UntidySchool:
         for key, *_, year_group, _ in [*self.students, self.student(99)]:
             for day in self.random.sample(_DAYS, 27):
                 for period in range(per_day):
-                    target = self.random.randint(1, 7) if with_period else self.mostly(year_group or 1, 2)
-                    slot = [self.mostly(period, 0, None)] if with_period else []
-                    rows += [(key, target, day, *slot, *self.entry()) for _ in range(self.mostly(1, 0, 2))]
+                    if with_period:
+                        mark = (key, self.random.randint(1, 7), day, self.mostly(period, 0, None))
+                    else:
+                        mark = (key, self.mostly(year_group or 1, 2), day)
+                    rows += [(*mark, *self.entry()) for _ in range(self.mostly(1, 0, 2))]
         return self.with_copies(rows)
 
     def mark_change(self) -> tuple:
@@ -141,7 +144,12 @@ def untidy_school(seed: int) -> dict[str, list[tuple]]:
     submitted = datetime(2024, 2, 14, 23, 30)
     student_changes = [school.student(school.pick([1, 1, 1, 2, 3, 4, 40, None])) for _ in range(30)]
     return {
-        "year_groups": [(1, "Nine", "Middle"), (2, "Nine", "Upper"), (3, "Ten", None), (4, None, None)],
+        "year_groups": [
+            (1, "Nine", "Middle"),
+            (2, "Nine", "Upper"),
+            (3, "Ten", None),
+            (4, None, None),
+        ],
         "teachers": [(1, "A. Rivera"), (2, "A. Rivera"), (3, "Chen, <B>"), (4, None)],
         "students": school.students,
         "classes": [

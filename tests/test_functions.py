@@ -19,7 +19,7 @@ def evaluate(spark, function, values, kind="string"):
 
 
 def test_blank_means_what_python_calls_white_space(spark):
-    characters = [chr(code) for code in range(0x3100)] + ["﻿", "\U0001f600"]
+    characters = [chr(code) for code in range(0x3100)] + ["\ufeff", "\U0001f600"]
     assert evaluate(spark, text.has_text, characters) == [not c.isspace() for c in characters]
     assert evaluate(spark, text.has_text, [None, "", " \n", " a\n"]) == [False, False, False, True]
 
@@ -47,7 +47,14 @@ def test_html_escape_agrees_with_the_standard_library(spark):
 
 
 def test_only_exact_real_dates_parse(spark):
-    wrong = ["2023-02-29", "2024-2-29", " 2024-02-29", "2024-02-29\n", "2024-02-29T08", "0000-01-01"]
+    wrong = [
+        "2023-02-29",
+        "2024-2-29",
+        " 2024-02-29",
+        "2024-02-29\n",
+        "2024-02-29T08",
+        "0000-01-01",
+    ]
     parsed = evaluate(spark, dates.parse_iso_date, ["2024-02-29", None, *wrong])
     assert parsed == [date(2024, 2, 29)] + [None] * 7
 

@@ -20,8 +20,17 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
 
 
 def test_hops_take_the_shortest_way_and_then_the_least_source(spark):
-    meetings = {"a": [7, 1], "b": [3, 1, 1], "c": [1, 2], "d": [2, 4, 9], "e": [4, 5], "f": [20, 21]}
-    visits = frame(spark, [(n, m) for m, nodes in meetings.items() for n in nodes], "n int, m string")
+    meetings = {
+        "a": [7, 1],
+        "b": [3, 1, 1],
+        "c": [1, 2],
+        "d": [2, 4, 9],
+        "e": [4, 5],
+        "f": [20, 21],
+    }
+    visits = frame(
+        spark, [(n, m) for m, nodes in meetings.items() for n in nodes], "n int, m string"
+    )
     sources = frame(spark, [(7,), (3,), (9,), (9,), (30,)], "n int")
     assert sorted(rows_of(hops_from_sources(sources, visits, ["m"]))) == [
         (1, 1, 3),

@@ -11,7 +11,7 @@ from rollbook.imports import queries
 from rollbook.imports.extract import extract_window
 from rollbook.imports.history import student_history
 from rollbook.imports.merge import FED_TABLES, import_changes
-from rollbook.imports.store import SchoolStore
+from rollbook.imports.store import SET_BY, SchoolStore
 from rollbook.operators.records import class_records
 from rollbook.plans import reports
 from rollbook.plans.queries import import_then_class_report
@@ -62,8 +62,8 @@ def test_the_latest_change_wins_and_only_the_window_is_rewritten(spark, school,
         (jan(9), "Absent"),
         (jan(12), None),
     ]
-    rewritten = set(store.table("homeroom_marks").folders()) - before
-    assert sorted(Path(folder).name for folder in rewritten) == ["date=2024-01-08", "date=2024-01-12"]
+    written = set(store.table("homeroom_marks").folders()) - before
+    assert sorted(Path(folder).name for folder in written) == ["date=2024-01-08", "date=2024-01-12"]
 
 
 def test_importing_again_alters_neither_tables_nor_quarantines(spark, untidy_dir, out_dir):
@@ -72,11 +72,14 @@ def test_importing_again_alters_neither_tables_nor_quarantines(spark, untidy_dir
     verdicts = by_sql(untidy_dir, "mark_feed_validation").to_pylist()
     invalid = sorted((v["change_id"], v["verdict"]) for v in verdicts if v["verdict"] != "valid")
     nameless = source["student_feed"].where("id IS NULL").distinct()
+    first_written = {}
     for _ in range(2):
         import_changes(store, source)
         for name in FED_TABLES:
             expected = by_sql(untidy_dir, f"{name}_upsert").drop_columns("origin")
-            assert_same_table(store.table(name).read(), expected)
+            written = store.table(name).read()
+            assert_same_table(written.drop(SET_BY), expected)
+            assert_same_table(written, first_written.setdefault(name, written))
         quarantined = store.quarantine("mark_feed").read()
         assert quarantined.columns == [*source["mark_feed"].columns, "verdict"]
         assert sorted(rows_of(quarantined.select("change_id", "verdict"))) == invalid
@@ -97,7 +100,9 @@ def test_a_stop_during_an_import_leaves_the_old_marks(spark, school, out_dir, mo
     assert_same_table(store.read("homeroom_marks"), source["homeroom_marks"])
 
 
-def test_a_restart_between_import_and_report_gives_the_same_report(spark, untidy_dir, out_dir, monkeypatch):
+def test_a_restart_between_import_and_report_gives_the_same_report(
+    spark, untidy_dir, out_dir, monkeypatch
+):
     def stop(*_):
         raise Stopped
 
@@ -106,7 +111,8 @@ def test_a_restart_between_import_and_report_gives_the_same_report(spark, untidy
         import_then_class_report(spark, untidy_dir, out_dir)
     result = import_then_class_report(spark, untidy_dir, out_dir)
     assert_same_table(result, by_sql(untidy_dir, "import_then_class_report"))
-    source, outside = load_tables(spark, untidy_dir), "date NOT BETWEEN '2024-02-26' AND '2024-03-01'"
+    source = load_tables(spark, untidy_dir)
+    outside = "date NOT BETWEEN '2024-02-26' AND '2024-03-01'"
     marks = SchoolStore(spark, f"{out_dir}/store", source).read("class_marks")
     assert_same_table(marks.where(outside), source["class_marks"].where(outside))
 
@@ -114,12 +120,15 @@ def test_a_restart_between_import_and_report_gives_the_same_report(spark, untidy
 def test_every_change_is_either_typed_or_quarantined(spark, untidy_dir, out_dir):
     verdicts = queries.mark_feed_validation(spark, untidy_dir, out_dir)
     store, valid = SchoolStore(spark, out_dir), F.col("verdict") == "valid"
-    for table, condition in ((store.table("mark_changes"), valid), (store.quarantine("mark_feed"), ~valid)):
-        assert_same_table(table.read().select("change_id"), verdicts.where(condition).select("change_id"))
+    typed, quarantined = store.read("mark_changes"), store.quarantine("mark_feed").read()
+    assert_same_table(typed.select("change_id"), verdicts.where(valid).select("change_id"))
+    assert_same_table(quarantined.select("change_id"), verdicts.where(~valid).select("change_id"))
 
 
 def test_a_second_load_replaces_the_first(spark, school, school_dir, out_dir):
-    queries.load_school_tables(spark, school_dir(class_marks=[(1, 1, jan(2), 1, "Late", "")]), out_dir)
+    queries.load_school_tables(
+        spark, school_dir(class_marks=[(1, 1, jan(2), 1, "Late", "")]), out_dir
+    )
     queries.load_school_tables(spark, school_dir(), out_dir)
     expected = school()
     for name in SCHOOL_TABLES:
@@ -127,7 +136,9 @@ def test_a_second_load_replaces_the_first(spark, school, school_dir, out_dir):
 
 
 def test_one_wrong_table_stops_the_whole_load(spark, school, tmp_path, out_dir):
-    data_dir = write_tables(tmp_path, {n: rows for n, rows in SMALL_SCHOOL.items() if n != "classes"})
+    data_dir = write_tables(
+        tmp_path, {n: rows for n, rows in SMALL_SCHOOL.items() if n != "classes"}
+    )
     school()["classes"].drop("archived").write.parquet(f"{data_dir}/classes.parquet")
     with pytest.raises(SchemaMismatch, match="classes: column archived is missing"):
         queries.load_school_tables(spark, data_dir, out_dir)
@@ -138,7 +149,9 @@ def test_history_skips_resent_rows_and_keeps_a_return_to_old_values(spark):
     stored = SMALL_SCHOOL["students"][3]
     moved = (*stored[:-1], 2)
     feed = [(1, at(8), *stored), (2, at(9), *stored), (3, at(9), *moved), (4, at(11), *stored)]
-    history = student_history(frame(spark, [stored], "students"), frame(spark, feed * 2, "student_feed"))
+    history = student_history(
+        frame(spark, [stored], "students"), frame(spark, feed * 2, "student_feed")
+    )
     versions = history.orderBy("version_no").select("homeroom_advisor_id", "valid_from", "valid_to")
     assert rows_of(versions) == [(None, None, at(9)), (2, at(9), at(11)), (None, at(11), None)]
 
@@ -147,7 +160,9 @@ def test_history_skips_resent_rows_and_keeps_a_return_to_old_values(spark):
 def database(spark, untidy_dir):
     """The untidy school in a database that lives in this process's memory."""
     url, java = "jdbc:derby:memory:school", spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     connection = java.sql.DriverManager.getConnection(f"{url};create=true")
     for name in SCHOOL_TABLES:
         columns = SCHEMAS[name].replace(" string", " clob").replace("_ntz", "")

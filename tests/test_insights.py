@@ -24,8 +24,30 @@ def test_a_streak_spans_a_weekend_but_not_an_unmarked_day(spark):
 
 
 def test_exactly_a_tenth_is_chronic(spark):
-    days = [(name, jan(day), day == 1) for name, last in (("a", 10), ("b", 11)) for day in range(1, last + 1)]
-    assert rows_of(students.chronic_absence(frame(spark, days, DAYS))) == [("a", jan(1), 10, 1, 0.1)]
+    days = [
+        (name, jan(day), day == 1)
+        for name, last in (("a", 10), ("b", 11))
+        for day in range(1, last + 1)
+    ]
+    chronic = students.chronic_absence(frame(spark, days, DAYS))
+    assert rows_of(chronic) == [("a", jan(1), 10, 1, 0.1)]
+
+
+def test_day_patterns_hold_for_any_period_numbers(spark):
+    periods = (-(2**31), -1, 0, 31, 32, 2**31 - 1)
+    days = {
+        "AAAAAA": "whole_day",
+        "APPPPP": "came_late",
+        "AAAAPP": "came_late",
+        "PPPAAA": "left_early",
+        "PPPPPA": "left_early",
+        "PPPAPA": "scattered",
+        "APAPPP": "scattered",
+    }
+    rows = [(day, jan(8), *mark) for day in days for mark in zip(periods, day, strict=True)]
+    records = frame(spark, rows * 2, "student_id string, date date, period int, status string")
+    found = students.partial_day_patterns(records, absent_status="A").drop("date")
+    assert set(rows_of(found)) == {(day, 6, day.count("A"), name) for day, name in days.items()}
 
 
 def test_an_assembly_is_told_by_its_students_not_its_rows(spark):
@@ -42,11 +64,17 @@ def test_an_assembly_is_told_by_its_students_not_its_rows(spark):
 
 def test_distinct_students_are_estimated_closely_whatever_the_repeats(spark):
     pick = random.Random(7).randrange
-    rows = [(str(pick(10**grade)), grade, jan(pick(5, 10)), "Absent") for grade in (1, 2, 5) for _ in range(40_000)]
+    rows = [
+        (str(pick(10**grade)), grade, jan(pick(5, 10)), "Absent")
+        for grade in (1, 2, 5)
+        for _ in range(40_000)
+    ]
     rows += [("", 0, jan(8), "Absent"), (None, 0, jan(9), "Absent"), ("a", None, jan(8), "Absent")]
     rows += [("b", 0, jan(10), "Late")]
     exact = defaultdict(list)
-    starts = {(day, s): report_window(jan(day), s, "mon-fri").start for day in range(1, 11) for s in Scope}
+    starts = {
+        (day, s): report_window(jan(day), s, "mon-fri").start for day in range(1, 11) for s in Scope
+    }
     for student, grade, day, status in rows:
         for scope in Scope if None not in (student, grade) and status == "Absent" else ():
             exact[scope, starts[day.day, scope], grade].append(student)
@@ -72,7 +100,9 @@ def test_quantiles_are_real_rates_within_one_percent_of_their_rank(spark):
     found = rows_of(estimates.absence_rate_quantiles(frame(spark, rows, RECORDS)))
     assert sorted(row[:2] for row in found) == [(g, p) for g in (0, 1, 7) for p in (50, 90, 99)]
     for grade, percentile, count, rate in found:
-        rates = [absent / (absent + other) for (_, g), (absent, other) in marks.items() if g == grade]
+        rates = [
+            absent / (absent + other) for (_, g), (absent, other) in marks.items() if g == grade
+        ]
         assert count == len(rates) and rate in rates
         assert 100 * sum(each < rate for each in rates) <= (percentile + 1) * count
         assert 100 * sum(each <= rate for each in rates) >= (percentile - 1) * count
@@ -84,18 +114,27 @@ def test_frequent_notes_are_found_among_very_many_rare_ones(spark):
     rare = [f"note {n}" for n in range(100_000 - visible.total())]
     visible.update(rare)
     notes = random.Random(9).sample(notes + rare, len(notes + rare))
-    rows = [(1, 1, jan(8), 1, "Absent", note) for note in notes] + [(1, 1, jan(8), 1, "Late", "bus")] * 5000
+    rows = [(1, 1, jan(8), 1, "Absent", note) for note in notes]
+    rows += [(1, 1, jan(8), 1, "Late", "bus")] * 5000
     found = rows_of(estimates.frequent_notes(frame(spark, rows, "class_marks").repartition(5)))
-    assert {note for note, *_ in found} == {note for note, count in visible.items() if count >= 1000}
-    assert all(abs(marks - visible[note]) <= 100 and total == 100_000 for note, marks, total in found)
+    frequent = {note for note, count in visible.items() if count >= 1000}
+    assert {note for note, *_ in found} == frequent
+    assert all(
+        abs(marks - visible[note]) <= 100 and total == 100_000 for note, marks, total in found
+    )
 
 
 def test_the_audit_sample_is_exact_in_size_repeatable_and_even(spark, spark_at_scale):
     days = [jan(1) + timedelta(n) for n in range(56) if n % 7 < 5]
     members = [("big", str(student), day) for student in range(250) for day in days]
-    members += [("twenty", "a", day) for day in days[:20]] + [("more", "a", day) for day in days[:21]]
+    members += [("twenty", "a", day) for day in days[:20]]
+    members += [("more", "a", day) for day in days[:21]]
     rows = [(*member, "Absent") for member in members + members[-50:]]
-    rows += [(None, "a", jan(8), "Absent"), ("big", None, jan(8), "Absent"), ("late", "a", jan(8), "Late")]
+    rows += [
+        (None, "a", jan(8), "Absent"),
+        ("big", None, jan(8), "Absent"),
+        ("late", "a", jan(8), "Late"),
+    ]
     schema = "year_group string, student_id string, date date, status string"
     sample = absence_sample(frame(spark, rows, schema))
     assert_same_table(sample, absence_sample(frame(spark_at_scale, reversed(rows), schema)))

@@ -38,7 +38,9 @@ def test_risk_beats_the_average_and_the_saved_model_scores_alike(spark, network,
     outcome, risk = np.array(rows_of(scored.select("is_absent", "risk"))).T
     assert ((risk >= 0) & (risk <= 1)).all()
     assert np.mean((risk - outcome) ** 2) <= 0.95 * np.mean((average - outcome) ** 2)
-    features = absence_risk.risk_features(marked_days(homeroom_records(load_tables(spark, network))))
+    features = absence_risk.risk_features(
+        marked_days(homeroom_records(load_tables(spark, network)))
+    )
     saved = load_model(spark, f"{out_dir}/absence_risk")
     assert_same_table(absence_risk.score_risk(saved, features.where(F.col("date") >= CUT)), scored)
 
@@ -55,16 +57,21 @@ def test_a_newcomer_gets_a_risk_at_a_school_where_nobody_was_absent(spark):
     days = [("a", day, False) for day in SCHOOL_DAYS] + [("new", date(2024, 2, 1), True)]
     features = absence_risk.risk_features(frame(spark, days, DAYS))
     model = absence_risk.train_risk_model(features.where("student_id = 'a'"))
-    assert 0 < absence_risk.score_risk(model, features.where("student_id = 'new'")).first().risk < 0.2
+    newcomer = absence_risk.score_risk(model, features.where("student_id = 'new'")).first()
+    assert 0 < newcomer.risk < 0.2
 
 
 def test_profiles_explain_most_of_the_spread(spark, data_root, out_dir):
     data_dir = f"{data_root}/sf0.01"
-    found = queries.attendance_profile_clusters(spark, data_dir, out_dir).toPandas().set_index("student_id")
+    assigned = queries.attendance_profile_clusters(spark, data_dir, out_dir)
+    found = assigned.toPandas().set_index("student_id")
     shares, records = found[list(profiles.SHARES)], by_sql(data_dir, "all_records").to_pandas()
-    exact = records.groupby(["source", "student_id"]).status.value_counts(normalize=True).unstack(fill_value=0)
-    exact = exact.loc["homeroom"][["Absent", "Late"]].join(exact.loc["class"].Absent, how="inner", rsuffix="_")
-    assert sorted(found.index) == sorted(exact.index) and np.allclose(shares.loc[exact.index], exact)
+    statuses = records.groupby(["source", "student_id"]).status
+    by_status = statuses.value_counts(normalize=True).unstack(fill_value=0)
+    in_class = by_status.loc["class"].Absent.rename("in class")
+    exact = by_status.loc["homeroom"][["Absent", "Late"]].join(in_class, how="inner")
+    assert sorted(found.index) == sorted(exact.index)
+    assert np.allclose(shares.loc[exact.index], exact)
     clusters = shares.groupby(found.cluster)
     within = ((shares - clusters.transform("mean")) ** 2).sum(axis=1).sum()
     assert within <= 0.3 * ((shares - shares.mean()) ** 2).sum(axis=1).sum()
@@ -83,7 +90,8 @@ def test_fewer_kinds_of_student_than_profiles(spark):
 
 
 def test_the_forecast_beats_the_average(spark, network):
-    found = queries.grade_absence_forecast(spark, network).toPandas().set_index(["grade_num", "date"])
+    forecasts = queries.grade_absence_forecast(spark, network)
+    found = forecasts.toPandas().set_index(["grade_num", "date"])
     records = by_sql(network, "homeroom_records").to_pandas().dropna(subset="grade_num")
     records["absent"], is_later = records.status == "Absent", records.date >= CUT
     actual = records[is_later].groupby(["grade_num", "date"]).absent.agg(["size", "mean"])
@@ -96,12 +104,17 @@ def test_the_forecast_beats_the_average(spark, network):
 
 
 def test_the_forecast_ignores_a_snow_day_and_later_marks(spark):
-    past = [(9, day, "Absent" if n == 0 or day == jan(8) else "Present") for day in SCHOOL_DAYS for n in range(10)]
+    past = [
+        (9, day, "Absent" if n == 0 or day == jan(8) else "Present")
+        for day in SCHOOL_DAYS
+        for n in range(10)
+    ]
     for status in ("Absent", "Present"):
         later = [(grade, jan(29), status) for grade in (9, 12, None)]
         records = frame(spark, past + later, "grade_num int, date date, status string")
-        found = forecast.grade_absence_forecast(records, jan(29)).select("grade_num", "forecast_rate")
-        assert dict(rows_of(found)) == pytest.approx({9: 0.1, 12: 0.1})
+        found = forecast.grade_absence_forecast(records, jan(29))
+        rates = dict(rows_of(found.select("grade_num", "forecast_rate")))
+        assert rates == pytest.approx({9: 0.1, 12: 0.1})
 
 
 def test_notes_beat_the_commonest_status_and_the_saved_model_agrees(spark, data_root, out_dir):
@@ -111,23 +124,32 @@ def test_notes_beat_the_commonest_status_and_the_saved_model_agrees(spark, data_
     later, commonest = noted[noted.date >= CUT], noted[noted.date < CUT].status.mode()[0]
     notes = found.toPandas().set_index("note")
     assert sorted(notes.index) == sorted(set(later.note))
-    assert (notes.labelled.sum(), notes.unlabelled.sum()) == (later.status.count(), later.status.isna().sum())
+    assert notes.labelled.sum() == later.status.count()
+    assert notes.unlabelled.sum() == later.status.isna().sum()
     assert notes.matches.sum() == (later.note.map(notes.suggested_status) == later.status).sum()
     assert notes.matches.sum() - (later.status == commonest).sum() >= 0.2 * notes.labelled.sum()
-    again = note_status.suggest_statuses(load_model(spark, f"{out_dir}/note_status"), found.select("note"))
+    again = note_status.suggest_statuses(
+        load_model(spark, f"{out_dir}/note_status"), found.select("note")
+    )
     assert_same_table(again, found.select("note", "suggested_status"))
 
 
 def test_unseen_notes_are_judged_by_their_words(spark):
     seen = [("high fever", "Sick")] * 5 + [("発熱", "Sick"), ("\t", "Late"), ("fever", None)] * 3
     seen += [("bus delayed", "Late")] * 9 + [("bus", "Sick")]
-    model = note_status.train_note_model(note_status.note_counts(frame(spark, seen, "note string, status string")))
+    model = note_status.train_note_model(
+        note_status.note_counts(frame(spark, seen, "note string, status string"))
+    )
     expected = {"FEVER (8:15)": "Sick", "- " * 3000 + "発熱": "Sick", "bus!": "Late", "???": "Late"}
     suggested = note_status.suggest_statuses(model, frame(spark, zip(expected), "note string"))
     assert dict(rows_of(suggested)) == expected
 
 
 def test_without_absences_every_class_factor_is_one(spark):
-    marks = [(1, 1, jan(8), 1, "Present", ""), (1, 2, jan(8), 2, "absent", ""), (1, 3, jan(8), 3, None, "")]
+    marks = [
+        (1, 1, jan(8), 1, "Present", ""),
+        (1, 2, jan(8), 2, "absent", ""),
+        (1, 3, jan(8), 3, None, ""),
+    ]
     factors = adjusted_class_absence(frame(spark, marks, "class_marks"), sweeps=2)
     assert sorted(rows_of(factors)) == [(1, 1, 0, 1.0), (2, 1, 0, 1.0)]

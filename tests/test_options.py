@@ -58,7 +58,9 @@ def test_wrong_options_are_refused_at_once(wrong):
 
 def test_the_column_expression_resolves_the_same_windows(spark):
     days = [date(2023, 12, 20) + timedelta(n) for n in range(80)] + [date(1969, 12, 31)]
-    cases = frame(spark, product(days, map(str, Scope), map(str, WorkWeek)), "d date, s string, w string")
+    cases = frame(
+        spark, product(days, map(str, Scope), map(str, WorkWeek)), "d date, s string, w string"
+    )
     start = window_start(F.col("d"), F.col("s"), F.col("w"))
     for day, scope, work_week, found in cases.select("*", start).collect():
         assert found == report_window(day, scope, work_week).start

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from rollbook import ReportOptions
 from rollbook.operators import reconcile
 from rollbook.operators.records import class_records, homeroom_records
@@ -58,13 +56,12 @@ def test_a_day_needs_exactly_one_homeroom_mark_on_a_side(school):
     assert flagged((1, 1, jan(8), "Late", "")) == {rule.name for rule in reconcile.RULES}
 
 
-def test_context_can_come_from_all_the_windows_like_entries(school):
-    homeroom, classes = both_records(school())
-    days = reconcile.mismatch_days(reconcile.daily_backbone(homeroom, classes))
-    context = reconcile.mismatch_homeroom_context(days, homeroom, same=F.lit(True))
-    assert sorted(rows_of(context.select("student_id", "date", "hr_summary"))) == [
-        ("001", jan(8), "Absent"),
-        ("001", jan(8), 'Absent: "sick"'),
-        ("002", jan(9), 'Late: "bus"'),
-        ("002", jan(9), "Present"),
+def test_a_day_can_be_shown_beside_all_the_windows_like_entries(school):
+    repeated_entry = (2, 2, jan(10), "Present", None)
+    tables = school(homeroom_marks=[*SMALL_SCHOOL["homeroom_marks"], repeated_entry])
+    sheets = combined_report(tables, ReportOptions(jan(14), match_date=False)).sheets
+    shown = (sheet.wide().select("student_id", "date", "hr_summary") for sheet in sheets)
+    assert [sorted(rows_of(lines)) for lines in shown] == [
+        [("001", jan(8), "Absent"), ("001", jan(8), 'Absent: "sick"')],
+        [("002", jan(9), 'Late: "bus"'), ("002", jan(9), "Present")],
     ]

@@ -16,7 +16,19 @@ def test_homeroom_records_follow_todays_roster(school):
         (number, jan(day)) for number in ("001", "002", "003") for day in (8, 9)
     ]
     assert rows_of(records.where("status = 'Late'")) == [
-        ("002", "Bo", "Year 10", "B. Chen", "Grade 10", 10, "Middle", jan(9), "Tuesday", "Late", "bus")
+        (
+            "002",
+            "Bo",
+            "Year 10",
+            "B. Chen",
+            "Grade 10",
+            10,
+            "Middle",
+            jan(9),
+            "Tuesday",
+            "Late",
+            "bus",
+        )
     ]
 
 
@@ -48,7 +60,9 @@ def test_scope_and_work_week_select_the_marks(school, options, homeroom, classes
     assert class_records(tables, *options.window).count() == classes
 
 
-def test_a_repeated_enrolment_doubles_no_mark_at_any_size(spark, spark_at_scale, school, school_dir):
+def test_a_repeated_enrolment_doubles_no_mark_at_any_size(
+    spark, spark_at_scale, school, school_dir
+):
     folder = school_dir(memberships=SMALL_SCHOOL["memberships"] * 2)
     for session in (spark, spark_at_scale):
         assert_same_table(class_records(load_tables(session, folder)), class_records(school()))

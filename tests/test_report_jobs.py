@@ -17,20 +17,27 @@ from tests.support import Stopped, by_sql, data_files, frame, rows_of, rows_on_d
 WEEK = ReportOptions(jan(14), manual_statuses=("Excused",))
 
 
-def test_the_homeroom_report_is_published_in_order_under_its_window(school, out_dir, caplog):
+def test_the_homeroom_report_is_published_in_order_under_its_window(spark, school, out_dir, caplog):
     marks = [*SMALL_SCHOOL["homeroom_marks"], (2, 2, jan(9), "Late", "train")]
     reports.homeroom_report(school(homeroom_marks=marks), WEEK).publish(out_dir)
-    bundle = open_bundle(school()["students"].sparkSession, f"{out_dir}/homeroom/2024-01-08_2024-01-14")
+    bundle = open_bundle(spark, f"{out_dir}/homeroom/2024-01-08_2024-01-14")
     assert (bundle.start_date, bundle.end_date) == ("2024-01-08", "2024-01-14")
     tables = {name: rows_on_disk(path) for name, path in bundle.paths.items()}
-    assert list(tables)[:4] == ["cumulative_absences", "not_present", "status_breakdown", "absent_days"]
+    assert list(tables)[:4] == [
+        "cumulative_absences",
+        "not_present",
+        "status_breakdown",
+        "absent_days",
+    ]
     assert list(tables["cumulative_absences"][0]) == [
         *("Student Id", "Student Name", "Grade", "Grade #", "Absent", "Late", "Present", "Excused")
     ]
     assert [row["Student Name"] for row in tables["cumulative_absences"]] == ["Ari", "Cy", "Bo"]
     assert [row["Student Name"] for row in tables["not_present"]] == ["Ari", "Bo", "Cy"]
-    assert [tables["status_breakdown"][-1][key] for key in ("Date", "header", "marks")] == ["Total", "Total", 7]
-    assert [(row["grid"], row["Student Id"]) for row in tables["grid_conflicts"]] == [("not_present", "002")]
+    last_cell = tables["status_breakdown"][-1]
+    assert (last_cell["Date"], last_cell["header"], last_cell["marks"]) == ("Total", "Total", 7)
+    (conflict,) = tables["grid_conflicts"]
+    assert (conflict["grid"], conflict["Student Id"]) == ("not_present", "002")
     assert "1 grid cells hold more than one record" in caplog.text
 
 
@@ -51,7 +58,8 @@ def test_the_sheets_on_disk_are_the_records_returned(spark_at_scale, tmp_path, o
     returned = queries.combined_report(spark_at_scale, data_dir, out_dir)
     records = returned.orderBy("report", "date", "student_id").collect()
     (bundle,) = published_bundles(spark_at_scale, f"{out_dir}/combined")
-    for name, path in zip(sorted({row.report for row in records}), bundle.paths.values(), strict=True):
+    names = sorted({row.report for row in records})
+    for name, path in zip(names, bundle.paths.values(), strict=True):
         header, *lines = [row.csv_record + "\n" for row in records if row.report == name]
         files = [file.read_bytes().decode() for file in data_files(path)]
         assert len(files) > 1 and all(text.startswith(header) for text in files)
@@ -95,7 +103,8 @@ def test_after_a_stop_only_unfinished_requests_run(spark, school, out_dir, monke
         (2, submitted, "combined", "daily", "2024-01-08", None, None, None),
         (3, submitted, "exams", None, None, None, None, None),
     ]
-    asked, tables, started, failing = frame(spark, rows, "report_requests"), school(), [], {"combined"}
+    asked, tables = frame(spark, rows, "report_requests"), school()
+    started, failing = [], {"combined"}
 
     def build_report(command, *args):
         started.append(command)
@@ -117,14 +126,18 @@ def test_after_a_stop_only_unfinished_requests_run(spark, school, out_dir, monke
     assert bundle.read("cumulative_absences").columns[-1] == "Suspended"
 
 
-def test_the_backfill_completes_a_half_written_week_and_leaves_the_rest(spark, school, out_dir, monkeypatch):
+def test_the_backfill_completes_a_half_written_week_and_leaves_the_rest(
+    spark, school, out_dir, monkeypatch
+):
     def stop_after_writing_one_week(table, path):
         table.write.parquet(path)
         if "weekly-homeroom/2024-01-08" in path:
             raise Stopped
 
     def finished():
-        return {b.start_date: b.paths for b in published_bundles(spark, f"{out_dir}/weekly-homeroom")}
+        return {
+            b.start_date: b.paths for b in published_bundles(spark, f"{out_dir}/weekly-homeroom")
+        }
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(backfill, "write_parquet", stop_after_writing_one_week)
@@ -171,10 +184,16 @@ def test_a_digest_shows_the_advisors_own_students_as_text(spark, tmp_path):
     messages = queries.advisor_digests(spark, data_dir).collect()
     assert sorted(row.advisor_id for row in messages) == sorted({row[0] for row in counts})
     for advisor_id, advisor, report_rows, marks, absent_marks, body in messages:
-        own = {tuple(map(str, row[2:7])): row[7] for row in counts if row[:2] == (advisor_id, advisor)}
+        own = {
+            tuple(map(str, row[2:7])): row[7] for row in counts if row[:2] == (advisor_id, advisor)
+        }
         message = Message(body)
         header, *lines = message.table
-        shown = {(*line[:4], s): int(n) for line in lines for s, n in zip(header[4:], line[4:], strict=True)}
+        shown = {
+            (*line[:4], s): int(n)
+            for line in lines
+            for s, n in zip(header[4:], line[4:], strict=True)
+        }
         assert {cell: n for cell, n in shown.items() if n} == own
         order = [(shown[(*line[:4], "Absent")], int(line[3])) for line in lines]
         assert order == sorted(order, reverse=True)
@@ -186,10 +205,16 @@ def test_a_digest_shows_the_advisors_own_students_as_text(spark, tmp_path):
 def test_a_rerun_queues_only_the_messages_that_are_missing(school, out_dir):
     def queue(tables, subject):
         messages = digests.advisor_digests(tables, WEEK, subject, "${subject} for ${advisor}")
-        return sorted(row.body for row in digests.queue_digests(messages, WEEK.window, out_dir).collect())
+        return sorted(
+            row.body for row in digests.queue_digests(messages, WEEK.window, out_dir).collect()
+        )
 
     assert queue(school(teachers=[(1, "${table}")]), "A&B") == ["A&amp;B for ${table}"]
-    assert queue(school(), "New") == ["A&amp;B for ${table}", "New for B. Chen", "New for C. Okafor"]
+    assert queue(school(), "New") == [
+        "A&amp;B for ${table}",
+        "New for B. Chen",
+        "New for C. Okafor",
+    ]
 
 
 def test_a_template_with_an_unknown_field_is_refused(school):
@@ -200,7 +225,16 @@ def test_a_template_with_an_unknown_field_is_refused(school):
 def test_the_command_line_loads_imports_and_reports(spark, school_dir, out_dir):
     change = (1, datetime(2024, 1, 9), "homeroom", 1, 1, None, "2024-01-09", None, "Away", "trip")
     source, place = school_dir(mark_feed=[change]), ["--out", out_dir]
-    report = ["homeroom", *place, "--date", "2024-01-09", "--scope", "daily", "--absent-status", "Away"]
+    report = [
+        "homeroom",
+        *place,
+        "--date",
+        "2024-01-09",
+        "--scope",
+        "daily",
+        "--absent-status",
+        "Away",
+    ]
 
     def absences():
         (bundle,) = published_bundles(spark, f"{out_dir}/homeroom")

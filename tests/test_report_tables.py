@@ -84,7 +84,12 @@ def test_the_total_row_is_last_even_after_later_statuses(homeroom):
 
 def test_advisors_of_one_grade_have_headers_of_their_own(homeroom):
     table = HOMEROOM_STATUS_BREAKDOWN.wide_table(homeroom)
-    assert table.columns[2:] == ["Grade 9/A. Rivera", "Grade 10/B. Chen", "Grade 10/C. Okafor", "Total"]
+    assert table.columns[2:] == [
+        "Grade 9/A. Rivera",
+        "Grade 10/B. Chen",
+        "Grade 10/C. Okafor",
+        "Total",
+    ]
     assert rows_of(table) == [
         ("2024-01-08", "Absent", 1, 0, 0, 1),
         ("2024-01-08", "Present", 0, 1, 1, 2),
@@ -142,6 +147,7 @@ def test_weekly_grids_follow_the_work_week(school):
 
 def test_a_cell_with_two_records_shows_the_least_and_is_reported(school):
     marks = [*SMALL_SCHOOL["homeroom_marks"], (1, 1, jan(8), "Absent", "dentist")]
-    grid = grids.absent_days(homeroom_records(school(homeroom_marks=marks), *WEEK), grids.HOMEROOM_ROW)
-    assert grid.by_date().table.first()["2024-01-08"] == "dentist"
-    assert rows_of(grid.by_date().conflicts.select("student_id", "date", "records")) == [("001", jan(8), 2)]
+    records = homeroom_records(school(homeroom_marks=marks), *WEEK)
+    grid = grids.absent_days(records, grids.HOMEROOM_ROW).by_date()
+    assert grid.table.first()["2024-01-08"] == "dentist"
+    assert rows_of(grid.conflicts.select("student_id", "date", "records")) == [("001", jan(8), 2)]

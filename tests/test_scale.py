@@ -23,7 +23,9 @@ def test_marks_are_not_shuffled_while_the_roster_is_small(spark, data_root, reco
 
 
 @pytest.mark.parametrize("records", [homeroom_records, class_records])
-def test_marks_are_shuffled_once_when_the_roster_is_large(spark_at_scale, school_dir, records, capsys):
+def test_marks_are_shuffled_once_when_the_roster_is_large(
+    spark_at_scale, school_dir, records, capsys
+):
     records(load_tables(spark_at_scale, school_dir())).explain("formatted")
     plan = capsys.readouterr().out
     assert "Broadcast" not in plan
@@ -33,7 +35,8 @@ def test_marks_are_shuffled_once_when_the_roster_is_large(spark_at_scale, school
 def test_a_window_reads_only_its_dates_and_columns(spark, school, out_dir, capsys):
     store = SchoolStore(spark, out_dir)
     store.load(school())
-    status_counts(class_records(store.tables(), *ReportOptions(jan(9), "daily").window)).explain("formatted")
+    records = class_records(store.tables(), *ReportOptions(jan(9), "daily").window)
+    status_counts(records).explain("formatted")
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: .*>= 2024-01-09.*<= 2024-01-09", plan)
     assert "ReadSchema: struct<student_id:bigint,class_id:bigint,status:string>" in plan
@@ -47,10 +50,15 @@ def test_a_hot_enrolment_is_split_over_tasks(spark, school_dir):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     tables = load_tables(session, school_dir())
     tables["class_marks"] = session.range(40_000, numPartitions=8).selectExpr(
-        *("1L student_id", "1L class_id", "DATE'2024-01-08' date", "1 period", "'Late' status", "string(id) note")
+        "1L AS student_id",
+        "1L AS class_id",
+        "DATE '2024-01-08' AS date",
+        "1 AS period",
+        "'Late' AS status",
+        "string(id) AS note",
     )
-    tasks = class_records(tables).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("note"))
-    sizes = [task.n for task in tasks.collect()]
+    tasks = class_records(tables).groupBy(F.spark_partition_id())
+    sizes = [task.n for task in tasks.agg(F.count("note").alias("n")).collect()]
     assert sum(sizes) == 40_000 and max(sizes) <= 10_000
 
 

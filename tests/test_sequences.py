@@ -16,10 +16,17 @@ from tests.support import assert_same_table, frame
 def rows(request):
     pick = random.Random(3).choice
     values = [
-        (n, pick(["hot"] * 7 + ["a", "z", None]), pick([5] * 6 + [1, 9, None]), pick(["x", "x", "y", None]))
+        (
+            n,
+            pick(["hot"] * 7 + ["a", "z", None]),
+            pick([5] * 6 + [1, 9, None]),
+            pick(["x", "x", "y", None]),
+        )
         for n in range(400)
     ]
-    return frame(request.getfixturevalue(request.param), values, "id int, g string, a int, b string")
+    return frame(
+        request.getfixturevalue(request.param), values, "id int, g string, a int, b string"
+    )
 
 
 @pytest.mark.parametrize(

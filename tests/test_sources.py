@@ -34,7 +34,9 @@ def test_tables_load_from_other_file_formats(spark, school, out_dir, format):
 
 def test_tables_load_from_a_catalog(spark, school):
     school()["teachers"].withColumn("room", F.lit(4)).createOrReplaceGlobalTempView("teachers")
-    assert_same_table(load_tables(spark, "global_temp", "catalog")["teachers"], school()["teachers"])
+    assert_same_table(
+        load_tables(spark, "global_temp", "catalog")["teachers"], school()["teachers"]
+    )
 
 
 def test_narrower_types_are_widened(spark):
@@ -75,6 +77,23 @@ def test_replacing_dates_leaves_the_files_of_other_dates(spark, out_dir):
     assert sorted(rows_of(earlier)) == [(jan(8), 1), (jan(9), 2), (jan(10), 3)]
 
 
+def test_compacting_keeps_the_rows_and_the_streams_progress(spark, out_dir):
+    table = StoredTable(spark, out_dir, "date")
+    table.replace(frame(spark, [(jan(8), 1), (jan(9), 2)], DATED), batch_id=4)
+    table.append(frame(spark, [(jan(8), 3)], DATED))
+    table.compact(["2024-01-08"])
+    assert sorted(rows_of(table.read())) == [(jan(8), 1), (jan(8), 3), (jan(9), 2)]
+    assert len(table.folders()) == 2
+    assert table.has_batch(4) and not table.has_batch(5)
+
+
+def test_the_latest_of_many_versions_is_found(spark, out_dir):
+    for number in range(20):
+        versions = Versions(spark, out_dir)
+        assert versions.current.get("number", -1) == number - 1
+        versions.commit({"number": number})
+
+
 def test_a_write_that_fails_half_way_leaves_the_old_table(spark, out_dir):
     table = StoredTable(spark, out_dir)
     table.replace(spark.range(1))

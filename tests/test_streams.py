@@ -1,4 +1,4 @@
-"""However the input is cut into batches, and wherever a stream stops, its table ends up the same."""
+"""However the input is cut into batches, and wherever a stream stops, the result is the same."""
 
 from __future__ import annotations
 
@@ -25,7 +25,9 @@ def change(change_id, hour, status, kind="homeroom"):
 
 
 @pytest.mark.parametrize("name", [name for name in dir(queries) if name.startswith("stream_")])
-def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, tmp_path, out_dir, monkeypatch, name):
+def test_a_batch_that_is_replayed_after_a_stop_counts_once(
+    spark, tmp_path, out_dir, monkeypatch, name
+):
     query, school, start = getattr(queries, name), untidy_school(seed=6), LiveTable.start
 
     def start_and_stop_after_one_batch(live):
