@@ -1,6 +1,7 @@
 """Merge the change feeds into the store.
 
-An import can be repeated, or restarted after a stop, and gives the same tables.
+An import can be repeated, or restarted after a stop, and gives the same tables. A row remembers
+the change that set it, so an older change that comes with a later import overwrites nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from rollbook.imports.feeds import (
     latest_changes,
     rejected_changes,
 )
-from rollbook.imports.store import SET_BY, SchoolStore
+from rollbook.imports.store import SchoolStore
 from rollbook.operators.joins import lookup_join
 from rollbook.session import run_together
 from rollbook.sources.folders import stage
@@ -58,8 +59,7 @@ def winning_rows(
     if fed.kind is not None:
         changes = changes.where(F.col("kind") == fed.kind)
         changes = changes.where(between_dates(F.col("date"), start, end))
-    valid = changes.where(is_valid()).select(*CHANGE_ORDER, *columns)
-    return latest_changes(valid, fed.keys).select(*columns, F.col("change_id").alias(SET_BY))
+    return latest_changes(changes.where(is_valid()).select(*columns, *CHANGE_ORDER), fed.keys)
 
 
 def join_on_key(
@@ -79,14 +79,15 @@ def with_origin(
     after: DataFrame, before: DataFrame, winners: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Say of each row ``after`` an :func:`upsert` whether it was kept, updated or inserted."""
-    held = join_on_key(before.select(*keys), winners.select(*keys, SET_BY), keys)
+    held = join_on_key(before.select(*keys), winners.select(*keys, "change_id"), keys)
     # A winner is counted once on its own, and again for each row that it replaced.
+    counted = winners.select("change_id").union(held.select("change_id"))
     origin = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("origin")
-    origins = winners.select(SET_BY).union(held.select(SET_BY)).groupBy(SET_BY).agg(origin)
-    never_changed = F.col(SET_BY).isNull()
-    changed = lookup_join(after.where(~never_changed), origins, [SET_BY], "left")
+    origins = counted.groupBy("change_id").agg(origin)
+    never_changed = F.col("change_id").isNull()
+    changed = lookup_join(after.where(~never_changed), origins, ["change_id"], "left")
     rows = changed.unionByName(after.where(never_changed), allowMissingColumns=True)
-    return rows.fillna({"origin": "kept"}).drop(SET_BY)
+    return rows.fillna({"origin": "kept"}).drop(*CHANGE_ORDER)
 
 
 def set_aside(quarantine: StoredTable, rejected: DataFrame) -> None:
@@ -112,7 +113,11 @@ def _merge_table(
         touched, date = distinct_dates(winners, "date"), F.col("date")
         only_in_source = between_dates(date, start, end) & ~on_dates(date, table.dates())
         rows = rows.where(on_dates(date, touched) | only_in_source)
-    table.replace(upsert(rows, winners, FED_TABLES[name].keys), touched)
+    keys, newest = FED_TABLES[name].keys, winners
+    if "change_id" in rows.columns:
+        imported_before = rows.where(F.col("change_id").isNotNull())
+        newest = stage(latest_changes(winners.unionByName(imported_before), keys))
+    table.replace(upsert(rows, newest, keys), touched)
     return winners
 
 

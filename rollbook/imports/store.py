@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import on_dates
+from rollbook.imports.feeds import CHANGE_ORDER
 from rollbook.operators.joins import union_all
 from rollbook.session import run_together
 from rollbook.sources.schemas import MARK_TABLES, SCHOOL_TABLES, conform
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import LazyTables, Tables
 
-SET_BY = "set_by_change_id"
-
 
 @dataclass(frozen=True)
 class SchoolStore:
@@ -40,10 +39,10 @@ class SchoolStore:
 
     def read(self, name: str) -> DataFrame:
         """A table under its declared columns."""
-        return self.read_with_provenance(name).drop(SET_BY)
+        return self.read_with_provenance(name).drop(*CHANGE_ORDER)
 
     def read_with_provenance(self, name: str) -> DataFrame:
-        """A table in which, once it has had an import, ``SET_BY`` names the change behind a row."""
+        """A table that, once it has had an import, tells the time and id of each row's change."""
         table = self.table(name)
         if self.source is None:
             return table.read()

@@ -61,18 +61,23 @@ def row_total(table: DataFrame) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
+def _folded(name: str) -> str:
+    """Equal for any two names that Spark takes for one, such as ``İzinli`` and ``izinli``."""
+    return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
+
+
 def as_value_columns(
     values: Iterable[Column], headers: Mapping[str, str], taken: Sequence[str]
 ) -> list[Column]:
     """Name the values after ``headers``, a header per pivot value, avoiding the names ``taken``."""
-    used = {name.lower() for name in (*taken, *_RESERVED)}
+    used = {_folded(name) for name in (*taken, *_RESERVED)}
     columns = []
     for value, (key, header) in zip(values, headers.items(), strict=True):
         # A leading underscore is left to helper columns, and a column needs some name.
         stem = f"[{header}]" if header[:1] in ("", "_") else header
         numbered = (f"{stem} ({number})" for number in itertools.count(2))
-        name = next(n for n in itertools.chain([stem], numbered) if n.lower() not in used)
-        used.add(name.lower())
+        name = next(n for n in itertools.chain([stem], numbered) if _folded(n) not in used)
+        used.add(_folded(name))
         columns.append(value.alias(name, metadata={"header": header, "key": key}))
     return columns
 

@@ -55,7 +55,7 @@ def class_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the class records as plain CSV, and return what reading the files gives."""
+    """Export the class records as plain CSV to a new folder; return what reading it gives."""
     path = out_dir or work_folder(spark, "class-records-csv")
     exported = records.with_summary(class_records(spark, data_dir))
     shown = exported.withColumnsRenamed(DISPLAY_NAMES)

@@ -53,7 +53,7 @@ class Rule:
         return "classes_not_absent" if self.absent_in_homeroom else "classes_absent"
 
 
-# The file names are the ones, spelling included, under which school offices know the two sheets.
+# The two reports. Their file names are fixed, spelling included, for those who pick them up.
 ABSENT_BUT_IN_CLASS = Rule(
     "absent_in_homeroom_but_in_class",
     "students_marked_absent_in_homeroom_but_not_uniformally_absent_from_classes",

@@ -82,13 +82,12 @@ def run_requests(requests: DataFrame, tables: Tables, out_dir: str) -> DataFrame
         return spark.read.schema(_RECEIPT).json(receipts.path)
 
     waiting = checked.where(F.col("fault").isNull()).join(finished(), "request_id", "left_anti")
-    run_together(
-        spark,
-        {
-            request.request_id: partial(_run_request, request, tables, out_dir, receipts)
-            for request in waiting.collect()
-        },
-    )
+    # Each of these rows starts a job of its own, so they are as few as the jobs to run.
+    jobs = {
+        request.request_id: partial(_run_request, request, tables, out_dir, receipts)
+        for request in waiting.drop("submitted_at", "start_date").collect()
+    }
+    run_together(spark, jobs)
     outcome = F.coalesce("fault", F.lit("done")).alias("outcome")
     return checked.join(finished(), "request_id", "left").select(
         "request_id", outcome, "start_date", "end_date", "records", "absent_records"

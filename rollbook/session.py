@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With over 2,000 partitions, Spark would otherwise average a hot key's size out of sight.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Where every partition of the roster is measured to be small, hash it and spare the sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",

@@ -11,11 +11,12 @@ from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
 from rollbook.functions.columns import named
 from rollbook.functions.text import csv_quoted, spreadsheet_text
 
-# Spark's defaults would escape quotes with a backslash and trim white space.
+# Spark's defaults would escape quotes with a backslash, trim white space and lose NULs.
 _PLAIN_CSV = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -66,13 +66,15 @@ EMPTY_SCHOOL = {name: [] for name in SMALL_SCHOOL}
 ODD_STATUSES = [
     *("absent", "Absent ", "late", "Présent", "", " ", "Total", "Grade", "student_id", "sort_rank"),
     *("header", "cell", "marks", "_pivot", "a.b`c", "<b>", "null", "～", "\U0001f600", None),
+    *("İzinli", "izinli", "ızınlı", "Groß", "GROẞ", "two\nlines"),
 ]
 ODD_NOTES = [
     *(None, "", " ", "\t\u00a0\u3000", "\x1c\x85", "\u200b", "NULL", "-", " fever ", "発熱", "#2"),
     *('bus, "late"', "room 4\\", "one\ntwo", "one\r\ntwo", "\r", '"', "<i>&amp;", "x" * 3000),
+    *("\x00", "a\x00b", "\ufeffmark", "\u2028", '""', '\\"', "\n", ' "a" '),
 ]
 _NAMES = ["Ari", "Ari", "Bo", 'Cy "C" O\'Neil, Jr.', "Ζωή", "<script>", "", "\U0001f600", None]
-_GRADES = [("Grade 9", 10), ("Grade 10", 11), ("Gr. 9", 10), ("Grade 9", 11), ("Total", 3)]
+_GRADES = [("Grade 9", 10), ("Grade 10", 11), ("Gr. 9", 10), ("Grade 9", 11), ("Total", 3), ("", 0)]
 _BAD_DATES = ["2024-02-30", "2024-3-1", "2024-02-29 ", "2024-02-29\n", "٢٠٢٤-02-01", "", None]
 _BAD_PERIODS = ["", " 4", "-1", "2.0", "٣", "1\n", "1234567890"]
 _DAYS = [date(2024, 2, 1) + timedelta(days) for days in range(31)]
@@ -176,5 +178,6 @@ def untidy_school(seed: int) -> dict[str, list[tuple]]:
             (5, submitted, "class", "Weekly", "", "", None, None),
             (6, submitted, "class", None, "2024-02-30", "", None, None),
             (7, submitted, "class", None, None, "mon-sat", None, None),
+            (8, submitted, "homeroom", None, "0001-01-01", "sun-thurs", None, None),
         ],
     }

@@ -59,9 +59,11 @@ def by_sql(data_dir: str, name: str) -> pa.Table:
 
 
 def _counted(table: pa.Table) -> Counter:
+    # Dates go as text, since Python has none before the year 1.
+    columns = [c.cast(pa.string()) if pa.types.is_date(c.type) else c for c in table.columns]
     return Counter(
-        tuple(f"{value:.9g}" if isinstance(value, float) else value for value in row.values())
-        for row in table.to_pylist()
+        tuple(f"{value:.9g}" if isinstance(value, float) else value for value in row)
+        for row in zip(*(column.to_pylist() for column in columns), strict=True)
     )
 
 
@@ -84,10 +86,8 @@ def rows_on_disk(folder: str) -> list[dict]:
     return [row for file in data_files(folder) for row in pq.ParquetFile(file).read().to_pylist()]
 
 
-def final_plan(table: DataFrame) -> str:
-    """Run the query, and return the physical plan that was carried out."""
-    table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 class Stopped(Exception):

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from rollbook import ReportOptions, load_tables
 from rollbook.imports import queries
 from rollbook.imports.extract import extract_window
+from rollbook.imports.feeds import CHANGE_ORDER
 from rollbook.imports.history import student_history
 from rollbook.imports.merge import FED_TABLES, import_changes
-from rollbook.imports.store import SET_BY, SchoolStore
+from rollbook.imports.store import SchoolStore
 from rollbook.operators.records import class_records
 from rollbook.plans import reports
 from rollbook.plans.queries import import_then_class_report
@@ -23,8 +24,8 @@ from tests.support import (
     Stopped,
     assert_same_table,
     by_sql,
-    final_plan,
     frame,
+    physical_plan,
     rows_of,
     write_tables,
 )
@@ -66,6 +67,19 @@ def test_the_latest_change_wins_and_only_the_window_is_rewritten(spark, school,
     assert sorted(Path(folder).name for folder in written) == ["date=2024-01-08", "date=2024-01-12"]
 
 
+def test_an_older_change_in_a_later_import_overwrites_nothing(spark, school, out_dir):
+    first = [homeroom_change(n, 10, f"2024-01-0{n}", "Late") for n in (8, 9)]
+    second = [
+        homeroom_change(10, 9, "2024-01-08", "Older"),
+        homeroom_change(11, 11, "2024-01-09", "Newer"),
+    ]
+    store = SchoolStore(spark, out_dir, school())
+    for changes in (first, second):
+        import_changes(store, school(mark_feed=changes), ["homeroom_marks"])
+    marks = store.read("homeroom_marks").where("student_id = 1").orderBy("date")
+    assert rows_of(marks) == [(1, 1, jan(8), "Late", None), (1, 1, jan(9), "Newer", None)]
+
+
 def test_importing_again_alters_neither_tables_nor_quarantines(spark, untidy_dir, out_dir):
     source = load_tables(spark, untidy_dir)
     store = SchoolStore(spark, out_dir, source)
@@ -78,7 +92,7 @@ def test_importing_again_alters_neither_tables_nor_quarantines(spark, untidy_dir
         for name in FED_TABLES:
             expected = by_sql(untidy_dir, f"{name}_upsert").drop_columns("origin")
             written = store.table(name).read()
-            assert_same_table(written.drop(SET_BY), expected)
+            assert_same_table(written.drop(*CHANGE_ORDER), expected)
             assert_same_table(written, first_written.setdefault(name, written))
         quarantined = store.quarantine("mark_feed").read()
         assert quarantined.columns == [*source["mark_feed"].columns, "verdict"]
@@ -120,7 +134,7 @@ def test_a_restart_between_import_and_report_gives_the_same_report(
 def test_every_change_is_either_typed_or_quarantined(spark, untidy_dir, out_dir):
     verdicts = queries.mark_feed_validation(spark, untidy_dir, out_dir)
     store, valid = SchoolStore(spark, out_dir), F.col("verdict") == "valid"
-    typed, quarantined = store.read("mark_changes"), store.quarantine("mark_feed").read()
+    typed, quarantined = store.table("mark_changes").read(), store.quarantine("mark_feed").read()
     assert_same_table(typed.select("change_id"), verdicts.where(valid).select("change_id"))
     assert_same_table(quarantined.select("change_id"), verdicts.where(~valid).select("change_id"))
 
@@ -176,7 +190,7 @@ def test_reports_can_read_the_database_in_place(spark, database, untidy_dir):
     window = ReportOptions("2024-02-18").window
     records = class_records(database.tables(), *window)
     assert_same_table(records, class_records(load_tables(spark, untidy_dir), *window))
-    assert "[numPartitions=3]" in final_plan(records)
+    assert "[numPartitions=3]" in physical_plan(records)
 
 
 def test_an_extract_replaces_the_roster_and_its_own_dates(spark, database, untidy_dir, out_dir):

@@ -13,12 +13,12 @@ from rollbook.operators.counts import status_counts
 from rollbook.operators.records import class_records, homeroom_records
 from rollbook.operators.sequences import in_sequence
 from tests.schools import jan
-from tests.support import final_plan
+from tests.support import physical_plan
 
 
 @pytest.mark.parametrize("records", [homeroom_records, class_records])
 def test_marks_are_not_shuffled_while_the_roster_is_small(spark, data_root, records):
-    plan = final_plan(records(load_tables(spark, f"{data_root}/sf0.001")))
+    plan = physical_plan(records(load_tables(spark, f"{data_root}/sf0.001")))
     assert "Exchange hashpartitioning" not in plan
 
 

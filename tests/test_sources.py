@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import csv
 import io
+from itertools import chain, product
 from pathlib import Path
 
 import pytest
@@ -128,6 +129,13 @@ def test_plain_csv_reads_back_unchanged_here_and_in_other_tools(spark, out_dir):
     assert "008,2024-01-08, fever \n" in "".join(texts)
 
 
+def test_every_short_run_of_special_characters_survives_csv(spark, out_dir):
+    runs = (product('\0",\n\r\\ a#', repeat=length) for length in range(1, 5))
+    texts = frame(spark, [("".join(run),) * 2 for run in chain(*runs)], "first string, last string")
+    csv_export(texts, f"{out_dir}/texts")
+    assert_same_table(read_csv(spark, f"{out_dir}/texts", texts.schema), texts)
+
+
 def test_an_export_never_overwrites(spark, out_dir):
     with pytest.raises(AnalysisException):
         csv_export(spark.range(1), out_dir)
