@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.bits import bit_of, block_of
 from rollbook.operators.calendar import marked_period, roster_days
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.records import (
@@ -15,6 +16,7 @@ from rollbook.operators.records import (
     marks_in_window,
     reportable_enrolments,
 )
+from rollbook.operators.sequences import in_sequence
 from rollbook.options import WorkWeek
 from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
@@ -58,16 +60,21 @@ def untaken_homeroom_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI
 
 
 def incomplete_class_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
-    """The lessons whose register was started but leaves enrolled students without a status."""
-    enrolments = stage(reportable_enrolments(tables))
-    sizes = enrolments.groupBy("class_id").agg(F.count("*").alias("enrolled"))
+    """The lessons whose register was started but leaves enrolled students without a status.
+
+    Each class numbers its students' seats, so that a lesson's marked students are a few bits.
+    """
+    enrolments = in_sequence(reportable_enrolments(tables), ["student_key"], within=["class_id"])
+    seats = stage(enrolments.row_number("seat").rows())
+    sizes = seats.groupBy("class_id").agg(F.count("*").alias("enrolled"))
     marks = keyed_marks(marks_in_window(tables["class_marks"], work_week=work_week))
-    counts = F.col("is_enrolled") & F.col("status").isNotNull()
-    enrolled = enrolments.withColumn("is_enrolled", F.lit(True))
+    marked_seat = F.when(F.col("status").isNotNull(), F.col("seat"))
     lessons = (
-        lookup_join(marks.dropna(subset="period"), enrolled, ENROLMENT, "left")
+        lookup_join(marks.dropna(subset="period"), seats, ENROLMENT, "left")
+        .groupBy(*LESSON, block_of(marked_seat))
+        .agg(F.bit_or(F.coalesce(bit_of(marked_seat), F.lit(0))).alias("seats"))
         .groupBy(LESSON)
-        .agg(F.count_distinct(F.when(counts, F.col("student_key"))).alias("marked"))
+        .agg(F.sum(F.bit_count("seats")).alias("marked"))
     )
     unmarked = (F.col("enrolled") - F.col("marked")).alias("unmarked")
     registers = lessons.join(sizes, "class_id").select(*LESSON, "enrolled", "marked", unmarked)

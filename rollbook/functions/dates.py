@@ -13,7 +13,10 @@ from rollbook.options import ISO_DATE_PATTERN, Scope, WorkWeek
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 SCHOOL_DAYS_PER_WEEK = 5
 
-_A_MONDAY = dt.date(1970, 1, 5)
+
+def _days_since_a_monday(date: Column | str) -> Column:
+    """Day 0 of Unix time, 1 January 1970, was a Thursday."""
+    return F.unix_date(date) + 3
 
 
 def _days_into_week(date: Column | str, work_week: Column | str) -> Column:
@@ -24,7 +27,7 @@ def _days_into_week(date: Column | str, work_week: Column | str) -> Column:
         first = F.try_element_at(F.map_from_arrays(names, weekdays), work_week)
     else:
         first = F.lit(WorkWeek(work_week).first_weekday)
-    return F.pmod(F.weekday(date) - first, F.lit(7))
+    return F.pmod(_days_since_a_monday(date) - first, F.lit(7))
 
 
 def week_start(date: Column | str, work_week: Column | str = WorkWeek.MON_FRI) -> Column:
@@ -70,7 +73,7 @@ def between_dates(date: Column, start: dt.date | None, end: dt.date | None) -> C
 
 def school_day_number(date: Column | str) -> Column:
     """Number Mondays to Fridays consecutively, so that a Monday is its Friday plus one."""
-    weeks = F.floor(F.datediff(date, F.lit(_A_MONDAY)) / 7)
+    weeks = F.floor(_days_since_a_monday(date) / 7)
     return weeks * SCHOOL_DAYS_PER_WEEK + F.weekday(date)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.bits import BITS_PER_BLOCK, bit_of, block_of
 from rollbook.functions.dates import school_day_number
 from rollbook.functions.statuses import is_absent
 from rollbook.functions.text import has_text
@@ -113,12 +114,12 @@ def top_absentees(homeroom: DataFrame, places: int = 10, absent_status: str = AB
 def partial_day_patterns(classes: DataFrame, absent_status: str = ABSENT) -> DataFrame:
     """For each day with a missed period: where the missed ones lie among those attended.
 
-    A day's periods are gathered as bits, 32 to a ``block``, so they are shuffled as one row.
+    A day's periods are gathered as bits, so they are shuffled as one row.
     """
-    bit = F.expr("shiftleft(1L, period & 31)")
+    bit = bit_of(F.col("period"))
     blocks = (
         classes.dropna(subset=["student_id", "period"])
-        .groupBy(*STUDENT_DAY, F.shiftright("period", 5).cast("long").alias("block"))
+        .groupBy(*STUDENT_DAY, block_of(F.col("period")))
         .agg(
             F.bit_or(bit).alias("marked"),
             F.bit_or(F.when(is_absent(absent_status), bit).otherwise(0)).alias("missed"),
@@ -127,7 +128,8 @@ def partial_day_patterns(classes: DataFrame, absent_status: str = ABSENT) -> Dat
     missed, attended = F.col("missed"), F.col("marked") - F.col("missed")
 
     def all_before(early: Column, late: Column) -> Column:
-        base = F.shiftleft("block", 32)
+        """Whether the ``early`` bits, all together, are worth less than the lowest ``late`` one."""
+        base = F.shiftleft("block", BITS_PER_BLOCK)
         lowest_late = F.when(late > 0, base + late.bitwiseAND(-late))
         return F.max(F.when(early > 0, base + early)) < F.min(lowest_late)
 

@@ -15,7 +15,7 @@ from rollbook.functions.dates import date_literal
 from rollbook.models import absence_risk, class_factors, forecast, note_status, profiles
 from rollbook.models.saved import save_model
 from rollbook.operators.records import class_records, homeroom_records, marked_days
-from rollbook.sources.folders import work_folder
+from rollbook.sources.folders import stage, work_folder
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import load_tables
 
@@ -34,7 +34,7 @@ def absence_risk_model(
 ) -> DataFrame:
     """Each student's chance of absence per day. The model is saved as ``absence_risk``."""
     days = marked_days(homeroom_records(load_tables(spark, data_dir)))
-    features = absence_risk.risk_features(days)
+    features = stage(absence_risk.risk_features(days))
     is_past = F.col("date") < date_literal(first_day)
     model = absence_risk.train_risk_model(features.where(is_past))
     save_model(spark, model, _output(spark, out_dir, "absence_risk"))

@@ -63,7 +63,10 @@ def roster_days(
     roster: DataFrame, start: dt.date, end: dt.date, work_week: str = WorkWeek.MON_FRI
 ) -> DataFrame:
     """Each roster row once for every school day from ``start`` to ``end``, without a join."""
-    return roster.select("*", _dates(start, end)).where(is_school_day("date", work_week))
+    # The rows are about to multiply, so even a small roster is spread over all tasks first.
+    tasks = int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = roster.repartition(tasks, *roster.columns)
+    return spread.select("*", _dates(start, end)).where(is_school_day("date", work_week))
 
 
 def window_coverage(marks: DataFrame) -> DataFrame:
