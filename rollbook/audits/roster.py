@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import lookup_join
 from rollbook.operators.records import active_classes, live_memberships, student_details
 from rollbook.sources.tables import Tables
 
@@ -12,7 +13,7 @@ from rollbook.sources.tables import Tables
 def _flag_found(rows: DataFrame, key: str, known: DataFrame, flag: str) -> DataFrame:
     """Add whether each row's ``key`` is in ``known``, a table of one column without repeats."""
     found = known.toDF(key).withColumn(flag, F.lit(True))
-    return rows.join(found, key, "left").fillna({flag: False})
+    return lookup_join(rows, found, [key], "left").fillna({flag: False})
 
 
 def placement_checks(tables: Tables) -> DataFrame:

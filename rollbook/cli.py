@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from rollbook.catalog import all_queries
 from rollbook.imports.extract import extract_window
 from rollbook.imports.merge import import_changes
 from rollbook.imports.store import SchoolStore
@@ -21,6 +23,7 @@ from rollbook.plans.reports import build_report, import_for_report
 from rollbook.plans.requests import run_requests
 from rollbook.session import session_builder
 from rollbook.sources.database import SchoolDatabase
+from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import Tables, load_tables
 
 log = logging.getLogger(__name__)
@@ -66,7 +69,8 @@ def _digests(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = _store(spark, args).tables()
-    run_requests(tables["report_requests"], tables, args.out).groupBy("outcome").count().show()
+    outcomes = run_requests(tables["report_requests"], tables, f"{args.out}/requests")
+    outcomes.groupBy("outcome").count().show()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,6 +92,14 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     extract_window(database, _store(spark, args), _options(args).window)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    query, folder = all_queries()[args.name], f"{args.out}/queries/{args.name}"
+    output = {"out_dir": folder} if "out_dir" in inspect.signature(query).parameters else {}
+    result = StoredTable(spark, f"{folder}/result")
+    result.replace(query(spark, args.source, **output))
+    result.read().show()
+
+
 def _parser() -> argparse.ArgumentParser:
     school = argparse.ArgumentParser(add_help=False)
     school.add_argument("--work-week", choices=list(WorkWeek), default=WorkWeek.MON_FRI)
@@ -135,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     add_job("backfill", _backfill, "publish the counts of every missing week", school)
     add_job("load", _load, "copy the seven school tables into the store", source=True)
     add_job("import", _import, "merge all feeds into the store", source=True)
+    job = add_job("query", _query, "run a ready-made query on Parquet tables", source=True)
+    job.add_argument("name", choices=all_queries(), metavar="name")
     return parser
 
 

@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from rollbook.sources.stored import Versions, new_write_name
+from rollbook.sources.stored import current_version, write_version
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Store the model. It takes the place of an earlier one only once it is complete."""
-    versions, name = Versions(spark, path), new_write_name()
-    model.save(f"{path}/{name}")
-    versions.commit({"write": name})
+    write_version(spark, path, model.save)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """The model that was saved last."""
-    current = Versions(spark, path).current
-    if not current:
-        raise FileNotFoundError(f"No model has been saved to {path}")
-    return PipelineModel.load(f"{path}/{current['write']}")
+    return PipelineModel.load(current_version(spark, path))

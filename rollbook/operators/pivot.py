@@ -138,3 +138,8 @@ def with_display_names(table: DataFrame) -> DataFrame:
     """Give the key columns the headers that people read, such as ``Student Id``."""
     keys = set(key_columns(table))
     return table.toDF(*(DISPLAY_NAMES.get(n, n) if n in keys else n for n in table.columns))
+
+
+def with_exact_headers(table: DataFrame) -> DataFrame:
+    """Name the value columns by their headers alone, for a format that allows equal names."""
+    return table.toDF(*(column.metadata.get("header", column.name) for column in table.schema))

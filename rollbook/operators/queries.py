@@ -21,7 +21,7 @@ from rollbook.session import run_together
 from rollbook.sources.csv_files import csv_export, read_csv
 from rollbook.sources.folders import work_folder
 from rollbook.sources.schemas import DISPLAY_NAMES
-from rollbook.sources.stored import StoredTable
+from rollbook.sources.stored import StoredTable, write_version
 from rollbook.sources.tables import load_tables
 
 
@@ -55,12 +55,12 @@ def class_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the class records as plain CSV to a new folder; return what reading it gives."""
+    """Export the class records as plain CSV, and return what reading the files gives."""
     path = out_dir or work_folder(spark, "class-records-csv")
     exported = records.with_summary(class_records(spark, data_dir))
     shown = exported.withColumnsRenamed(DISPLAY_NAMES)
-    csv_export(shown, path)
-    return read_csv(spark, path, shown.schema).toDF(*exported.columns)
+    files = write_version(spark, path, partial(csv_export, shown))
+    return read_csv(spark, files, shown.schema).toDF(*exported.columns)
 
 
 def _ranked_status_cells(marks: DataFrame, manual_statuses: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from rollbook.operators import grids, reconcile
 from rollbook.operators.breakdowns import CLASS_STATUS_BREAKDOWN, HOMEROOM_STATUS_BREAKDOWN
 from rollbook.operators.counts import cumulative_status_counts, ensure_statuses, order_by_absences
 from rollbook.operators.joins import union_all
-from rollbook.operators.pivot import with_display_names
+from rollbook.operators.pivot import with_display_names, with_exact_headers
 from rollbook.operators.records import class_records, homeroom_records, with_summary
 from rollbook.options import Command, ReportOptions, ReportWindow
 from rollbook.session import run_together
@@ -45,7 +45,7 @@ class Report:
 
     def publish(self, out_dir: str, format: str = "parquet") -> Bundle:
         """Write to ``<out_dir>/<command>/<start>_<end>``. Sheets are CSV in either format."""
-        write = {"parquet": write_parquet, "csv": csv_export}[format]
+        write = {"parquet": write_parquet, "csv": _write_csv}[format]
         writers = {name: partial(write, with_display_names(t)) for name, t in self.tables.items()}
         writers |= {sheet.rule.file_name: partial(_write_sheet, sheet) for sheet in self.sheets}
         spark, (start, end, _) = self.records[0].sparkSession, self.window
@@ -55,6 +55,10 @@ class Report:
         return bundle
 
 
+def _write_csv(table: DataFrame, path: str) -> None:
+    csv_export(with_exact_headers(table), path)
+
+
 def _write_sheet(sheet: reconcile.Sheet, path: str) -> None:
     spreadsheet_csv(sheet.in_order(), path, SHEET_TEXT_COLUMNS, sheet.headers)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from itertools import count
 from typing import Any
@@ -43,6 +43,21 @@ def new_write_name() -> str:
     return f"write=w{uuid.uuid4().hex}"
 
 
+def write_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder under ``path``, then put it in force and return it."""
+    versions, name = Versions(spark, path), new_write_name()
+    write(f"{path}/{name}")
+    versions.commit({"write": name})
+    return f"{path}/{name}"
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that :func:`write_version` last put in force."""
+    if current := Versions(spark, path).current:
+        return f"{path}/{current['write']}"
+    raise FileNotFoundError(f"Nothing has been written to {path}")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with the columns and no rows."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

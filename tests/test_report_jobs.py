@@ -11,8 +11,18 @@ from rollbook import Command, InvalidOption, ReportOptions
 from rollbook.cli import main
 from rollbook.plans import backfill, digests, queries, reports, requests
 from rollbook.sources.bundles import open_bundle, published_bundles
+from rollbook.sources.stored import StoredTable
 from tests.schools import SMALL_SCHOOL, jan, untidy_school
-from tests.support import Stopped, by_sql, data_files, frame, rows_of, rows_on_disk, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    by_sql,
+    data_files,
+    frame,
+    rows_of,
+    rows_on_disk,
+    write_tables,
+)
 
 WEEK = ReportOptions(jan(14), manual_statuses=("Excused",))
 
@@ -75,6 +85,16 @@ def test_an_empty_window_gives_empty_tables_with_their_columns(school, out_dir,
         assert {"Student Id", "Date"} & set(header)
 
 
+def test_csv_tables_show_look_alike_statuses_as_they_are(school, out_dir):
+    marks = [(1, 1, jan(8), status, "") for status in ("absent", "Grade")]
+    bundle = reports.homeroom_report(school(homeroom_marks=marks), WEEK).publish(out_dir, "csv")
+    (file,) = data_files(bundle.paths["cumulative_absences"])
+    assert file.read_text().splitlines() == [
+        "Student Id,Student Name,Grade,Grade #,Absent,Grade,absent,Excused",
+        "001,Ari,Grade 9,9,0,1,1,0",
+    ]
+
+
 def test_a_rerun_replaces_its_own_window_whole_or_not_at_all(spark, school, out_dir, monkeypatch):
     def students_published():
         bundles = published_bundles(spark, f"{out_dir}/homeroom")
@@ -247,6 +267,15 @@ def test_the_command_line_loads_imports_and_reports(spark, school_dir, out_dir):
     assert absences() == ["trip"]
 
 
+@pytest.mark.parametrize("name", ["homeroom_roster", "records_csv_export"])
+def test_the_command_line_stores_a_querys_result(spark, school_dir, out_dir, name):
+    source = school_dir()
+    for _ in range(2):
+        main(["query", name, "--source", source, "--out", out_dir])
+    result = StoredTable(spark, f"{out_dir}/queries/{name}/result").read()
+    assert_same_table(result, by_sql(source, name))
+
+
 def test_the_command_line_refuses_a_wrong_date(out_dir):
     with pytest.raises(SystemExit):
         main(["class", "--out", out_dir, "--date", "2024-02-30"])
