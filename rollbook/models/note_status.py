@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import has_text
+from rollbook.operators.joins import lookup_join
 from rollbook.sources.folders import stage
 
 # A word is a run of letters of any script. Times and room numbers carry no meaning.
@@ -23,6 +24,18 @@ def note_counts(marks: DataFrame) -> DataFrame:
     return stage(noted.groupBy("note", "status").agg(F.count("*").alias("marks")))
 
 
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Share out each status's marks among its notes by the square roots of their counts.
+
+    At its full count, one stock note would drown out all other words of its status.
+    """
+    scales = examples.groupBy("status").agg(
+        (F.sum("marks") / F.sum(F.sqrt("marks"))).alias("scale")
+    )
+    scaled = lookup_join(examples, scales, ["status"])
+    return scaled.withColumn("weight", F.sqrt("marks") * F.col("scale"))
+
+
 def train_note_model(counts: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes on the words of whole notes. Without a note that has a status, no model."""
     examples = counts.dropna(subset="status")
@@ -33,10 +46,10 @@ def train_note_model(counts: DataFrame) -> PipelineModel | None:
     stages = [
         RegexTokenizer(inputCol="note", outputCol="words", pattern=_WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
-        NaiveBayes(weightCol="marks", smoothing=0.1),
+        NaiveBayes(weightCol="weight", smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="suggested_status", labels=statuses.labels),
     ]
-    return Pipeline(stages=stages).fit(statuses.transform(examples))
+    return Pipeline(stages=stages).fit(statuses.transform(_weighted(examples)))
 
 
 def suggest_statuses(model: PipelineModel | None, notes: DataFrame) -> DataFrame:

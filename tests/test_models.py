@@ -145,6 +145,16 @@ def test_unseen_notes_are_judged_by_their_words(spark):
     assert dict(rows_of(suggested)) == expected
 
 
+def test_one_stock_note_does_not_drown_out_the_other_words_of_its_status(spark):
+    seen = [("see file", "Sick", 10**6), ("bad sore throat", "Sick", 400)]
+    seen += [("bad sore throat", "Late", 1), ("bus", "Late", 900)]
+    model = note_status.train_note_model(
+        frame(spark, seen, "note string, status string, marks int")
+    )
+    suggested = note_status.suggest_statuses(model, frame(spark, [("sore throat",)], "note string"))
+    assert suggested.first().suggested_status == "Sick"
+
+
 def test_without_absences_every_class_factor_is_one(spark):
     marks = [
         (1, 1, jan(8), 1, "Present", ""),
