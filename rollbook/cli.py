@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -16,7 +16,7 @@ from rollbook.catalog import all_queries
 from rollbook.imports.extract import extract_window
 from rollbook.imports.merge import import_changes
 from rollbook.imports.store import SchoolStore
-from rollbook.options import ABSENT, PRESENT, Command, ReportOptions, Scope, WorkWeek, parse_date
+from rollbook.options import ABSENT, Command, ReportOptions, Scope, WorkWeek, parse_date
 from rollbook.plans import digests
 from rollbook.plans.backfill import backfill_weekly_counts
 from rollbook.plans.reports import build_report, import_for_report
@@ -30,15 +30,8 @@ log = logging.getLogger(__name__)
 
 
 def _options(args: argparse.Namespace) -> ReportOptions:
-    return ReportOptions(
-        as_of=args.date,
-        scope=args.scope,
-        work_week=args.work_week,
-        absent_status=args.absent_status,
-        present_status=args.present_status,
-        manual_statuses=tuple(args.manual_status),
-        match_date=not args.all_homeroom_entries,
-    )
+    given = {option.name for option in fields(ReportOptions)} & vars(args).keys()
+    return ReportOptions(**{name: getattr(args, name) for name in given})
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -100,55 +93,83 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result.read().show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _school_arguments() -> argparse.ArgumentParser:
     school = argparse.ArgumentParser(add_help=False)
     school.add_argument("--work-week", choices=list(WorkWeek), default=WorkWeek.MON_FRI)
     school.add_argument("--absent-status", default=ABSENT, help="the school's word for absence")
+    return school
 
-    window = argparse.ArgumentParser(add_help=False, parents=[school])
-    window.add_argument("--scope", choices=list(Scope), default=Scope.WEEKLY)
-    window.add_argument("--date", type=parse_date, default=dt.date.today(), help="the last day")
-    window.add_argument("--present-status", default=PRESENT, help="the school's word for presence")
-    window.add_argument("--manual-status", action="append", default=[], help="show even if unused")
+
+def _window_arguments() -> argparse.ArgumentParser:
+    """Arguments named after the fields of ``ReportOptions``, which also supplies their defaults."""
+    window = argparse.ArgumentParser(
+        add_help=False, parents=[_school_arguments()], argument_default=argparse.SUPPRESS
+    )
+    window.add_argument("--scope", choices=list(Scope))
+    window.add_argument("--date", dest="as_of", type=parse_date, help="the last day, or today")
+    window.add_argument("--present-status", help="the school's word for presence")
     window.add_argument(
-        "--all-homeroom-entries",
-        action="store_true",
-        help="in the combined report, show all like homeroom entries of the window",
+        "--manual-status", dest="manual_statuses", action="append", help="show even if unused"
     )
+    return window
+
+
+def _query_list() -> str:
+    purposes = {name: query.__doc__.partition("\n")[0] for name, query in all_queries().items()}
+    return "queries:\n" + "\n".join(f"  {name}: {purpose}" for name, purpose in purposes.items())
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="School attendance jobs")
-    jobs = parser.add_subparsers(dest="job", required=True)
+    jobs, window = parser.add_subparsers(dest="job", required=True), _window_arguments()
 
     def add_job(
         name: str,
         run: Callable[[SparkSession, argparse.Namespace], None],
         purpose: str,
         *shared: argparse.ArgumentParser,
-        source: bool = False,
+        needs_source: bool = False,
     ) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=purpose, description=purpose, parents=shared)
         job.add_argument("--out", required=True, help="the folder of the store and the reports")
-        job.add_argument("--source", required=source, help="where the input tables and feeds lie")
+        job.add_argument("--source", required=needs_source, help="where tables and feeds lie")
         job.add_argument("--format", default="parquet", help="parquet, orc, json, csv or catalog")
         job.set_defaults(run=run)
         return job
 
-    for command in Command:
-        job = add_job(command, _report, f"import, then publish the {command} report", window)
+    reports = {
+        command: add_job(command, _report, f"import, then publish the {command} report", window)
+        for command in Command
+    }
+    for job in reports.values():
         job.add_argument("--skip-import", action="store_true", help="use the tables as they are")
         job.add_argument("--output-format", choices=["parquet", "csv"], default="parquet")
+    reports[Command.HOMEROOM].add_argument(
+        "--advisor-columns", action="store_true", help="give the breakdown a column per advisor"
+    )
+    reports[Command.COMBINED].add_argument(
+        "--all-homeroom-entries",
+        dest="match_date",
+        action="store_false",
+        help="show a day beside all the student's like homeroom entries of the window",
+    )
+
     job = add_job("digests", _digests, "queue a message for every advisor", window)
     job.add_argument("--subject", default=digests.SUBJECT)
     job.add_argument("--template", type=Path, help="an HTML file with a ${table} field")
+
     job = add_job("extract", _extract, "copy the roster and a window's marks over JDBC", window)
     job.add_argument("--jdbc-options", type=Path, required=True, help="JSON: url, user, password")
     job.add_argument("--connections", type=int, default=8)
-    add_job("requests", _requests, "run the reports that staff asked for", source=True)
-    add_job("backfill", _backfill, "publish the counts of every missing week", school)
-    add_job("load", _load, "copy the seven school tables into the store", source=True)
-    add_job("import", _import, "merge all feeds into the store", source=True)
-    job = add_job("query", _query, "run a ready-made query on Parquet tables", source=True)
+
+    job = add_job("query", _query, "run a ready-made query on Parquet tables", needs_source=True)
     job.add_argument("name", choices=all_queries(), metavar="name")
+    job.epilog, job.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
+
+    add_job("requests", _requests, "run the reports that staff asked for", needs_source=True)
+    add_job("backfill", _backfill, "publish the counts of every missing week", _school_arguments())
+    add_job("load", _load, "copy the seven school tables into the store", needs_source=True)
+    add_job("import", _import, "merge all feeds into the store", needs_source=True)
     return parser
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import NamedTuple
@@ -97,9 +98,11 @@ def report_window(as_of: dt.date | str, scope: str, work_week: str) -> ReportWin
 class ReportOptions:
     """What a report covers. Wrong values raise :class:`InvalidOption` at once.
 
-    ``manual_statuses`` get a column in the counts even if no mark uses them. Without
-    ``match_date``, the combined report shows a flagged day beside each of the student's like
-    homeroom entries in the window, and not just beside that day's.
+    - ``manual_statuses`` get a column in the counts even if no mark uses them.
+    - Without ``match_date``, the combined report shows a flagged day beside each of the student's
+      like homeroom entries in the window, and not just beside that day's.
+    - With ``advisor_columns``, which suits a single school, the homeroom breakdown has a column
+      per grade and advisor instead of a row per cell.
     """
 
     as_of: dt.date | str = field(default_factory=dt.date.today)
@@ -107,8 +110,9 @@ class ReportOptions:
     work_week: str = WorkWeek.MON_FRI
     absent_status: str = ABSENT
     present_status: str = PRESENT
-    manual_statuses: tuple[str, ...] = ()
+    manual_statuses: Sequence[str] = ()
     match_date: bool = True
+    advisor_columns: bool = False
 
     def __post_init__(self) -> None:
         report_window(self.as_of, self.scope, self.work_week)

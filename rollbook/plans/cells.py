@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import fill_cell
 from rollbook.operators.grids import CONFLICTS
 from rollbook.operators.joins import union_all
-from rollbook.operators.pivot import TOTAL, key_columns, unpivot_cells
+from rollbook.operators.pivot import TOTAL, unpivot_cells
 from rollbook.operators.reconcile import Sheet
 from rollbook.plans.reports import SHEET_TEXT_COLUMNS
 from rollbook.session import run_together
@@ -23,14 +23,12 @@ _INTERNAL_NAMES = {shown: name for name, shown in DISPLAY_NAMES.items()}
 
 def table_cells(bundle: Bundle, name: str) -> DataFrame:
     """One row per value cell of a published table: its key columns, ``header`` and ``cell``."""
-    table = bundle.read(name)
-    if name == "raw_data":
-        cells = table.withColumns({"header": F.lit("Summary"), "cell": F.col("Summary")})
-    elif "marks" in key_columns(table):
-        cells = table.withColumn("cell", F.col("marks").cast("string"))
-    else:
-        cells = unpivot_cells(table, "cell", "string")
-    return cells.withColumnsRenamed(_INTERNAL_NAMES)
+    table = bundle.read(name).withColumnsRenamed(_INTERNAL_NAMES)
+    if "summary" in table.columns:
+        return table.withColumns({"header": F.lit("Summary"), "cell": F.col("summary")})
+    if "marks" in table.columns:
+        return table.withColumn("cell", F.col("marks").cast("string"))
+    return unpivot_cells(table, "cell", "string")
 
 
 def _row_label(columns: list[str]) -> Column:

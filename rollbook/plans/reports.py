@@ -96,14 +96,10 @@ def _summary_tables(
 
 
 def homeroom_report(tables: Tables, options: ReportOptions) -> Report:
-    """Counts per student, the status breakdown, and the absence and not-present grids.
-
-    The breakdown has a row per cell, because its columns would grow with the number of advisors.
-    """
-    records = stage(homeroom_records(tables, *options.window))
-    summaries = _summary_tables(
-        records, options, grids.HOMEROOM_ROW, "not_present", HOMEROOM_STATUS_BREAKDOWN.long_table
-    )
+    """Counts per student, the status breakdown, and the absence and not-present grids."""
+    records, layout = stage(homeroom_records(tables, *options.window)), HOMEROOM_STATUS_BREAKDOWN
+    breakdown = layout.wide_table if options.advisor_columns else layout.long_table
+    summaries = _summary_tables(records, options, grids.HOMEROOM_ROW, "not_present", breakdown)
     return Report(Command.HOMEROOM, options.window, [records], summaries)
 
 

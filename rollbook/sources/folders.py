@@ -10,8 +10,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A staged file can be shared out among tasks in parts of this many rows.
-_ROWS_PER_SPLIT = 250_000
+_STAGING_OPTIONS = {
+    # A staged file can be shared out among tasks in parts of this many rows.
+    "parquet.block.row.count.limit": "250000",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _checkpoint_dir_lock = threading.Lock()
 
@@ -69,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _checkpoint_dir_lock:
         if context.getCheckpointDir() is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
         return context.getCheckpointDir()
@@ -89,5 +92,5 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, "staged")
-    rows.write.option("parquet.block.row.count.limit", _ROWS_PER_SPLIT).parquet(path)
+    rows.write.options(**_STAGING_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -61,6 +61,8 @@ DISPLAY_NAMES = {
     "status": "Status",
     "note": "Note",
     "summary": "Summary",
+    "header": "Column",
+    "marks": "Marks",
     "hr_summary": "HR Summary",
     "total_classes": "Total Classes",
     "classes_not_absent": "Count of Classes Not Absent",

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -7,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import ReportOptions, load_tables
+from rollbook.cli import main
 from rollbook.imports import queries
-from rollbook.imports.extract import extract_window
 from rollbook.imports.feeds import CHANGE_ORDER
 from rollbook.imports.history import student_history
 from rollbook.imports.merge import FED_TABLES, import_changes
@@ -194,9 +195,11 @@ def test_reports_can_read_the_database_in_place(spark, database, untidy_dir):
 
 
 def test_an_extract_replaces_the_roster_and_its_own_dates(spark, database, untidy_dir, out_dir):
-    store, source = SchoolStore(spark, out_dir), load_tables(spark, untidy_dir)
+    store, source = SchoolStore(spark, f"{out_dir}/store"), load_tables(spark, untidy_dir)
+    connection = Path(out_dir, "connection.json")
+    connection.write_text(json.dumps({"url": database.url}))
     for as_of in ("2024-02-06", "2024-02-13", "2024-02-14"):
-        extract_window(database, store, ReportOptions(as_of).window)
+        main(["extract", "--out", out_dir, "--jdbc-options", str(connection), "--date", as_of])
     for name in ROSTER_TABLES:
         assert_same_table(store.read(name), source[name])
     for name in ("homeroom_marks", "class_marks"):

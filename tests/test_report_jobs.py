@@ -45,12 +45,23 @@ def test_the_homeroom_report_is_published_in_order_under_its_window(spark, schoo
     assert [row["Student Name"] for row in tables["cumulative_absences"]] == ["Ari", "Cy", "Bo"]
     assert [row["Student Name"] for row in tables["not_present"]] == ["Ari", "Bo", "Cy"]
     last_cell = tables["status_breakdown"][-1]
-    assert (last_cell["Date"], last_cell["header"], last_cell["marks"]) == ("Total", "Total", 7)
+    assert (last_cell["Date"], last_cell["Column"], last_cell["Marks"]) == ("Total", "Total", 7)
     (conflict,) = tables["grid_conflicts"]
     assert (conflict["grid"], conflict["Student Id"]) == ("not_present", "002")
     assert "1 grid cells hold more than one record" in caplog.text
 
 
+def test_a_single_school_can_have_a_column_per_advisor(spark, school_dir, out_dir):
+    place = ["--source", school_dir(), "--out", out_dir, "--skip-import"]
+    main(
+        ["homeroom", *place, "--date", "2024-01-14", "--advisor-columns", "--manual-status", "Ill"]
+    )
+    (bundle,) = published_bundles(spark, f"{out_dir}/homeroom")
+    totals = rows_on_disk(bundle.paths["status_breakdown"])[-1]
+    assert (totals["Date"], totals["Grade 9/A. Rivera"], totals["Total"]) == ("Total", 2, 6)
+    assert bundle.read("cumulative_absences").columns[-1] == "Ill"
+
+
 def test_the_class_report_adds_the_raw_records(school, out_dir):
     bundle = reports.class_report(school(), WEEK).publish(out_dir)
     assert bundle.read("raw_data").columns == [

@@ -4,6 +4,7 @@ import csv
 import io
 from itertools import chain, product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from rollbook import load_tables
 from rollbook.session import run_together
 from rollbook.sources.csv_files import csv_export, read_csv, spreadsheet_csv
-from rollbook.sources.folders import stage
+from rollbook.sources.folders import shared_folder, stage
 from rollbook.sources.schemas import SchemaMismatch, conform
 from rollbook.sources.stored import StoredTable, Versions
 from tests.schools import ODD_NOTES, jan
@@ -57,6 +58,12 @@ def test_rows_are_staged_in_the_folder_that_the_session_names(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_failing_job_does_not_stop_those_beside_it(spark):
     def fail():
         raise Stopped
