@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.audits.roster import placement_checks
 from rollbook.functions.dates import is_school_day
 from rollbook.functions.statuses import has_status, is_absent, mark_counts, sums
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import lookup_join, marks_join
 from rollbook.operators.records import (
     ENROLMENT,
     class_details,
@@ -45,14 +45,15 @@ def _homeroom_reasons(tables: Tables, absent_status: str) -> DataFrame:
         .when(F.col("year_group_id") != F.col("own_group"), "other_year_group")
         .otherwise(KEPT)
     )
-    marks = keyed_marks(tables["homeroom_marks"]).join(stage(students), "student_key", "left")
-    return marks.groupBy("date", reason.alias("reason")).agg(*mark_counts(absent_status))
+    marks = keyed_marks(tables["homeroom_marks"])
+    placed = marks_join(marks, stage(students), ["student_key"], "left")
+    return placed.groupBy("date", reason.alias("reason")).agg(*mark_counts(absent_status))
 
 
 def _class_reasons(tables: Tables, absent_status: str) -> DataFrame:
     """One join settles nearly all marks. Only the rest keep their ids, to be looked into."""
     enrolled = reportable_enrolments(tables).withColumn("outcome", F.lit(KEPT))
-    marks = lookup_join(keyed_marks(tables["class_marks"]), enrolled, ENROLMENT, "left")
+    marks = marks_join(keyed_marks(tables["class_marks"]), enrolled, ENROLMENT, "left")
     unsettled_ids = [F.when(F.col("outcome").isNull(), F.col(key)).alias(key) for key in ENROLMENT]
     counted = (
         marks.withColumn("outcome", F.coalesce(_own_fault(), "outcome"))
@@ -99,7 +100,7 @@ def _possibly_repeated(marks: DataFrame, key: Sequence[str]) -> DataFrame:
     """All marks that share their key, and hardly any others, found by counting only its hash."""
     hashed = marks.withColumn("key_hash", F.xxhash64(*key))
     repeated = stage(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
-    return lookup_join(hashed, repeated, ["key_hash"], "left_semi").drop("key_hash")
+    return marks_join(hashed, repeated, ["key_hash"], "left_semi").drop("key_hash")
 
 
 def repeated_marks(homeroom_marks: DataFrame, class_marks: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.bits import bit_of, block_of
 from rollbook.operators.calendar import marked_period, roster_days
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import marks_join
 from rollbook.operators.records import (
     ENROLMENT,
     LESSON,
@@ -38,7 +38,7 @@ def unmarked_homeroom_days(tables: Tables, work_week: str = WorkWeek.MON_FRI) ->
         .otherwise(_USABLE)
     )
     day = ["student_key", "date", "advisor_id"]
-    days = marks.join(roster, "student_key").select(*day, quality.alias("quality"))
+    days = marks_join(marks, roster, ["student_key"]).select(*day, quality.alias("quality"))
     first, last = marked_period(tables["homeroom_marks"]).first()
     if first is not None:
         expected = roster_days(roster, first, last, work_week)
@@ -70,7 +70,7 @@ def incomplete_class_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI
     marks = keyed_marks(marks_in_window(tables["class_marks"], work_week=work_week))
     marked_seat = F.when(F.col("status").isNotNull(), F.col("seat"))
     lessons = (
-        lookup_join(marks.dropna(subset="period"), seats, ENROLMENT, "left")
+        marks_join(marks.dropna(subset="period"), seats, ENROLMENT, "left")
         .groupBy(*LESSON, block_of(marked_seat))
         .agg(F.bit_or(F.coalesce(bit_of(marked_seat), F.lit(0))).alias("seats"))
         .groupBy(LESSON)

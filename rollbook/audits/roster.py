@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.records import active_classes, live_memberships, student_details
+from rollbook.operators.records import reportable_enrolments, student_details
 from rollbook.sources.tables import Tables
 
 
@@ -28,12 +28,7 @@ def roster_faults(tables: Tables) -> DataFrame:
     """One row per student and ``problem``. Sound students have no row."""
     holders = tables["students"].groupBy("student_id").count()
     shared_numbers = holders.where(F.col("count") > 1).select("student_id")
-    enrolled = (
-        live_memberships(tables["memberships"])
-        .join(active_classes(tables["classes"]), "class_id", "left_semi")
-        .select("student_key")
-        .distinct()
-    )
+    enrolled = reportable_enrolments(tables).select("student_key").distinct()
     students = _flag_found(placement_checks(tables), "student_key", enrolled, "has_class")
     students = _flag_found(students, "student_id", shared_numbers, "shares_number")
     problems = {

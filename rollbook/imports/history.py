@@ -14,6 +14,7 @@ from rollbook.imports.merge import FED_TABLES, upsert, winning_rows
 from rollbook.operators.records import homeroom_records
 from rollbook.operators.sequences import in_sequence
 from rollbook.options import ABSENT
+from rollbook.session import run_together
 from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
 
@@ -80,12 +81,15 @@ def import_restatement(tables: Tables, feeds: Tables, absent_status: str = ABSEN
     """The students' weeks whose homeroom figures a full import would change."""
 
     def refreshed(name: str) -> DataFrame:
-        return upsert(tables[name], winning_rows(feeds, name), FED_TABLES[name].keys)
-
-    imported = {
-        "students": stage(refreshed("students")),
-        "homeroom_marks": refreshed("homeroom_marks"),
-    }
+        return upsert(tables[name], stage(winning_rows(feeds, name)), FED_TABLES[name].keys)
+
+    imported = run_together(
+        tables["students"].sparkSession,
+        {
+            "students": lambda: stage(refreshed("students")),
+            "homeroom_marks": lambda: refreshed("homeroom_marks"),
+        },
+    )
     before = homeroom_records(tables).withColumn("after", F.lit(False))
     both = before.unionByName(
         homeroom_records(ChainMap(imported, tables)).withColumn("after", F.lit(True))

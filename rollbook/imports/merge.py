@@ -25,7 +25,7 @@ from rollbook.imports.feeds import (
     rejected_changes,
 )
 from rollbook.imports.store import SchoolStore
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import lookup_join, marks_join
 from rollbook.session import run_together
 from rollbook.sources.folders import stage
 from rollbook.sources.schemas import declared_schema
@@ -66,7 +66,7 @@ def join_on_key(
     rows: DataFrame, winners: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join stored rows to their key's winner. Only a period can be null, and matches a null."""
-    return lookup_join(rows, winners, keys, how, nullable=["period"])
+    return marks_join(rows, winners, keys, how, nullable=["period"])
 
 
 def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import mark_counts
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import marks_join
 from rollbook.operators.records import (
     ENROLMENT,
     class_details,
@@ -48,7 +48,7 @@ def class_counts_dated_enrolment(tables: Tables, absent_status: str = ABSENT) ->
         .join(student_details(tables["students"]), "student_key", "left_semi")
     )
     counts = (
-        lookup_join(usable_marks(tables["class_marks"]), enrolments, ENROLMENT)
+        marks_join(usable_marks(tables["class_marks"]), enrolments, ENROLMENT)
         .where(F.col("is_live") | (F.col("date") <= F.col("last_day")))
         .groupBy("class_id")
         .agg(*mark_counts(absent_status), F.count_if(~F.col("is_live")).alias("dropped"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import between_dates
 from rollbook.functions.statuses import has_status, is_absent
 from rollbook.operators.graphs import connected_components, hops_from_sources
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import lookup_join, marks_join
 from rollbook.operators.records import LESSON, active_classes, keyed_marks, recorded_marks
 from rollbook.operators.sequences import with_rank
 from rollbook.options import ABSENT, IN_SCHOOL, SICK
@@ -26,7 +26,7 @@ MAX_LESSON_STUDENTS = 60
 def _while_in_school(class_marks: DataFrame, homeroom_marks: DataFrame) -> DataFrame:
     """The class marks of students who were present or late in homeroom that morning."""
     mornings = homeroom_marks.where(has_status(*IN_SCHOOL)).select("student_id", "date").distinct()
-    return keyed_marks(lookup_join(class_marks, mornings, ["student_id", "date"], "left_semi"))
+    return keyed_marks(marks_join(class_marks, mornings, ["student_id", "date"], "left_semi"))
 
 
 def _without_assemblies(rows: DataFrame, class_marks: DataFrame, max_students: int) -> DataFrame:
@@ -38,13 +38,13 @@ def _without_assemblies(rows: DataFrame, class_marks: DataFrame, max_students: i
     marks = class_marks.dropna(subset="period")
     crowded = stage(marks.groupBy(LESSON).count().where(F.col("count") > max_students))
     assemblies = (
-        lookup_join(marks, crowded, LESSON, "left_semi")
+        marks_join(marks, crowded, LESSON, "left_semi")
         .groupBy(LESSON)
         .agg(F.count_distinct("student_id").alias("students"))
         .where(F.col("students") > max_students)
     )
     visits = rows.dropna(subset="period").select("student_key", *LESSON)
-    return lookup_join(visits, stage(assemblies), LESSON, "left_anti").distinct()
+    return lookup_join(visits.distinct(), stage(assemblies), LESSON, "left_anti")
 
 
 def class_skipping_hotspots(

@@ -16,6 +16,7 @@ from rollbook.functions.dates import (
 )
 from rollbook.operators.joins import union_all
 from rollbook.options import InvalidOption, Scope, WorkWeek
+from rollbook.session import shuffle_partitions
 
 
 def _each(choices: type[Scope] | type[WorkWeek]) -> Column:
@@ -64,8 +65,7 @@ def roster_days(
 ) -> DataFrame:
     """Each roster row once for every school day from ``start`` to ``end``, without a join."""
     # The rows are about to multiply, so even a small roster is spread over all tasks first.
-    tasks = int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = roster.repartition(tasks, *roster.columns)
+    spread = roster.repartition(shuffle_partitions(roster.sparkSession), *roster.columns)
     return spread.select("*", _dates(start, end)).where(is_school_day("date", work_week))
 
 

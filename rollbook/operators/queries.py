@@ -165,8 +165,8 @@ def daily_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _contradicting_lessons(spark: SparkSession, data_dir: str, rule: reconcile.Rule) -> DataFrame:
     homeroom, classes = homeroom_records(spark, data_dir), class_records(spark, data_dir)
-    numbered = reconcile.class_index(reconcile.contradicting_lessons(homeroom, classes, [rule]))
-    lessons = reconcile.mismatch_homeroom_context(numbered, homeroom, [rule])
+    found = reconcile.contradicting_lessons(homeroom, classes, [rule])
+    lessons = reconcile.class_index(reconcile.mismatch_homeroom_context(found, homeroom, [rule]))
     text = status_note(F.col("status"), F.col("note")).alias("status_note")
     return lessons.select(*reconcile.day_columns(rule), "slot_no", "class_name", text)
 

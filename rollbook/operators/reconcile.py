@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import is_absent, sums
 from rollbook.functions.text import fill_cell, status_note
-from rollbook.operators.joins import fits_broadcast, lookup_join, union_all
+from rollbook.operators.joins import fits_broadcast, lookup_join, salted_join, union_all
 from rollbook.operators.records import STUDENT_DAY
-from rollbook.operators.sequences import in_sequence
+from rollbook.operators.sequences import expand_copies, in_sequence
 from rollbook.options import ABSENT
 from rollbook.sources.folders import stage
 from rollbook.sources.schemas import DISPLAY_NAMES
@@ -35,6 +35,9 @@ _FLAGGED_DAY = [*STUDENT_DAY, "report"]
 _LESSON_ORDER = ("period", "class_name", "status", "note")
 LESSON_COLUMNS = [*STUDENT_DAY, *_LESSON_ORDER]
 
+# Days with an absence are so few that salting them all costs less than looking for hot ones.
+_SALTS_PER_DAY = 16
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -70,7 +73,10 @@ RULES = (ABSENT_BUT_IN_CLASS, IN_BUT_ABSENT_FROM_CLASS)
 def daily_tallies(
     homeroom: DataFrame, classes: DataFrame, absent_status: str = ABSENT
 ) -> DataFrame:
-    """The records of both sides in one table, each with a 1 in its column of ``DAY_COUNTS``."""
+    """The records of both sides in one table, each counted in its column of ``DAY_COUNTS``.
+
+    A row counts as one record, or as its number of ``copies`` if it has that column.
+    """
     both = homeroom.withColumn("_in_class", F.lit(False)).unionByName(
         classes.withColumn("_in_class", F.lit(True)), allowMissingColumns=True
     )
@@ -81,14 +87,9 @@ def daily_tallies(
         "homeroom_not_absent": ~in_class & ~absent,
         "homeroom_absent": ~in_class & absent,
     }
-    ones = {name: applies.cast("long") for name, applies in tallies.items()}
-    return both.dropna(subset="student_id").withColumns(ones).drop("_in_class")
-
-
-def sum_tallies(tallies: DataFrame) -> DataFrame:
-    """Sum per student and day. ``total_classes`` counts marks, not timetabled classes."""
-    days = tallies.groupBy(STUDENT_DAY).agg(*sums(*DAY_COUNTS))
-    return days.withColumn("total_classes", F.col("classes_absent") + F.col("classes_not_absent"))
+    copies = F.coalesce("copies", F.lit(1)) if "copies" in both.columns else F.lit(1)
+    counts = {name: applies.cast("long") * copies for name, applies in tallies.items()}
+    return both.dropna(subset="student_id").withColumns(counts).drop("_in_class")
 
 
 def daily_backbone(
@@ -98,7 +99,9 @@ def daily_backbone(
 
     One aggregate over both sides takes the place of an outer join of their separate counts.
     """
-    return sum_tallies(daily_tallies(homeroom, classes, absent_status))
+    tallies = daily_tallies(homeroom, classes, absent_status)
+    days = tallies.groupBy(STUDENT_DAY).agg(*sums(*DAY_COUNTS))
+    return days.withColumn("total_classes", F.col("classes_absent") + F.col("classes_not_absent"))
 
 
 def mismatch_days(backbone: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -141,11 +144,9 @@ def mismatch_homeroom_context(
     entries = _by_report(homeroom, is_absent(absent_status), rules).withColumn(
         "hr_summary", status_note(F.col("status"), F.col("note"))
     )
-    if same is None:
-        return lookup_join(entries.select(*_FLAGGED_DAY, *HOMEROOM_CONTEXT), days, _FLAGGED_DAY)
-    keys = ["report", "student_id", "_same"]
+    keys, same = ["student_id", "report", "_same"], F.col("date") if same is None else same
     entries = entries.withColumn("_same", same).select(*keys, *HOMEROOM_CONTEXT).distinct()
-    return days.withColumn("_same", same).join(entries, keys).drop("_same")
+    return lookup_join(days.withColumn("_same", same), entries, keys).drop("_same")
 
 
 def mismatch_class_detail(
@@ -153,7 +154,7 @@ def mismatch_class_detail(
 ) -> DataFrame:
     """Repeat each flagged day for every class record that contradicts its homeroom mark."""
     lessons = _by_report(classes, ~is_absent(absent_status), rules)
-    return lookup_join(lessons.select(*_FLAGGED_DAY, *_LESSON_ORDER), days, _FLAGGED_DAY)
+    return lookup_join(lessons, days, _FLAGGED_DAY)
 
 
 def contradicting_lessons(
@@ -162,45 +163,55 @@ def contradicting_lessons(
     rules: Sequence[Rule] = RULES,
     absent_status: str = ABSENT,
 ) -> DataFrame:
-    """The :func:`mismatch_class_detail` of every day that one of the rules flags.
+    """The :func:`mismatch_class_detail` of every flagged day, equal records as one with ``copies``.
 
     The class records are needed twice, to count and to list. Unless they are a small table, they
     are first cut down to the days with an absence, which are few and the only ones to disagree.
     """
-    lessons = classes.select(LESSON_COLUMNS)
-    if not fits_broadcast(lessons):
-        absent_sides = (homeroom if rule.absent_in_homeroom else lessons for rule in rules)
+    homeroom = _by_report(homeroom, is_absent(absent_status), rules)
+    classes = classes.select(LESSON_COLUMNS)
+    if fits_broadcast(classes):
+        lessons = _with_copies(classes)
+    else:
+        absent_sides = (homeroom if rule.absent_in_homeroom else classes for rule in rules)
         absences = union_all(
             side.where(is_absent(absent_status)).select(STUDENT_DAY) for side in absent_sides
         )
         suspects = stage(absences.dropna().distinct())
-        lessons = stage(lookup_join(lessons, suspects, STUDENT_DAY, "left_semi"))
+        classes = salted_join(classes, suspects, STUDENT_DAY, F.lit(_SALTS_PER_DAY), "left_semi")
+        lessons = stage(_with_copies(classes))
     days = mismatch_days(daily_backbone(homeroom, lessons, absent_status), rules)
     return mismatch_class_detail(days, lessons, rules, absent_status)
 
 
-def class_index(detail: DataFrame) -> DataFrame:
-    """Add ``slot_no``, from 1 per flagged day by period, class, status and note, nulls first."""
-    ordered = in_sequence(detail, _LESSON_ORDER, within=_FLAGGED_DAY, direction=F.asc_nulls_first)
-    numbered = ordered.row_number("slot_no").rows()
-    return numbered.withColumn("slot_no", F.col("slot_no").cast("int"))
+def _with_copies(records: DataFrame) -> DataFrame:
+    return records.groupBy(records.columns).agg(F.count("*").alias("copies"))
+
+
+def class_index(lessons: DataFrame) -> DataFrame:
+    """One row per record of :func:`contradicting_lessons`, with its ``slot_no`` in the day.
+
+    Slots count from 1 by period, class, status and note, nulls first.
+    """
+    ordered = in_sequence(lessons, _LESSON_ORDER, within=_FLAGGED_DAY, direction=F.asc_nulls_first)
+    records = expand_copies(ordered.row_number("slot_no", "copies").rows(), "slot_no", "copies")
+    return records.withColumn("slot_no", F.col("slot_no").cast("int"))
 
 
-def class_slots(detail: DataFrame) -> DataFrame:
-    """One row per flagged day, whose ``slots`` hold class and status of each lesson in turn.
+def class_slots(lessons: DataFrame) -> DataFrame:
+    """One row per day of :func:`contradicting_lessons`, with each class and status in ``slots``.
 
-    Copies of a lesson travel as one row with a count, so a day gathers no more than the distinct
-    entries of its own line in the sheet.
+    A day gathers no more than the distinct entries of its own line in the sheet.
     """
-    day = [column for column in detail.columns if column not in _LESSON_ORDER]
-    lessons = detail.groupBy(*day, *_LESSON_ORDER).agg(F.count("*").cast("int").alias("copies"))
+    entry = [*_LESSON_ORDER, "copies"]
 
     def slot_texts(lesson: Column) -> Column:
         pair = F.array(lesson["class_name"], status_note(lesson["status"], lesson["note"]))
-        return F.flatten(F.array_repeat(pair, lesson["copies"]))
+        return F.flatten(F.array_repeat(pair, lesson["copies"].cast("int")))
 
-    in_order = F.sort_array(F.collect_list(F.struct(*_LESSON_ORDER, "copies")))
-    return lessons.groupBy(*day).agg(F.flatten(F.transform(in_order, slot_texts)).alias("slots"))
+    days = lessons.groupBy([column for column in lessons.columns if column not in entry])
+    in_order = F.sort_array(F.collect_list(F.struct(*entry)))
+    return days.agg(F.flatten(F.transform(in_order, slot_texts)).alias("slots"))
 
 
 def day_columns(rule: Rule) -> list[Column | str]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import between_dates, day_name, is_school_day
 from rollbook.functions.statuses import is_absent
 from rollbook.functions.text import quoted_summary
-from rollbook.operators.joins import fits_broadcast, lookup_join
+from rollbook.operators.joins import fits_broadcast, marks_join
 from rollbook.options import ABSENT, PRESENT, WorkWeek
 from rollbook.sources.tables import Tables
 
@@ -23,6 +23,7 @@ STUDENT_COLUMNS = ("student_id", "student_name", "grade", "grade_num")
 STUDENT_DAY = ["student_id", "date"]
 ENROLMENT = ["student_key", "class_id"]
 LESSON = ["class_id", "date", "period"]
+_PLACEMENT = ["student_key", "year_group_id"]
 
 HOMEROOM_COLUMNS = (
     "student_id",
@@ -156,7 +157,7 @@ def homeroom_roster(students: DataFrame, year_groups: DataFrame, teachers: DataF
 
 def homeroom_mark_join(roster: DataFrame, marks: DataFrame) -> DataFrame:
     """Join :func:`keyed_marks` to their student, if taken in the student's present year group."""
-    return lookup_join(marks, roster, ["student_key", "year_group_id"])
+    return marks_join(marks, roster, _PLACEMENT)
 
 
 def class_mark_join(students: DataFrame, classes: DataFrame, marks: DataFrame) -> DataFrame:
@@ -198,8 +199,9 @@ def homeroom_records(
     marks = usable_marks(tables["homeroom_marks"], start, end, work_week)
     # The planner cannot tell that the roster has at most one row per student.
     if fits_broadcast(*parts):
-        roster, marks = F.broadcast(roster), _dealt_out(marks, start)
-    records = homeroom_mark_join(roster, marks)
+        records = _dealt_out(marks, start).join(F.broadcast(roster), _PLACEMENT)
+    else:
+        records = homeroom_mark_join(roster, marks)
     return records.withColumn("day", day_name("date")).select(*HOMEROOM_COLUMNS, *extra)
 
 
@@ -222,7 +224,7 @@ def class_records(
         records = class_mark_join(students, classes, enrolled)
     else:
         enrolments = class_mark_join(students, classes, live_memberships(memberships).distinct())
-        records = lookup_join(marks, enrolments, ENROLMENT)
+        records = marks_join(marks, enrolments, ENROLMENT)
     return records.withColumn("day", day_name("date")).select(*CLASS_COLUMNS)
 
 

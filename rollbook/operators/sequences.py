@@ -1,7 +1,7 @@
 """Ranks, row numbers and neighbours within groups of any size.
 
 A window function sorts a whole group in one task, and a ranking of all students is one group.
-So the groups are measured first. If one has more than ``spark.rollbook.maxWindowRows`` rows, the
+So the groups are measured first. If one has more than ``spark.rollbook.maxGroupRows`` rows, the
 sorted table is cut into slices of even size. Each slice runs the window on its own, and then takes
 over from the other slices what it must know about the rest of its group.
 """
@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
 from rollbook.operators.joins import lookup_join
+from rollbook.session import max_group_rows, shuffle_partitions
 from rollbook.sources.folders import stage
 
-MAX_WINDOW_ROWS, _DEFAULT_MAX_WINDOW_ROWS = "spark.rollbook.maxWindowRows", "50000"
-
 # The first is constant. It gives a table that is one group a grouping column like any other.
 _WHOLE, _SLICE = "_whole", "_slice"
 
@@ -85,7 +84,7 @@ class Sequenced:
         return replace(self, _rows=rows.withColumn(name, value).drop("_carried"))
 
     def _has_large_group(self) -> bool:
-        limit = int(self._rows.sparkSession.conf.get(MAX_WINDOW_ROWS, _DEFAULT_MAX_WINDOW_ROWS))
+        limit = max_group_rows(self._rows.sparkSession)
         sizes = self._rows.groupBy(*self._group).agg(F.count("*").alias("_rows"))
         return not sizes.where(F.col("_rows") > limit).isEmpty()
 
@@ -137,3 +136,16 @@ def with_rank(
     ties = whole.rows().groupBy(*map(named, keys)).agg(F.count("*").alias("_tied"))
     ranks = in_sequence(ties, order, within, direction).row_number(name, copies="_tied")
     return lookup_join(whole.rows(), ranks.rows().drop("_tied"), keys, nullable=keys)
+
+
+def expand_copies(rows: DataFrame, number: str, copies: str) -> DataFrame:
+    """Repeat each row for its ``copies``, counting ``number`` up. Long runs go to several tasks."""
+    spark, last = rows.sparkSession, F.col("_last")
+    step = F.lit(max_group_rows(spark)).cast("long")
+    runs = (
+        rows.withColumn("_last", F.col(number) + F.col(copies) - 1)
+        .withColumn(number, F.explode(F.sequence(number, last, step)))
+        .repartition(shuffle_partitions(spark), *map(named, rows.columns))
+    )
+    run = F.sequence(number, F.least(last, F.col(number) + step - 1))
+    return runs.withColumn(number, F.explode(run)).drop("_last", copies)

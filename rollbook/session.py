@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+MAX_GROUP_ROWS = "spark.rollbook.maxGroupRows"
+
 SETTINGS = {
     # Joins lean on adaptive execution to split a hot key, even at the price of a shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -32,6 +34,16 @@ def session_builder(app_name: str = "rollbook") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task is given. A larger group is hot, and is split."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
+
+
 def run_together(
     spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]], at_once: int = 8
 ) -> dict[Key, Result]:

@@ -28,10 +28,10 @@ def _with_day_changed(changes: DataFrame) -> DataFrame:
 
 def _not_in_log(changes: DataFrame, log: StoredTable) -> DataFrame:
     """The changes, once each, that the log lacks. A copy can lie only under its own day."""
-    if log.exists():
-        logged = log.read(distinct_dates(changes, "changed_on")).select("change_id")
-        changes = lookup_join(changes, logged, ["change_id"], "left_anti")
-    return changes.distinct()
+    if not log.exists():
+        return changes.distinct()
+    logged = log.read(distinct_dates(changes, "changed_on")).select("change_id")
+    return lookup_join(changes.distinct(), logged, ["change_id"], "left_anti")
 
 
 def _append_new(log: StoredTable, changes: DataFrame) -> None:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from rollbook.functions.dates import week_start
 from rollbook.functions.statuses import is_absent
 from rollbook.operators.breakdowns import CLASS_STATUS_BREAKDOWN
 from rollbook.operators.counts import chosen_status_counts
-from rollbook.operators.reconcile import DAY_COUNTS, daily_tallies, mismatch_days, sum_tallies
+from rollbook.operators.reconcile import daily_backbone, mismatch_days
 from rollbook.operators.records import STUDENT_COLUMNS, STUDENT_DAY, class_records, homeroom_records
 from rollbook.options import ABSENT, LATE, PRESENT
 from rollbook.sources.stored import StoredTable
@@ -21,6 +20,11 @@ from rollbook.sources.tables import Tables
 from rollbook.streaming.live import LiveTable, add_counts
 
 
+def _without_notes(marks: DataFrame) -> DataFrame:
+    """Keep notes from being read. What a batch leaves unused is not pruned from its stream."""
+    return marks.withColumn("note", F.lit(None).cast("string"))
+
+
 def _homeroom_records(marks: DataFrame, roster: Tables) -> DataFrame:
     return homeroom_records(ChainMap({"homeroom_marks": marks}, roster))
 
@@ -30,15 +34,15 @@ def _class_records(marks: DataFrame, roster: Tables) -> DataFrame:
 
 
 def _live_counts(
-    records: DataFrame, count: Callable[[DataFrame], DataFrame], keys: Sequence[str], path: str
+    marks: DataFrame, count: Callable[[DataFrame], DataFrame], keys: Sequence[str], path: str
 ) -> LiveTable:
     """Add each batch's ``count`` to a table that is partitioned by the first of the ``keys``."""
-    table = StoredTable(records.sparkSession, path, keys[0], count(records).schema)
+    table = StoredTable(marks.sparkSession, path, keys[0], count(marks).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         add_counts(table, count(batch), keys, batch_id)
 
-    return LiveTable(records, table, apply)
+    return LiveTable(_without_notes(marks), table, apply)
 
 
 def weekly_counts(
@@ -49,16 +53,21 @@ def weekly_counts(
 ) -> LiveTable:
     """Keep each student's weekly homeroom counts: a column per status, and ``other_marks``."""
     keys = ["week_start", *STUDENT_COLUMNS]
-    records = _homeroom_records(marks, roster).withColumn("week_start", week_start("date"))
-    count = partial(chosen_status_counts, keys=keys, statuses=statuses)
-    return _live_counts(records.select(*keys, "status"), count, keys, f"{out_dir}/weekly_counts")
+
+    def count(batch: DataFrame) -> DataFrame:
+        records = _homeroom_records(batch, roster).withColumn("week_start", week_start("date"))
+        return chosen_status_counts(records, keys, statuses)
+
+    return _live_counts(marks, count, keys, f"{out_dir}/weekly_counts")
 
 
 def class_breakdown(marks: DataFrame, roster: Tables, out_dir: str) -> LiveTable:
     """Keep the lesson marks counted by date, status and grade."""
-    keys, count = ["date", "status", "grade", "grade_num"], CLASS_STATUS_BREAKDOWN.inner_cells
-    records = _class_records(marks, roster).select(*keys, "student_id")
-    return _live_counts(records, count, keys, f"{out_dir}/class_breakdown")
+
+    def count(batch: DataFrame) -> DataFrame:
+        return CLASS_STATUS_BREAKDOWN.inner_cells(_class_records(batch, roster))
+
+    return _live_counts(marks, count, CLASS_STATUS_BREAKDOWN.columns, f"{out_dir}/class_breakdown")
 
 
 def flagged_days(
@@ -74,17 +83,25 @@ def flagged_days(
     afresh from those counts, which withdraws any that a later mark has undone.
     """
     spark = homeroom_marks.sparkSession
-    records = _homeroom_records(homeroom_marks, roster), _class_records(class_marks, roster)
-    tallies = daily_tallies(*records, absent_status).select(*STUDENT_DAY, *DAY_COUNTS)
-    backbone = sum_tallies(tallies)
+    both = homeroom_marks.withColumn("in_class", F.lit(False)).unionByName(
+        class_marks.withColumn("in_class", F.lit(True)), allowMissingColumns=True
+    )
+
+    def count(batch: DataFrame) -> DataFrame:
+        mornings = batch.where("NOT in_class").select(homeroom_marks.columns)
+        lessons = batch.where("in_class").select(class_marks.columns)
+        records = _homeroom_records(mornings, roster), _class_records(lessons, roster)
+        return daily_backbone(*records, absent_status)
+
+    backbone = count(both)
     days = StoredTable(spark, f"{out_dir}/flagged_days_counts", "date", backbone.schema)
     flags = StoredTable(spark, f"{out_dir}/flagged_days", "date", mismatch_days(backbone).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dates = add_counts(days, sum_tallies(batch), STUDENT_DAY, batch_id)
+        dates = add_counts(days, count(batch), STUDENT_DAY, batch_id)
         flags.replace(mismatch_days(days.read(dates)), dates, batch_id)
 
-    return LiveTable(tallies, flags, apply)
+    return LiveTable(_without_notes(both), flags, apply)
 
 
 def absence_alerts(
@@ -100,8 +117,9 @@ def absence_alerts(
     A late mark can move the day on which a threshold was reached, and corrects the stored alert.
     """
     spark = marks.sparkSession
-    records = _homeroom_records(marks.where(is_absent(absent_status)), roster)
-    absences = records.select(STUDENT_DAY).dropna()
+
+    def absent_days(batch: DataFrame) -> DataFrame:
+        return _homeroom_records(batch, roster).select(STUDENT_DAY).dropna()
 
     def earliest(days: DataFrame) -> DataFrame:
         dates = F.slice(F.sort_array(F.collect_set("date")), 1, max(thresholds)).alias("dates")
@@ -116,14 +134,14 @@ def absence_alerts(
             F.lit(batch_id).cast("long").alias("raised_in_batch"),
         ).where(F.col("threshold").isin(*thresholds))
 
-    layout = earliest(absences)
+    layout = earliest(absent_days(marks))
     days = StoredTable(spark, f"{out_dir}/absence_alerts_days", schema=layout.schema)
     alerts = StoredTable(spark, f"{out_dir}/absence_alerts", schema=reached(layout, 0).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days.replace(earliest(days.read().select(STUDENT_DAY).union(batch)))
+        days.replace(earliest(days.read().select(STUDENT_DAY).union(absent_days(batch))))
         known = alerts.read().union(reached(days.read(), batch_id))
         first = [F.min(column).alias(column) for column in ("reached_on", "raised_in_batch")]
         alerts.replace(known.groupBy("student_id", "threshold").agg(*first))
 
-    return LiveTable(absences, alerts, apply)
+    return LiveTable(_without_notes(marks.where(is_absent(absent_status))), alerts, apply)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rollbook import load_tables, session_builder
-from rollbook.operators.sequences import MAX_WINDOW_ROWS
+from rollbook.session import MAX_GROUP_ROWS
 from rollbook.sources.tables import Tables
 from tests.schools import SMALL_SCHOOL
 from tests.support import write_tables
@@ -32,12 +32,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark: SparkSession) -> SparkSession:
-    """A session that plans small tables as it would large ones: no broadcasts, many partitions."""
+    """A session that plans small tables as it would large ones: no broadcasts, every key hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
-    session.conf.set(MAX_WINDOW_ROWS, "1")
+    session.conf.set(MAX_GROUP_ROWS, "1")
     return session
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from rollbook import ReportOptions, load_tables
 from rollbook.imports.store import SchoolStore
 from rollbook.operators.counts import status_counts
+from rollbook.operators.joins import lookup_join, marks_join
 from rollbook.operators.records import class_records, homeroom_records
 from rollbook.operators.sequences import in_sequence
-from tests.schools import jan
-from tests.support import physical_plan
+from tests.schools import SMALL_SCHOOL, jan
+from tests.support import assert_same_table, frame, physical_plan
 
 
 @pytest.mark.parametrize("records", [homeroom_records, class_records])
@@ -68,3 +69,32 @@ def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark_at_scale):
     slots = numbered.select(F.spark_partition_id().alias("task"), "slot").toPandas()
     assert sorted(slots.slot) == list(range(1, 20_001))
     assert slots.task.value_counts().max() < 10_000
+
+
+def test_copies_of_one_mark_are_split_though_they_compress_to_nothing(spark, school_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tables = load_tables(session, school_dir())
+    mark = zip(tables["class_marks"].schema, SMALL_SCHOOL["class_marks"][0], strict=True)
+    tables["class_marks"] = session.range(400_000, numPartitions=8).select(
+        [F.lit(value).cast(column.dataType).alias(column.name) for column, value in mark]
+    )
+    sizes = [
+        size for _, size in class_records(tables).groupBy(F.spark_partition_id()).count().collect()
+    ]
+    assert sum(sizes) == 400_000 and max(sizes) <= 150_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark_at_scale, how):
+    rows = spark_at_scale.range(4000, numPartitions=7).selectExpr(
+        "nullif(int(id % 4), 3) AS key", "id"
+    )
+    lookup = frame(
+        spark_at_scale, [(0, "a"), (1, "b"), (1, "c"), (None, "d")], "key bigint, value string"
+    )
+    plain = lookup_join(rows, lookup, ["key"], how, nullable=["key"])
+    salted = marks_join(rows, lookup, ["key"], how, nullable=["key"])
+    assert "_salt" in physical_plan(salted)
+    assert_same_table(salted, plain)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from itertools import count
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.sequences import in_sequence, with_rank
-from tests.support import assert_same_table, frame
+from rollbook.operators.sequences import expand_copies, in_sequence, with_rank
+from rollbook.session import MAX_GROUP_ROWS
+from tests.support import assert_same_table, frame, rows_of
 
 
 @pytest.fixture(scope="module", params=["spark", "spark_at_scale"])
@@ -51,3 +53,12 @@ def test_neighbours_reach_across_emptied_slices(rows):
     found = ordered.previous("before", F.col("id")).following("after", F.col("id")).rows()
     plain = {"before": F.lag("id").over(by_id), "after": F.lead("id").over(by_id)}
     assert_same_table(found, rows.where(kept).withColumns(plain))
+
+
+def test_copies_expand_across_runs_of_any_length(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "3")
+    runs = frame(
+        session, [("a", 1, 1), ("b", 2, 3), ("c", 5, 7)], "key string, n bigint, copies bigint"
+    )
+    assert sorted(rows_of(expand_copies(runs, "n", "copies"))) == list(zip("abbbccccccc", count(1)))
