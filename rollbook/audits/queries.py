@@ -51,6 +51,11 @@ def untaken_homeroom_registers(spark: SparkSession, data_dir: str) -> DataFrame:
     return registers.untaken_homeroom_registers(load_tables(spark, data_dir))
 
 
+def homeroom_work_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work week and the word for absence under which each homeroom should be reported."""
+    return registers.homeroom_work_weeks(load_tables(spark, data_dir))
+
+
 def timetable_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a student is marked in several classes at once, or may be for want of a period."""
     return marks.timetable_clashes(load_tables(spark, data_dir)["class_marks"])

@@ -1,11 +1,15 @@
-"""Gaps in the registers, which the grids would show as presence."""
+"""How registers are kept, and their gaps, which the grids would show as presence."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.bits import bit_of, block_of
+from rollbook.functions.dates import day_name
+from rollbook.functions.statuses import has_status, sums
 from rollbook.operators.calendar import marked_period, roster_days
 from rollbook.operators.joins import marks_join
 from rollbook.operators.records import (
@@ -14,10 +18,11 @@ from rollbook.operators.records import (
     homeroom_roster,
     keyed_marks,
     marks_in_window,
+    recorded_marks,
     reportable_enrolments,
 )
 from rollbook.operators.sequences import in_sequence
-from rollbook.options import WorkWeek
+from rollbook.options import ABSENT, AWAY, WorkWeek
 from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
 
@@ -59,6 +64,37 @@ def untaken_homeroom_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI
     return whole_gaps.select("advisor_id", "homeroom_advisor", "date", "students")
 
 
+def homeroom_work_weeks(tables: Tables, absent_words: Sequence[str] = (ABSENT, AWAY)) -> DataFrame:
+    """The ``work_week`` and ``absent_status`` that each advisor's marks point to.
+
+    A homeroom works Sunday to Thursday if it has more marks on Sundays than on Fridays. A report
+    under the other work week loses those marks, and one under the other word finds no absences.
+    Of the ``absent_words`` the commonest is named, in a tie the first, and none if none is used.
+    """
+    uses = {f"_uses_{place}": word for place, word in enumerate(absent_words)}
+    students = (
+        keyed_marks(recorded_marks(tables["homeroom_marks"]))
+        .groupBy("student_key")
+        .agg(
+            F.count("*").alias("marks"),
+            F.count_if(day_name("date") == "Friday").alias("friday_marks"),
+            F.count_if(day_name("date") == "Sunday").alias("sunday_marks"),
+            *(F.count_if(has_status(word)).alias(name) for name, word in uses.items()),
+        )
+    )
+    roster = homeroom_roster(tables["students"], tables["year_groups"], tables["teachers"])
+    advisors = (
+        students.join(roster, "student_key")
+        .groupBy("advisor_id", "homeroom_advisor")
+        .agg(*sums("marks", "friday_marks", "sunday_marks", *uses))
+    )
+    opens_on_sunday = F.col("sunday_marks") > F.col("friday_marks")
+    work_week = F.when(opens_on_sunday, WorkWeek.SUN_THURS.value).otherwise(WorkWeek.MON_FRI.value)
+    most_uses = F.greatest(F.lit(1), *uses)
+    commonest = F.coalesce(*(F.when(F.col(name) == most_uses, word) for name, word in uses.items()))
+    return advisors.withColumns({"work_week": work_week, "absent_status": commonest}).drop(*uses)
+
+
 def incomplete_class_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
     """The lessons whose register was started but leaves enrolled students without a status.
 

@@ -19,9 +19,12 @@ from rollbook.imports.store import SchoolStore
 from rollbook.options import ABSENT, Command, ReportOptions, Scope, WorkWeek, parse_date
 from rollbook.plans import digests
 from rollbook.plans.backfill import backfill_weekly_counts
-from rollbook.plans.reports import build_report, import_for_report
+from rollbook.plans.cells import bundle_differences
+from rollbook.plans.notices import Notice, queue_notice
+from rollbook.plans.reports import import_for_report, publish_report
 from rollbook.plans.requests import run_requests
 from rollbook.session import session_builder
+from rollbook.sources.bundles import open_bundle, window_folder
 from rollbook.sources.database import SchoolDatabase
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import Tables, load_tables
@@ -47,15 +50,28 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     store, options = _store(spark, args), _options(args)
     if store.source is not None and not args.skip_import:
         import_for_report(args.job, store, store.source, options)
-    bundle = build_report(args.job, store.tables(), options).publish(args.out, args.output_format)
+    _, bundle = publish_report(args.job, store.tables(), options, args.out, args.output_format)
     for name, path in bundle.paths.items():
         log.info("Published %s to %s", name, path)
+    if args.to:
+        queue_notice(Notice(args.to, args.subject, args.body, args.sender), bundle, args.out)
+
+
+def _differences(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = _options(args)
+    folder = window_folder(f"{args.out}/{args.report}", options.window.start, options.window.end)
+    earlier, later = open_bundle(spark, folder, runs_ago=1), open_bundle(spark, folder)
+    if earlier is None:
+        raise SystemExit(f"{folder} holds fewer than two runs")
+    changed = StoredTable(spark, f"{folder}/differences")
+    changed.replace(bundle_differences(earlier, later, options.present_status))
+    log.info("%d cells differ; they are listed in %s", changed.read().count(), changed.path)
 
 
 def _digests(spark: SparkSession, args: argparse.Namespace) -> None:
     tables, options = _store(spark, args).tables(), _options(args)
     template = args.template.read_text(encoding="utf-8") if args.template else digests.TEMPLATE
-    messages = digests.advisor_digests(tables, options, args.subject, template)
+    messages = digests.advisor_digests(tables, options, args.subject, template, args.page_rows)
     queued = digests.queue_digests(messages, options.window, args.out)
     log.info("The outbox holds %d messages for this window", queued.count())
 
@@ -141,9 +157,13 @@ def _parser() -> argparse.ArgumentParser:
         command: add_job(command, _report, f"import, then publish the {command} report", window)
         for command in Command
     }
-    for job in reports.values():
+    for command, job in reports.items():
         job.add_argument("--skip-import", action="store_true", help="use the tables as they are")
         job.add_argument("--output-format", choices=["parquet", "csv"], default="parquet")
+        job.add_argument("--to", action="append", help="queue a notice of the report for them")
+        job.add_argument("--from", dest="sender", help="the notice's sender")
+        job.add_argument("--subject", default=f"{command.title()} attendance")
+        job.add_argument("--body", default="")
     reports[Command.HOMEROOM].add_argument(
         "--advisor-columns", action="store_true", help="give the breakdown a column per advisor"
     )
@@ -157,6 +177,10 @@ def _parser() -> argparse.ArgumentParser:
     job = add_job("digests", _digests, "queue a message for every advisor", window)
     job.add_argument("--subject", default=digests.SUBJECT)
     job.add_argument("--template", type=Path, help="an HTML file with a ${table} field")
+    job.add_argument("--page-rows", type=int, default=digests.PAGE_ROWS, help="students per page")
+
+    job = add_job("differences", _differences, "compare a window's last two runs", window)
+    job.add_argument("report", choices=[Command.HOMEROOM, Command.CLASS])
 
     job = add_job("extract", _extract, "copy the roster and a window's marks over JDBC", window)
     job.add_argument("--jdbc-options", type=Path, required=True, help="JSON: url, user, password")

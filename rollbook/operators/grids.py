@@ -27,7 +27,7 @@ HOMEROOM_ROW = ("student_id", "student_name", "grade", "grade_num", "homeroom_ad
 CLASS_ROW = ("student_id", "student_name", "class_name", "grade", "grade_num", "day", "period")
 
 _GRID_ORDER = ("grade_num", "student_name")
-_NO_ABSENCE = "-"
+NO_ABSENCE = "-"
 _CELL = "struct<date: date, cell: string, records: bigint>"
 
 
@@ -97,7 +97,7 @@ def absent_days(
     absences, _ = absence_split(records, absent_status)
     no_note = f'"{absent_status}"'
     text = fill_cell(F.col("note"), missing=no_note, empty=no_note)
-    return GridEntries(absences.withColumn("cell", text), keys, _NO_ABSENCE)
+    return GridEntries(absences.withColumn("cell", text), keys, NO_ABSENCE)
 
 
 def not_present(

@@ -53,25 +53,6 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    ways: Column,
-    how: str = "inner",
-    nullable: Collection[str] = (),
-) -> DataFrame:
-    """A :func:`lookup_join` that splits each key so many ``ways``, an expression of the keys.
-
-    A row's salt comes from the task that read it, so a retried task computes the same one.
-    """
-    if fits_broadcast(lookup):
-        return lookup_join(rows, lookup, keys, how, nullable)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return lookup_join(salted, repeated, [*keys, "_salt"], how, nullable).drop("_salt")
-
-
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     counts = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, 0).groupBy("key").count()
     hot = counts.where(F.col("count") > max_group_rows(rows.sparkSession) * _SAMPLE_FRACTION)
@@ -88,14 +69,17 @@ def marks_join(
     """A :func:`lookup_join` of a table that is cheap to scan, with its hot keys salted.
 
     Unless the lookup will be broadcast, a sample of the key columns finds them first. The sample
-    decides only which task a row goes to, never the result.
+    decides only which task a row goes to, never the result. A row's salt comes from the task that
+    read it, so a retried task computes the same one.
     """
     key_hash = F.xxhash64(*(named(key).cast(marks.schema[key].dataType) for key in keys))
     hot = [] if marks.isStreaming or fits_broadcast(lookup) else _hot_hashes(marks, key_hash)
     if not hot:
         return lookup_join(marks, lookup, keys, how, nullable)
     ways = F.when(key_hash.isin(hot), shuffle_partitions(marks.sparkSession)).otherwise(1)
-    return salted_join(marks, lookup, keys, ways, how, nullable)
+    salted = marks.withColumn("_salt", F.spark_partition_id() % ways)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup_join(salted, repeated, [*keys, "_salt"], how, nullable).drop("_salt")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -164,9 +164,8 @@ def daily_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contradicting_lessons(spark: SparkSession, data_dir: str, rule: reconcile.Rule) -> DataFrame:
-    homeroom, classes = homeroom_records(spark, data_dir), class_records(spark, data_dir)
-    found = reconcile.contradicting_lessons(homeroom, classes, [rule])
-    lessons = reconcile.class_index(reconcile.mismatch_homeroom_context(found, homeroom, [rule]))
+    found = reconcile.contradicting_lessons(load_tables(spark, data_dir), rules=[rule])
+    lessons = reconcile.class_index(found)
     text = status_note(F.col("status"), F.col("note")).alias("status_note")
     return lessons.select(*reconcile.day_columns(rule), "slot_no", "class_name", text)
 
@@ -183,7 +182,7 @@ def in_homeroom_but_absent_from_class(spark: SparkSession, data_dir: str) -> Dat
 
 def mismatch_week_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each disagreeing day, beside all the student's like homeroom entries of that week."""
-    days = reconcile.mismatch_days(daily_backbone(spark, data_dir))
+    days = reconcile.flagged_days(load_tables(spark, data_dir))
     homeroom = homeroom_records(spark, data_dir)
     return reconcile.mismatch_homeroom_context(days, homeroom, same=week_start("date")).select(
         "report",

@@ -8,18 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import is_absent, sums
 from rollbook.functions.text import fill_cell, status_note
-from rollbook.operators.joins import fits_broadcast, lookup_join, salted_join, union_all
-from rollbook.operators.records import STUDENT_DAY
+from rollbook.operators.joins import lookup_join, union_all
+from rollbook.operators.records import (
+    STUDENT_DAY,
+    class_records,
+    homeroom_records,
+    narrowed_to_days,
+    usable_marks,
+)
 from rollbook.operators.sequences import expand_copies, in_sequence
-from rollbook.options import ABSENT
+from rollbook.options import ABSENT, ALL_DATES, ReportWindow
+from rollbook.session import run_together
 from rollbook.sources.folders import stage
 from rollbook.sources.schemas import DISPLAY_NAMES
+from rollbook.sources.tables import Tables
 
 DAY_COUNTS = ("classes_not_absent", "classes_absent", "homeroom_not_absent", "homeroom_absent")
 HOMEROOM_CONTEXT = (
@@ -33,10 +42,6 @@ HOMEROOM_CONTEXT = (
 
 _FLAGGED_DAY = [*STUDENT_DAY, "report"]
 _LESSON_ORDER = ("period", "class_name", "status", "note")
-LESSON_COLUMNS = [*STUDENT_DAY, *_LESSON_ORDER]
-
-# Days with an absence are so few that salting them all costs less than looking for hot ones.
-_SALTS_PER_DAY = 16
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,10 @@ class Rule:
     file_name: str
     absent_in_homeroom: bool
 
+    @property
+    def absent_register(self) -> str:
+        return "homeroom_marks" if self.absent_in_homeroom else "class_marks"
+
     @property
     def homeroom_count(self) -> str:
         return "homeroom_absent" if self.absent_in_homeroom else "homeroom_not_absent"
@@ -157,35 +166,57 @@ def mismatch_class_detail(
     return lookup_join(lessons, days, _FLAGGED_DAY)
 
 
-def contradicting_lessons(
-    homeroom: DataFrame,
-    classes: DataFrame,
+def _staged_with_copies(records: DataFrame) -> DataFrame:
+    return stage(records.groupBy(records.columns).agg(F.count("*").alias("copies")))
+
+
+def _on_absence_days(
+    tables: Tables, window: ReportWindow, rules: Sequence[Rule], absent_status: str
+) -> tuple[DataFrame, DataFrame]:
+    """The homeroom and the class records of the days with an absence.
+
+    Only those days can disagree. They are few, and cheap to find in the bare marks.
+    """
+    absences = union_all(
+        usable_marks(tables[rule.absent_register], *window)
+        .where(is_absent(absent_status))
+        .select("student_key", "date")
+        for rule in rules
+    )
+    suspects = narrowed_to_days(tables, absences)
+    return homeroom_records(suspects, *window), class_records(suspects, *window)
+
+
+def flagged_days(
+    tables: Tables,
+    window: ReportWindow = ALL_DATES,
     rules: Sequence[Rule] = RULES,
     absent_status: str = ABSENT,
 ) -> DataFrame:
-    """The :func:`mismatch_class_detail` of every flagged day, equal records as one with ``copies``.
+    """The :func:`mismatch_days` of the window."""
+    homeroom, classes = _on_absence_days(tables, window, rules, absent_status)
+    return mismatch_days(daily_backbone(homeroom, classes, absent_status), rules)
 
-    The class records are needed twice, to count and to list. Unless they are a small table, they
-    are first cut down to the days with an absence, which are few and the only ones to disagree.
-    """
-    homeroom = _by_report(homeroom, is_absent(absent_status), rules)
-    classes = classes.select(LESSON_COLUMNS)
-    if fits_broadcast(classes):
-        lessons = _with_copies(classes)
-    else:
-        absent_sides = (homeroom if rule.absent_in_homeroom else classes for rule in rules)
-        absences = union_all(
-            side.where(is_absent(absent_status)).select(STUDENT_DAY) for side in absent_sides
-        )
-        suspects = stage(absences.dropna().distinct())
-        classes = salted_join(classes, suspects, STUDENT_DAY, F.lit(_SALTS_PER_DAY), "left_semi")
-        lessons = stage(_with_copies(classes))
-    days = mismatch_days(daily_backbone(homeroom, lessons, absent_status), rules)
-    return mismatch_class_detail(days, lessons, rules, absent_status)
 
+def contradicting_lessons(
+    tables: Tables,
+    window: ReportWindow = ALL_DATES,
+    rules: Sequence[Rule] = RULES,
+    absent_status: str = ABSENT,
+) -> DataFrame:
+    """The class records that contradict homeroom, beside their day's counts and homeroom entry.
 
-def _with_copies(records: DataFrame) -> DataFrame:
-    return records.groupBy(records.columns).agg(F.count("*").alias("copies"))
+    Equal records come as one row with their number of ``copies``.
+    """
+    homeroom, classes = _on_absence_days(tables, window, rules, absent_status)
+    sides = {
+        "homeroom": partial(_staged_with_copies, homeroom.drop("program", "day")),
+        "classes": partial(_staged_with_copies, classes.select(*STUDENT_DAY, *_LESSON_ORDER)),
+    }
+    homeroom, classes = run_together(homeroom.sparkSession, sides).values()
+    days = mismatch_days(daily_backbone(homeroom, classes, absent_status), rules)
+    described = mismatch_homeroom_context(days, homeroom, rules, absent_status)
+    return mismatch_class_detail(described, classes, rules, absent_status)
 
 
 def class_index(lessons: DataFrame) -> DataFrame:
@@ -246,10 +277,13 @@ class Sheet:
         return [f"{stem}{slot + 1}" for slot in range(self.width) for stem in stems]
 
 
-def mismatch_layout(slotted_days: DataFrame, rule: Rule) -> Sheet:
-    """Lay out one rule's :func:`class_slots` in a sheet as wide as its fullest day."""
-    days = slotted_days.where(F.col("report") == rule.name)
-    width = days.agg(F.max("contradicting_classes")).first()[0] or 0
-    unused = F.array_repeat(F.lit(""), 2 * width - F.size("slots"))
-    lines = days.select(*day_columns(rule), F.concat("slots", unused).alias("slots"))
-    return Sheet(rule, lines, width)
+def mismatch_layout(slotted_days: DataFrame) -> list[Sheet]:
+    """Lay out :func:`class_slots` in a sheet for each rule, as wide as its fullest day."""
+    widths = dict(slotted_days.groupBy("report").agg(F.max("contradicting_classes")).collect())
+
+    def sheet(rule: Rule) -> Sheet:
+        days, width = slotted_days.where(F.col("report") == rule.name), widths.get(rule.name, 0)
+        padded = F.concat("slots", F.array_repeat(F.lit(""), 2 * width - F.size("slots")))
+        return Sheet(rule, days.select(*day_columns(rule), padded.alias("slots")), width)
+
+    return [sheet(rule) for rule in RULES]

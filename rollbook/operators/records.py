@@ -7,6 +7,7 @@ of an archived class or of a dropped enrolment give no record. Repeated marks st
 from __future__ import annotations
 
 import datetime as dt
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import between_dates, day_name, is_school_day
 from rollbook.functions.statuses import is_absent
 from rollbook.functions.text import quoted_summary
-from rollbook.operators.joins import fits_broadcast, marks_join
+from rollbook.operators.joins import fits_broadcast, lookup_join, marks_join
 from rollbook.options import ABSENT, PRESENT, WorkWeek
+from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
 
 STUDENT_COLUMNS = ("student_id", "student_name", "grade", "grade_num")
@@ -24,6 +26,7 @@ STUDENT_DAY = ["student_id", "date"]
 ENROLMENT = ["student_key", "class_id"]
 LESSON = ["class_id", "date", "period"]
 _PLACEMENT = ["student_key", "year_group_id"]
+_CHOSEN_DATES = "_chosen_dates"
 
 HOMEROOM_COLUMNS = (
     "student_id",
@@ -107,6 +110,7 @@ def grade_number(class_grade_number: Column) -> Column:
 
 def student_details(students: DataFrame) -> DataFrame:
     """The students table under the column names of records."""
+    chosen_dates = [_CHOSEN_DATES] if _CHOSEN_DATES in students.columns else []
     return students.select(
         F.col("id").alias("student_key"),
         "student_id",
@@ -115,6 +119,7 @@ def student_details(students: DataFrame) -> DataFrame:
         grade_number(F.col("class_grade_number")).alias("grade_num"),
         "year_group_id",
         F.col("homeroom_advisor_id").alias("advisor_id"),
+        *chosen_dates,
     )
 
 
@@ -181,6 +186,25 @@ def reportable_enrolments(tables: Tables) -> DataFrame:
     )
 
 
+def narrowed_to_days(tables: Tables, marks: DataFrame) -> Tables:
+    """Tables that give records only for the school numbers and dates of some :func:`keyed_marks`.
+
+    Each student carries their dates, which the calendar bounds, into the roster. The join that
+    makes records then drops all other days, with no further shuffle of the marks.
+    """
+    students = tables["students"]
+    days = marks.select("student_key", "date").distinct()
+    numbered = days.join(student_details(students), "student_key")
+    chosen = numbered.groupBy("student_id").agg(F.collect_set("date").alias(_CHOSEN_DATES))
+    return ChainMap({"students": stage(lookup_join(students, chosen, ["student_id"]))}, tables)
+
+
+def _as_records(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if _CHOSEN_DATES in joined.columns:
+        joined = joined.where(F.array_contains(_CHOSEN_DATES, F.col("date")))
+    return joined.withColumn("day", day_name("date")).select(*columns)
+
+
 def _dealt_out(marks: DataFrame, start: dt.date | None) -> DataFrame:
     """Spread a window's marks over the tasks. In a table of modest size they lie in one or two."""
     return marks if start is None else marks.hint("rebalance", "student_key", "date")
@@ -202,7 +226,7 @@ def homeroom_records(
         records = _dealt_out(marks, start).join(F.broadcast(roster), _PLACEMENT)
     else:
         records = homeroom_mark_join(roster, marks)
-    return records.withColumn("day", day_name("date")).select(*HOMEROOM_COLUMNS, *extra)
+    return _as_records(records, [*HOMEROOM_COLUMNS, *extra])
 
 
 def class_records(
@@ -225,7 +249,7 @@ def class_records(
     else:
         enrolments = class_mark_join(students, classes, live_memberships(memberships).distinct())
         records = marks_join(marks, enrolments, ENROLMENT)
-    return records.withColumn("day", day_name("date")).select(*CLASS_COLUMNS)
+    return _as_records(records, CLASS_COLUMNS)
 
 
 def marked_days(records: DataFrame, absent_status: str = ABSENT) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 # Statuses are an open set. These are the ones to which some job gives a meaning.
 ABSENT = "Absent"
+AWAY = "Away"
 EXCUSED = "Excused"
 LATE = "Late"
 PRESENT = "Present"
@@ -60,17 +61,20 @@ class WorkWeek(_Choice):
 
 
 class ReportWindow(NamedTuple):
-    """The school days of ``work_week`` from ``start`` to ``end``, both included."""
+    """The school days of ``work_week`` from ``start`` to ``end``, both included, or open."""
 
-    start: dt.date
-    end: dt.date
+    start: dt.date | None
+    end: dt.date | None
     work_week: WorkWeek
 
     def dates(self) -> list[dt.date]:
-        """All the window's dates, weekends included."""
+        """All the dates of a window that has both ends, weekends included."""
         return [self.start + dt.timedelta(days) for days in range((self.end - self.start).days + 1)]
 
 
+ALL_DATES = ReportWindow(None, None, WorkWeek.MON_FRI)
+
+
 def parse_date(value: dt.date | str) -> dt.date:
     """Accept a date, or text that names a real date as ``YYYY-MM-DD``."""
     if isinstance(value, dt.date):

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fill_cell
-from rollbook.operators.grids import CONFLICTS
+from rollbook.operators.grids import CONFLICTS, NO_ABSENCE
 from rollbook.operators.joins import union_all
 from rollbook.operators.pivot import TOTAL, unpivot_cells
 from rollbook.operators.reconcile import Sheet
+from rollbook.options import PRESENT, InvalidOption
 from rollbook.plans.reports import SHEET_TEXT_COLUMNS
 from rollbook.session import run_together
 from rollbook.sources.bundles import Bundle
@@ -52,6 +53,45 @@ def bundle_cells(bundle: Bundle) -> DataFrame:
     return union_all(run_together(bundle.spark, tables).values())
 
 
+def _table_differences(earlier: Bundle, later: Bundle, name: str, blank: str) -> DataFrame:
+    def filled_cells(bundle: Bundle, side: str) -> DataFrame:
+        cells = table_cells(bundle, name).where(F.col("cell") != blank)
+        return cells.drop("column_no", "marks").withColumnRenamed("cell", side)
+
+    old, new = filled_cells(earlier, "old_cell"), filled_cells(later, "new_cell")
+    place = old.drop("old_cell").columns
+    if place != new.drop("new_cell").columns:
+        raise InvalidOption(f"The two runs lay out {name} differently")
+    return (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(place)
+        .agg(*(fill_cell(F.max(side), blank).alias(side) for side in ("old_cell", "new_cell")))
+        .where("old_cell != new_cell")
+        .withColumns({"report": F.lit(name), "row_label": _row_label(place)})
+        .select("report", "row_label", "header", "old_cell", "new_cell")
+    )
+
+
+def bundle_differences(earlier: Bundle, later: Bundle, present_status: str = PRESENT) -> DataFrame:
+    """The summary cells that differ between two Parquet runs of a homeroom or class report.
+
+    A cell that one run lacks counts as blank there, so a new column lists only what is in it.
+    """
+    blanks = {
+        "cumulative_absences": "0",
+        "status_breakdown": "0",
+        "absent_days": NO_ABSENCE,
+        "not_present": present_status,
+        "non_presents": present_status,
+    }
+    tables = {
+        name: partial(_table_differences, earlier, later, name, blank)
+        for name, blank in blanks.items()
+        if name in later.paths
+    }
+    return union_all(run_together(later.spark, tables).values())
+
+
 def sheet_records(sheet: Sheet) -> DataFrame:
     """The CSV records of a sheet, by date and student. The header's has neither."""
     report = F.lit(sheet.rule.name).alias("report")

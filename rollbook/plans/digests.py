@@ -15,11 +15,13 @@ from rollbook.functions.text import enclose, html_escape
 from rollbook.operators.counts import cumulative_status_counts, ensure_statuses
 from rollbook.operators.pivot import column_under, row_total, value_columns
 from rollbook.operators.records import STUDENT_COLUMNS, advisor_names, homeroom_records
+from rollbook.operators.sequences import in_sequence
 from rollbook.options import InvalidOption, ReportOptions, ReportWindow
 from rollbook.sources.schemas import DISPLAY_NAMES
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import Tables
 
+PAGE_ROWS = 500
 SUBJECT = "Homeroom attendance"
 TEMPLATE = """\
 <!DOCTYPE html>
@@ -43,8 +45,19 @@ def _render(template: str, fields: Mapping[str, Column]) -> Column:
     return F.concat(*(fields[p] if at % 2 else F.lit(p) for at, p in enumerate(pieces)))
 
 
+def _in_pages(counts: DataFrame, absent_status: str, page_rows: int | None) -> DataFrame:
+    """Add the ``_page`` on which each student stands, those with most absences on the first."""
+    if page_rows is None:
+        return counts.withColumn("_page", F.lit(1))
+    if page_rows < 1:
+        raise InvalidOption(f"A page must hold at least one row, not {page_rows}")
+    order = [column_under(counts, absent_status), *reversed(STUDENT_COLUMNS)]
+    lines = in_sequence(counts, order, ["advisor_id"], F.desc).row_number("_line").rows()
+    return lines.withColumn("_page", F.ceil(F.col("_line") / page_rows).cast("int"))
+
+
 def _advisor_tables(counts: DataFrame, absent_status: str) -> DataFrame:
-    """Per advisor: totals, and an HTML ``table`` with one line per student, most absences first."""
+    """Per page: totals, and an HTML ``table`` with one line per student, most absences first."""
     statuses = value_columns(counts)
     absences = named(column_under(counts, absent_status))
     numbers = F.array(*(named(status.name) for status in statuses))
@@ -59,7 +72,7 @@ def _advisor_tables(counts: DataFrame, absent_status: str) -> DataFrame:
     headers += [status.metadata["header"] for status in statuses]
     head = "".join(f"<th>{html.escape(header)}</th>" for header in headers)
     lines = F.array_join(F.sort_array(F.collect_list(line))["html"], "\n")
-    return counts.groupBy("advisor_id").agg(
+    return counts.groupBy("advisor_id", F.col("_page").alias("page")).agg(
         F.count("*").alias("report_rows"),
         F.sum(row_total(counts)).alias("marks"),
         F.sum(absences).alias("absent_marks"),
@@ -68,12 +81,19 @@ def _advisor_tables(counts: DataFrame, absent_status: str) -> DataFrame:
 
 
 def advisor_digests(
-    tables: Tables, options: ReportOptions, subject: str = SUBJECT, template: str = TEMPLATE
+    tables: Tables,
+    options: ReportOptions,
+    subject: str = SUBJECT,
+    template: str = TEMPLATE,
+    page_rows: int | None = PAGE_ROWS,
 ) -> DataFrame:
-    """One HTML message per advisor, with the status counts of their own students only.
+    """An HTML message for each advisor, with the status counts of their own students only.
+
+    Beyond ``page_rows`` students, a message continues on further pages, so that no row grows with
+    the roster. ``None`` keeps every message in one piece.
 
-    The template may use ``${subject}``, ``${advisor}``, ``${start_date}``, ``${end_date}`` and
-    ``${table}``. Names and statuses are escaped.
+    The template may use ``${subject}``, ``${advisor}``, ``${start_date}``, ``${end_date}``,
+    ``${page}`` and ``${table}``. Names and statuses are escaped.
     """
     start, end, _ = options.window
     records = homeroom_records(tables, *options.window, extra=["advisor_id"])
@@ -81,17 +101,20 @@ def advisor_digests(
         records, ["advisor_id", *STUDENT_COLUMNS], absent_status=options.absent_status
     )
     counts = ensure_statuses(counts, options.manual_statuses)
-    advisors = _advisor_tables(counts, options.absent_status)
+    paged = _in_pages(counts, options.absent_status, page_rows)
+    advisors = _advisor_tables(paged, options.absent_status)
     fields = {
         "subject": F.lit(html.escape(subject)),
         "advisor": html_escape(F.coalesce("homeroom_advisor", F.lit("advisor"))),
         "start_date": F.lit(str(start)),
         "end_date": F.lit(str(end)),
+        "page": F.col("page").cast("string"),
         "table": F.col("table"),
     }
     return advisors.join(advisor_names(tables["teachers"]), "advisor_id").select(
         "advisor_id",
         "homeroom_advisor",
+        "page",
         "report_rows",
         "marks",
         "absent_marks",

@@ -1,0 +1,49 @@
+"""Announce a published report. Sending is left to a mailer that reads the notices."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.functions.dates import date_literal
+from rollbook.options import InvalidOption
+from rollbook.sources.bundles import Bundle
+from rollbook.sources.stored import StoredTable
+
+
+@dataclass(frozen=True)
+class Notice:
+    """Who is told of a report, and in what words."""
+
+    recipients: Sequence[str]
+    subject: str
+    body: str = ""
+    sender: str | None = None
+
+    def __post_init__(self) -> None:
+        if not self.recipients:
+            raise InvalidOption("A notice needs a recipient")
+
+
+def queue_notice(notice: Notice, bundle: Bundle, out_dir: str) -> DataFrame:
+    """Add a message per recipient to ``<out_dir>/notices``, and return those about this run.
+
+    Tables can be far too large to mail, so ``attachments`` lists where they lie. A recipient is
+    told once of each run, and so hears of a reissue too.
+    """
+    messages = bundle.spark.range(1, numPartitions=1).select(
+        date_literal(bundle.start_date).alias("start_date"),
+        date_literal(bundle.end_date).alias("end_date"),
+        F.lit(notice.sender).cast("string").alias("sender"),
+        F.explode(F.array_distinct(F.lit(list(notice.recipients)))).alias("recipient"),
+        F.lit(notice.subject).alias("subject"),
+        F.lit(notice.body).alias("body"),
+        F.lit(list(bundle.paths.values())).alias("attachments"),
+    )
+    notices = StoredTable(bundle.spark, f"{out_dir}/notices", "start_date", messages.schema)
+    this_window, key = [bundle.start_date], ["recipient", "attachments"]
+    notices.append(messages.join(notices.read(this_window), key, "left_anti"))
+    return notices.read(this_window).join(messages, "attachments", "left_semi")

@@ -6,6 +6,8 @@ what it published as one DataFrame.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,14 @@ from rollbook.operators.records import STUDENT_COLUMNS
 from rollbook.options import ABSENT, EXCUSED, LATE, PRESENT, SUSPENDED, Command, ReportOptions
 from rollbook.plans import digests, reports
 from rollbook.plans.backfill import backfill_weekly_counts
-from rollbook.plans.cells import bundle_cells, sheet_records, table_cells
+from rollbook.plans.cells import bundle_cells, bundle_differences, sheet_records, table_cells
 from rollbook.plans.requests import run_requests
 from rollbook.sources.folders import work_folder
 from rollbook.sources.tables import load_tables
 
 STORED_WEEK = ReportOptions(as_of="2024-02-18", manual_statuses=(EXCUSED, SUSPENDED))
 IMPORTED_WEEK = ReportOptions(as_of="2024-03-01", manual_statuses=(EXCUSED, SUSPENDED))
+WEEK_WITH_CONTEXT = ReportOptions(as_of="2024-02-18", match_date=False)
 SUN_THURS_MONTH = ReportOptions("2024-02-24", "monthly", "sun-thurs", absent_status="Away")
 
 
@@ -32,6 +35,21 @@ def _output(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or work_folder(spark, "reports")
 
 
+def _publish(
+    command: Command,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    options: ReportOptions,
+    import_first: bool = False,
+) -> reports.Published:
+    tables, out_dir = load_tables(spark, data_dir), _output(spark, out_dir)
+    if import_first:
+        store = SchoolStore(spark, f"{out_dir}/store", tables)
+        tables = reports.import_for_report(command, store, tables, options)
+    return reports.publish_report(command, tables, options, out_dir)
+
+
 def homeroom_report(
     spark: SparkSession,
     data_dir: str,
@@ -39,8 +57,7 @@ def homeroom_report(
     options: ReportOptions = STORED_WEEK,
 ) -> DataFrame:
     """Publish the four homeroom tables, and return their cells."""
-    report = reports.homeroom_report(load_tables(spark, data_dir), options)
-    return bundle_cells(report.publish(_output(spark, out_dir)))
+    return bundle_cells(_publish(Command.HOMEROOM, spark, data_dir, out_dir, options).bundle)
 
 
 def class_report(
@@ -50,8 +67,7 @@ def class_report(
     options: ReportOptions = STORED_WEEK,
 ) -> DataFrame:
     """Publish the five class tables, and return their cells."""
-    report = reports.class_report(load_tables(spark, data_dir), options)
-    return bundle_cells(report.publish(_output(spark, out_dir)))
+    return bundle_cells(_publish(Command.CLASS, spark, data_dir, out_dir, options).bundle)
 
 
 def combined_report(
@@ -61,36 +77,30 @@ def combined_report(
     options: ReportOptions = STORED_WEEK,
 ) -> DataFrame:
     """Publish the two sheets of disagreeing days, and return their CSV records."""
-    report = reports.combined_report(load_tables(spark, data_dir), options)
-    report.publish(_output(spark, out_dir))
+    report, _ = _publish(Command.COMBINED, spark, data_dir, out_dir, options)
     return union_all(map(sheet_records, report.sheets))
 
 
-def monthly_sun_thurs_report(
+def combined_report_window_context(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    options: ReportOptions = SUN_THURS_MONTH,
+    options: ReportOptions = WEEK_WITH_CONTEXT,
 ) -> DataFrame:
-    """Publish a month's homeroom report for Sunday-to-Thursday schools; return its absence grid."""
-    report = reports.homeroom_report(load_tables(spark, data_dir), options)
-    cells = table_cells(report.publish(_output(spark, out_dir)), "absent_days")
-    return cells.select(*HOMEROOM_ROW, F.col("header").cast("date").alias("date"), "cell")
+    """Publish the two sheets with each day beside all the week's like homeroom entries."""
+    return combined_report(spark, data_dir, out_dir, options)
 
 
-def _import_then_publish(
-    command: Command,
+def monthly_sun_thurs_report(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None,
-    options: ReportOptions,
-) -> reports.Report:
-    source, out_dir = load_tables(spark, data_dir), _output(spark, out_dir)
-    store = SchoolStore(spark, f"{out_dir}/store", source)
-    refreshed = reports.import_for_report(command, store, source, options)
-    report = reports.build_report(command, refreshed, options)
-    report.publish(out_dir)
-    return report
+    out_dir: str | None = None,
+    options: ReportOptions = SUN_THURS_MONTH,
+) -> DataFrame:
+    """Publish a month's homeroom report for Sunday-to-Thursday schools; return its absence grid."""
+    _, bundle = _publish(Command.HOMEROOM, spark, data_dir, out_dir, options)
+    cells = table_cells(bundle, "absent_days")
+    return cells.select(*HOMEROOM_ROW, F.col("header").cast("date").alias("date"), "cell")
 
 
 def import_then_homeroom_report(
@@ -100,8 +110,8 @@ def import_then_homeroom_report(
     options: ReportOptions = IMPORTED_WEEK,
 ) -> DataFrame:
     """Import, publish the homeroom report, and return the ranked counts per student."""
-    (records,) = _import_then_publish(Command.HOMEROOM, spark, data_dir, out_dir, options).records
-    counts = chosen_status_counts(records, STUDENT_COLUMNS, [ABSENT, EXCUSED, LATE, PRESENT])
+    report, _ = _publish(Command.HOMEROOM, spark, data_dir, out_dir, options, import_first=True)
+    counts = chosen_status_counts(report.records, STUDENT_COLUMNS, [ABSENT, EXCUSED, LATE, PRESENT])
     return rank_by_absences(counts, "absent")
 
 
@@ -112,8 +122,8 @@ def import_then_class_report(
     options: ReportOptions = IMPORTED_WEEK,
 ) -> DataFrame:
     """Import, publish the class report, and return its breakdown without margins or zeros."""
-    (records,) = _import_then_publish(Command.CLASS, spark, data_dir, out_dir, options).records
-    return CLASS_STATUS_BREAKDOWN.inner_cells(records)
+    report, _ = _publish(Command.CLASS, spark, data_dir, out_dir, options, import_first=True)
+    return CLASS_STATUS_BREAKDOWN.inner_cells(report.records)
 
 
 def import_then_combined_report(
@@ -123,7 +133,7 @@ def import_then_combined_report(
     options: ReportOptions = IMPORTED_WEEK,
 ) -> DataFrame:
     """Import, publish the combined report, and return the days that still disagree."""
-    report = _import_then_publish(Command.COMBINED, spark, data_dir, out_dir, options)
+    report, _ = _publish(Command.COMBINED, spark, data_dir, out_dir, options, import_first=True)
     return union_all(
         sheet.lines.select(
             F.lit(sheet.rule.name).alias("report"),
@@ -137,6 +147,18 @@ def import_then_combined_report(
     )
 
 
+def report_differences(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: ReportOptions = STORED_WEEK,
+) -> DataFrame:
+    """Publish a homeroom report, reissue it after an import, and return the cells that changed."""
+    run = partial(_publish, Command.HOMEROOM, spark, data_dir, _output(spark, out_dir), options)
+    issued, reissued = run(), run(import_first=True)
+    return bundle_differences(issued.bundle, reissued.bundle, options.present_status)
+
+
 def run_report_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -158,7 +180,7 @@ def advisor_digests(
     out_dir: str | None = None,
     options: ReportOptions = STORED_WEEK,
 ) -> DataFrame:
-    """Queue the week's message for every advisor, and return the messages in the outbox."""
-    messages = digests.advisor_digests(load_tables(spark, data_dir), options)
+    """Queue the week's message for every advisor, each in one piece; return those in the outbox."""
+    messages = digests.advisor_digests(load_tables(spark, data_dir), options, page_rows=None)
     queued = digests.queue_digests(messages, options.window, _output(spark, out_dir))
-    return queued.drop("subject", "start_date")
+    return queued.drop("page", "subject", "start_date")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.imports.merge import import_changes
@@ -19,13 +20,14 @@ from rollbook.operators.pivot import with_display_names, with_exact_headers
 from rollbook.operators.records import class_records, homeroom_records, with_summary
 from rollbook.options import Command, ReportOptions, ReportWindow
 from rollbook.session import run_together
-from rollbook.sources.bundles import Bundle, report_bundle, write_parquet
+from rollbook.sources.bundles import Bundle, BundleDraft, write_parquet
 from rollbook.sources.csv_files import csv_export, spreadsheet_csv
 from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
 
 SHEET_TEXT_COLUMNS = ("student_id",)
 
+_RAW_DATA = "raw_data"
 _IMPORTED_FOR = {
     Command.HOMEROOM: ("students", "homeroom_marks"),
     Command.CLASS: ("students", "memberships", "class_marks"),
@@ -35,24 +37,39 @@ _IMPORTED_FOR = {
 
 @dataclass(frozen=True)
 class Report:
-    """A report for one window: its ``tables`` or ``sheets``, and the ``records`` behind them."""
+    """A report for one window: its ``sheets``, or its ``tables`` and the ``records`` in them."""
 
     command: Command
     window: ReportWindow
-    records: Sequence[DataFrame]
+    records: DataFrame | None = None
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     sheets: Sequence[reconcile.Sheet] = ()
 
     def publish(self, out_dir: str, format: str = "parquet") -> Bundle:
         """Write to ``<out_dir>/<command>/<start>_<end>``. Sheets are CSV in either format."""
-        write = {"parquet": write_parquet, "csv": _write_csv}[format]
-        writers = {name: partial(write, with_display_names(t)) for name, t in self.tables.items()}
-        writers |= {sheet.rule.file_name: partial(_write_sheet, sheet) for sheet in self.sheets}
-        spark, (start, end, _) = self.records[0].sparkSession, self.window
-        bundle = report_bundle(spark, writers, f"{out_dir}/{self.command}", start, end)
-        if grids.CONFLICTS in self.tables:
-            grids.warn_of_conflicts(self.tables[grids.CONFLICTS], bundle.paths[grids.CONFLICTS])
-        return bundle
+        spark = (self.sheets[0].lines if self.sheets else self.records).sparkSession
+        return _publish(self, _draft(spark, self.command, self.window, out_dir), format)
+
+
+class Published(NamedTuple):
+    """A ``report``, and the ``bundle`` in which it lies."""
+
+    report: Report
+    bundle: Bundle
+
+
+def _draft(spark: SparkSession, command: str, window: ReportWindow, out_dir: str) -> BundleDraft:
+    return BundleDraft(spark, f"{out_dir}/{Command(command)}", window.start, window.end)
+
+
+def _publish(report: Report, draft: BundleDraft, format: str) -> Bundle:
+    write = {"parquet": write_parquet, "csv": _write_csv}[format]
+    writers = {name: partial(write, with_display_names(t)) for name, t in report.tables.items()}
+    writers |= {sheet.rule.file_name: partial(_write_sheet, sheet) for sheet in report.sheets}
+    bundle = draft.publish(writers)
+    if grids.CONFLICTS in report.tables:
+        grids.warn_of_conflicts(report.tables[grids.CONFLICTS], bundle.paths[grids.CONFLICTS])
+    return bundle
 
 
 def _write_csv(table: DataFrame, path: str) -> None:
@@ -100,38 +117,35 @@ def homeroom_report(tables: Tables, options: ReportOptions) -> Report:
     records, layout = stage(homeroom_records(tables, *options.window)), HOMEROOM_STATUS_BREAKDOWN
     breakdown = layout.wide_table if options.advisor_columns else layout.long_table
     summaries = _summary_tables(records, options, grids.HOMEROOM_ROW, "not_present", breakdown)
-    return Report(Command.HOMEROOM, options.window, [records], summaries)
+    return Report(Command.HOMEROOM, options.window, records, summaries)
 
 
-def class_report(tables: Tables, options: ReportOptions) -> Report:
-    """The same four tables for lessons, and the records themselves as ``raw_data``."""
-    records = stage(class_records(tables, *options.window))
+def _class_report(raw_data: DataFrame, options: ReportOptions) -> Report:
+    records = raw_data.drop("summary")
     summaries = _summary_tables(
         records, options, grids.CLASS_ROW, "non_presents", CLASS_STATUS_BREAKDOWN.wide_table
     )
-    raw_data = {"raw_data": with_summary(records)}
-    return Report(Command.CLASS, options.window, [records], summaries | raw_data)
+    return Report(Command.CLASS, options.window, records, summaries | {_RAW_DATA: raw_data})
+
+
+def class_report(tables: Tables, options: ReportOptions) -> Report:
+    """The same four tables for lessons, and the records themselves as ``raw_data``."""
+    return _class_report(with_summary(stage(class_records(tables, *options.window))), options)
 
 
 def combined_report(tables: Tables, options: ReportOptions) -> Report:
     """Two sheets of the days on which homeroom and class marks disagree."""
-    sides = {
-        "homeroom": homeroom_records(tables, *options.window),
-        "classes": class_records(tables, *options.window).select(reconcile.LESSON_COLUMNS),
-    }
-    spark, absent = sides["homeroom"].sparkSession, options.absent_status
-    staging = {side: partial(stage, records) for side, records in sides.items()}
-    homeroom, classes = run_together(spark, staging).values()
-    lessons = reconcile.contradicting_lessons(homeroom, classes, absent_status=absent)
-    same = None if options.match_date else F.lit("whole window")
-    days = stage(
-        reconcile.mismatch_homeroom_context(
-            reconcile.class_slots(lessons), homeroom, absent_status=absent, same=same
+    window, absent = options.window, options.absent_status
+    lessons = reconcile.contradicting_lessons(tables, window, absent_status=absent)
+    days = reconcile.class_slots(lessons)
+    if not options.match_date:
+        days = reconcile.mismatch_homeroom_context(
+            days.drop(*reconcile.HOMEROOM_CONTEXT),
+            homeroom_records(tables, *window),
+            absent_status=absent,
+            same=F.lit("whole window"),
         )
-    )
-    layouts = {rule: partial(reconcile.mismatch_layout, days, rule) for rule in reconcile.RULES}
-    sheets = list(run_together(spark, layouts).values())
-    return Report(Command.COMBINED, options.window, [homeroom, classes], sheets=sheets)
+    return Report(Command.COMBINED, window, sheets=reconcile.mismatch_layout(stage(days)))
 
 
 def build_report(command: str, tables: Tables, options: ReportOptions) -> Report:
@@ -144,6 +158,24 @@ def build_report(command: str, tables: Tables, options: ReportOptions) -> Report
     return build(tables, options)
 
 
+def publish_report(
+    command: str, tables: Tables, options: ReportOptions, out_dir: str, format: str = "parquet"
+) -> Published:
+    """Build the report that ``command`` names, and write it as :meth:`Report.publish` does.
+
+    Knowing the place beforehand spares a class report in Parquet one copy of its largest table:
+    the records go straight to ``raw_data``, and the other tables are derived from that.
+    """
+    draft = _draft(tables["students"].sparkSession, command, options.window, out_dir)
+    if command == Command.CLASS and format == "parquet":
+        raw_data = with_summary(class_records(tables, *options.window))
+        written = draft.keep(_RAW_DATA, with_display_names(raw_data))
+        report = _class_report(written.toDF(*raw_data.columns), options)
+    else:
+        report = build_report(command, tables, options)
+    return Published(report, _publish(report, draft, format))
+
+
 def import_for_report(
     command: str, store: SchoolStore, feeds: Tables, options: ReportOptions
 ) -> Tables:

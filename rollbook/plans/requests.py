@@ -11,14 +11,17 @@ from pyspark.sql.types import StructType
 from rollbook.functions.dates import parse_iso_date, window_start
 from rollbook.functions.statuses import mark_counts
 from rollbook.operators.joins import union_all
+from rollbook.operators.records import class_records, homeroom_records
 from rollbook.options import ABSENT, Command, ReportOptions, Scope, WorkWeek
-from rollbook.plans.reports import build_report
+from rollbook.plans.reports import Report, publish_report
 from rollbook.session import run_together
 from rollbook.sources.folders import Folder
 from rollbook.sources.stored import empty_table
 from rollbook.sources.tables import Tables
 
 _RECEIPT = "request_id bigint, records bigint, absent_records bigint"
+# However long the backlog, only this many requests are fetched at a time.
+_REQUESTS_PER_FETCH = 256
 
 
 def _not_among(option: str, choices: type[Command] | type[Scope] | type[WorkWeek]) -> Column:
@@ -49,6 +52,14 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def _statuses_covered(report: Report, tables: Tables) -> DataFrame:
+    """The status of each record in a report's window. A combined report has kept only a few."""
+    if report.records is not None:
+        return report.records.select("status")
+    sides = (records(tables, *report.window) for records in (homeroom_records, class_records))
+    return union_all(side.select("status") for side in sides)
+
+
 def _run_request(request: Row, tables: Tables, out_dir: str, receipts: Folder) -> None:
     options = ReportOptions(
         as_of=request.end_date,
@@ -57,14 +68,12 @@ def _run_request(request: Row, tables: Tables, out_dir: str, receipts: Folder) -
         absent_status=request.absent_status,
         manual_statuses=tuple(s for s in request.manual_statuses or () if s is not None),
     )
-    report = build_report(request.command, tables, options)
-    report.publish(f"{out_dir}/request-{request.request_id}")
-    statuses = union_all(records.select("status") for records in report.records)
+    name = f"request-{request.request_id}"
+    report, _ = publish_report(request.command, tables, options, f"{out_dir}/{name}")
+    statuses = _statuses_covered(report, tables)
     records, absent_records = statuses.agg(*mark_counts(options.absent_status)).first()
-    receipts.create_record(
-        f"request-{request.request_id}",
-        {"request_id": request.request_id, "records": records, "absent_records": absent_records},
-    )
+    counts = {"records": records, "absent_records": absent_records}
+    receipts.create_record(name, {"request_id": request.request_id} | counts)
 
 
 def run_requests(requests: DataFrame, tables: Tables, out_dir: str) -> DataFrame:
@@ -81,13 +90,13 @@ def run_requests(requests: DataFrame, tables: Tables, out_dir: str) -> DataFrame
             return empty_table(spark, StructType.fromDDL(_RECEIPT))
         return spark.read.schema(_RECEIPT).json(receipts.path)
 
-    waiting = checked.where(F.col("fault").isNull()).join(finished(), "request_id", "left_anti")
-    # Each of these rows starts a job of its own, so they are as few as the jobs to run.
-    jobs = {
-        request.request_id: partial(_run_request, request, tables, out_dir, receipts)
-        for request in waiting.drop("submitted_at", "start_date").collect()
-    }
-    run_together(spark, jobs)
+    sound, more_waiting = checked.where(F.col("fault").isNull()), True
+    while more_waiting:
+        waiting = sound.join(finished(), "request_id", "left_anti").orderBy("submitted_at")
+        fetched = waiting.drop("submitted_at", "start_date").take(_REQUESTS_PER_FETCH)
+        jobs = {r.request_id: partial(_run_request, r, tables, out_dir, receipts) for r in fetched}
+        run_together(spark, jobs)
+        more_waiting = len(fetched) == _REQUESTS_PER_FETCH
     outcome = F.coalesce("fault", F.lit("done")).alias("outcome")
     return checked.join(finished(), "request_id", "left").select(
         "request_id", outcome, "start_date", "end_date", "records", "absent_records"

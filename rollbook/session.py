@@ -24,6 +24,9 @@ SETTINGS = {
     # Where every partition of the roster is measured to be small, hash it and spare the sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
+    # Weeks, requests and micro-batches repeat the same plans. These let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes wide tables slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

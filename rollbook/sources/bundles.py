@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.session import run_together
-from rollbook.sources.folders import Folder
+from rollbook.sources.folders import Folder, stage
 from rollbook.sources.stored import Versions, new_write_name
 
 
@@ -34,9 +34,9 @@ def window_folder(path: str, start: dt.date, end: dt.date) -> str:
     return f"{path}/{start}_{end}"
 
 
-def open_bundle(spark: SparkSession, folder: str) -> Bundle | None:
-    """The latest complete run in a window's folder, or ``None`` if no run has finished."""
-    run = Versions(spark, folder).current
+def open_bundle(spark: SparkSession, folder: str, runs_ago: int = 0) -> Bundle | None:
+    """The latest complete run in a window's folder, or an earlier one; else ``None``."""
+    run = Versions(spark, folder).earlier(runs_ago)
     if not run:
         return None
     paths = {name: f"{folder}/{run['write']}/{name}" for name in run["tables"]}
@@ -54,6 +54,33 @@ def write_parquet(table: DataFrame, path: str) -> None:
     table.write.parquet(path)
 
 
+class BundleDraft:
+    """A new run in a window's folder. Readers see none of its tables until it is published."""
+
+    def __init__(self, spark: SparkSession, path: str, start: dt.date, end: dt.date) -> None:
+        self._spark, self._folder = spark, window_folder(path, start, end)
+        self._versions = Versions(spark, self._folder)
+        self._run = {"start_date": str(start), "end_date": str(end), "write": new_write_name()}
+        self._kept: list[str] = []
+
+    def keep(self, name: str, table: DataFrame) -> DataFrame:
+        """Write one table now and read it back, so that the others can be derived from it."""
+        self._kept.append(name)
+        return stage(table, self._path_of(name))
+
+    def publish(self, writers: Mapping[str, Callable[[str], None]]) -> Bundle:
+        """Have each table that is not there yet written, then put them all in force at once."""
+        paths = {name: self._path_of(name) for name in (*writers, *self._kept)}
+        missing = (name for name in writers if name not in self._kept)
+        run_together(self._spark, {name: partial(writers[name], paths[name]) for name in missing})
+        self._versions.commit(self._run | {"tables": list(paths)})
+        dates = self._run["start_date"], self._run["end_date"]
+        return Bundle(self._spark, self._folder, *dates, paths)
+
+    def _path_of(self, name: str) -> str:
+        return f"{self._folder}/{self._run['write']}/{name}"
+
+
 def report_bundle(
     spark: SparkSession,
     writers: Mapping[str, Callable[[str], None]],
@@ -66,11 +93,4 @@ def report_bundle(
     They replace the tables of an earlier run for the same window and leave other windows alone.
     A run that stops half way publishes nothing.
     """
-    folder, run = window_folder(path, start, end), new_write_name()
-    versions = Versions(spark, folder)
-    paths = {name: f"{folder}/{run}/{name}" for name in writers}
-    run_together(spark, {name: partial(write, paths[name]) for name, write in writers.items()})
-    versions.commit(
-        {"start_date": str(start), "end_date": str(end), "write": run, "tables": list(writers)}
-    )
-    return Bundle(spark, folder, str(start), str(end), paths)
+    return BundleDraft(spark, path, start, end).publish(writers)

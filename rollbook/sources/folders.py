@@ -84,13 +84,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rollbook-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a table in the shared folder, and read them from there.
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once, into a new table in the shared folder or at ``path``, and read that.
 
     Unlike a cache this outlives executors. Unlike ``checkpoint()`` it is columnar, and it tells
     the planner its true size, so that later joins choose their strategy from a measurement.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "staged")
+    path = path or work_folder(spark, "staged")
     rows.write.options(**_STAGING_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

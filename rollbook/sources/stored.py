@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from itertools import count
@@ -30,7 +31,12 @@ class Versions:
         # A stream leaves far too many records to list, so the first free number is searched for.
         beyond = next(2**power for power in count() if self._is_free(2**power))
         self._next = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free)
-        self.current = self._records.read_record(f"{self._next - 1:010d}") if beyond > 1 else {}
+        self.current = self.earlier(0)
+
+    def earlier(self, steps: int) -> dict[str, Any]:
+        """The record so many steps before the current one. It is empty if there is none."""
+        number = self._next - 1 - steps
+        return self._records.read_record(f"{number:010d}") if number > 0 else {}
 
     def commit(self, record: dict[str, Any]) -> None:
         """Put the record in force, unless another one has been since ``current`` was read."""
@@ -90,7 +96,11 @@ class StoredTable:
 
     def dates(self) -> list[str]:
         """The partitions that the table holds."""
-        return sorted({_date_of(folder) for folder in self.folders()})
+        return sorted(self.folders_per_date())
+
+    def folders_per_date(self) -> Counter[str]:
+        """Over how many writes each partition is spread."""
+        return Counter(map(_date_of, self.folders()))
 
     def folders(self) -> list[str]:
         """The folders in force, relative to ``path``. A retention job may clear all others."""

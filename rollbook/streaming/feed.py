@@ -19,7 +19,7 @@ from rollbook.imports.feeds import (
 from rollbook.operators.joins import lookup_join
 from rollbook.session import run_together
 from rollbook.sources.stored import StoredTable, distinct_dates
-from rollbook.streaming.live import LiveTable, add_counts, cached, fold_into
+from rollbook.streaming.live import LiveTable, add_counts, append_to_log, cached, fold_into
 
 
 def _with_day_changed(changes: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _not_in_log(changes: DataFrame, log: StoredTable) -> DataFrame:
 
 
 def _append_new(log: StoredTable, changes: DataFrame) -> None:
-    log.append(_not_in_log(_with_day_changed(changes), log))
+    append_to_log(log, _not_in_log(_with_day_changed(changes), log))
 
 
 def _with_quarantine(
@@ -118,6 +118,6 @@ def feed_activity(
         with cached(_not_in_log(batch, seen)) as new:
             counts = _sliding_counts(new, length, slide)
             add_counts(windows, counts, ["window_date", "window_start"], batch_id)
-            seen.append(new)
+            append_to_log(seen, new)
 
     return LiveTable(traits, windows, apply)

@@ -20,6 +20,7 @@ from rollbook.sources.schemas import SCHEMAS
 from rollbook.sources.stored import StoredTable, distinct_dates
 
 BYTES_PER_BATCH = 256 << 30
+FOLDERS_PER_DATE = 16
 
 
 def read_stream(
@@ -66,11 +67,25 @@ class LiveTable:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows at hand for the length of the batch."""
-    rows.persist()
+    kept_by_caller = rows.is_cached
     try:
-        yield rows
+        yield rows if kept_by_caller else rows.persist()
     finally:
-        rows.unpersist()
+        if not kept_by_caller:
+            rows.unpersist()
+
+
+def append_to_log(log: StoredTable, rows: DataFrame) -> None:
+    """Append a batch, then gather the small files of the dates that the stream has moved on from.
+
+    Without this, every later batch would have to open a folder for each one before it.
+    """
+    before = log.folders_per_date()
+    log.append(rows)
+    growing = log.folders_per_date() - before
+    scattered = {date for date, folders in before.items() if folders > FOLDERS_PER_DATE}
+    if settled := scattered - growing.keys():
+        log.compact(settled)
 
 
 def fold_into(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import week_start
@@ -15,9 +15,9 @@ from rollbook.operators.counts import chosen_status_counts
 from rollbook.operators.reconcile import daily_backbone, mismatch_days
 from rollbook.operators.records import STUDENT_COLUMNS, STUDENT_DAY, class_records, homeroom_records
 from rollbook.options import ABSENT, LATE, PRESENT
-from rollbook.sources.stored import StoredTable
+from rollbook.sources.stored import StoredTable, distinct_dates
 from rollbook.sources.tables import Tables
-from rollbook.streaming.live import LiveTable, add_counts
+from rollbook.streaming.live import LiveTable, add_counts, cached, fold_into
 
 
 def _without_notes(marks: DataFrame) -> DataFrame:
@@ -113,35 +113,46 @@ def absence_alerts(
 ) -> LiveTable:
     """Store an alert, with the batch that raised it, when a student reaches so many absent days.
 
-    Of each student only the earliest absent dates are remembered, as many as the last threshold.
     A late mark can move the day on which a threshold was reached, and corrects the stored alert.
+    A batch recounts only its own students, and rewrites only the weeks in which something changes.
     """
     spark = marks.sparkSession
 
     def absent_days(batch: DataFrame) -> DataFrame:
-        return _homeroom_records(batch, roster).select(STUDENT_DAY).dropna()
-
-    def earliest(days: DataFrame) -> DataFrame:
-        dates = F.slice(F.sort_array(F.collect_set("date")), 1, max(thresholds)).alias("dates")
-        students = days.groupBy("student_id").agg(dates)
-        return students.select("student_id", F.posexplode("dates").alias("days_before", "date"))
+        days = _homeroom_records(batch, roster).select(STUDENT_DAY).dropna().distinct()
+        return days.withColumn("week_start", week_start("date"))
 
     def reached(days: DataFrame, batch_id: int) -> DataFrame:
+        by_date = Window.partitionBy("student_id").orderBy("date")
         return days.select(
             "student_id",
-            (F.col("days_before") + 1).alias("threshold"),
+            F.row_number().over(by_date).alias("threshold"),
             F.col("date").alias("reached_on"),
             F.lit(batch_id).cast("long").alias("raised_in_batch"),
+            "week_start",
         ).where(F.col("threshold").isin(*thresholds))
 
-    layout = earliest(absent_days(marks))
-    days = StoredTable(spark, f"{out_dir}/absence_alerts_days", schema=layout.schema)
-    alerts = StoredTable(spark, f"{out_dir}/absence_alerts", schema=reached(layout, 0).schema)
+    layout, path = absent_days(marks), f"{out_dir}/absence_alerts"
+    days = StoredTable(spark, f"{path}_days", "week_start", layout.schema)
+    alerts = StoredTable(spark, path, "week_start", reached(layout, 0).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days.replace(earliest(days.read().select(STUDENT_DAY).union(absent_days(batch))))
-        known = alerts.read().union(reached(days.read(), batch_id))
-        first = [F.min(column).alias(column) for column in ("reached_on", "raised_in_batch")]
-        alerts.replace(known.groupBy("student_id", "threshold").agg(*first))
+        with cached(absent_days(batch)) as new_days:
+            fold_into(days, new_days, lambda rows: rows.distinct(), batch_id)
+            theirs = days.read().join(new_days.select("student_id"), "student_id", "left_semi")
+            _store_alerts(alerts, reached(theirs, batch_id))
 
     return LiveTable(_without_notes(marks.where(is_absent(absent_status))), alerts, apply)
+
+
+def _store_alerts(alerts: StoredTable, found: DataFrame) -> None:
+    """Add the alerts that are new, and move those that were stored under a later day."""
+    alert = ["student_id", "threshold"]
+    stored = alerts.read().select(*alert, F.col("reached_on").alias("stored_on"))
+    compared = found.join(stored, alert, "left")
+    with cached(compared.where(~F.col("reached_on").eqNullSafe(F.col("stored_on")))) as changed:
+        both_weeks = F.array_compact(F.array("week_start", week_start("stored_on")))
+        if weeks := distinct_dates(changed.select(F.explode(both_weeks).alias("week")), "week"):
+            known = alerts.read(weeks).unionByName(changed.drop("stored_on"))
+            first = [F.min(column).alias(column) for column in known.columns if column not in alert]
+            alerts.replace(known.groupBy(alert).agg(*first), weeks)

@@ -65,3 +65,14 @@ def test_a_day_can_be_shown_beside_all_the_windows_like_entries(school):
         [("001", jan(8), "Absent"), ("001", jan(8), 'Absent: "sick"')],
         [("002", jan(9), 'Late: "bus"'), ("002", jan(9), "Present")],
     ]
+
+
+def test_students_who_share_a_number_share_their_days(school):
+    twin = (5, "001", "Eli", "Grade 9", 10, 1, 1)
+    tables = school(
+        students=[*SMALL_SCHOOL["students"], twin],
+        memberships=[(5, 1, None)],
+        class_marks=[(5, 1, jan(day), 1, "Present", "") for day in (9, 10)],
+    )
+    flag = (reconcile.ABSENT_BUT_IN_CLASS.name, jan(9), "001", 1, 1)
+    assert rows_of(reconcile.flagged_days(tables)) == [flag]

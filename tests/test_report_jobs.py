@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from rollbook import Command, InvalidOption, ReportOptions
+from rollbook import Command, InvalidOption, ReportOptions, load_tables
 from rollbook.cli import main
 from rollbook.plans import backfill, digests, queries, reports, requests
+from rollbook.plans.cells import bundle_differences
+from rollbook.plans.notices import Notice, queue_notice
 from rollbook.sources.bundles import open_bundle, published_bundles
 from rollbook.sources.stored import StoredTable
 from tests.schools import SMALL_SCHOOL, jan, untidy_school
@@ -74,6 +76,57 @@ def test_the_class_report_adds_the_raw_records(school, out_dir):
     assert bundle.read("non_presents").columns[-2:] == ["2024-01-08", "2024-01-09"]
 
 
+def test_a_class_report_derived_from_its_raw_data_is_the_same(school, out_dir):
+    tables = school()
+    staged = reports.class_report(tables, WEEK).publish(out_dir)
+    report, direct = reports.publish_report("class", tables, WEEK, out_dir)
+    assert all(direct.paths["raw_data"] in file for file in report.records.inputFiles())
+    assert list(direct.paths) == list(staged.paths)
+    for name in staged.paths:
+        assert_same_table(direct.read(name), staged.read(name))
+
+
+def test_a_reissue_lists_only_the_cells_that_changed(spark, school_dir, out_dir):
+    change = (1, datetime(2024, 1, 10), "class", 3, None, 1, "2024-01-10", "1", "Sick", "flu")
+    week = ["--out", out_dir, "--date", "2024-01-14"]
+    source = ["--source", school_dir(mark_feed=[change])]
+    main(["class", *week, *source, "--skip-import"])
+    with pytest.raises(SystemExit, match="fewer than two runs"):
+        main(["differences", "class", *week])
+    main(["class", *week, *source])
+    main(["differences", "class", *week])
+    changed = StoredTable(spark, f"{out_dir}/class/2024-01-08_2024-01-14/differences").read()
+    assert sorted(rows_of(changed)) == [
+        ("cumulative_absences", "003", "Sick", "0", "1"),
+        ("non_presents", "003/Math/Wednesday/1", "2024-01-10", "Present", 'Sick "flu"'),
+        ("status_breakdown", "2024-01-10/Sick", "Grade 10", "0", "1"),
+        ("status_breakdown", "2024-01-10/Sick", "Total", "0", "1"),
+        ("status_breakdown", "Total", "Grade 10", "2", "3"),
+        ("status_breakdown", "Total", "Total", "7", "8"),
+    ]
+
+
+def test_runs_of_different_layouts_are_not_compared(school, out_dir):
+    layouts = (ReportOptions(jan(14), advisor_columns=wide) for wide in (False, True))
+    runs = [reports.homeroom_report(school(), options).publish(out_dir) for options in layouts]
+    with pytest.raises(InvalidOption, match="status_breakdown"):
+        bundle_differences(*runs)
+
+
+def test_each_recipient_is_told_once_of_a_run(spark, school_dir, out_dir):
+    # The addresses are made up for the test.
+    head, office = "head@school.example", "office@school.example"
+    place = ["--source", school_dir(), "--out", out_dir, "--skip-import"]
+    main(["combined", *place, "--date", "2024-01-14", "--to", head, "--from", office])
+    (bundle,) = published_bundles(spark, f"{out_dir}/combined")
+    queued = queue_notice(Notice([office, head, office], "Again"), bundle, out_dir).collect()
+    assert sorted((row.recipient, row.sender, row.subject) for row in queued) == [
+        (head, office, "Combined attendance"),
+        (office, None, "Again"),
+    ]
+    assert all(row.attachments == list(bundle.paths.values()) for row in queued)
+
+
 def test_the_sheets_on_disk_are_the_records_returned(spark_at_scale, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, untidy_school(seed=2))
     returned = queries.combined_report(spark_at_scale, data_dir, out_dir)
@@ -137,13 +190,13 @@ def test_after_a_stop_only_unfinished_requests_run(spark, school, out_dir, monke
     asked, tables = frame(spark, rows, "report_requests"), school()
     started, failing = [], {"combined"}
 
-    def build_report(command, *args):
+    def publish_report(command, *args):
         started.append(command)
         if command in failing:
             raise Stopped
-        return reports.build_report(command, *args)
+        return reports.publish_report(command, *args)
 
-    monkeypatch.setattr(requests, "build_report", build_report)
+    monkeypatch.setattr(requests, "publish_report", publish_report)
     with pytest.raises(Stopped):
         requests.run_requests(asked, tables, out_dir)
     failing.clear()
@@ -157,6 +210,13 @@ def test_after_a_stop_only_unfinished_requests_run(spark, school, out_dir, monke
     assert bundle.read("cumulative_absences").columns[-1] == "Suspended"
 
 
+def test_a_backlog_of_requests_is_worked_off_in_parts(spark, school, out_dir, monkeypatch):
+    monkeypatch.setattr(requests, "_REQUESTS_PER_FETCH", 2)
+    rows = [(day, datetime(2024, 1, day), "homeroom", "daily", *[None] * 4) for day in (5, 8, 9)]
+    outcomes = requests.run_requests(frame(spark, rows, "report_requests"), school(), out_dir)
+    assert sorted(rows_of(outcomes.select("request_id", "records"))) == [(5, 1), (8, 3), (9, 3)]
+
+
 def test_the_backfill_completes_a_half_written_week_and_leaves_the_rest(
     spark, school, out_dir, monkeypatch
 ):
@@ -233,6 +293,22 @@ def test_a_digest_shows_the_advisors_own_students_as_text(spark, tmp_path):
         assert "2024-02-12" in body and not message.tags & {"script", "b"}
 
 
+def test_a_long_digest_continues_on_further_pages(spark_at_scale, tmp_path):
+    tables = load_tables(spark_at_scale, write_tables(tmp_path, untidy_school(seed=1)))
+
+    def lines(page_rows):
+        pages = digests.advisor_digests(tables, queries.STORED_WEEK, page_rows=page_rows)
+        for page in pages.orderBy("advisor_id", "page").collect():
+            header, *students = Message(page.body).table
+            assert page.report_rows == len(students) <= (page_rows or len(students))
+            absent = header.index("Absent")
+            yield from ((page.advisor_id, -int(s[absent]), -int(s[3]), s) for s in students)
+
+    whole, paged = list(lines(None)), list(lines(2))
+    assert [line[:3] for line in paged] == [line[:3] for line in whole]
+    assert sorted(paged) == sorted(whole) and len(whole) > 8
+
+
 def test_a_rerun_queues_only_the_messages_that_are_missing(school, out_dir):
     def queue(tables, subject):
         messages = digests.advisor_digests(tables, WEEK, subject, "${subject} for ${advisor}")

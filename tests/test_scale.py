@@ -11,6 +11,7 @@ from rollbook import ReportOptions, load_tables
 from rollbook.imports.store import SchoolStore
 from rollbook.operators.counts import status_counts
 from rollbook.operators.joins import lookup_join, marks_join
+from rollbook.operators.reconcile import flagged_days
 from rollbook.operators.records import class_records, homeroom_records
 from rollbook.operators.sequences import in_sequence
 from tests.schools import SMALL_SCHOOL, jan
@@ -33,6 +34,13 @@ def test_marks_are_shuffled_once_when_the_roster_is_large(
     assert len(re.findall(r"\) Exchange\nInput .*status#", plan)) == 1
 
 
+def test_reconciling_shuffles_each_register_once(spark_at_scale, school_dir, capsys):
+    flagged_days(load_tables(spark_at_scale, school_dir())).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*status#", plan)) == 2
+    assert plan.count("Join condition: array_contains") == 2
+
+
 def test_a_window_reads_only_its_dates_and_columns(spark, school, out_dir, capsys):
     store = SchoolStore(spark, out_dir)
     store.load(school())

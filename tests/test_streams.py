@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook import load_tables
 from rollbook.sources.stored import StoredTable
-from rollbook.streaming import feed, marks, queries
+from rollbook.streaming import feed, live, marks, queries
 from rollbook.streaming.live import LiveTable, read_stream
 from tests.schools import SMALL_SCHOOL, jan, untidy_school
 from tests.support import Stopped, assert_same_table, by_sql, rows_of, write_tables
@@ -30,12 +30,12 @@ def test_a_batch_that_is_replayed_after_a_stop_counts_once(
 ):
     query, school, start = getattr(queries, name), untidy_school(seed=6), LiveTable.start
 
-    def start_and_stop_after_one_batch(live):
+    def start_and_stop_after_one_batch(table):
         def apply(batch, batch_id):
-            live.apply(batch, batch_id)
+            table.apply(batch, batch_id)
             raise Stopped
 
-        return start(replace(live, apply=apply))
+        return start(replace(table, apply=apply))
 
     data_dir = write_tables(tmp_path, school | {table: school[table][::2] for table in STREAMED})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
@@ -102,8 +102,26 @@ def test_an_alert_is_raised_once_and_its_date_corrected(spark, tmp_path, out_dir
 
     def alerts_after(*days):
         write_tables(tmp_path, {"homeroom_marks": [(1, 1, jan(day), "Absent", "") for day in days]})
-        return sorted(rows_of(alerts.catch_up()))
+        return sorted(rows_of(alerts.catch_up().drop("week_start")))
 
     assert alerts_after(15, 16, 16) == []
     assert alerts_after(17) == [("001", 3, jan(17), 1)]
     assert alerts_after(8, 9) == [("001", 3, jan(15), 1), ("001", 5, jan(17), 2)]
+    folders = alerts.table.folders()
+    assert len(alerts_after(22)) == 2
+    assert alerts.table.folders() == folders
+
+
+def test_a_log_gathers_the_files_of_a_day_that_has_passed(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(live, "FOLDERS_PER_DATE", 1)
+    log = StoredTable(spark, f"{out_dir}/change_log", "changed_on")
+
+    def folders_after(*changes):
+        queries.stream_feed_ingest(spark, write_tables(tmp_path, {"mark_feed": changes}), out_dir)
+        return log.folders_per_date()
+
+    folders_after(change(1, 9, "Late"))
+    assert folders_after(change(2, 10, "Late")) == {"2024-01-09": 2}
+    next_day = (3, datetime(2024, 1, 10), *change(3, 0, "Late")[2:])
+    assert folders_after(next_day, change(1, 9, "Late")) == {"2024-01-09": 1, "2024-01-10": 1}
+    assert sorted(rows_of(log.read().select("change_id"))) == [(1,), (2,), (3,)]
