@@ -13,9 +13,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from rollbook.catalog import all_queries
+from rollbook.imports.archive import archive_tables
 from rollbook.imports.extract import extract_window
 from rollbook.imports.merge import import_changes
 from rollbook.imports.store import SchoolStore
+from rollbook.operators.records import RECORDS_OF
 from rollbook.options import ABSENT, Command, ReportOptions, Scope, WorkWeek, parse_date
 from rollbook.plans import digests
 from rollbook.plans.backfill import backfill_weekly_counts
@@ -71,7 +73,9 @@ def _differences(spark: SparkSession, args: argparse.Namespace) -> None:
 def _digests(spark: SparkSession, args: argparse.Namespace) -> None:
     tables, options = _store(spark, args).tables(), _options(args)
     template = args.template.read_text(encoding="utf-8") if args.template else digests.TEMPLATE
-    messages = digests.advisor_digests(tables, options, args.subject, template, args.page_rows)
+    messages = digests.advisor_digests(
+        tables, options, args.subject, template, args.page_rows, args.report
+    )
     queued = digests.queue_digests(messages, options.window, args.out)
     log.info("The outbox holds %d messages for this window", queued.count())
 
@@ -95,6 +99,10 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     import_changes(_store(spark, args), _source(spark, args))
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    archive_tables(spark, _store(spark, args).tables(), args.database, args.buckets)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     options = json.loads(args.jdbc_options.read_text(encoding="utf-8"))
     database = SchoolDatabase(spark, options.pop("url"), options, args.connections)
@@ -162,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--output-format", choices=["parquet", "csv"], default="parquet")
         job.add_argument("--to", action="append", help="queue a notice of the report for them")
         job.add_argument("--from", dest="sender", help="the notice's sender")
-        job.add_argument("--subject", default=f"{command.title()} attendance")
+        job.add_argument("--subject", default=command.subject)
         job.add_argument("--body", default="")
     reports[Command.HOMEROOM].add_argument(
         "--advisor-columns", action="store_true", help="give the breakdown a column per advisor"
@@ -175,17 +183,22 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     job = add_job("digests", _digests, "queue a message for every advisor", window)
-    job.add_argument("--subject", default=digests.SUBJECT)
+    job.add_argument("--report", choices=RECORDS_OF, default=Command.HOMEROOM)
+    job.add_argument("--subject")
     job.add_argument("--template", type=Path, help="an HTML file with a ${table} field")
     job.add_argument("--page-rows", type=int, default=digests.PAGE_ROWS, help="students per page")
 
     job = add_job("differences", _differences, "compare a window's last two runs", window)
-    job.add_argument("report", choices=[Command.HOMEROOM, Command.CLASS])
+    job.add_argument("report", choices=RECORDS_OF)
 
     job = add_job("extract", _extract, "copy the roster and a window's marks over JDBC", window)
     job.add_argument("--jdbc-options", type=Path, required=True, help="JSON: url, user, password")
     job.add_argument("--connections", type=int, default=8)
 
+    job = add_job("archive", _archive, "save the tables in a catalog, with the marks bucketed")
+    job.add_argument("database")
+    job.add_argument("--buckets", type=int, help="by default the session's shuffle partitions")
+
     job = add_job("query", _query, "run a ready-made query on Parquet tables", needs_source=True)
     job.add_argument("name", choices=all_queries(), metavar="name")
     job.epilog, job.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter

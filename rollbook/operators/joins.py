@@ -7,7 +7,7 @@ row compress to almost nothing and escape it, so joins of raw marks count rows:
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,24 @@ def fits_broadcast(*tables: DataFrame) -> bool:
     return all(int(str(size)) <= conf.autoBroadcastJoinThreshold() for size in sizes)
 
 
+def _equi_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    nullable: Collection[str],
+    equal: Callable[[Column, Column], Column] = operator.eq,
+) -> DataFrame:
+    theirs = {key: f"_lookup_{place}" for place, key in enumerate(keys)}
+
+    def same(key: str) -> Column:
+        left, right = named(key), F.col(theirs[key])
+        return left.eqNullSafe(right) if key in nullable else equal(left, right)
+
+    condition = reduce(operator.and_, map(same, keys))
+    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -41,16 +59,11 @@ def lookup_join(
     shares one with an aggregate before or after it. Comparing expressions instead of bare columns
     rules that out. In the ``nullable`` keys, a null matches a null.
     """
-    theirs = {key: f"_lookup_{place}" for place, key in enumerate(keys)}
 
-    def same(key: str) -> Column:
-        left, right = named(key), F.col(theirs[key])
-        if key in nullable:
-            return left.eqNullSafe(right)
+    def equal(left: Column, right: Column) -> Column:
         return F.coalesce(left, left) == F.coalesce(right, right)
 
-    condition = reduce(operator.and_, map(same, keys))
-    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    return _equi_join(rows, lookup, keys, how, nullable, equal)
 
 
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
@@ -66,16 +79,17 @@ def marks_join(
     how: str = "inner",
     nullable: Collection[str] = (),
 ) -> DataFrame:
-    """A :func:`lookup_join` of a table that is cheap to scan, with its hot keys salted.
+    """Join a table that is cheap to scan to a lookup, with its hot keys salted.
 
     Unless the lookup will be broadcast, a sample of the key columns finds them first. The sample
     decides only which task a row goes to, never the result. A row's salt comes from the task that
-    read it, so a retried task computes the same one.
+    read it, so a retried task computes the same one. Without a hot key this is a plain join, in
+    which marks that are bucketed by the keys stay where they lie.
     """
     key_hash = F.xxhash64(*(named(key).cast(marks.schema[key].dataType) for key in keys))
     hot = [] if marks.isStreaming or fits_broadcast(lookup) else _hot_hashes(marks, key_hash)
     if not hot:
-        return lookup_join(marks, lookup, keys, how, nullable)
+        return _equi_join(marks, lookup, keys, how, nullable)
     ways = F.when(key_hash.isin(hot), shuffle_partitions(marks.sparkSession)).otherwise(1)
     salted = marks.withColumn("_salt", F.spark_partition_id() % ways)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

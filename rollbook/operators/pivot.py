@@ -92,7 +92,9 @@ def pivot_cells(
 ) -> DataFrame:
     """Spread one row per cell into a column for each of the ``key`` values in ``headers``."""
     keyed = cells.select(*rows, key.cast("string").alias("_pivot"), value)
-    wide = keyed.groupBy(*rows).pivot("_pivot", list(headers)).agg(F.min(value))
+    # A pivot is two aggregates. This lets them share one shuffle, of a cell per header and row.
+    by_row = keyed.repartition(*rows).groupBy(*rows)
+    wide = by_row.pivot("_pivot", list(headers)).agg(F.min(value))
     places = [f"_value_{place}" for place in range(len(headers))]
     filled = (fill_cell(F.col(place), missing) for place in places)
     return wide.toDF(*rows, *places).select(*rows, *as_value_columns(filled, headers, rows))

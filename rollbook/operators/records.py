@@ -17,8 +17,10 @@ from rollbook.functions.dates import between_dates, day_name, is_school_day
 from rollbook.functions.statuses import is_absent
 from rollbook.functions.text import quoted_summary
 from rollbook.operators.joins import fits_broadcast, lookup_join, marks_join
-from rollbook.options import ABSENT, PRESENT, WorkWeek
+from rollbook.options import ABSENT, PRESENT, Command, WorkWeek
+from rollbook.session import shuffle_partitions
 from rollbook.sources.folders import stage
+from rollbook.sources.layout import rebalanced
 from rollbook.sources.tables import Tables
 
 STUDENT_COLUMNS = ("student_id", "student_name", "grade", "grade_num")
@@ -207,7 +209,9 @@ def _as_records(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _dealt_out(marks: DataFrame, start: dt.date | None) -> DataFrame:
     """Spread a window's marks over the tasks. In a table of modest size they lie in one or two."""
-    return marks if start is None else marks.hint("rebalance", "student_key", "date")
+    if start is None:
+        return marks
+    return rebalanced(marks, "student_key", "date", ways=shuffle_partitions(marks.sparkSession))
 
 
 def homeroom_records(
@@ -234,8 +238,9 @@ def class_records(
     start: dt.date | None = None,
     end: dt.date | None = None,
     work_week: str = WorkWeek.MON_FRI,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per lesson mark that counts.
+    """One row per lesson mark that counts. ``extra`` adds ids, such as ``class_id``.
 
     While the roster tables are small enough to broadcast, the marks look each of them up in turn.
     Beyond that the roster is joined up first, so that the marks are shuffled once, by student and
@@ -249,7 +254,10 @@ def class_records(
     else:
         enrolments = class_mark_join(students, classes, live_memberships(memberships).distinct())
         records = marks_join(marks, enrolments, ENROLMENT)
-    return _as_records(records, CLASS_COLUMNS)
+    return _as_records(records, [*CLASS_COLUMNS, *extra])
+
+
+RECORDS_OF = {Command.HOMEROOM.value: homeroom_records, Command.CLASS.value: class_records}
 
 
 def marked_days(records: DataFrame, absent_status: str = ABSENT) -> DataFrame:

@@ -39,6 +39,11 @@ class Command(_Choice):
     CLASS = "class"
     COMBINED = "combined"
 
+    @property
+    def subject(self) -> str:
+        """The default subject of messages about this report."""
+        return f"{self.title()} attendance"
+
 
 class Scope(_Choice):
     """How far a report looks back from its last date."""

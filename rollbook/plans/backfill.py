@@ -14,8 +14,8 @@ from rollbook.functions.dates import SCHOOL_DAYS_PER_WEEK, date_literal, on_date
 from rollbook.operators.counts import order_by_absences, spread_statuses, status_counts, statuses_in
 from rollbook.operators.joins import union_all
 from rollbook.operators.pivot import column_under, row_total, with_display_names
-from rollbook.operators.records import STUDENT_COLUMNS, class_records, homeroom_records
-from rollbook.options import ABSENT, Command, WorkWeek
+from rollbook.operators.records import RECORDS_OF, STUDENT_COLUMNS
+from rollbook.options import ABSENT, WorkWeek
 from rollbook.session import run_together
 from rollbook.sources.bundles import Bundle, published_bundles, report_bundle, write_parquet
 from rollbook.sources.folders import work_folder
@@ -23,7 +23,6 @@ from rollbook.sources.stored import StoredTable, empty_table
 from rollbook.sources.tables import Tables
 
 _TABLE = "cumulative_absences"
-_RECORDS = {Command.HOMEROOM.value: homeroom_records, Command.CLASS.value: class_records}
 _SUMMARY = (
     "job string, week_start date, week_end date, "
     "report_rows bigint, marks bigint, absent_marks bigint, absent_rows bigint"
@@ -83,10 +82,10 @@ def backfill_weekly_counts(
     """Complete the homeroom and the class weeks under ``out_dir``, and describe every table."""
 
     def backfill(job: str) -> list[DataFrame]:
-        records, path = _RECORDS[job](tables, work_week=work_week), f"{out_dir}/weekly-{job}"
+        records, path = RECORDS_OF[job](tables, work_week=work_week), f"{out_dir}/weekly-{job}"
         bundles = publish_missing_weeks(records, path, work_week, absent_status)
         return [_describe(job, bundle, absent_status) for bundle in bundles]
 
-    jobs = run_together(spark, {job: partial(backfill, job) for job in _RECORDS})
+    jobs = run_together(spark, {job: partial(backfill, job) for job in RECORDS_OF})
     no_weeks = empty_table(spark, StructType.fromDDL(_SUMMARY))
     return union_all([no_weeks, *(summary for weeks in jobs.values() for summary in weeks)])

@@ -14,15 +14,14 @@ from rollbook.functions.dates import date_literal
 from rollbook.functions.text import enclose, html_escape
 from rollbook.operators.counts import cumulative_status_counts, ensure_statuses
 from rollbook.operators.pivot import column_under, row_total, value_columns
-from rollbook.operators.records import STUDENT_COLUMNS, advisor_names, homeroom_records
+from rollbook.operators.records import RECORDS_OF, STUDENT_COLUMNS, advisor_names
 from rollbook.operators.sequences import in_sequence
-from rollbook.options import InvalidOption, ReportOptions, ReportWindow
+from rollbook.options import Command, InvalidOption, ReportOptions, ReportWindow
 from rollbook.sources.schemas import DISPLAY_NAMES
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import Tables
 
 PAGE_ROWS = 500
-SUBJECT = "Homeroom attendance"
 TEMPLATE = """\
 <!DOCTYPE html>
 <html>
@@ -30,7 +29,7 @@ TEMPLATE = """\
 <body>
 <h1>${subject}</h1>
 <p>Dear ${advisor},</p>
-<p>These are your students' homeroom marks from ${start_date} to ${end_date}.</p>
+<p>These are your students' ${report} marks from ${start_date} to ${end_date}.</p>
 ${table}
 </body>
 </html>
@@ -83,20 +82,23 @@ def _advisor_tables(counts: DataFrame, absent_status: str) -> DataFrame:
 def advisor_digests(
     tables: Tables,
     options: ReportOptions,
-    subject: str = SUBJECT,
+    subject: str | None = None,
     template: str = TEMPLATE,
     page_rows: int | None = PAGE_ROWS,
+    report: str = Command.HOMEROOM,
 ) -> DataFrame:
     """An HTML message for each advisor, with the status counts of their own students only.
 
-    Beyond ``page_rows`` students, a message continues on further pages, so that no row grows with
-    the roster. ``None`` keeps every message in one piece.
+    ``report`` chooses homeroom or class marks. Beyond ``page_rows`` students, a message continues
+    on further pages, so that no row grows with the roster. ``None`` keeps it in one piece.
 
-    The template may use ``${subject}``, ``${advisor}``, ``${start_date}``, ``${end_date}``,
-    ``${page}`` and ``${table}``. Names and statuses are escaped.
+    The template may use ``${subject}``, ``${report}``, ``${advisor}``, ``${start_date}``,
+    ``${end_date}``, ``${page}`` and ``${table}``. Names and statuses are escaped.
     """
-    start, end, _ = options.window
-    records = homeroom_records(tables, *options.window, extra=["advisor_id"])
+    if report not in RECORDS_OF:
+        raise InvalidOption(f"Digests are of {' or '.join(RECORDS_OF)} marks, not {report!r}")
+    (start, end, _), subject = options.window, subject or Command(report).subject
+    records = RECORDS_OF[report](tables, *options.window, extra=["advisor_id"])
     counts = cumulative_status_counts(
         records, ["advisor_id", *STUDENT_COLUMNS], absent_status=options.absent_status
     )
@@ -105,6 +107,7 @@ def advisor_digests(
     advisors = _advisor_tables(paged, options.absent_status)
     fields = {
         "subject": F.lit(html.escape(subject)),
+        "report": F.lit(str(report)),
         "advisor": html_escape(F.coalesce("homeroom_advisor", F.lit("advisor"))),
         "start_date": F.lit(str(start)),
         "end_date": F.lit(str(end)),
@@ -112,6 +115,7 @@ def advisor_digests(
         "table": F.col("table"),
     }
     return advisors.join(advisor_names(tables["teachers"]), "advisor_id").select(
+        fields["report"].alias("report"),
         "advisor_id",
         "homeroom_advisor",
         "page",
@@ -126,10 +130,10 @@ def advisor_digests(
 def queue_digests(digests: DataFrame, window: ReportWindow, out_dir: str) -> DataFrame:
     """Add the messages to ``<out_dir>/outbox``, and return those queued for the window.
 
-    An advisor who already has a message for a window with this start gets no second one.
+    An advisor who already has a report's message for a window with this start gets no second one.
     """
     messages = digests.withColumn("start_date", date_literal(window.start))
     outbox = StoredTable(digests.sparkSession, f"{out_dir}/outbox", "start_date", messages.schema)
     this_window = [str(window.start)]
-    outbox.append(messages.join(outbox.read(this_window), "advisor_id", "left_anti"))
+    outbox.append(messages.join(outbox.read(this_window), ["report", "advisor_id"], "left_anti"))
     return outbox.read(this_window)

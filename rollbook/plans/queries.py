@@ -180,7 +180,21 @@ def advisor_digests(
     out_dir: str | None = None,
     options: ReportOptions = STORED_WEEK,
 ) -> DataFrame:
-    """Queue the week's message for every advisor, each in one piece; return those in the outbox."""
+    """Queue the week's homeroom message for every advisor, each in one piece, and return them."""
     messages = digests.advisor_digests(load_tables(spark, data_dir), options, page_rows=None)
     queued = digests.queue_digests(messages, options.window, _output(spark, out_dir))
-    return queued.drop("page", "subject", "start_date")
+    own = queued.where(F.col("report") == Command.HOMEROOM.value)
+    return own.drop("report", "page", "subject", "start_date")
+
+
+def advisor_class_digests(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: ReportOptions = STORED_WEEK,
+) -> DataFrame:
+    """Queue a message in pages for every advisor, with their students' lesson marks of the week."""
+    messages = digests.advisor_digests(load_tables(spark, data_dir), options, report=Command.CLASS)
+    queued = digests.queue_digests(messages, options.window, _output(spark, out_dir))
+    own = queued.where(F.col("report") == Command.CLASS.value)
+    return own.drop("report", "subject", "start_date")

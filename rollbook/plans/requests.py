@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from rollbook.functions.dates import parse_iso_date, window_start
 from rollbook.functions.statuses import mark_counts
 from rollbook.operators.joins import union_all
-from rollbook.operators.records import class_records, homeroom_records
+from rollbook.operators.records import RECORDS_OF
 from rollbook.options import ABSENT, Command, ReportOptions, Scope, WorkWeek
 from rollbook.plans.reports import Report, publish_report
 from rollbook.session import run_together
@@ -56,7 +56,7 @@ def _statuses_covered(report: Report, tables: Tables) -> DataFrame:
     """The status of each record in a report's window. A combined report has kept only a few."""
     if report.records is not None:
         return report.records.select("status")
-    sides = (records(tables, *report.window) for records in (homeroom_records, class_records))
+    sides = (records(tables, *report.window) for records in RECORDS_OF.values())
     return union_all(side.select("status") for side in sides)
 
 

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources.folders import Folder
-
-_SALTS_PER_DATE = 4
+from rollbook.sources.layout import rebalanced
 
 
 class Versions:
@@ -157,11 +156,7 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(target)
             return [name]
-        # Rebalancing gathers a small date into few files and spreads a large one over many tasks.
-        # It goes by bytes, so the salt is for a date that is large only in rows.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS_PER_DATE)
-        balanced = salted.hint("rebalance", self.partition_by, "_salt").drop("_salt")
-        balanced.write.partitionBy(self.partition_by).parquet(target)
+        rebalanced(rows, self.partition_by).write.partitionBy(self.partition_by).parquet(target)
         partitions = Folder(self.spark, target).names(f"{self.partition_by}=*")
         return [f"{name}/{partition}" for partition in partitions]
 

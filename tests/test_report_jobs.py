@@ -269,10 +269,17 @@ class Message(HTMLParser):
             self.table[-1][-1] += data
 
 
-def test_a_digest_shows_the_advisors_own_students_as_text(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (queries.advisor_digests, "advisor_digest_counts"),
+        (queries.advisor_class_digests, "advisor_class_digest_counts"),
+    ],
+)
+def test_a_digest_shows_the_advisors_own_students_as_text(spark, tmp_path, query, expected):
     data_dir = write_tables(tmp_path, untidy_school(seed=1))
-    counts = [tuple(row.values()) for row in by_sql(data_dir, "advisor_digest_counts").to_pylist()]
-    messages = queries.advisor_digests(spark, data_dir).collect()
+    counts = [tuple(row.values()) for row in by_sql(data_dir, expected).to_pylist()]
+    messages = query(spark, data_dir).drop("page").collect()
     assert sorted(row.advisor_id for row in messages) == sorted({row[0] for row in counts})
     for advisor_id, advisor, report_rows, marks, absent_marks, body in messages:
         own = {
@@ -324,6 +331,14 @@ def test_a_rerun_queues_only_the_messages_that_are_missing(school, out_dir):
     ]
 
 
+def test_homeroom_and_class_digests_share_the_outbox(spark, school_dir, out_dir):
+    place = ["--source", school_dir(), "--out", out_dir, "--date", "2024-01-14"]
+    for report in ("homeroom", "class", "class"):
+        main(["digests", *place, "--report", report])
+    subjects = StoredTable(spark, f"{out_dir}/outbox").read().groupBy("subject").count()
+    assert dict(rows_of(subjects)) == {"Homeroom attendance": 3, "Class attendance": 3}
+
+
 def test_a_template_with_an_unknown_field_is_refused(school):
     with pytest.raises(InvalidOption, match="pupils"):
         digests.advisor_digests(school(), WEEK, template="${pupils}")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import ReportOptions, load_tables
+from rollbook.cli import main
 from rollbook.imports.store import SchoolStore
 from rollbook.operators.counts import status_counts
 from rollbook.operators.joins import lookup_join, marks_join
@@ -34,6 +35,21 @@ def test_marks_are_shuffled_once_when_the_roster_is_large(
     assert len(re.findall(r"\) Exchange\nInput .*status#", plan)) == 1
 
 
+def test_archived_marks_are_not_shuffled_even_for_a_large_roster(
+    spark, school_dir, out_dir, capsys
+):
+    source, session = school_dir(), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for _ in range(2):
+        main(["archive", "past_term", "--source", source, "--out", out_dir, "--buckets", "3"])
+    for records in (homeroom_records, class_records):
+        archived = records(load_tables(session, "past_term", "catalog"))
+        archived.explain("formatted")
+        plan = capsys.readouterr().out
+        assert "Broadcast" not in plan and not re.search(r"\) Exchange\nInput .*status#", plan)
+        assert_same_table(archived, records(load_tables(session, source)))
+
+
 def test_reconciling_shuffles_each_register_once(spark_at_scale, school_dir, capsys):
     flagged_days(load_tables(spark_at_scale, school_dir())).explain("formatted")
     plan = capsys.readouterr().out
