@@ -181,6 +181,9 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="show a day beside all the student's like homeroom entries of the window",
     )
+    reports[Command.COMBINED].add_argument(
+        "--lessons-per-line", type=int, default=argparse.SUPPRESS, help="before a day continues"
+    )
 
     job = add_job("digests", _digests, "queue a message for every advisor", window)
     job.add_argument("--report", choices=RECORDS_OF, default=Command.HOMEROOM)

@@ -18,7 +18,12 @@ def block_of(number: Column) -> Column:
     return F.floor(number / BITS_PER_BLOCK).alias("block")
 
 
-def bit_of(number: Column) -> Column:
+def bit_of(number: Column, bits: int = BITS_PER_BLOCK) -> Column:
     """The number's bit within its block."""
-    place = F.pmod(number, F.lit(BITS_PER_BLOCK)).cast("int")
+    place = F.pmod(number, F.lit(bits)).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def distinct_at_least(value: Column) -> Column:
+    """An aggregate that never exceeds the number of distinct values, nor 64."""
+    return F.bit_count(F.bit_or(bit_of(F.xxhash64(value), bits=64)))

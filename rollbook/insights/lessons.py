@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.bits import distinct_at_least
 from rollbook.functions.dates import between_dates
 from rollbook.functions.statuses import has_status, is_absent
 from rollbook.operators.graphs import connected_components, hops_from_sources
@@ -29,22 +30,27 @@ def _while_in_school(class_marks: DataFrame, homeroom_marks: DataFrame) -> DataF
     return keyed_marks(marks_join(class_marks, mornings, ["student_id", "date"], "left_semi"))
 
 
-def _without_assemblies(rows: DataFrame, class_marks: DataFrame, max_students: int) -> DataFrame:
-    """The distinct students and lessons in ``rows``, leaving out the assemblies.
+def _assemblies(class_marks: DataFrame, max_students: int) -> DataFrame:
+    """The lessons that have marks for more than ``max_students`` different students.
 
-    Plain row counts shrink well before their shuffle, and they rule out nearly every lesson.
-    Students are counted exactly only in the lessons that remain.
+    Two bounds that shrink well before their shuffle settle nearly every lesson: too few marks, or
+    provably too many students. Students are counted exactly only in the lessons between the two.
     """
     marks = class_marks.dropna(subset="period")
-    crowded = stage(marks.groupBy(LESSON).count().where(F.col("count") > max_students))
-    assemblies = (
-        marks_join(marks, crowded, LESSON, "left_semi")
-        .groupBy(LESSON)
-        .agg(F.count_distinct("student_id").alias("students"))
-        .where(F.col("students") > max_students)
+    bounds = marks.groupBy(LESSON).agg(
+        F.count("*").alias("at_most"), distinct_at_least(F.col("student_id")).alias("students")
     )
-    visits = rows.dropna(subset="period").select("student_key", *LESSON)
-    return lookup_join(visits.distinct(), stage(assemblies), LESSON, "left_anti")
+    crowded = stage(bounds.where(F.col("at_most") > max_students).drop("at_most"))
+    too_many = F.col("students") > max_students
+    doubtful = marks_join(marks, crowded.where(~too_many), LESSON, "left_semi")
+    counted = doubtful.groupBy(LESSON).agg(F.count_distinct("student_id").alias("students"))
+    return stage(crowded.unionByName(counted).where(too_many))
+
+
+def _without_assemblies(rows: DataFrame, class_marks: DataFrame, max_students: int) -> DataFrame:
+    """The distinct students and lessons in ``rows``, leaving out the assemblies."""
+    visits = rows.dropna(subset="period").select("student_key", *LESSON).distinct()
+    return lookup_join(visits, _assemblies(class_marks, max_students), LESSON, "left_anti")
 
 
 def class_skipping_hotspots(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from rollbook.operators.records import (
     usable_marks,
 )
 from rollbook.operators.sequences import expand_copies, in_sequence
-from rollbook.options import ABSENT, ALL_DATES, ReportWindow
+from rollbook.options import ABSENT, ALL_DATES, LESSONS_PER_LINE, ReportWindow
 from rollbook.session import run_together
 from rollbook.sources.folders import stage
 from rollbook.sources.schemas import DISPLAY_NAMES
@@ -229,12 +229,24 @@ def class_index(lessons: DataFrame) -> DataFrame:
     return records.withColumn("slot_no", F.col("slot_no").cast("int"))
 
 
-def class_slots(lessons: DataFrame) -> DataFrame:
+def _with_line(lessons: DataFrame, lessons_per_line: int | None) -> DataFrame:
+    """Say on which of its day's lines each lesson stands. Only crowded days need numbering."""
+    on_first_line = lessons.withColumn("line", F.lit(1))
+    if lessons_per_line is None:
+        return on_first_line
+    is_crowded = F.col("contradicting_classes") > lessons_per_line
+    line = F.ceil(F.col("slot_no") / lessons_per_line)
+    crowded = class_index(lessons.where(is_crowded)).withColumns({"line": line, "copies": F.lit(1)})
+    return on_first_line.where(~is_crowded).unionByName(crowded.drop("slot_no"))
+
+
+def class_slots(lessons: DataFrame, lessons_per_line: int | None = LESSONS_PER_LINE) -> DataFrame:
     """One row per day of :func:`contradicting_lessons`, with each class and status in ``slots``.
 
-    A day gathers no more than the distinct entries of its own line in the sheet.
+    A day with more than ``lessons_per_line`` continues on a further ``line``, so that no row grows
+    with the data. ``None`` keeps every day on one.
     """
-    entry = [*_LESSON_ORDER, "copies"]
+    lessons, entry = _with_line(lessons, lessons_per_line), [*_LESSON_ORDER, "copies"]
 
     def slot_texts(lesson: Column) -> Column:
         pair = F.array(lesson["class_name"], status_note(lesson["status"], lesson["note"]))
@@ -253,19 +265,25 @@ def day_columns(rule: Rule) -> list[Column | str]:
 
 @dataclass(frozen=True)
 class Sheet:
-    """A rule's report: the :func:`day_columns`, then ``slots`` padded to ``width`` lessons."""
+    """A rule's report: its :func:`class_slots`, each line padded to ``width`` lessons."""
 
     rule: Rule
-    lines: DataFrame
+    days: DataFrame
     width: int
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The :func:`day_columns` and then the ``slots``, in no particular order of rows."""
+        return self._padded(self.days)
+
     @property
     def headers(self) -> list[str]:
         fixed = [DISPLAY_NAMES[column] for column in self.lines.columns[:-1]]
         return fixed + self._slot_names("Class", "StatusNote")
 
     def in_order(self) -> DataFrame:
-        return self.lines.orderBy("date", "student_id")
+        """The ``lines`` by date and student."""
+        return self._padded(self.days.orderBy("date", "student_id", "line"))
 
     def wide(self) -> DataFrame:
         """The sheet with the slots as columns: ``class_1``, ``status_note_1`` and so on."""
@@ -273,17 +291,18 @@ class Sheet:
         slots = [fill_cell(F.get("slots", at), "").alias(name) for at, name in enumerate(names)]
         return self.in_order().select(*self.lines.columns[:-1], *slots)
 
+    def _padded(self, days: DataFrame) -> DataFrame:
+        unused = F.array_repeat(F.lit(""), 2 * self.width - F.size("slots"))
+        return days.select(*day_columns(self.rule), F.concat("slots", unused).alias("slots"))
+
     def _slot_names(self, *stems: str) -> list[str]:
         return [f"{stem}{slot + 1}" for slot in range(self.width) for stem in stems]
 
 
 def mismatch_layout(slotted_days: DataFrame) -> list[Sheet]:
-    """Lay out :func:`class_slots` in a sheet for each rule, as wide as its fullest day."""
-    widths = dict(slotted_days.groupBy("report").agg(F.max("contradicting_classes")).collect())
-
-    def sheet(rule: Rule) -> Sheet:
-        days, width = slotted_days.where(F.col("report") == rule.name), widths.get(rule.name, 0)
-        padded = F.concat("slots", F.array_repeat(F.lit(""), 2 * width - F.size("slots")))
-        return Sheet(rule, days.select(*day_columns(rule), padded.alias("slots")), width)
-
-    return [sheet(rule) for rule in RULES]
+    """Lay out :func:`class_slots` in a sheet for each rule, as wide as its fullest line."""
+    texts = dict(slotted_days.groupBy("report").agg(F.max(F.size("slots"))).collect())
+    return [
+        Sheet(rule, slotted_days.where(F.col("report") == rule.name), texts.get(rule.name, 0) // 2)
+        for rule in RULES
+    ]

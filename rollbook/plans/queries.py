@@ -6,6 +6,7 @@ what it published as one DataFrame.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,12 @@ from rollbook.plans.requests import run_requests
 from rollbook.sources.folders import work_folder
 from rollbook.sources.tables import load_tables
 
-STORED_WEEK = ReportOptions(as_of="2024-02-18", manual_statuses=(EXCUSED, SUSPENDED))
-IMPORTED_WEEK = ReportOptions(as_of="2024-03-01", manual_statuses=(EXCUSED, SUSPENDED))
-WEEK_WITH_CONTEXT = ReportOptions(as_of="2024-02-18", match_date=False)
+# The combined queries return a row per day, so their sheets keep each day on one line.
+STORED_WEEK = ReportOptions(
+    as_of="2024-02-18", manual_statuses=(EXCUSED, SUSPENDED), lessons_per_line=None
+)
+IMPORTED_WEEK = replace(STORED_WEEK, as_of="2024-03-01")
+WEEK_WITH_CONTEXT = replace(STORED_WEEK, match_date=False)
 SUN_THURS_MONTH = ReportOptions("2024-02-24", "monthly", "sun-thurs", absent_status="Away")
 
 

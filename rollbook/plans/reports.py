@@ -137,7 +137,7 @@ def combined_report(tables: Tables, options: ReportOptions) -> Report:
     """Two sheets of the days on which homeroom and class marks disagree."""
     window, absent = options.window, options.absent_status
     lessons = reconcile.contradicting_lessons(tables, window, absent_status=absent)
-    days = reconcile.class_slots(lessons)
+    days = reconcile.class_slots(lessons, options.lessons_per_line)
     if not options.match_date:
         days = reconcile.mismatch_homeroom_context(
             days.drop(*reconcile.HOMEROOM_CONTEXT),

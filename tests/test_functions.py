@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook import InvalidOption
 from rollbook.functions import dates, text
+from rollbook.functions.bits import distinct_at_least
 from rollbook.operators.calendar import roster_days, school_calendar
 from tests.schools import ODD_NOTES, jan
 from tests.support import frame, rows_of
@@ -84,3 +85,10 @@ def test_calendar_refuses_a_period_that_runs_backwards(spark):
 def test_roster_days_are_school_days(spark):
     days = roster_days(spark.range(2), jan(12), jan(15))
     assert sorted(rows_of(days)) == [(0, jan(12)), (0, jan(15)), (1, jan(12)), (1, jan(15))]
+
+
+def test_the_lower_bound_on_distinct_values_holds_and_fills_up(spark):
+    rows = spark.range(1, 1000).selectExpr("id", "explode(sequence(1, 2 * id)) AS n")
+    bounds = dict(rows.groupBy("id").agg(distinct_at_least(F.col("n") % F.col("id"))).collect())
+    assert all(1 <= bound <= min(values, 64) for values, bound in bounds.items())
+    assert bounds[999] == 64

@@ -45,6 +45,18 @@ def test_slots_follow_the_periods_and_repeat_copies(school):
     ]
 
 
+def test_a_crowded_day_continues_on_further_lines(school):
+    math, art = (1, 1, jan(8), 1, "Present", ""), (1, 2, jan(8), 2, "Late", "")
+    tables = school(class_marks=[*[art, math] * 2, math, (1, 1, jan(9), 5, "Remote", None)])
+    sheet = combined_report(tables, ReportOptions(jan(14), lessons_per_line=2)).sheets[0].wide()
+    assert [(row[0], *row[9:]) for row in rows_of(sheet)] == [
+        (jan(8), 5, "Math", "Present", "Math", "Present"),
+        (jan(8), 5, "Math", "Present", "Art", "Late"),
+        (jan(8), 5, "Art", "Late", "", ""),
+        (jan(9), 1, "Math", "Remote", "", ""),
+    ]
+
+
 def test_a_day_needs_exactly_one_homeroom_mark_on_a_side(school):
     def flagged(*extra_marks):
         tables = school(homeroom_marks=[SMALL_SCHOOL["homeroom_marks"][0], *extra_marks])
