@@ -36,6 +36,11 @@ def roster_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.roster_faults(load_tables(spark, data_dir))
 
 
+def enrolment_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students marked in a class without being enrolled in it, or enrolled and never marked."""
+    return roster.enrolment_mismatches(load_tables(spark, data_dir))
+
+
 def unmarked_homeroom_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school days on which a rostered student has no usable homeroom mark."""
     return registers.unmarked_homeroom_days(load_tables(spark, data_dir))

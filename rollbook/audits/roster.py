@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.records import reportable_enrolments, student_details
+from rollbook.operators.records import (
+    ENROLMENT,
+    class_mark_join,
+    enrolment_states,
+    keyed_marks,
+    recorded_marks,
+    reportable_enrolments,
+    student_details,
+)
 from rollbook.sources.tables import Tables
 
 
@@ -43,3 +51,27 @@ def roster_faults(tables: Tables) -> DataFrame:
     found = F.array(*(F.when(applies, problem) for problem, applies in problems.items()))
     faults = students.select("student_key", "student_id", F.explode(found).alias("problem"))
     return faults.dropna(subset="problem")
+
+
+def enrolment_mismatches(tables: Tables) -> DataFrame:
+    """The known students and active classes for which enrolments and registers disagree.
+
+    Reports hide the ``marks`` of a student who was ``never_enrolled`` or is ``marked_after_drop``.
+    One who is enrolled but ``never_marked`` leaves all the class's registers incomplete.
+    """
+    marked = keyed_marks(recorded_marks(tables["class_marks"])).groupBy(ENROLMENT)
+    counts = marked.agg(F.count("*").alias("marks"), F.max("date").alias("last_marked"))
+    is_live, last_marked = F.col("is_live"), F.col("last_marked")
+    problem = (
+        F.when(is_live.isNull(), "never_enrolled")
+        .when(is_live & last_marked.isNull(), "never_marked")
+        .when(~is_live & (last_marked > F.col("last_day")), "marked_after_drop")
+    )
+    mismatches = (
+        counts.join(enrolment_states(tables["memberships"]), ENROLMENT, "full")
+        .withColumn("problem", problem)
+        .dropna(subset="problem")
+        .fillna({"marks": 0})
+    )
+    named = class_mark_join(tables["students"], tables["classes"], mismatches)
+    return named.select(*ENROLMENT, "student_id", "class_name", "problem", "marks", "last_marked")

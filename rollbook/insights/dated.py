@@ -10,6 +10,7 @@ from rollbook.operators.joins import marks_join
 from rollbook.operators.records import (
     ENROLMENT,
     class_details,
+    enrolment_states,
     homeroom_mark_join,
     student_details,
     usable_marks,
@@ -38,15 +39,8 @@ def class_counts_dated_enrolment(tables: Tables, absent_status: str = ABSENT) ->
     ``hidden_marks`` are those that reports no longer show, as the enrolment has since been dropped
     or the class archived.
     """
-    enrolments = (
-        tables["memberships"]
-        .groupBy(F.col("user_id").alias("student_key"), "class_id")
-        .agg(
-            F.bool_or(F.col("deleted_at").isNull()).alias("is_live"),
-            F.max(F.to_date("deleted_at")).alias("last_day"),
-        )
-        .join(student_details(tables["students"]), "student_key", "left_semi")
-    )
+    students = student_details(tables["students"])
+    enrolments = enrolment_states(tables["memberships"]).join(students, "student_key", "left_semi")
     counts = (
         marks_join(usable_marks(tables["class_marks"]), enrolments, ENROLMENT)
         .where(F.col("is_live") | (F.col("date") <= F.col("last_day")))

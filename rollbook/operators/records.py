@@ -153,6 +153,14 @@ def live_memberships(memberships: DataFrame) -> DataFrame:
     return live.select(F.col("user_id").alias("student_key"), "class_id")
 
 
+def enrolment_states(memberships: DataFrame) -> DataFrame:
+    """Once per student and class: whether an enrolment ``is_live``, and a drop's ``last_day``."""
+    return memberships.groupBy(F.col("user_id").alias("student_key"), "class_id").agg(
+        F.bool_or(F.col("deleted_at").isNull()).alias("is_live"),
+        F.max(F.to_date("deleted_at")).alias("last_day"),
+    )
+
+
 def homeroom_roster(students: DataFrame, year_groups: DataFrame, teachers: DataFrame) -> DataFrame:
     """The students who have both a year group and an advisor, with the names of the two."""
     groups = year_groups.select(

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.dates import week_start
 from rollbook.imports.feeds import (
     MARK_KEY,
     check_mark_changes,
@@ -27,25 +28,26 @@ def _with_day_changed(changes: DataFrame) -> DataFrame:
 
 
 def _not_in_log(changes: DataFrame, log: StoredTable) -> DataFrame:
-    """The changes, once each, that the log lacks. A copy can lie only under its own day."""
+    """The changes, once each, that the log lacks. Copies share a partition."""
     if not log.exists():
         return changes.distinct()
-    logged = log.read(distinct_dates(changes, "changed_on")).select("change_id")
+    logged = log.read(distinct_dates(changes, log.partition_by)).select("change_id")
     return lookup_join(changes.distinct(), logged, ["change_id"], "left_anti")
 
 
 def _append_new(log: StoredTable, changes: DataFrame) -> None:
-    append_to_log(log, _not_in_log(_with_day_changed(changes), log))
+    append_to_log(log, _not_in_log(changes, log))
 
 
 def _with_quarantine(
     feed: DataFrame, table: StoredTable, apply_valid: Callable[[DataFrame, int], object]
 ) -> LiveTable:
     """Apply each batch's valid changes, and log the others with their verdict beside the table."""
-    quarantine = StoredTable(table.spark, f"{table.path}_quarantine", "changed_on")
+    quarantine = StoredTable(table.spark, f"{table.path}_quarantine", "week_changed")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rejected = rejected_changes(check_mark_changes(batch), feed.columns)
+        rejected = rejected.withColumn("week_changed", week_start(F.to_date("changed_at")))
         jobs = {
             "valid": partial(apply_valid, valid_mark_changes(batch), batch_id),
             "invalid": partial(_append_new, quarantine, rejected),
@@ -62,7 +64,7 @@ def change_log(feed: DataFrame, out_dir: str) -> LiveTable:
     """
     schema = _with_day_changed(valid_mark_changes(feed)).schema
     log = StoredTable(feed.sparkSession, f"{out_dir}/change_log", "changed_on", schema)
-    return _with_quarantine(feed, log, lambda changes, _: _append_new(log, changes))
+    return _with_quarantine(feed, log, lambda valid, _: _append_new(log, _with_day_changed(valid)))
 
 
 def latest_marks(feed: DataFrame, out_dir: str) -> LiveTable:
@@ -94,7 +96,7 @@ def _sliding_counts(changes: DataFrame, length: str, slide: str) -> DataFrame:
     start = F.window("changed_at", length, slide)["start"].alias("window_start")
     return (
         changes.select(start, "is_invalid", "is_backdated")
-        .groupBy(F.to_date("window_start").alias("window_date"), "window_start")
+        .groupBy("window_start")
         .agg(
             F.count("*").alias("changes"),
             F.count_if("is_invalid").alias("invalid_changes"),
@@ -110,14 +112,14 @@ def feed_activity(
     spark, traits = feed.sparkSession, _change_traits(feed)
     seen = StoredTable(spark, f"{out_dir}/feed_activity_seen", "changed_on", traits.schema)
     schema = _sliding_counts(traits, length, slide).schema
-    windows = StoredTable(spark, f"{out_dir}/feed_activity", "window_date", schema)
+    windows = StoredTable(spark, f"{out_dir}/feed_activity", schema=schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Counting comes first. After a stop in between, the replay finds the same new changes,
         # and the windows know that they have this batch already.
         with cached(_not_in_log(batch, seen)) as new:
             counts = _sliding_counts(new, length, slide)
-            add_counts(windows, counts, ["window_date", "window_start"], batch_id)
+            add_counts(windows, counts, ["window_start"], batch_id)
             append_to_log(seen, new)
 
     return LiveTable(traits, windows, apply)

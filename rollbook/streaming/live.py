@@ -91,7 +91,14 @@ def append_to_log(log: StoredTable, rows: DataFrame) -> None:
 def fold_into(
     table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
 ) -> list[str]:
-    """Combine a batch with the stored rows of its dates, exactly once; return those dates."""
+    """Combine a batch with the stored rows of its dates, exactly once; return those dates.
+
+    A table that stays small however many marks there are needs no dates, and is rewritten whole.
+    """
+    if table.partition_by is None:
+        if not table.has_batch(batch_id):
+            table.replace(combine(table.read().unionByName(rows)), batch_id=batch_id)
+        return []
     with cached(rows):
         dates = distinct_dates(rows, table.partition_by)
         if dates and not table.has_batch(batch_id):

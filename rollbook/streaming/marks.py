@@ -34,10 +34,14 @@ def _class_records(marks: DataFrame, roster: Tables) -> DataFrame:
 
 
 def _live_counts(
-    marks: DataFrame, count: Callable[[DataFrame], DataFrame], keys: Sequence[str], path: str
+    marks: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    path: str,
+    partition_by: str | None = None,
 ) -> LiveTable:
-    """Add each batch's ``count`` to a table that is partitioned by the first of the ``keys``."""
-    table = StoredTable(marks.sparkSession, path, keys[0], count(marks).schema)
+    """Add each batch's ``count`` per ``keys`` to the table at ``path``."""
+    table = StoredTable(marks.sparkSession, path, partition_by, count(marks).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         add_counts(table, count(batch), keys, batch_id)
@@ -58,7 +62,7 @@ def weekly_counts(
         records = _homeroom_records(batch, roster).withColumn("week_start", week_start("date"))
         return chosen_status_counts(records, keys, statuses)
 
-    return _live_counts(marks, count, keys, f"{out_dir}/weekly_counts")
+    return _live_counts(marks, count, keys, f"{out_dir}/weekly_counts", "week_start")
 
 
 def class_breakdown(marks: DataFrame, roster: Tables, out_dir: str) -> LiveTable:

@@ -39,7 +39,7 @@ def stream_feed_activity(
 ) -> DataFrame:
     """The mark feed's volume, invalid changes and backdated changes in sliding hours."""
     changes = read_stream(spark, data_dir, "mark_feed")
-    return feed.feed_activity(changes, _output(spark, out_dir)).catch_up().drop("window_date")
+    return feed.feed_activity(changes, _output(spark, out_dir)).catch_up()
 
 
 def stream_cumulative_counts(

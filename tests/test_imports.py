@@ -122,7 +122,7 @@ def test_a_restart_between_import_and_report_gives_the_same_report(
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(reports, "build_report", stop)
+        patch.setattr(reports, "publish_report", stop)
         import_then_class_report(spark, untidy_dir, out_dir)
     result = import_then_class_report(spark, untidy_dir, out_dir)
     assert_same_table(result, by_sql(untidy_dir, "import_then_class_report"))
