@@ -21,24 +21,25 @@ from rollbook.operators.records import (
     student_details,
 )
 from rollbook.operators.sequences import in_sequence
-from rollbook.options import ABSENT, IN_SCHOOL
+from rollbook.options import ABSENT, IN_SCHOOL, WorkWeek
 from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
 
 KEPT = "kept"
 
 
-def _own_fault() -> Column:
+def _own_fault(work_week: str) -> Column:
     """The reason to leave a mark out that needs no other table, if there is one."""
-    return F.when(~is_school_day("date"), "weekend").when(F.col("status").isNull(), "no_status")
+    on_weekend = ~is_school_day("date", work_week)
+    return F.when(on_weekend, "weekend").when(F.col("status").isNull(), "no_status")
 
 
-def _homeroom_reasons(tables: Tables, absent_status: str) -> DataFrame:
+def _homeroom_reasons(tables: Tables, absent_status: str, work_week: str) -> DataFrame:
     students = placement_checks(tables).select(
         "student_key", F.col("year_group_id").alias("own_group"), "has_year_group", "has_advisor"
     )
     reason = (
-        _own_fault()
+        _own_fault(work_week)
         .when(F.col("has_year_group").isNull(), "unknown_student")
         .when(~F.col("has_year_group"), "no_year_group")
         .when(~F.col("has_advisor"), "no_advisor")
@@ -50,13 +51,13 @@ def _homeroom_reasons(tables: Tables, absent_status: str) -> DataFrame:
     return placed.groupBy("date", reason.alias("reason")).agg(*mark_counts(absent_status))
 
 
-def _class_reasons(tables: Tables, absent_status: str) -> DataFrame:
+def _class_reasons(tables: Tables, absent_status: str, work_week: str) -> DataFrame:
     """One join settles nearly all marks. Only the rest keep their ids, to be looked into."""
     enrolled = reportable_enrolments(tables).withColumn("outcome", F.lit(KEPT))
     marks = marks_join(keyed_marks(tables["class_marks"]), enrolled, ENROLMENT, "left")
     unsettled_ids = [F.when(F.col("outcome").isNull(), F.col(key)).alias(key) for key in ENROLMENT]
     counted = (
-        marks.withColumn("outcome", F.coalesce(_own_fault(), "outcome"))
+        marks.withColumn("outcome", F.coalesce(_own_fault(work_week), "outcome"))
         .groupBy("date", "outcome", *unsettled_ids)
         .agg(*mark_counts(absent_status))
     )
@@ -82,10 +83,13 @@ def _both_sources(homeroom: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def dropped_marks(tables: Tables, absent_status: str = ABSENT) -> DataFrame:
+def dropped_marks(
+    tables: Tables, absent_status: str = ABSENT, work_week: str = WorkWeek.MON_FRI
+) -> DataFrame:
     """Per source and date, count the marks under the first reason that keeps them from reports."""
     return _both_sources(
-        _homeroom_reasons(tables, absent_status), _class_reasons(tables, absent_status)
+        _homeroom_reasons(tables, absent_status, work_week),
+        _class_reasons(tables, absent_status, work_week),
     )
 
 

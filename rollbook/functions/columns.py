@@ -1,7 +1,10 @@
-"""Columns whose names come from data."""
+"""Columns whose names, or constant values, come from data."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +12,8 @@ from pyspark.sql import functions as F
 def named(name: str) -> Column:
     """The column of exactly this name, which may hold dots, as ``A. Rivera`` does."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array. Unlike ``lit``, it takes no longer to plan for thousands of texts."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

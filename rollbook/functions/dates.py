@@ -19,7 +19,7 @@ def _days_since_a_monday(date: Column | str) -> Column:
     return F.unix_date(date) + 3
 
 
-def _days_into_week(date: Column | str, work_week: Column | str) -> Column:
+def days_into_week(date: Column | str, work_week: Column | str) -> Column:
     """0 on the day that opens the work week, which is one fixed name or a column of names."""
     if isinstance(work_week, Column):
         names = F.lit([week.value for week in WorkWeek])
@@ -32,12 +32,12 @@ def _days_into_week(date: Column | str, work_week: Column | str) -> Column:
 
 def week_start(date: Column | str, work_week: Column | str = WorkWeek.MON_FRI) -> Column:
     """The latest Monday (``mon-fri``) or Sunday (``sun-thurs``) on or before the date."""
-    return F.date_sub(date, _days_into_week(date, work_week))
+    return F.date_sub(date, days_into_week(date, work_week))
 
 
 def is_school_day(date: Column | str, work_week: Column | str = WorkWeek.MON_FRI) -> Column:
     """False on the work week's two weekend days. Holidays are not known."""
-    return _days_into_week(date, work_week) < SCHOOL_DAYS_PER_WEEK
+    return days_into_week(date, work_week) < SCHOOL_DAYS_PER_WEEK
 
 
 def window_start(
@@ -71,10 +71,10 @@ def between_dates(date: Column, start: dt.date | None, end: dt.date | None) -> C
     return inside
 
 
-def school_day_number(date: Column | str) -> Column:
-    """Number Mondays to Fridays consecutively, so that a Monday is its Friday plus one."""
-    weeks = F.floor(_days_since_a_monday(date) / 7)
-    return weeks * SCHOOL_DAYS_PER_WEEK + F.weekday(date)
+def school_day_number(date: Column | str, work_week: str = WorkWeek.MON_FRI) -> Column:
+    """Number school days consecutively, so that a week's first follows the last one before it."""
+    weeks = F.floor((_days_since_a_monday(date) - WorkWeek(work_week).first_weekday) / 7)
+    return weeks * SCHOOL_DAYS_PER_WEEK + days_into_week(date, work_week)
 
 
 def day_name(date: Column | str) -> Column:

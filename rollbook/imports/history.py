@@ -11,9 +11,10 @@ from rollbook.functions.dates import week_start
 from rollbook.functions.statuses import is_absent
 from rollbook.imports.feeds import check_student_changes, is_valid, latest_changes
 from rollbook.imports.merge import FED_TABLES, upsert, winning_rows
+from rollbook.operators.joins import union_all
 from rollbook.operators.records import homeroom_records
 from rollbook.operators.sequences import in_sequence
-from rollbook.options import ABSENT
+from rollbook.options import ABSENT, WorkWeek
 from rollbook.session import run_together
 from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
@@ -77,7 +78,9 @@ def daily_placements(students: DataFrame, student_feed: DataFrame) -> DataFrame:
     return daily.withColumn("next_day", F.lead("first_day").over(by_day))
 
 
-def import_restatement(tables: Tables, feeds: Tables, absent_status: str = ABSENT) -> DataFrame:
+def import_restatement(
+    tables: Tables, feeds: Tables, absent_status: str = ABSENT, work_week: str = WorkWeek.MON_FRI
+) -> DataFrame:
     """The students' weeks whose homeroom figures a full import would change."""
 
     def refreshed(name: str) -> DataFrame:
@@ -90,14 +93,14 @@ def import_restatement(tables: Tables, feeds: Tables, absent_status: str = ABSEN
             "homeroom_marks": lambda: refreshed("homeroom_marks"),
         },
     )
-    before = homeroom_records(tables).withColumn("after", F.lit(False))
-    both = before.unionByName(
-        homeroom_records(ChainMap(imported, tables)).withColumn("after", F.lit(True))
+    both = union_all(
+        homeroom_records(state, work_week=work_week).withColumn("after", F.lit(is_after))
+        for is_after, state in ((False, tables), (True, ChainMap(imported, tables)))
     )
     after, absent = F.col("after"), is_absent(absent_status)
     return (
         both.dropna(subset="student_id")
-        .groupBy(week_start("date").alias("week_start"), "student_id")
+        .groupBy(week_start("date", work_week).alias("week_start"), "student_id")
         .agg(
             F.count_if(~after).alias("marks_before"),
             F.count_if(after).alias("marks_after"),

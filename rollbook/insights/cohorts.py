@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import school_day_number, week_start
 from rollbook.functions.statuses import absence_rate, has_status, is_absent, mark_counts, sums
-from rollbook.options import ABSENT, LATE, SICK
+from rollbook.options import ABSENT, LATE, SICK, WorkWeek
 
 
-def weekly_grade_trend(homeroom: DataFrame, absent_status: str = ABSENT) -> DataFrame:
+def weekly_grade_trend(
+    homeroom: DataFrame, absent_status: str = ABSENT, work_week: str = WorkWeek.MON_FRI
+) -> DataFrame:
     """Each grade's absence rate per week, against that of the week just before."""
     weeks = (
         homeroom.dropna(subset="grade_num")
-        .groupBy("grade_num", week_start("date").alias("week_start"))
+        .groupBy("grade_num", week_start("date", work_week).alias("week_start"))
         .agg(*mark_counts(absent_status))
         .withColumn("absence_rate", absence_rate())
     )
@@ -55,14 +57,14 @@ def attendance_rollup(homeroom: DataFrame, absent_status: str = ABSENT) -> DataF
     return groups.select("level", *hierarchy, "students", "marks", "absent_marks", rate)
 
 
-def absence_return_curve(days: DataFrame) -> DataFrame:
+def absence_return_curve(days: DataFrame, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
     """Of the spells that have lasted so many ``absent_days``, the share that end the next day.
 
     It shows after how many days an absence stops ending by itself, and a call home is due. A spell
     that runs into an unmarked day, or into the end of the data, counts as far as it was seen.
     """
     by_date = Window.partitionBy("student_id").orderBy("date")
-    day_no = school_day_number("date")
+    day_no = school_day_number("date", work_week)
     continues = F.lag("is_absent").over(by_date) & (F.lag(day_no).over(by_date) == day_no - 1)
     seen_next_day = F.lead(day_no).over(by_date) == day_no + 1
     return (

@@ -15,12 +15,14 @@ from rollbook.operators.records import (
     student_details,
     usable_marks,
 )
-from rollbook.options import ABSENT
+from rollbook.options import ABSENT, WorkWeek
 from rollbook.sources.folders import stage
 from rollbook.sources.tables import Tables
 
 
-def homeroom_counts_dated_roster(homeroom_marks: DataFrame, placements: DataFrame) -> DataFrame:
+def homeroom_counts_dated_roster(
+    homeroom_marks: DataFrame, placements: DataFrame, work_week: str = WorkWeek.MON_FRI
+) -> DataFrame:
     """Count marks per year group, advisor and status, as the student was placed that day.
 
     ``placements`` come from :func:`rollbook.imports.history.daily_placements`.
@@ -28,12 +30,15 @@ def homeroom_counts_dated_roster(homeroom_marks: DataFrame, placements: DataFram
     date = F.col("date")
     begun = F.col("first_day").isNull() | (F.col("first_day") <= date)
     not_over = F.col("next_day").isNull() | (date < F.col("next_day"))
-    placed = homeroom_mark_join(stage(placements), usable_marks(homeroom_marks))
+    marks = usable_marks(homeroom_marks, work_week=work_week)
+    placed = homeroom_mark_join(stage(placements), marks)
     groups = placed.where(begun & not_over).groupBy("year_group_id", "advisor_id", "status")
     return groups.agg(F.count("*").alias("marks"))
 
 
-def class_counts_dated_enrolment(tables: Tables, absent_status: str = ABSENT) -> DataFrame:
+def class_counts_dated_enrolment(
+    tables: Tables, absent_status: str = ABSENT, work_week: str = WorkWeek.MON_FRI
+) -> DataFrame:
     """Count each class's marks of students enrolled on the day.
 
     ``hidden_marks`` are those that reports no longer show, as the enrolment has since been dropped
@@ -42,7 +47,7 @@ def class_counts_dated_enrolment(tables: Tables, absent_status: str = ABSENT) ->
     students = student_details(tables["students"])
     enrolments = enrolment_states(tables["memberships"]).join(students, "student_key", "left_semi")
     counts = (
-        marks_join(usable_marks(tables["class_marks"]), enrolments, ENROLMENT)
+        marks_join(usable_marks(tables["class_marks"], work_week=work_week), enrolments, ENROLMENT)
         .where(F.col("is_live") | (F.col("date") <= F.col("last_day")))
         .groupBy("class_id")
         .agg(*mark_counts(absent_status), F.count_if(~F.col("is_live")).alias("dropped"))

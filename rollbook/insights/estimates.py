@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import window_start
 from rollbook.functions.statuses import absence_rate, is_absent, mark_counts, sums
 from rollbook.functions.text import has_text
-from rollbook.options import ABSENT, Scope
+from rollbook.options import ABSENT, Scope, WorkWeek
 
 # 2**15 registers give a standard error of 0.6%, and all but exact counts up to some 3,000.
 _DISTINCT_LOG_REGISTERS = 15
@@ -22,7 +22,9 @@ _NOTE_COUNTERS = 3_000
 _MERGE_GROUPS = 256
 
 
-def absent_students(classes: DataFrame, absent_status: str = ABSENT) -> DataFrame:
+def absent_students(
+    classes: DataFrame, absent_status: str = ABSENT, work_week: str = WorkWeek.MON_FRI
+) -> DataFrame:
     """Estimate how many different students of each grade missed lessons per day, week and month.
 
     The records are read once, into daily sketches. Weeks and months are unions of those.
@@ -37,7 +39,7 @@ def absent_students(classes: DataFrame, absent_status: str = ABSENT) -> DataFram
     )
     periods = (
         daily.withColumn("scope", F.explode(F.lit([scope.value for scope in Scope])))
-        .withColumn("start_date", window_start(F.col("date"), F.col("scope")))
+        .withColumn("start_date", window_start(F.col("date"), F.col("scope"), work_week))
         .groupBy("scope", "start_date", "grade_num")
         .agg(*sums("absent_marks"), F.hll_union_agg("sketch").alias("sketch"))
     )

@@ -15,7 +15,7 @@ from rollbook.functions.statuses import is_absent
 from rollbook.functions.text import has_text
 from rollbook.operators.records import STUDENT_DAY
 from rollbook.operators.sequences import with_rank
-from rollbook.options import ABSENT
+from rollbook.options import ABSENT, WorkWeek
 
 
 def running_absence_totals(days: DataFrame) -> DataFrame:
@@ -40,8 +40,10 @@ def chronic_absence(days: DataFrame, one_in: int = 10) -> DataFrame:
     return months.where(absent * one_in >= marked).withColumn("absence_rate", absent / marked)
 
 
-def absence_streaks(days: DataFrame, min_days: int = 3) -> DataFrame:
-    """Unbroken runs of absent school days, in which Monday follows Friday.
+def absence_streaks(
+    days: DataFrame, min_days: int = 3, work_week: str = WorkWeek.MON_FRI
+) -> DataFrame:
+    """Unbroken runs of absent school days. A weekend is no break.
 
     Along a run, a day's number and its place among the student's absences rise together, so their
     difference names the run.
@@ -49,7 +51,7 @@ def absence_streaks(days: DataFrame, min_days: int = 3) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("student_id").orderBy("date"))
     return (
         days.where("is_absent")
-        .withColumn("run", school_day_number("date") - place)
+        .withColumn("run", school_day_number("date", work_week) - place)
         .groupBy("student_id", "run")
         .agg(
             F.min("date").alias("first_date"),
@@ -61,12 +63,12 @@ def absence_streaks(days: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
-def absence_spell_scores(days: DataFrame) -> DataFrame:
+def absence_spell_scores(days: DataFrame, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
     """Each absentee's Bradford factor: spells of absence squared, times absent days.
 
     It tells many short absences, which call for a talk, from one long illness of as many days.
     """
-    students = absence_streaks(days, min_days=1).groupBy("student_id")
+    students = absence_streaks(days, min_days=1, work_week=work_week).groupBy("student_id")
     totals = students.agg(
         F.count("*").alias("spells"),
         F.sum("school_days").alias("absent_days"),

@@ -13,12 +13,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.dates import SCHOOL_DAYS_PER_WEEK, days_into_week
+from rollbook.options import WorkWeek
 from rollbook.sources.folders import stage
 
-FEATURES = ("habit", "absent_1_back", "absent_2_back", "shared_absence", "monday", "friday")
+FEATURES = ("habit", "absent_1_back", "absent_2_back", "shared_absence", "opens_week", "ends_week")
 
 
-def risk_features(days: DataFrame) -> DataFrame:
+def risk_features(days: DataFrame, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
     """Add ``FEATURES`` to marked days. None of them looks at the day's own or at later marks."""
     days = stage(days).withColumn("absent", F.col("is_absent").cast("double"))
     # One row per date, whatever the number of students.
@@ -31,8 +33,8 @@ def risk_features(days: DataFrame) -> DataFrame:
         F.lag("absent", 1, 0.0).over(by_date),
         F.lag("absent", 2, 0.0).over(by_date),
         F.lag(F.col("absent") * F.col("network_share"), 1, 0.0).over(by_date),
-        (F.weekday("date") == 0).cast("double"),
-        (F.weekday("date") == 4).cast("double"),
+        (days_into_week("date", work_week) == 0).cast("double"),
+        (days_into_week("date", work_week) == SCHOOL_DAYS_PER_WEEK - 1).cast("double"),
     )
     # At two decimals, any number of days falls into a bounded number of distinct cases.
     features = [F.round(value, 2).alias(name) for name, value in zip(FEATURES, values, strict=True)]

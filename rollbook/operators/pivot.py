@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from rollbook.functions.columns import named
+from rollbook.functions.columns import named, text_array
 from rollbook.functions.text import fill_cell
 from rollbook.sources.schemas import DISPLAY_NAMES
 
@@ -124,8 +124,7 @@ def unpivot_cells(table: DataFrame, value: str, value_type: str) -> DataFrame:
     values = F.array(*(named(column.name) for column in columns)).cast(f"array<{value_type}>")
 
     def described(entry: str) -> Column:
-        texts = F.lit([column.metadata[entry] for column in columns]).cast("array<string>")
-        return F.get(texts, "_place")
+        return F.get(text_array(column.metadata[entry] for column in columns), "_place")
 
     return table.select(*keys, F.posexplode(values).alias("_place", value)).select(
         *keys,

@@ -24,7 +24,8 @@ _INTERNAL_NAMES = {shown: name for name, shown in DISPLAY_NAMES.items()}
 
 def table_cells(bundle: Bundle, name: str) -> DataFrame:
     """One row per value cell of a published table: its key columns, ``header`` and ``cell``."""
-    table = bundle.read(name).withColumnsRenamed(_INTERNAL_NAMES)
+    shown = bundle.read(name)
+    table = shown.toDF(*(_INTERNAL_NAMES.get(column, column) for column in shown.columns))
     if "summary" in table.columns:
         return table.withColumns({"header": F.lit("Summary"), "cell": F.col("summary")})
     if "marks" in table.columns:

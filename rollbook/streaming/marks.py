@@ -14,7 +14,7 @@ from rollbook.operators.breakdowns import CLASS_STATUS_BREAKDOWN
 from rollbook.operators.counts import chosen_status_counts
 from rollbook.operators.reconcile import daily_backbone, mismatch_days
 from rollbook.operators.records import STUDENT_COLUMNS, STUDENT_DAY, class_records, homeroom_records
-from rollbook.options import ABSENT, LATE, PRESENT
+from rollbook.options import ABSENT, LATE, PRESENT, WorkWeek
 from rollbook.sources.stored import StoredTable, distinct_dates
 from rollbook.sources.tables import Tables
 from rollbook.streaming.live import LiveTable, add_counts, cached, fold_into
@@ -25,12 +25,12 @@ def _without_notes(marks: DataFrame) -> DataFrame:
     return marks.withColumn("note", F.lit(None).cast("string"))
 
 
-def _homeroom_records(marks: DataFrame, roster: Tables) -> DataFrame:
-    return homeroom_records(ChainMap({"homeroom_marks": marks}, roster))
+def _homeroom_records(marks: DataFrame, roster: Tables, work_week: str) -> DataFrame:
+    return homeroom_records(ChainMap({"homeroom_marks": marks}, roster), work_week=work_week)
 
 
-def _class_records(marks: DataFrame, roster: Tables) -> DataFrame:
-    return class_records(ChainMap({"class_marks": marks}, roster))
+def _class_records(marks: DataFrame, roster: Tables, work_week: str) -> DataFrame:
+    return class_records(ChainMap({"class_marks": marks}, roster), work_week=work_week)
 
 
 def _live_counts(
@@ -54,22 +54,26 @@ def weekly_counts(
     roster: Tables,
     out_dir: str,
     statuses: Sequence[str] = (ABSENT, LATE, PRESENT),
+    work_week: str = WorkWeek.MON_FRI,
 ) -> LiveTable:
     """Keep each student's weekly homeroom counts: a column per status, and ``other_marks``."""
     keys = ["week_start", *STUDENT_COLUMNS]
 
     def count(batch: DataFrame) -> DataFrame:
-        records = _homeroom_records(batch, roster).withColumn("week_start", week_start("date"))
-        return chosen_status_counts(records, keys, statuses)
+        records = _homeroom_records(batch, roster, work_week)
+        weeks = records.withColumn("week_start", week_start("date", work_week))
+        return chosen_status_counts(weeks, keys, statuses)
 
     return _live_counts(marks, count, keys, f"{out_dir}/weekly_counts", "week_start")
 
 
-def class_breakdown(marks: DataFrame, roster: Tables, out_dir: str) -> LiveTable:
+def class_breakdown(
+    marks: DataFrame, roster: Tables, out_dir: str, work_week: str = WorkWeek.MON_FRI
+) -> LiveTable:
     """Keep the lesson marks counted by date, status and grade."""
 
     def count(batch: DataFrame) -> DataFrame:
-        return CLASS_STATUS_BREAKDOWN.inner_cells(_class_records(batch, roster))
+        return CLASS_STATUS_BREAKDOWN.inner_cells(_class_records(batch, roster, work_week))
 
     return _live_counts(marks, count, CLASS_STATUS_BREAKDOWN.columns, f"{out_dir}/class_breakdown")
 
@@ -80,6 +84,7 @@ def flagged_days(
     roster: Tables,
     out_dir: str,
     absent_status: str = ABSENT,
+    work_week: str = WorkWeek.MON_FRI,
 ) -> LiveTable:
     """Keep the list of days on which the two streams disagree, whichever side arrives first.
 
@@ -94,8 +99,8 @@ def flagged_days(
     def count(batch: DataFrame) -> DataFrame:
         mornings = batch.where("NOT in_class").select(homeroom_marks.columns)
         lessons = batch.where("in_class").select(class_marks.columns)
-        records = _homeroom_records(mornings, roster), _class_records(lessons, roster)
-        return daily_backbone(*records, absent_status)
+        homeroom = _homeroom_records(mornings, roster, work_week)
+        return daily_backbone(homeroom, _class_records(lessons, roster, work_week), absent_status)
 
     backbone = count(both)
     days = StoredTable(spark, f"{out_dir}/flagged_days_counts", "date", backbone.schema)
@@ -114,6 +119,7 @@ def absence_alerts(
     out_dir: str,
     thresholds: Sequence[int] = (3, 5, 10),
     absent_status: str = ABSENT,
+    work_week: str = WorkWeek.MON_FRI,
 ) -> LiveTable:
     """Store an alert, with the batch that raised it, when a student reaches so many absent days.
 
@@ -123,8 +129,8 @@ def absence_alerts(
     spark = marks.sparkSession
 
     def absent_days(batch: DataFrame) -> DataFrame:
-        days = _homeroom_records(batch, roster).select(STUDENT_DAY).dropna().distinct()
-        return days.withColumn("week_start", week_start("date"))
+        days = _homeroom_records(batch, roster, work_week).select(STUDENT_DAY).dropna().distinct()
+        return days.withColumn("week_start", week_start("date", work_week))
 
     def reached(days: DataFrame, batch_id: int) -> DataFrame:
         by_date = Window.partitionBy("student_id").orderBy("date")
@@ -144,18 +150,18 @@ def absence_alerts(
         with cached(absent_days(batch)) as new_days:
             fold_into(days, new_days, lambda rows: rows.distinct(), batch_id)
             theirs = days.read().join(new_days.select("student_id"), "student_id", "left_semi")
-            _store_alerts(alerts, reached(theirs, batch_id))
+            _store_alerts(alerts, reached(theirs, batch_id), work_week)
 
     return LiveTable(_without_notes(marks.where(is_absent(absent_status))), alerts, apply)
 
 
-def _store_alerts(alerts: StoredTable, found: DataFrame) -> None:
+def _store_alerts(alerts: StoredTable, found: DataFrame, work_week: str) -> None:
     """Add the alerts that are new, and move those that were stored under a later day."""
     alert = ["student_id", "threshold"]
     stored = alerts.read().select(*alert, F.col("reached_on").alias("stored_on"))
     compared = found.join(stored, alert, "left")
     with cached(compared.where(~F.col("reached_on").eqNullSafe(F.col("stored_on")))) as changed:
-        both_weeks = F.array_compact(F.array("week_start", week_start("stored_on")))
+        both_weeks = F.array_compact(F.array("week_start", week_start("stored_on", work_week)))
         if weeks := distinct_dates(changed.select(F.explode(both_weeks).alias("week")), "week"):
             known = alerts.read(weeks).unionByName(changed.drop("stored_on"))
             first = [F.min(column).alias(column) for column in known.columns if column not in alert]
