@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join, union_all
-from rollbook.sources.folders import stage
+from rollbook.sources.folders import scratch_space, stage
 
 
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
-    """For each linked node, the one with the lowest hash among itself and its neighbours."""
+    """For each linked node, the first among itself and its neighbours in this step's order."""
     a, b = F.col("a"), F.col("b")
-    hash_a, hash_b = F.xxhash64(F.lit(step), a), F.xxhash64(F.lit(step), b)
+    place_a, place_b = (F.xxhash64(F.lit(step), end) if step % 2 else end for end in (a, b))
     ends = links.select(
         F.explode(F.array(a, b)).alias("node"),
-        F.when(hash_a <= hash_b, a).otherwise(b).alias("leader"),
-        F.least(hash_a, hash_b).alias("hash"),
+        F.when(place_a <= place_b, a).otherwise(b).alias("leader"),
+        F.least(place_a, place_b).alias("place"),
     )
-    return ends.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
+    return ends.groupBy("node").agg(F.min_by("leader", "place").alias("leader"))
 
 
 def _link_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -33,20 +33,22 @@ def _link_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For each ``node`` in a table of linked pairs: its component's ``least`` node and ``size``.
 
-    Every step merges each node into a pseudo-random neighbour. That shrinks the graph by a steady
-    factor, so even a long chain takes only logarithmically many steps (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    Every other step merges each node into a pseudo-random neighbour. That shrinks the graph by a
+    steady factor, so even a long chain takes only logarithmically many steps (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). The steps between merge it into its
+    least neighbour, which finishes a clique, or a star around its least node, at once.
     """
-    links = stage(pairs.toDF("a", "b"))
-    steps = []
-    while not steps or not links.isEmpty():
-        steps.append(stage(_choose_leaders(links, len(steps))))
-        links = stage(_link_leaders(links, steps[-1]))
-    labels = steps.pop()
-    for leaders in reversed(steps):
-        followed = leaders.join(labels.toDF("leader", "last"), "leader", "left")
-        labels = followed.select("node", F.coalesce("last", "leader").alias("leader"))
-    labels = stage(labels)
+    with scratch_space(pairs.sparkSession) as keep:
+        links = stage(pairs.toDF("a", "b"))
+        steps = []
+        while not steps or not links.isEmpty():
+            steps.append(stage(_choose_leaders(links, len(steps))))
+            links = stage(_link_leaders(links, steps[-1]))
+        labels = steps.pop()
+        for leaders in reversed(steps):
+            followed = leaders.join(labels.toDF("leader", "last"), "leader", "left")
+            labels = followed.select("node", F.coalesce("last", "leader").alias("leader"))
+        labels = keep(labels)
     components = labels.groupBy("leader").agg(
         F.min("node").alias("least"), F.count("*").alias("size")
     )
@@ -57,16 +59,19 @@ def hops_from_sources(sources: DataFrame, visits: DataFrame, meeting: Sequence[s
     """Search outwards from the one column of ``sources``, through the meetings in ``visits``.
 
     Returns each node reached, its fewest ``hops``, and the least ``nearest_source`` at that
-    distance. The search goes from nodes to meetings and back, so it forms no pairs of nodes.
+    distance. The search goes from nodes to meetings and back, so it forms no pairs of nodes. The
+    visits are staged once, and after that only each new layer of nodes.
     """
     (node,) = sources.columns
     nearest = F.min("nearest_source").alias("nearest_source")
-    unreached = stage(visits)
-    layers = [stage(sources.distinct().withColumn("nearest_source", F.col(node)))]
-    while not layers[-1].isEmpty():
-        entered = unreached.join(layers[-1], node).groupBy(*meeting).agg(nearest)
-        unreached = stage(unreached.join(layers[-1], node, "left_anti"))
-        layers.append(stage(lookup_join(unreached, entered, meeting).groupBy(node).agg(nearest)))
+    with scratch_space(visits.sparkSession) as keep:
+        visits = stage(visits)
+        layers = [keep(sources.distinct().withColumn("nearest_source", F.col(node)))]
+        while not layers[-1].isEmpty():
+            entered = visits.join(layers[-1], node).groupBy(*meeting).agg(nearest)
+            met = lookup_join(visits, entered, meeting).groupBy(node).agg(nearest)
+            # Meetings go both ways, so a layer can meet no layer earlier than the one before it.
+            layers.append(keep(met.join(union_all(layers[-2:]), node, "left_anti")))
     return union_all(
         layer.select(node, F.lit(hops).alias("hops"), "nearest_source")
         for hops, layer in enumerate(layers)

@@ -6,6 +6,9 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,10 @@ _STAGING_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _checkpoint_dir_lock = threading.Lock()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 class Folder:
@@ -47,14 +53,19 @@ class Folder:
         finally:
             stream.close()
 
-    def create_record(self, name: str, record: dict[str, Any]) -> None:
-        """Write a record that appears whole or not at all. An existing one is never replaced."""
-        draft = self._hadoop_path(f"{self.path}/.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def create_file(self, name: str, content: bytes) -> str:
+        """Write a new file, and return its path."""
+        stream = self._files.create(self._hadoop_path(f"{self.path}/{name}"), False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
+        return f"{self.path}/{name}"
+
+    def create_record(self, name: str, record: dict[str, Any]) -> None:
+        """Write a record that appears whole or not at all. An existing one is never replaced."""
+        written = self.create_file(f".{uuid.uuid4().hex}.draft", json.dumps(record).encode())
+        draft = self._hadoop_path(written)
         if self.has_record(name) or not self._files.rename(draft, self._record_path(name)):
             raise FileExistsError(f"Another run has written {self.path}/{name}.json")
 
@@ -84,6 +95,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rollbook-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _staging_path(spark: SparkSession, scratch: str | None) -> str:
+    return f"{scratch}/{uuid.uuid4().hex}" if scratch else work_folder(spark, "staged")
+
+
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once, into a new table in the shared folder or at ``path``, and read that.
 
@@ -91,6 +106,24 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     the planner its true size, so that later joins choose their strategy from a measurement.
     """
     spark = rows.sparkSession
-    path = path or work_folder(spark, "staged")
+    path = path or _staging_path(spark, _scratch_folder.get())
     rows.write.options(**_STAGING_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables staged within the block when it ends, and each job's shuffle files at once.
+
+    Yields a function that stages a result outside the block's own folder, so that it stays.
+    """
+    outer, own = _scratch_folder.get(), Folder(spark, work_folder(spark, "scratch"))
+    setting = spark.conf.get(_DROP_FINISHED_SHUFFLES)
+    spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
+    token = _scratch_folder.set(own.path)
+    try:
+        yield lambda rows: stage(rows, _staging_path(spark, outer))
+    finally:
+        _scratch_folder.reset(token)
+        spark.conf.set(_DROP_FINISHED_SHUFFLES, setting)
+        own._files.delete(own._hadoop_path(own.path), True)
