@@ -27,9 +27,10 @@ def running_totals(numbers: Column) -> Column:
     """
 
     def scan(values: Column, start: Column) -> Column:
-        return F.aggregate(
-            values, F.array(start), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x))
-        )
+        def extended(sums: Column, value: Column) -> Column:
+            return F.concat(sums, F.array(F.element_at(sums, -1) + value))
+
+        return F.aggregate(values, F.array(start), extended)
 
     def in_blocks(values: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_BLOCK))
@@ -38,6 +39,6 @@ def running_totals(numbers: Column) -> Column:
     def totals(blocks: Column) -> Column:
         sums = F.transform(blocks, lambda block: total(block).cast("int"))
         starts = F.slice(scan(sums, F.lit(0)), 1, F.size(blocks))
-        return F.zip_with(blocks, starts, lambda block, start: F.slice(scan(block, start), 2, _BLOCK))
+        return F.zip_with(blocks, starts, lambda own, start: F.slice(scan(own, start), 2, _BLOCK))
 
     return F.flatten(bind(bind(numbers, in_blocks), totals))

@@ -106,8 +106,10 @@ def count_slots(
 
     def add_up(batches: Batches) -> Batches:
         parts = (row for batch in batches for row in zip(batch["start"].tolist(), batch["counts"]))
-        by_start = groupby(parts, lambda row: row[0])
-        yield from rows((at, sum(row[1].values.to_numpy() for row in same)) for at, same in by_start)
+        yield from rows(
+            (start, sum(counts.values.to_numpy() for _, counts in same))
+            for start, same in groupby(parts, lambda row: row[0])
+        )
 
     prepare_python_tasks(texts.sparkSession)
     schema = "start long, counts array<long>"

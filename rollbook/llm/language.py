@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
 _CLUSTERING_STEPS = 10
+_REJECTED_DEVIATIONS = 5
 
 
 def _ngram_counts(texts: Sequence[str]) -> Bags:
@@ -102,17 +103,16 @@ def _fit_centroids(sample: DataFrame, idf: np.ndarray, count: int) -> _Centroids
     return _Centroids(idf, tuple(languages), np.ascontiguousarray(rows.T))
 
 
-def _usual_cosines(examples: DataFrame, centroids: _Centroids) -> dict[str, np.ndarray]:
-    """By language and order of length, the mean cosine of all examples that are told rightly."""
+def _limits(examples: DataFrame, centroids: _Centroids, closeness: float) -> dict[str, np.ndarray]:
+    """By language and order of length, the cosine to exceed, from all examples told rightly."""
     scored = annotate(examples, "text", centroids.nearest, "found string, cosine double, order int")
-    means = (
-        scored.groupBy("label", "order")
-        .agg(F.avg(F.when(F.col("found") == F.col("label"), F.col("cosine"))).alias("cosine"))
-        .dropna()
-    )
+    cosine = F.when(F.col("found") == F.col("label"), F.col("cosine"))
+    far_out = F.avg(cosine) - _REJECTED_DEVIATIONS * F.stddev(cosine)
+    limits = scored.groupBy("label", "order").agg(F.least(closeness * F.avg(cosine), far_out))
     points = {language: [(0, 0.0)] for language in centroids.languages}
-    for language, order, cosine in sorted(means.collect()):
-        points[language].append((order, round(cosine, 6)))
+    for language, order, limit in sorted(limits.collect()):
+        if limit is not None:
+            points[language].append((order, max(round(limit, 6), 0)))
     orders = np.arange(_FEATURE_BITS + 2)
     return {language: np.interp(orders, *zip(*known)) for language, known in points.items()}
 
@@ -121,13 +121,13 @@ def _usual_cosines(examples: DataFrame, centroids: _Centroids) -> dict[str, np.n
 class LanguageIdentifier:
     """Fit it on labelled texts, then ``identify`` documents or ``keep_recognised`` ones.
 
-    A short text is far from every centroid, so the limit depends on length: a text is rejected if
-    its cosine is under ``closeness`` times what is usual for its language at its length.
+    A short text is far from every centroid, so the limit depends on length. A text is rejected if
+    its cosine is under ``closeness`` times the mean for its language at its length, and also five
+    standard deviations below that mean.
     """
 
     centroids: _Centroids
-    usual_cosines: dict[str, np.ndarray]
-    closeness: float
+    limits: dict[str, np.ndarray]
 
     @classmethod
     def fit(
@@ -151,13 +151,13 @@ class LanguageIdentifier:
         idf = (1 + np.log((texts.count() + 1) / (frequencies + 1))).astype(np.float32)
         sample = sample_per_label(labelled, texts_per_language)
         centroids = _fit_centroids(sample, idf, centroids_per_language)
-        return cls(centroids, _usual_cosines(labelled, centroids), closeness)
+        return cls(centroids, _limits(labelled, centroids, closeness))
 
     def _verdicts(self, texts: list[str]) -> list[tuple[str, float, bool]]:
         def is_rejected(text: str, language: str, cosine: float, order: int) -> bool:
             if not order:
                 return not any(map(str.isalpha, text))
-            return bool(cosine <= self.closeness * self.usual_cosines[language][order])
+            return bool(cosine <= self.limits[language][order])
 
         found = zip(texts, self.centroids.nearest(texts))
         return [(*nearest[:2], is_rejected(text, *nearest)) for text, nearest in found]

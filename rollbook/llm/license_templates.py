@@ -99,10 +99,12 @@ def standard_templates() -> list[Template]:
             f"under the terms of the {name} as published by the Free Software Foundation, "
             f"either version {version} of the License"
         )
-        templates += [Template(identifier, "copyleft", t) for t in (f"{name} version {version}", grant)]
+        wordings = (f"{name} version {version}", grant)
+        templates += [Template(identifier, "copyleft", text) for text in wordings]
     for short, long, terms in _CREATIVE_COMMONS:
         for version in ("3.0", "4.0"):
             wordings = (f"CC {short} {version}", f"Commons {long} {version}")
             templates += [Template(f"CC-{short}-{version}", terms, text) for text in wordings]
-    tagged = {template.license: template.terms for template in templates}
-    return templates + [Template(*pair, f"License-Identifier: {pair[0]}") for pair in tagged.items()]
+    for identifier, terms in {template.license: template.terms for template in templates}.items():
+        templates.append(Template(identifier, terms, f"License-Identifier: {identifier}"))
+    return templates

@@ -40,7 +40,7 @@ class _Wording:
     def __init__(self, template: Template, containment: float) -> None:
         words = Words.of([template.text], letters_and_digits)
         if len(words.hashes) < _SHINGLE_WORDS or template.terms not in TERMS:
-            raise ValueError(f"{template.license} needs {_SHINGLE_WORDS} words and terms of {TERMS}")
+            raise ValueError(f"{template.license} needs {_SHINGLE_WORDS} words and one of {TERMS}")
         runs, _ = words.shingles(_SHINGLE_WORDS)
         self.template, self.shingles = template, np.unique(runs)
         self.needed = math.ceil(round(containment * len(self.shingles), 9))

@@ -100,9 +100,9 @@ def _draw(units: DataFrame, mixture: Mixture) -> DataFrame:
 def _with_plan(docs: DataFrame, mixture: Mixture, plan: str, columns: Sequence[str]) -> DataFrame:
     """Add the struct ``plan``. The draw sees keys and sizes only, so texts are shuffled once."""
     doc_id, source, text = map(named, columns)
-    identity = F.to_json(F.struct(doc_id.alias("i"), source.alias("s"), F.xxhash64(text).alias("t")))
-    row_key, key = F.unhex(F.md5(identity)), unused_name(docs, "key")
-    sized = docs.select(row_key.alias("key"), source.alias("source"), word_count(text).alias("size"))
+    identity = F.struct(doc_id.alias("id"), source.alias("source"), F.xxhash64(text).alias("text"))
+    row_key, key = F.unhex(F.md5(F.to_json(identity))), unused_name(docs, "key")
+    sized = docs.select(row_key, source, word_count(text)).toDF("key", "source", "size")
     with scratch_space(docs.sparkSession) as keep:
         units = stage(sized.groupBy("key", "source", "size").agg(F.sum("size").alias("words")))
         figures = F.struct("size", "source_size", "target", "copies")

@@ -34,6 +34,8 @@ from rollbook.llm.vectors import (
 from rollbook.sources.folders import scratch_space, stage, work_folder
 
 _ROWS_AT_ONCE = 512
+# A row that agrees with the query this much as well as the k-th best does is too close to call.
+_NEAR_TIE = 0.75
 
 
 def _directed(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -95,9 +97,12 @@ def _search_shard(
     files, count = InvertedFiles(as_matrix(shard["pivots"], prefix), pivots), len(shard)
 
     def answer(query_id: int, permutation: np.ndarray, vector: np.ndarray, length: float) -> tuple:
-        ranking = np.sort(files.footrule(permutation) * count + np.arange(count)) % count
+        footrule = files.footrule(permutation)
+        ranking = np.sort(footrule * count + np.arange(count)) % count
+        agreement = prefix * (prefix + 1) - footrule[ranking]
+        contenders = np.count_nonzero(agreement >= _NEAR_TIE * agreement[: k + 1][-1])
         ranking = ranking[ids[ranking] != query_id]
-        cosines, depth = np.empty(0), max(32 * k, math.ceil(rerank_share * count))
+        cosines, depth = np.empty(0), max(32 * k, math.ceil(rerank_share * count), contenders)
         while True:
             rows = ranking[len(cosines) : depth]
             exact = (vectors[rows] * vector).sum(axis=1) / (lengths[rows] * length)
@@ -107,8 +112,8 @@ def _search_shard(
                 return np.full(len(best), query_id), ids[ranking[best]], cosines[best]
             depth *= 2
 
-    permutations = as_matrix(queries["pivots"], prefix)
-    answers = map(answer, queries["id"].to_numpy(), permutations, *_scaled(queries["vector"], width))
+    query_ids, permutations = queries["id"].to_numpy(), as_matrix(queries["pivots"], prefix)
+    answers = map(answer, query_ids, permutations, *_scaled(queries["vector"], width))
     return tuple(map(np.concatenate, zip(*answers)))
 
 
@@ -173,10 +178,10 @@ class PermutationIndex:
     ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
 
-        A shard reranks its best ``rerank_share`` by footrule. It doubles that depth until its
-        ``k`` nearest all come from the first third, so it digs deeper where the footrule is a poor
-        guide. Ties go to the smaller id. A query never finds its own id, and gets all candidates
-        if there are fewer than ``k``. An empty index or query table gives no rows.
+        A shard reranks its best ``rerank_share`` by footrule, and all that nearly tie with the
+        ``k``-th, as a crowd of near copies does. It doubles that depth until its ``k`` nearest all
+        come from the first third. Ties go to the smaller id. A query never finds its own id, and
+        gets all candidates if there are fewer than ``k``. An empty side gives no rows.
         """
         if k < 1:
             raise ValueError("k must be positive")

@@ -19,6 +19,7 @@ from rollbook.llm.tokens import Bags, Words, all_but_space, bounds_of, odd_multi
 from rollbook.llm.training import sample_per_label, usable_examples
 
 _FEATURE_BITS = 16
+_FEATURES = 1 << _FEATURE_BITS
 
 
 def _shape(character: str) -> int:
@@ -80,7 +81,7 @@ class QualityModel:
         )
         table = sample.selectExpr("label", "xxhash64(text) AS draw", "keys", "shares").toArrow()
         if not len(table):
-            return cls(np.empty(0), np.zeros(1 << _FEATURE_BITS), np.empty(0))
+            return cls(np.empty(0), np.zeros(_FEATURES), np.empty(0))
         table = table.sort_by([("label", "ascending"), ("draw", "ascending")])
         grades, levels, drawn = np.unique(table["label"], return_inverse=True, return_counts=True)
         totals = np.array([count for _, count in sorted(rated.groupBy("label").count().collect())])
@@ -89,7 +90,7 @@ class QualityModel:
             bounds_of(pc.list_value_length(table["keys"]).to_numpy()),
         )
         counts = (totals / drawn)[levels]
-        return cls(grades, *fit_cumulative_link(features, levels, counts, 1 << _FEATURE_BITS, ridge))
+        return cls(grades, *fit_cumulative_link(features, levels, counts, _FEATURES, ridge))
 
     def score(
         self,

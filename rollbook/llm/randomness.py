@@ -101,7 +101,7 @@ def battery(token: Column) -> Column:
 
 
 def ordinary_p_value(tests: Column, length: Column) -> Column:
-    """The chance that an ordinary token this long does as well; 1 if it failed or was not tested."""
+    """The chance that an ordinary token this long does as well; 1 if it failed or had no test."""
     deviates = [tests.uniformity, tests.runs, tests.serial]
     z = sum(deviates) / math.sqrt(len(deviates)) - _ORDINARY_DRIFT * F.sqrt(length)
     # Page's logistic form of the normal distribution function (1977).

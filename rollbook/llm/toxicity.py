@@ -6,7 +6,7 @@
    finding all maximal scoring subsequences", 1999), so a long text does not dilute a passage.
 3. The best segment of a clean text follows an extreme-value law (Karlin and Altschul, 1990).
    Fitted to the clean examples, it gives each segment a p-value that allows for the text's length.
-4. A document's p-values are combined, and a logistic curve turns that evidence into a chance.
+4. A document's p-values are combined, and an isotonic curve turns that evidence into a chance.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import Batches, annotate, prepare_python_tasks, text_slices
-from rollbook.llm.ordinal import fit_cumulative_link, sigmoid
 from rollbook.llm.tokens import Bags, Words, letters_and_digits, places_in
 from rollbook.llm.training import usable_examples
 from rollbook.sources.folders import scratch_space, stage
@@ -33,15 +32,15 @@ _WORD_COST = 0.05
 _FLAT_PRIOR, _POOLED_PRIOR = 1.0, 0.001
 # The likelihood-ratio statistic from which a word counts as telling: about 4.2 deviations.
 _TELLING = 18.0
-_CURVE_RIDGE = 1e-4
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, int]]:
-    """The first index, last index and sum of every maximal scoring segment, in linear time."""
-    totals, positive = np.cumsum(scores), np.flatnonzero(scores > 0)
+    """The first index, last index and sum of every maximal segment of integers, in linear time."""
+    positive = np.flatnonzero(scores > 0)
+    rises = np.column_stack([positive, np.cumsum(scores)[positive], scores[positive]])
     # Each entry: first and last index, the totals before and after, the last entry starting lower.
     found: list[tuple[int, int, int, int, int]] = []
-    for last, after, score in zip(*(x.tolist() for x in (positive, totals[positive], scores[positive]))):
+    for last, after, score in rises.tolist():
         first, before, lower = last, after - score, len(found) - 1
         while True:
             while lower >= 0 and found[lower][2] >= before:
@@ -66,7 +65,7 @@ class _Lexicon:
 
     def scores(self, less_toxic: int = 0, less_clean: int = 0) -> np.ndarray:
         """Each word's score with so many texts left out, and last the score of any other word."""
-        toxic, clean = np.maximum(self.toxic - less_toxic, 0), np.maximum(self.clean - less_clean, 0)
+        toxic, clean = (self.toxic - less_toxic).clip(0), (self.clean - less_clean).clip(0)
         both = np.maximum(toxic + clean, 1)
         prior = _FLAT_PRIOR + _POOLED_PRIOR * both
         log_odds = np.log((toxic / self.share + prior) / (clean / (1 - self.share) + prior))
@@ -146,45 +145,57 @@ def _unseen_peaks(examples: DataFrame, lexicon: _Lexicon) -> DataFrame:
 
 @dataclass(frozen=True)
 class ExtremeValueLaw:
-    """Clean text has ``rate * exp(-decay * s)`` segments per word that score ``s`` or more."""
+    """Clean text has ``exp(log_rate - decay * s)`` segments per word that score ``s`` or more."""
 
-    rate: float
+    log_rate: float
     decay: float
 
     @classmethod
     def fit(cls, clean: DataFrame) -> ExtremeValueLaw:
-        """Maximum likelihood from the texts' ``words`` and ``peaks``, and one more peak of 1."""
-        height = F.aggregate("peaks", F.lit(0.0), lambda total, peak: total + peak)
-        totals = clean.agg(F.sum("words"), F.sum(F.size("peaks")), F.sum(height)).first()
-        words, peaks, heights = (round(total or 0, 3) + 1 for total in totals)
-        return cls(peaks / words, peaks / heights)
+        """Match the median and upper quartile of all the texts' ``peaks``.
+
+        Unlike moments, these are not carried off by a few toxic texts that are labelled clean. The
+        decay is 1 at most, which is what theory gives for log-odds of independent words.
+        """
+        heights = clean.select(F.explode("peaks").alias("peak"))
+        quantiles = F.percentile(F.round("peak", 1), [0.5, 0.75])
+        peaks, found = heights.agg(F.count("*"), quantiles).first()
+        (median, upper), (words,) = found or (0, 0), clean.agg(F.sum("words")).first()
+        decay = np.log(2) / max(upper - median, np.log(2))
+        return cls(np.log((peaks / 2 + 1) / ((words or 0) + 1)) + decay * median, decay)
 
     def log_p_values(self, words: int, peaks: Sequence[float]) -> np.ndarray:
         """For each peak, the log of the chance that a clean text as long has one as high."""
-        log_expected = np.log(self.rate * max(words, 1)) - self.decay * np.array(peaks)
+        log_expected = self.log_rate + np.log(max(words, 1)) - self.decay * np.array(peaks)
         # Far out in the tail the chance is the expected number, whose log does not underflow.
-        near = np.maximum(log_expected, -30)
-        return np.log(-np.expm1(-np.exp(near))) + (log_expected - near)
+        chance = -np.expm1(-np.exp(log_expected.clip(-30, 30)))
+        return np.minimum(np.log(chance), log_expected)
 
     def evidence(self, words: int, peaks: Sequence[float]) -> float:
         """Fisher's sum over all the peaks, on a log scale. It is 0 for a text without any."""
         return float(np.log1p(-self.log_p_values(words, peaks).sum())) if peaks else 0.0
 
 
-def _fit_curve(peaks: DataFrame, law: ExtremeValueLaw) -> tuple[float, float]:
-    """The slope and threshold of the logistic curve, from a histogram of all examples' evidence."""
+def _fit_curve(peaks: DataFrame, law: ExtremeValueLaw) -> tuple[np.ndarray, np.ndarray]:
+    """Points of evidence and of rising chance, by pooling a histogram of all the examples."""
 
     def evidence(words, found):
         return pa.array(map(law.evidence, words.to_pylist(), found.to_pylist()), pa.float64())
 
     rounded = F.round(F.arrow_udf(evidence, "double")("words", "peaks"), 2).alias("evidence")
-    bins = sorted(peaks.select(rounded, "toxic").groupBy("evidence", "toxic").count().collect())
-    if len({row.toxic for row in bins}) < 2:
-        return 0.0, np.inf
-    values, toxic, counts = map(np.array, zip(*bins))
-    features = Bags(np.zeros(len(bins), np.intp), values, np.arange(len(bins) + 1))
-    slope, threshold = fit_cumulative_link(features, toxic.astype(int), counts, 1, _CURVE_RIDGE)
-    return slope.item(), threshold.item()
+    bins = sorted(peaks.groupBy(rounded).agg(F.count_if("toxic"), F.count("*")).collect())
+    if not 0 < sum(toxic for _, toxic, _ in bins) < sum(texts for _, _, texts in bins):
+        return np.zeros(1), np.zeros(1)
+    pools: list[tuple[float, float, int, int]] = []
+    for high, toxic, texts in bins:
+        low = high
+        while pools and pools[-1][2] * texts >= toxic * pools[-1][3]:
+            low, _, toxic_before, texts_before = pools.pop()
+            toxic, texts = toxic + toxic_before, texts + texts_before
+        pools.append((low, high, toxic, texts))
+    table = np.array(pools)
+    chances = np.maximum.accumulate((table[:, 2] + 0.5) / (table[:, 3] + 1))
+    return table[:, :2].ravel(), chances.repeat(2)
 
 
 @dataclass(frozen=True)
@@ -193,8 +204,7 @@ class ToxicityModel:
 
     lexicon: _Lexicon
     law: ExtremeValueLaw
-    slope: float
-    threshold: float
+    curve: tuple[np.ndarray, np.ndarray]
 
     @classmethod
     def fit(
@@ -216,7 +226,7 @@ class ToxicityModel:
             lexicon = _fit_lexicon(stage(_word_counts(texts)), max_words)
             peaks = stage(_unseen_peaks(texts, lexicon))
             law = ExtremeValueLaw.fit(peaks.where(~F.col("toxic")))
-            return cls(lexicon, law, *_fit_curve(peaks, law))
+            return cls(lexicon, law, _fit_curve(peaks, law))
 
     def score(
         self, docs: DataFrame, significance: float = 0.01, text_column: str = "text"
@@ -241,7 +251,7 @@ class ToxicityModel:
                     for (first, last, peak), p_value in zip(segments, p_values)
                     if p_value <= significance
                 ]
-                chance = sigmoid(self.slope * self.law.evidence(size, peaks) - self.threshold)
+                chance = np.interp(self.law.evidence(size, peaks), *self.curve)
                 results.append((float(chance), passages))
             return results
 

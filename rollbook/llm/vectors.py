@@ -8,8 +8,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rollbook.functions.columns import named
 from rollbook.llm.batches import prepare_python_tasks
@@ -74,21 +76,22 @@ def search_in_tiles(
     (_, query_values), (rows, values) = _size(queries), _size(candidates)
     query_blocks = max(1, math.ceil(query_values / block_values))
     for_all_tasks = min(tasks // query_blocks, rows // _LEAST_BLOCK_ROWS)
-    blocks = {"row": query_blocks, "column": max(1, math.ceil(values / block_values), for_all_tasks)}
+    candidate_blocks = max(1, math.ceil(values / block_values), for_all_tasks)
+    blocks = {"row": query_blocks, "column": candidate_blocks}
 
-    def tiled(vectors: DataFrame, own: str, other: str):
-        dealt = vectors.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int"))
-        repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        renamed = repeated.select(*(F.col(name).alias(name) for name in repeated.columns))
-        return renamed.repartition(tasks, *blocks).groupBy(*blocks)
+    def tiled(vectors: DataFrame, own: str, other: str) -> GroupedData:
+        block = F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int")
+        all_others = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        repeated = vectors.withColumn(own, block).withColumn(other, all_others)
+        return repeated.repartition(tasks, *blocks).groupBy(*blocks)
 
     def search_tile(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        found = [np.empty(0, np.int64)] * 2 + [np.empty(0, score_type.replace("long", "int64"))]
-        if len(asking) and len(stored):
-            found = search(asking, stored.sort_by("id"))
-        return pa.table(list(found), ["query_id", "vec_id", "score"])
+        found = search(asking, stored.sort_by("id")) if len(asking) and len(stored) else [[]] * 3
+        return pa.table(list(found), schema=arrow_schema)
 
+    schema = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
+    arrow_schema = to_arrow_schema(schema)
     tiles = tiled(queries, "row", "column").cogroup(tiled(candidates, "column", "row"))
-    pairs = tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
+    pairs = tiles.applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
