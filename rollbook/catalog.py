@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("plans", "operators", "imports", "audits", "insights", "models", "streaming")
+_PACKAGES = ("plans", "mail", "operators", "imports", "audits", "insights", "models", "streaming")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

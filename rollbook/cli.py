@@ -17,17 +17,20 @@ from rollbook.imports.archive import archive_tables
 from rollbook.imports.extract import extract_window
 from rollbook.imports.merge import import_changes
 from rollbook.imports.store import SchoolStore
+from rollbook.mail import digests, messages
+from rollbook.mail.followups import mismatch_followups
+from rollbook.mail.notices import Notice, queue_notice
 from rollbook.operators.records import RECORDS_OF
 from rollbook.options import ABSENT, Command, ReportOptions, Scope, WorkWeek, parse_date
-from rollbook.plans import digests
 from rollbook.plans.backfill import backfill_weekly_counts
 from rollbook.plans.cells import bundle_differences
-from rollbook.plans.notices import Notice, queue_notice
+from rollbook.plans.nightly import run_night
 from rollbook.plans.reports import import_for_report, publish_report
 from rollbook.plans.requests import run_requests
 from rollbook.session import session_builder
 from rollbook.sources.bundles import open_bundle, window_folder
 from rollbook.sources.database import SchoolDatabase
+from rollbook.sources.folders import scratch_space
 from rollbook.sources.stored import StoredTable
 from rollbook.sources.tables import Tables, load_tables
 
@@ -70,14 +73,33 @@ def _differences(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("%d cells differ; they are listed in %s", changed.read().count(), changed.path)
 
 
+def _wording(args: argparse.Namespace) -> tuple[str | None, str | None]:
+    return args.subject, args.template.read_text(encoding="utf-8") if args.template else None
+
+
 def _digests(spark: SparkSession, args: argparse.Namespace) -> None:
     tables, options = _store(spark, args).tables(), _options(args)
-    template = args.template.read_text(encoding="utf-8") if args.template else digests.TEMPLATE
-    messages = digests.advisor_digests(
-        tables, options, args.subject, template, args.page_rows, args.report
-    )
-    queued = digests.queue_digests(messages, options.window, args.out)
-    log.info("The outbox holds %d messages for this window", queued.count())
+    drafts = digests.advisor_digests(tables, options, *_wording(args), args.page_rows, args.report)
+    queued = digests.queue_digests(drafts, options, args.out)
+    log.info("The outbox holds %d messages for this period", queued.count())
+
+
+def _mail(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables, options = _store(spark, args).tables(), _options(args)
+    queued = messages.queue_messages(args.report, tables, options, args.out, *_wording(args))
+    log.info("The outbox holds %d messages for this window", queued.messages.count())
+
+
+def _followups(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables, options = _store(spark, args).tables(), _options(args)
+    table = StoredTable(spark, window_folder(f"{args.out}/followups", *options.window[:2]))
+    table.replace(mismatch_followups(tables, options.window, options.absent_status))
+    log.info("%d follow-ups are listed in %s", table.read().count(), table.path)
+
+
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = _store(spark, args)
+    log.info("Published to %s", run_night(store, store.source, _options(args), args.out).folder)
 
 
 def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,15 +203,14 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="show a day beside all the student's like homeroom entries of the window",
     )
-    reports[Command.COMBINED].add_argument(
-        "--lessons-per-line", type=int, default=argparse.SUPPRESS, help="before a day continues"
-    )
 
-    job = add_job("digests", _digests, "queue a message for every advisor", window)
-    job.add_argument("--report", choices=RECORDS_OF, default=Command.HOMEROOM)
-    job.add_argument("--subject")
-    job.add_argument("--template", type=Path, help="an HTML file with a ${table} field")
-    job.add_argument("--page-rows", type=int, default=digests.PAGE_ROWS, help="students per page")
+    wording = argparse.ArgumentParser(add_help=False, parents=[window])
+    wording.add_argument("--report", choices=RECORDS_OF, default=Command.HOMEROOM)
+    wording.add_argument("--subject")
+    wording.add_argument("--template", type=Path, help="an HTML file with a ${table} field")
+    add_job("mail", _mail, "queue every teacher's own report", wording, needs_source=True)
+    job = add_job("digests", _digests, "queue the counts for every advisor", wording)
+    job.add_argument("--page-rows", type=int, help="cut messages into pages of so many students")
 
     job = add_job("differences", _differences, "compare a window's last two runs", window)
     job.add_argument("report", choices=RECORDS_OF)
@@ -206,6 +227,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=all_queries(), metavar="name")
     job.epilog, job.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
 
+    add_job("nightly", _nightly, "import what is new, publish counts", window, needs_source=True)
+    add_job("followups", _followups, "list who must check disagreements", window, needs_source=True)
     add_job("requests", _requests, "run the reports that staff asked for", needs_source=True)
     add_job("backfill", _backfill, "publish the counts of every missing week", _school_arguments())
     add_job("load", _load, "copy the seven school tables into the store", needs_source=True)
@@ -218,4 +241,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    args.run(session_builder(f"rollbook {args.job}").getOrCreate(), args)
+    spark = session_builder(f"rollbook {args.job}").getOrCreate()
+    with scratch_space(spark):
+        args.run(spark, args)

@@ -42,6 +42,11 @@ def csv_quoted(value: Column) -> Column:
     return enclose('"', F.replace(value.cast("string"), F.lit('"'), F.lit('""')), '"')
 
 
+def csv_field(text: Column) -> Column:
+    """A CSV field that is quoted only if it must be. Null is an empty field."""
+    return F.when(text.rlike(r'[",\r\n]'), csv_quoted(text)).otherwise(F.coalesce(text, F.lit("")))
+
+
 def fill_cell(cell: Column, missing: str | int, empty: str | None = None) -> Column:
     """Show ``missing`` for a null cell and, if given, ``empty`` for one of empty text."""
     filled = F.coalesce(cell, F.lit(missing))

@@ -1,7 +1,8 @@
 """Merge the change feeds into the store.
 
 An import can be repeated, or restarted after a stop, and gives the same tables. A row remembers
-the change that set it, so an older change that comes with a later import overwrites nothing.
+the change that set it, so an older change that comes with a later import overwrites nothing. Rows
+that have reached the source since the last import are taken in by the next.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from rollbook.imports.feeds import (
     rejected_changes,
 )
 from rollbook.imports.store import SchoolStore
-from rollbook.operators.joins import lookup_join, marks_join
+from rollbook.operators.joins import lookup_join, marks_join, union_all
 from rollbook.session import run_together
 from rollbook.sources.folders import stage
 from rollbook.sources.schemas import declared_schema
@@ -75,19 +76,13 @@ def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(winners, allowMissingColumns=True)
 
 
-def with_origin(
-    after: DataFrame, before: DataFrame, winners: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Say of each row ``after`` an :func:`upsert` whether it was kept, updated or inserted."""
-    held = join_on_key(before.select(*keys), winners.select(*keys, "change_id"), keys)
-    # A winner is counted once on its own, and again for each row that it replaced.
-    counted = winners.select("change_id").union(held.select("change_id"))
-    origin = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("origin")
-    origins = counted.groupBy("change_id").agg(origin)
+def with_origin(after: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Say of each row ``after`` an import whether it was kept, updated or inserted."""
+    updates = replaced.select("change_id", F.lit("updated").alias("origin")).distinct()
     never_changed = F.col("change_id").isNull()
-    changed = lookup_join(after.where(~never_changed), origins, ["change_id"], "left")
-    rows = changed.unionByName(after.where(never_changed), allowMissingColumns=True)
-    return rows.fillna({"origin": "kept"}).drop(*CHANGE_ORDER)
+    changed = lookup_join(after.where(~never_changed), updates, ["change_id"], "left")
+    kept = after.where(never_changed).withColumn("origin", F.lit("kept"))
+    return changed.fillna({"origin": "inserted"}).unionByName(kept).drop(*CHANGE_ORDER)
 
 
 def set_aside(quarantine: StoredTable, rejected: DataFrame) -> None:
@@ -104,21 +99,42 @@ def _quarantine_feed(store: SchoolStore, feeds: Tables, feed: str) -> None:
     set_aside(store.quarantine(feed), rejected)
 
 
+def _stored_window(
+    store: SchoolStore, name: str, winners: DataFrame, start: dt.date | None, end: dt.date | None
+) -> tuple[list[DataFrame], list[str] | None]:
+    """The rows to merge the winners into, and the stored dates that the result is to replace."""
+    table, source = store.table(name), store.source
+    own = table.dates() if source is None else table.original_dates()
+    if table.partition_by is None:
+        return [table.read() if own or source is None else source[name]], None
+    date, first, last = F.col("date"), str(start or dt.date.min), str(end or dt.date.max)
+    rows, dates = [], []
+    if own or source is None:
+        dates = distinct_dates(winners.where(on_dates(date, own)), "date")
+        rows.append(table.read(dates))
+    if source is not None:
+        dates += [held for held in table.dates() if held not in own and first <= held <= last]
+        rows.append(source[name].where(between_dates(date, start, end) & ~on_dates(date, own)))
+    return rows, dates
+
+
 def _merge_table(
     store: SchoolStore, feeds: Tables, name: str, start: dt.date | None, end: dt.date | None
 ) -> DataFrame:
+    table, keys, columns = store.table(name), FED_TABLES[name].keys, declared_schema(name).names
     winners = stage(winning_rows(feeds, name, start, end))
-    table, rows, touched = store.table(name), store.read_with_provenance(name), None
-    if table.partition_by is not None:
-        touched, date = distinct_dates(winners, "date"), F.col("date")
-        only_in_source = between_dates(date, start, end) & ~on_dates(date, table.dates())
-        rows = rows.where(on_dates(date, touched) | only_in_source)
-    keys, newest = FED_TABLES[name].keys, winners
-    if "change_id" in rows.columns:
-        imported_before = rows.where(F.col("change_id").isNotNull())
-        newest = stage(latest_changes(winners.unionByName(imported_before), keys))
-    table.replace(upsert(rows, newest, keys), touched)
-    return winners
+    parts, dates = _stored_window(store, name, winners, start, end)
+    if table.exists() and "change_id" in (held := table.read(dates)).columns:
+        # A change that is delivered again loses to the row that it has set.
+        earlier = held.where(F.col("change_id").isNotNull()).selectExpr("true AS is_held", "*")
+        both = earlier.unionByName(winners.withColumn("is_held", F.lit(False)))
+        winners = stage(latest_changes(both, keys).drop("is_held"))
+    stored = union_all(part.select(columns) for part in parts)
+    # One join tells which rows stay and which winner replaces each of the others.
+    judged = join_on_key(stored, winners.select(*keys, "change_id"), keys, "left")
+    is_replaced = F.col("change_id").isNotNull() & F.col("changed_at").isNull()
+    rows = winners.unionByName(judged, allowMissingColumns=True).select(*columns, *CHANGE_ORDER)
+    return table.rewrite(rows, dates, unless=is_replaced).drop("changed_at")
 
 
 def import_changes(
@@ -128,10 +144,10 @@ def import_changes(
     start: dt.date | None = None,
     end: dt.date | None = None,
 ) -> dict[str, DataFrame]:
-    """Merge the feeds into the named tables, and return each table's :func:`winning_rows`.
+    """Merge the feeds into the named tables. Returns the rows replaced, by whose ``change_id``.
 
-    Only marks dated from ``start`` to ``end`` are imported, whenever they were changed, and a
-    stored date without a change is not rewritten. Invalid changes go to the feed's quarantine.
+    Only marks dated from ``start`` to ``end`` are imported, whenever they were changed. A loaded or
+    extracted date without a change is not rewritten. Invalid changes go to the feed's quarantine.
     """
     jobs = {name: partial(_merge_table, store, feeds, name, start, end) for name in names}
     for feed in {FED_TABLES[name].feed for name in names}:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.imports import feeds, history
-from rollbook.imports.merge import FED_TABLES, import_changes, set_aside, with_origin
+from rollbook.imports.merge import import_changes, set_aside, with_origin
 from rollbook.imports.store import SchoolStore
 from rollbook.session import run_together
 from rollbook.sources.folders import stage, work_folder
@@ -49,9 +49,8 @@ def mark_feed_validation(
 def _upserted(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
     source = load_tables(spark, data_dir)
     store = _store(spark, out_dir, source)
-    before = store.read(name)
-    winners = import_changes(store, source, [name])[name]
-    return with_origin(store.table(name).read(), before, winners, FED_TABLES[name].keys)
+    replaced = import_changes(store, source, [name])[name]
+    return with_origin(store.table(name).read(), replaced)
 
 
 def homeroom_marks_upsert(

@@ -22,7 +22,8 @@ class SchoolStore:
     """The tables under ``path``.
 
     A store opened over a ``source`` need not be loaded first. It holds what imports have
-    rewritten, and reads all other tables and dates from the source where they lie.
+    rewritten, and reads all other tables and dates from the source where they lie. Each import
+    reads its window from the source afresh. Only what was loaded or extracted is the store's own.
     """
 
     spark: SparkSession

@@ -14,7 +14,6 @@ from rollbook.functions.dates import school_day_number
 from rollbook.functions.statuses import is_absent
 from rollbook.functions.text import has_text
 from rollbook.operators.records import STUDENT_DAY
-from rollbook.operators.sequences import with_rank
 from rollbook.options import ABSENT, WorkWeek
 
 
@@ -108,9 +107,9 @@ def top_absentees(homeroom: DataFrame, places: int = 10, absent_status: str = AB
         .groupBy("year_group", "student_id")
         .agg(F.count_distinct("date").alias("absent_days"))
     )
-    ranked = with_rank(students, "absence_rank", ["absent_days"], ["year_group"], F.desc)
-    top = ranked.where(F.col("absence_rank") <= places)
-    return top.withColumn("absence_rank", F.col("absence_rank").cast("int"))
+    # Spark applies a filter on a rank in every task, so only each task's top rows are shuffled.
+    rank = F.rank().over(Window.partitionBy("year_group").orderBy(F.desc("absent_days")))
+    return students.withColumn("absence_rank", rank).where(F.col("absence_rank") <= places)
 
 
 def partial_day_patterns(classes: DataFrame, absent_status: str = ABSENT) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import sums
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.pivot import TOTAL, flat_header, pivot_headers, unpivot_cells
+from rollbook.operators.pivot import TOTAL, dense_cells, flat_header, pivot_headers
 from rollbook.operators.sequences import in_sequence
 from rollbook.session import run_together
 from rollbook.sources.folders import stage
@@ -43,29 +43,40 @@ class Breakdown:
     def _column_order(self) -> list[str]:
         return ["grade_num", *self.show]
 
-    def inner_cells(self, records: DataFrame) -> DataFrame:
+    def inner_cells(self, records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """The cells above zero, without margins. Records that lack a key or a number drop out."""
         complete = records.dropna(subset=["student_id", *self.columns])
-        return complete.groupBy(*self.columns).agg(F.count("*").alias("marks"))
+        return complete.groupBy(*within, *self.columns).agg(F.count("*").alias("marks"))
 
-    def cells(self, records: DataFrame) -> DataFrame:
-        """The cells above zero, with margins but no other subtotals."""
-        sets = [self.columns, list(self.rows), list(self.levels), []]
-        return self.inner_cells(records).groupingSets(sets, *self.columns).agg(*sums("marks"))
+    def cells(self, records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """The cells above zero with their margins, of one table or of one per group ``within``."""
+        sets = [[*within, *keys] for keys in (self.columns, self.rows, self.levels, ())]
+        return self.inner_cells(records, within).groupingSets(sets, *sets[0]).agg(*sums("marks"))
 
     def long_table(self, records: DataFrame) -> DataFrame:
         """The table to publish when its columns would be many: a row per cell above zero."""
         cells = self.cells(records).withColumn("header", flat_header(self.show))
         ordered = order_summary_rows(cells, [*self.rows, *self._column_order])
-        return self._label_total_row(ordered).select(*self.columns, "header", "marks")
+        return self.label_total_row(ordered).select(*self.columns, "header", "marks")
 
     def wide_table(self, records: DataFrame) -> DataFrame:
         """The table to publish when its columns are few, with ``Total`` last in both directions."""
-        return self._label_total_row(order_summary_rows(self._spread(records), self.rows))
+        table = pivot_headers(stage(self.cells(records)), self.rows, self._column_order, self.show)
+        return self.label_total_row(order_summary_rows(table, self.rows))
 
     def numbered_cells(self, records: DataFrame) -> DataFrame:
         """The cells above zero with their ``row_no`` and ``column_no``, however many."""
         cells = stage(self.cells(records))
+        for axis, numbers in zip((self.rows, self.levels), self._numbered_axes(cells)):
+            cells = lookup_join(cells, numbers, axis, nullable=axis)
+        return self._described(cells)
+
+    def all_numbered_cells(self, records: DataFrame) -> DataFrame:
+        """Like :meth:`numbered_cells`, with the zeros too."""
+        cells = stage(self.cells(records))
+        return self._described(dense_cells(*self._numbered_axes(cells), cells, self.columns))
+
+    def _numbered_axes(self, cells: DataFrame) -> list[DataFrame]:
         # The total column has one cell for each row, and the total row one for each column.
         axes = {"row_no": (self.rows, self.levels), "column_no": (self._column_order, self.rows)}
 
@@ -74,25 +85,15 @@ class Breakdown:
             margin = cells.where(F.col(other[0]).isNull()).select(*axis)
             return in_sequence(margin, axis).row_number(name).rows()
 
-        numbers = run_together(cells.sparkSession, {name: partial(number, name) for name in axes})
-        numbered = cells.withColumn("header", flat_header(self.show))
-        for name, (axis, _) in axes.items():
-            numbered = lookup_join(numbered, numbers[name], axis, nullable=axis)
-        return numbered.select(*axes, *self.columns, "header", "marks")
-
-    def all_numbered_cells(self, records: DataFrame) -> DataFrame:
-        """Every cell of :meth:`wide_table`, zeros included, with ``row_no`` and ``column_no``."""
-        table = in_sequence(self._spread(records), self.rows).row_number("row_no").rows()
-        levels = F.from_json("column_key", records.select(*self.levels).schema)
-        cells = unpivot_cells(table, "marks", "bigint").withColumns(
-            {"levels": levels, "column_no": F.col("column_no").cast("long")}
-        )
-        return cells.select("row_no", "column_no", *self.rows, "levels.*", "header", "marks")
+        jobs = {name: partial(number, name) for name in axes}
+        return list(run_together(cells.sparkSession, jobs).values())
 
-    def _spread(self, records: DataFrame) -> DataFrame:
-        return pivot_headers(stage(self.cells(records)), self.rows, self._column_order, self.show)
+    def _described(self, cells: DataFrame) -> DataFrame:
+        header = flat_header(self.show).alias("header")
+        return cells.select("row_no", "column_no", *self.columns, header, "marks")
 
-    def _label_total_row(self, table: DataFrame) -> DataFrame:
+    def label_total_row(self, table: DataFrame) -> DataFrame:
+        """Turn the ``rows`` into text, with ``Total`` for the margin."""
         labels = dict.fromkeys(self.rows, "") | {self.rows[0]: TOTAL}
         return table.withColumns(
             {row: F.coalesce(F.col(row).cast("string"), F.lit(labels[row])) for row in self.rows}

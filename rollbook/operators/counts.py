@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import named
-from rollbook.functions.statuses import has_status
+from rollbook.functions.columns import named, text_array
+from rollbook.functions.statuses import has_status, is_absent
 from rollbook.operators.pivot import (
     as_value_columns,
     column_under,
+    dense_cells,
     header_rows,
     key_columns,
     pivot_cells,
     value_columns,
 )
 from rollbook.operators.records import STUDENT_COLUMNS
-from rollbook.operators.sequences import with_rank
+from rollbook.operators.sequences import in_sequence, with_rank
 from rollbook.options import ABSENT
+from rollbook.session import run_together
 from rollbook.sources.folders import stage
 
 
@@ -74,6 +77,32 @@ def rank_by_absences(counts: DataFrame, absent_column: str) -> DataFrame:
     return with_rank(counts, "sort_rank", [absent_column, "grade_num"], direction=F.desc)
 
 
+def _status_columns(counts: DataFrame, always_shown: Sequence[str]) -> DataFrame:
+    """Number the statuses in use, with the first of ``always_shown``, and then its others."""
+    named_ones = counts.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(text_array(always_shown)).alias("turn", "status")
+    )
+    statuses = counts.select(F.lit(0).alias("turn"), "status").union(named_ones)
+    turns = statuses.groupBy("status").agg(F.min("turn").alias("turn"))
+    return in_sequence(turns, ["turn", "status"]).row_number("column_no").rows().drop("turn")
+
+
+def ranked_status_cells(
+    records: DataFrame, manual_statuses: Sequence[str] = (), absent_status: str = ABSENT
+) -> DataFrame:
+    """Every cell of the students' counts, with ``column_no`` and ``sort_rank``, however many."""
+    counts = stage(status_counts(records))
+    absences = F.sum(F.when(is_absent(absent_status), F.col("marks")).otherwise(0))
+    students = counts.groupBy(*STUDENT_COLUMNS).agg(absences.alias("absences"))
+    axes = {
+        "rows": partial(rank_by_absences, students, "absences"),
+        "columns": partial(_status_columns, counts, [absent_status, *manual_statuses]),
+    }
+    keys = [*STUDENT_COLUMNS, "status"]
+    cells = dense_cells(*run_together(counts.sparkSession, axes).values(), counts, keys)
+    return cells.select(*keys, "marks", F.col("column_no").cast("int"), "sort_rank")
+
+
 def chosen_status_counts(
     records: DataFrame, keys: Sequence[str], statuses: Sequence[str]
 ) -> DataFrame:

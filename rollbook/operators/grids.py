@@ -16,7 +16,7 @@ from rollbook.functions.text import fill_cell, quoted_summary
 from rollbook.operators.pivot import as_value_columns, key_columns
 from rollbook.operators.records import absence_split, non_present_marks
 from rollbook.operators.sequences import with_rank
-from rollbook.options import ABSENT, PRESENT, WorkWeek
+from rollbook.options import ABSENT, PRESENT, ReportWindow, WorkWeek
 from rollbook.sources.folders import stage
 from rollbook.sources.stored import distinct_dates
 
@@ -54,7 +54,16 @@ class GridEntries:
         """One column for each of the dates, by default those with an entry, in report order."""
         shown = distinct_dates(self.entries, "date") if dates is None else map(str, dates)
         days = {date: date_literal(date) for date in shown}
+        return self._laid_out(stage(self._spread(self.entries, self.keys, days)), days)
+
+    def in_window(self, window: ReportWindow) -> Grid:
+        """Like :meth:`by_date`, in one pass over entries that are known to lie in the window."""
+        days = {str(date): date_literal(date) for date in window.dates()}
         rows = stage(self._spread(self.entries, self.keys, days))
+        records = rows.agg(*(F.sum(f"_{name}").alias(name) for name in days)).first()
+        return self._laid_out(rows, {name: date for name, date in days.items() if records[name]})
+
+    def _laid_out(self, rows: DataFrame, days: Mapping[str, Column]) -> Grid:
         cells = as_value_columns(map(F.col, days), {date: date for date in days}, self.keys)
         table = order_by_grade_name(rows.select(*self.keys, *cells))
         return Grid(table, self._conflicts(rows, days))

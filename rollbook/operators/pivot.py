@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField
 
 from rollbook.functions.columns import named, text_array
 from rollbook.functions.text import fill_cell
+from rollbook.operators.joins import lookup_join
 from rollbook.sources.schemas import DISPLAY_NAMES
 
 TOTAL = "Total"
@@ -135,6 +136,19 @@ def unpivot_cells(table: DataFrame, value: str, value_type: str) -> DataFrame:
     )
 
 
+def dense_cells(
+    rows: DataFrame, columns: DataFrame, cells: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The long form of a wide table of counts: ``marks`` for each of the rows under each column.
+
+    ``columns`` are numbered from 1 in ``column_no``, and ``cells`` holds the counts above zero by
+    ``keys``, any of which may be null. The plan is the same for any number of columns.
+    """
+    numbers = F.sequence(F.lit(1).cast("long"), F.lit(max(columns.count(), 1)))
+    places = lookup_join(rows.withColumn("column_no", F.explode(numbers)), columns, ["column_no"])
+    return lookup_join(places, cells, keys, "left", nullable=keys).fillna(0, "marks")
+
+
 def with_display_names(table: DataFrame) -> DataFrame:
     """Give the key columns the headers that people read, such as ``Student Id``."""
     keys = set(key_columns(table))

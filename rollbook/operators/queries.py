@@ -15,7 +15,6 @@ from rollbook.functions.dates import week_start
 from rollbook.functions.text import status_note
 from rollbook.operators import breakdowns, calendar, counts, grids, reconcile, records
 from rollbook.operators.joins import union_all
-from rollbook.operators.pivot import column_under, unpivot_cells
 from rollbook.options import ABSENT, EXCUSED, LATE, PRESENT, SUSPENDED
 from rollbook.session import run_together
 from rollbook.sources.csv_files import csv_export, read_csv
@@ -63,26 +62,18 @@ def records_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_csv(spark, files, shown.schema).toDF(*exported.columns)
 
 
-def _ranked_status_cells(marks: DataFrame, manual_statuses: Sequence[str]) -> DataFrame:
-    table = counts.ensure_statuses(counts.cumulative_status_counts(marks), manual_statuses)
-    ranked = counts.rank_by_absences(table, column_under(table, ABSENT))
-    return unpivot_cells(ranked, "marks", "bigint").select(
-        *records.STUDENT_COLUMNS, F.col("header").alias("status"), "marks", "column_no", "sort_rank"
-    )
-
-
 def homeroom_cumulative_absences(
     spark: SparkSession, data_dir: str, manual_statuses: Sequence[str] = (EXCUSED, SUSPENDED)
 ) -> DataFrame:
     """Each student's homeroom marks per status, ranked by absences."""
-    return _ranked_status_cells(homeroom_records(spark, data_dir), manual_statuses)
+    return counts.ranked_status_cells(homeroom_records(spark, data_dir), manual_statuses)
 
 
 def class_cumulative_absences(
     spark: SparkSession, data_dir: str, manual_statuses: Sequence[str] = (EXCUSED, SUSPENDED)
 ) -> DataFrame:
     """Each student's lesson marks per status, ranked by absences."""
-    return _ranked_status_cells(class_records(spark, data_dir), manual_statuses)
+    return counts.ranked_status_cells(class_records(spark, data_dir), manual_statuses)
 
 
 def status_counts_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import is_absent, sums
-from rollbook.functions.text import fill_cell, status_note
+from rollbook.functions.text import csv_quoted, status_note
 from rollbook.operators.joins import lookup_join, union_all
 from rollbook.operators.records import (
     STUDENT_DAY,
@@ -23,8 +23,8 @@ from rollbook.operators.records import (
     narrowed_to_days,
     usable_marks,
 )
-from rollbook.operators.sequences import expand_copies, in_sequence
-from rollbook.options import ABSENT, ALL_DATES, LESSONS_PER_LINE, ReportWindow
+from rollbook.operators.sequences import expand_copies, in_sequence, text_pieces, whole_texts
+from rollbook.options import ABSENT, ALL_DATES, ReportWindow
 from rollbook.session import run_together
 from rollbook.sources.folders import stage
 from rollbook.sources.schemas import DISPLAY_NAMES
@@ -40,8 +40,9 @@ HOMEROOM_CONTEXT = (
     "hr_summary",
 )
 
-_FLAGGED_DAY = [*STUDENT_DAY, "report"]
+FLAGGED_DAY = [*STUDENT_DAY, "report"]
 _LESSON_ORDER = ("period", "class_name", "status", "note")
+_QUOTED_FIELD = '"((?:[^"]++|"")*+)"'
 
 
 @dataclass(frozen=True)
@@ -163,11 +164,13 @@ def mismatch_class_detail(
 ) -> DataFrame:
     """Repeat each flagged day for every class record that contradicts its homeroom mark."""
     lessons = _by_report(classes, ~is_absent(absent_status), rules)
-    return lookup_join(lessons, days, _FLAGGED_DAY)
+    return lookup_join(lessons, days, FLAGGED_DAY)
 
 
-def _staged_with_copies(records: DataFrame) -> DataFrame:
-    return stage(records.groupBy(records.columns).agg(F.count("*").alias("copies")))
+def _staged_with_copies(*sides: DataFrame) -> list[DataFrame]:
+    counted = (side.groupBy(side.columns).agg(F.count("*").alias("copies")) for side in sides)
+    jobs = {place: partial(stage, side) for place, side in enumerate(counted)}
+    return list(run_together(sides[0].sparkSession, jobs).values())
 
 
 def _on_absence_days(
@@ -184,7 +187,8 @@ def _on_absence_days(
         for rule in rules
     )
     suspects = narrowed_to_days(tables, absences)
-    return homeroom_records(suspects, *window), class_records(suspects, *window)
+    homeroom = homeroom_records(suspects, *window, extra=["advisor_id"])
+    return homeroom, class_records(suspects, *window, extra=["class_id"])
 
 
 def flagged_days(
@@ -209,52 +213,58 @@ def contradicting_lessons(
     Equal records come as one row with their number of ``copies``.
     """
     homeroom, classes = _on_absence_days(tables, window, rules, absent_status)
-    sides = {
-        "homeroom": partial(_staged_with_copies, homeroom.drop("program", "day")),
-        "classes": partial(_staged_with_copies, classes.select(*STUDENT_DAY, *_LESSON_ORDER)),
-    }
-    homeroom, classes = run_together(homeroom.sparkSession, sides).values()
+    homeroom, classes = _staged_with_copies(
+        homeroom.drop("program", "day", "advisor_id"), classes.select(*STUDENT_DAY, *_LESSON_ORDER)
+    )
     days = mismatch_days(daily_backbone(homeroom, classes, absent_status), rules)
     described = mismatch_homeroom_context(days, homeroom, rules, absent_status)
     return mismatch_class_detail(described, classes, rules, absent_status)
 
 
+def disagreeing_registers(
+    tables: Tables, window: ReportWindow = ALL_DATES, absent_status: str = ABSENT
+) -> tuple[DataFrame, DataFrame]:
+    """Who took the marks of each flagged day.
+
+    One table has the ``advisor_id`` behind the deciding homeroom record, and the other the
+    ``class_id`` of the contradicting records. Both tell for how many ``lessons`` a row stands.
+    """
+    homeroom, classes = _on_absence_days(tables, window, RULES, absent_status)
+    homeroom, classes = _staged_with_copies(
+        homeroom.select(*STUDENT_DAY, "status", "advisor_id"),
+        classes.select(*STUDENT_DAY, "status", "class_id"),
+    )
+    days = stage(mismatch_days(daily_backbone(homeroom, classes, absent_status)))
+    deciding = lookup_join(_by_report(homeroom, is_absent(absent_status), RULES), days, FLAGGED_DAY)
+    contradicting = mismatch_class_detail(days, classes, RULES, absent_status)
+    return (
+        deciding.selectExpr(*FLAGGED_DAY, "advisor_id", "contradicting_classes AS lessons"),
+        contradicting.selectExpr(*FLAGGED_DAY, "class_id", "copies AS lessons"),
+    )
+
+
 def class_index(lessons: DataFrame) -> DataFrame:
     """One row per record of :func:`contradicting_lessons`, with its ``slot_no`` in the day.
 
     Slots count from 1 by period, class, status and note, nulls first.
     """
-    ordered = in_sequence(lessons, _LESSON_ORDER, within=_FLAGGED_DAY, direction=F.asc_nulls_first)
+    ordered = in_sequence(lessons, _LESSON_ORDER, within=FLAGGED_DAY, direction=F.asc_nulls_first)
     records = expand_copies(ordered.row_number("slot_no", "copies").rows(), "slot_no", "copies")
     return records.withColumn("slot_no", F.col("slot_no").cast("int"))
 
 
-def _with_line(lessons: DataFrame, lessons_per_line: int | None) -> DataFrame:
-    """Say on which of its day's lines each lesson stands. Only crowded days need numbering."""
-    on_first_line = lessons.withColumn("line", F.lit(1))
-    if lessons_per_line is None:
-        return on_first_line
-    is_crowded = F.col("contradicting_classes") > lessons_per_line
-    line = F.ceil(F.col("slot_no") / lessons_per_line)
-    crowded = class_index(lessons.where(is_crowded)).withColumns({"line": line, "copies": F.lit(1)})
-    return on_first_line.where(~is_crowded).unionByName(crowded.drop("slot_no"))
-
-
-def class_slots(lessons: DataFrame, lessons_per_line: int | None = LESSONS_PER_LINE) -> DataFrame:
+def class_slots(lessons: DataFrame) -> DataFrame:
     """One row per day of :func:`contradicting_lessons`, with each class and status in ``slots``.
 
-    A day with more than ``lessons_per_line`` continues on a further ``line``, so that no row grows
-    with the data. ``None`` keeps every day on one.
+    The slots are finished CSV fields, each after a comma. A distinct lesson is rendered once,
+    whatever its copies, and a crowded day is put in order by many tasks.
     """
-    lessons, entry = _with_line(lessons, lessons_per_line), [*_LESSON_ORDER, "copies"]
-
-    def slot_texts(lesson: Column) -> Column:
-        pair = F.array(lesson["class_name"], status_note(lesson["status"], lesson["note"]))
-        return F.flatten(F.array_repeat(pair, lesson["copies"].cast("int")))
-
-    days = lessons.groupBy([column for column in lessons.columns if column not in entry])
-    in_order = F.sort_array(F.collect_list(F.struct(*entry)))
-    return days.agg(F.flatten(F.transform(in_order, slot_texts)).alias("slots"))
+    day = lessons.drop(*_LESSON_ORDER, "copies").columns
+    fields = F.col("class_name"), status_note(F.col("status"), F.col("note"))
+    pair = F.concat_ws(",", F.lit(""), *map(csv_quoted, fields))
+    rendered = lessons.withColumn("text", F.repeat(pair, F.col("copies").cast("int")))
+    days = whole_texts(text_pieces(rendered, _LESSON_ORDER, day), day)
+    return days.withColumnRenamed("text", "slots")
 
 
 def day_columns(rule: Rule) -> list[Column | str]:
@@ -283,17 +293,24 @@ class Sheet:
 
     def in_order(self) -> DataFrame:
         """The ``lines`` by date and student."""
-        return self._padded(self.days.orderBy("date", "student_id", "line"))
+        return self._padded(self.days.orderBy("date", "student_id"))
 
     def wide(self) -> DataFrame:
         """The sheet with the slots as columns: ``class_1``, ``status_note_1`` and so on."""
         names = self._slot_names("class_", "status_note_")
-        slots = [fill_cell(F.get("slots", at), "").alias(name) for at, name in enumerate(names)]
-        return self.in_order().select(*self.lines.columns[:-1], *slots)
+        fields = self.in_order().withColumn(
+            "slots", F.regexp_extract_all("slots", F.lit(_QUOTED_FIELD))
+        )
+        slots = (
+            F.replace(F.get("slots", at), F.lit('""'), F.lit('"')).alias(name)
+            for at, name in enumerate(names)
+        )
+        return fields.select(*self.lines.columns[:-1], *slots)
 
     def _padded(self, days: DataFrame) -> DataFrame:
-        unused = F.array_repeat(F.lit(""), 2 * self.width - F.size("slots"))
-        return days.select(*day_columns(self.rule), F.concat("slots", unused).alias("slots"))
+        unused = (self.width - F.col("contradicting_classes")).cast("int")
+        slots = F.concat("slots", F.repeat(F.lit(',"",""'), unused))
+        return days.select(*day_columns(self.rule), slots.alias("slots"))
 
     def _slot_names(self, *stems: str) -> list[str]:
         return [f"{stem}{slot + 1}" for slot in range(self.width) for stem in stems]
@@ -301,8 +318,8 @@ class Sheet:
 
 def mismatch_layout(slotted_days: DataFrame) -> list[Sheet]:
     """Lay out :func:`class_slots` in a sheet for each rule, as wide as its fullest line."""
-    texts = dict(slotted_days.groupBy("report").agg(F.max(F.size("slots"))).collect())
+    widths = dict(slotted_days.groupBy("report").agg(F.max("contradicting_classes")).collect())
     return [
-        Sheet(rule, slotted_days.where(F.col("report") == rule.name), texts.get(rule.name, 0) // 2)
+        Sheet(rule, slotted_days.where(F.col("report") == rule.name), widths.get(rule.name, 0))
         for rule in RULES
     ]

@@ -18,9 +18,7 @@ from rollbook.functions.statuses import is_absent
 from rollbook.functions.text import quoted_summary
 from rollbook.operators.joins import fits_broadcast, lookup_join, marks_join
 from rollbook.options import ABSENT, PRESENT, Command, WorkWeek
-from rollbook.session import shuffle_partitions
 from rollbook.sources.folders import stage
-from rollbook.sources.layout import rebalanced
 from rollbook.sources.tables import Tables
 
 STUDENT_COLUMNS = ("student_id", "student_name", "grade", "grade_num")
@@ -215,13 +213,6 @@ def _as_records(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
     return joined.withColumn("day", day_name("date")).select(*columns)
 
 
-def _dealt_out(marks: DataFrame, start: dt.date | None) -> DataFrame:
-    """Spread a window's marks over the tasks. In a table of modest size they lie in one or two."""
-    if start is None:
-        return marks
-    return rebalanced(marks, "student_key", "date", ways=shuffle_partitions(marks.sparkSession))
-
-
 def homeroom_records(
     tables: Tables,
     start: dt.date | None = None,
@@ -235,7 +226,7 @@ def homeroom_records(
     marks = usable_marks(tables["homeroom_marks"], start, end, work_week)
     # The planner cannot tell that the roster has at most one row per student.
     if fits_broadcast(*parts):
-        records = _dealt_out(marks, start).join(F.broadcast(roster), _PLACEMENT)
+        records = marks.join(F.broadcast(roster), _PLACEMENT)
     else:
         records = homeroom_mark_join(roster, marks)
     return _as_records(records, [*HOMEROOM_COLUMNS, *extra])
@@ -257,8 +248,7 @@ def class_records(
     students, classes, memberships = (tables[n] for n in ("students", "classes", "memberships"))
     marks = usable_marks(tables["class_marks"], start, end, work_week)
     if fits_broadcast(students, classes, memberships):
-        enrolled = enrolled_marks(_dealt_out(marks, start), memberships)
-        records = class_mark_join(students, classes, enrolled)
+        records = class_mark_join(students, classes, enrolled_marks(marks, memberships))
     else:
         enrolments = class_mark_join(students, classes, live_memberships(memberships).distinct())
         records = marks_join(marks, enrolments, ENROLMENT)

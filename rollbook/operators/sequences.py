@@ -1,4 +1,4 @@
-"""Ranks, row numbers and neighbours within groups of any size.
+"""Ranks, row numbers, neighbours and joined texts within groups of any size.
 
 A window function sorts a whole group in one task, and a ranking of all students is one group.
 So the groups are measured first. If one has more than ``spark.rollbook.maxGroupRows`` rows, the
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
+from rollbook.functions.statuses import sums
 from rollbook.operators.joins import lookup_join
 from rollbook.session import max_group_rows, shuffle_partitions
 from rollbook.sources.folders import stage
@@ -118,6 +119,11 @@ def in_sequence(
     return whole._sliced() if whole._has_large_group() else whole
 
 
+def in_slices(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> Sequenced:
+    """Like :func:`in_sequence`, without measuring, for groups that are expected to be large."""
+    return _in_one_slice(rows, order, within, F.asc_nulls_last)._sliced()
+
+
 def with_rank(
     rows: DataFrame,
     name: str,
@@ -139,13 +145,39 @@ def with_rank(
 
 
 def expand_copies(rows: DataFrame, number: str, copies: str) -> DataFrame:
-    """Repeat each row for its ``copies``, counting ``number`` up. Long runs go to several tasks."""
+    """Repeat each row for its ``copies``, counting ``number`` up. Only long runs are dealt out."""
     spark, last = rows.sparkSession, F.col("_last")
     step = F.lit(max_group_rows(spark)).cast("long")
-    runs = (
-        rows.withColumn("_last", F.col(number) + F.col(copies) - 1)
+    runs = rows.withColumn("_last", F.col(number) + F.col(copies) - 1)
+    is_long = F.col(copies) > step
+    cut = (
+        runs.where(is_long)
         .withColumn(number, F.explode(F.sequence(number, last, step)))
         .repartition(shuffle_partitions(spark), *map(named, rows.columns))
     )
-    run = F.sequence(number, F.least(last, F.col(number) + step - 1))
-    return runs.withColumn(number, F.explode(run)).drop("_last", copies)
+    run = F.explode(F.sequence(number, F.least(last, F.col(number) + step - 1)))
+    return runs.where(~is_long).unionByName(cut).withColumn(number, run).drop("_last", copies)
+
+
+def _concatenated(
+    rows: DataFrame, order: Sequence[str], within: Sequence[str], totals: Sequence[str]
+) -> DataFrame:
+    texts = F.sort_array(F.collect_list(F.struct(*order, "text")))["text"]
+    return rows.groupBy(*within).agg(F.array_join(texts, "").alias("text"), *sums(*totals))
+
+
+def text_pieces(
+    rows: DataFrame, order: Sequence[str], within: Sequence[str], totals: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's ``text``s joined in ``order``, nulls first, with the sums of ``totals``.
+
+    A large group is sorted and joined by many tasks, and gives a numbered ``piece`` for each.
+    """
+    ordered = in_sequence(rows, order, within, F.asc_nulls_first)
+    pieces = ordered._rows.withColumnRenamed(_SLICE, "piece")
+    return _concatenated(pieces, order, [*within, "piece"], totals)
+
+
+def whole_texts(pieces: DataFrame, within: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
+    """One row for each group of :func:`text_pieces`. Only this step sees all of a group's text."""
+    return _concatenated(pieces, ["piece"], within, totals)

@@ -20,8 +20,6 @@ SUSPENDED = "Suspended"
 IN_SCHOOL = (PRESENT, LATE)
 
 ISO_DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-# A spreadsheet has 16,384 columns. Ten describe a day, and each of its lessons takes two.
-LESSONS_PER_LINE = (16_384 - 10) // 2
 
 
 class InvalidOption(ValueError):
@@ -114,8 +112,6 @@ class ReportOptions:
       like homeroom entries in the window, and not just beside that day's.
     - With ``advisor_columns``, which suits a single school, the homeroom breakdown has a column
       per grade and advisor instead of a row per cell.
-    - Beyond ``lessons_per_line``, a day in a combined sheet continues on further lines. ``None``
-      keeps it on one, however wide.
     """
 
     as_of: dt.date | str = field(default_factory=dt.date.today)
@@ -126,12 +122,9 @@ class ReportOptions:
     manual_statuses: Sequence[str] = ()
     match_date: bool = True
     advisor_columns: bool = False
-    lessons_per_line: int | None = LESSONS_PER_LINE
 
     def __post_init__(self) -> None:
         report_window(self.as_of, self.scope, self.work_week)
-        if self.lessons_per_line is not None and self.lessons_per_line < 1:
-            raise InvalidOption(f"A line cannot hold {self.lessons_per_line} lessons")
 
     @property
     def window(self) -> ReportWindow:

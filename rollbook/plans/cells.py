@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fill_cell
-from rollbook.operators.grids import CONFLICTS, NO_ABSENCE
+from rollbook.operators.grids import CONFLICTS, HOMEROOM_ROW, NO_ABSENCE
 from rollbook.operators.joins import union_all
 from rollbook.operators.pivot import TOTAL, unpivot_cells
 from rollbook.operators.reconcile import Sheet
@@ -19,6 +20,7 @@ from rollbook.sources.bundles import Bundle
 from rollbook.sources.csv_files import spreadsheet_header, spreadsheet_record
 from rollbook.sources.schemas import DISPLAY_NAMES
 
+_COUNT_TABLES = ("cumulative_absences", "status_breakdown")
 _INTERNAL_NAMES = {shown: name for name, shown in DISPLAY_NAMES.items()}
 
 
@@ -54,49 +56,71 @@ def bundle_cells(bundle: Bundle) -> DataFrame:
     return union_all(run_together(bundle.spark, tables).values())
 
 
-def _table_differences(earlier: Bundle, later: Bundle, name: str, blank: str) -> DataFrame:
-    def filled_cells(bundle: Bundle, side: str) -> DataFrame:
-        cells = table_cells(bundle, name).where(F.col("cell") != blank)
-        return cells.drop("column_no", "marks").withColumnRenamed("cell", side)
+def _in_either_run(old: DataFrame, new: DataFrame, combine: Callable) -> DataFrame:
+    """For each ``row_label`` and ``header``, its cells combined: ``old_cell`` and ``new_cell``."""
+    both = old.withColumnRenamed("cell", "old_cell").unionByName(
+        new.withColumnRenamed("cell", "new_cell"), allowMissingColumns=True
+    )
+    sides = (combine(F.col(side)).alias(side) for side in ("old_cell", "new_cell"))
+    return both.groupBy("row_label", "header").agg(*sides)
+
+
+def _summed(cell: Column) -> Column:
+    return F.sum(cell.cast("long")).cast("string")
+
 
-    old, new = filled_cells(earlier, "old_cell"), filled_cells(later, "new_cell")
-    place = old.drop("old_cell").columns
-    if place != new.drop("new_cell").columns:
+def _listed(cell: Column) -> Column:
+    return F.when(F.count(cell) > 0, F.array_join(F.sort_array(F.collect_set(cell)), " | "))
+
+
+def _table_changes(earlier: Bundle, later: Bundle, name: str, blank: str) -> DataFrame:
+    old, new = table_cells(earlier, name), table_cells(later, name)
+    if old.columns != new.columns:
         raise InvalidOption(f"The two runs lay out {name} differently")
-    return (
-        old.unionByName(new, allowMissingColumns=True)
-        .groupBy(place)
-        .agg(*(fill_cell(F.max(side), blank).alias(side) for side in ("old_cell", "new_cell")))
-        .where("old_cell != new_cell")
-        .withColumns({"report": F.lit(name), "row_label": _row_label(place)})
-        .select("report", "row_label", "header", "old_cell", "new_cell")
-    )
+    label, is_filled = _row_label(old.columns).alias("row_label"), F.col("cell") != blank
+    filled = (cells.where(is_filled).select(label, "header", "cell") for cells in (old, new))
+    compared = _in_either_run(*filled, _summed if name in _COUNT_TABLES else _listed)
+    return compared.fillna(blank, ["old_cell", "new_cell"])
+
+
+def _roster_changes(earlier: Bundle, later: Bundle, names: Sequence[str]) -> DataFrame:
+    number, *details = (DISPLAY_NAMES[column] for column in HOMEROOM_ROW)
+
+    def details_shown(table: DataFrame) -> DataFrame:
+        texts = (table[name].cast("string") for name in details if name in table.columns)
+        rows = table.select(table[number].alias("row_label"), *texts)
+        return rows.unpivot("row_label", None, "header", "cell").dropna()
+
+    def in_all_tables(bundle: Bundle) -> DataFrame:
+        tables = map(bundle.read, names)
+        return union_all(details_shown(table) for table in tables if number in table.columns)
+
+    return _in_either_run(in_all_tables(earlier), in_all_tables(later), _listed)
 
 
 def bundle_differences(earlier: Bundle, later: Bundle, present_status: str = PRESENT) -> DataFrame:
     """The summary cells that differ between two Parquet runs of a homeroom or class report.
 
-    A cell that one run lacks counts as blank there, so a new column lists only what is in it.
+    Cells are matched by the label and header under which they are listed. Where students share a
+    number, their counts are added and their texts listed together. A cell that one run lacks counts
+    as blank there. If both runs show a student's name, grade or advisor and it has changed, that is
+    listed once, under the report ``roster``.
     """
-    blanks = {
-        "cumulative_absences": "0",
-        "status_breakdown": "0",
-        "absent_days": NO_ABSENCE,
-        "not_present": present_status,
-        "non_presents": present_status,
-    }
-    tables = {
-        name: partial(_table_differences, earlier, later, name, blank)
-        for name, blank in blanks.items()
-        if name in later.paths
-    }
-    return union_all(run_together(later.spark, tables).values())
+    blanks = dict.fromkeys(_COUNT_TABLES, "0") | {"absent_days": NO_ABSENCE}
+    blanks |= dict.fromkeys(("not_present", "non_presents"), present_status)
+    names = [name for name in blanks if name in later.paths]
+    jobs = {name: partial(_table_changes, earlier, later, name, blanks[name]) for name in names}
+    jobs["roster"] = partial(_roster_changes, earlier, later, names)
+    return union_all(
+        cells.where("old_cell != new_cell").select(F.lit(name).alias("report"), "*")
+        for name, cells in run_together(later.spark, jobs).items()
+    )
 
 
 def sheet_records(sheet: Sheet) -> DataFrame:
     """The CSV records of a sheet, by date and student. The header's has neither."""
     report = F.lit(sheet.rule.name).alias("report")
-    record = spreadsheet_record(sheet.lines.schema, SHEET_TEXT_COLUMNS)
+    record = spreadsheet_record(sheet.lines.schema, SHEET_TEXT_COLUMNS, tail="slots")
     lines = sheet.lines.select(report, "date", "student_id", record.alias("csv_record"))
     header = lines.sparkSession.range(1, numPartitions=1).select(
         report, F.lit(spreadsheet_header(sheet.headers)).alias("csv_record")

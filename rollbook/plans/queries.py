@@ -19,17 +19,14 @@ from rollbook.operators.grids import HOMEROOM_ROW
 from rollbook.operators.joins import union_all
 from rollbook.operators.records import STUDENT_COLUMNS
 from rollbook.options import ABSENT, EXCUSED, LATE, PRESENT, SUSPENDED, Command, ReportOptions
-from rollbook.plans import digests, reports
+from rollbook.plans import nightly, reports
 from rollbook.plans.backfill import backfill_weekly_counts
 from rollbook.plans.cells import bundle_cells, bundle_differences, sheet_records, table_cells
 from rollbook.plans.requests import run_requests
 from rollbook.sources.folders import work_folder
 from rollbook.sources.tables import load_tables
 
-# The combined queries return a row per day, so their sheets keep each day on one line.
-STORED_WEEK = ReportOptions(
-    as_of="2024-02-18", manual_statuses=(EXCUSED, SUSPENDED), lessons_per_line=None
-)
+STORED_WEEK = ReportOptions(as_of="2024-02-18", manual_statuses=(EXCUSED, SUSPENDED))
 IMPORTED_WEEK = replace(STORED_WEEK, as_of="2024-03-01")
 WEEK_WITH_CONTEXT = replace(STORED_WEEK, match_date=False)
 SUN_THURS_MONTH = ReportOptions("2024-02-24", "monthly", "sun-thurs", absent_status="Away")
@@ -178,27 +175,17 @@ def weekly_report_backfill(
     return backfill_weekly_counts(spark, load_tables(spark, data_dir), _output(spark, out_dir))
 
 
-def advisor_digests(
+def nightly_report_runs(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    options: ReportOptions = STORED_WEEK,
-) -> DataFrame:
-    """Queue the week's homeroom message for every advisor, each in one piece, and return them."""
-    messages = digests.advisor_digests(load_tables(spark, data_dir), options, page_rows=None)
-    queued = digests.queue_digests(messages, options.window, _output(spark, out_dir))
-    own = queued.where(F.col("report") == Command.HOMEROOM.value)
-    return own.drop("report", "page", "subject", "start_date")
-
-
-def advisor_class_digests(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    options: ReportOptions = STORED_WEEK,
+    options: ReportOptions = IMPORTED_WEEK,
 ) -> DataFrame:
-    """Queue a message in pages for every advisor, with their students' lesson marks of the week."""
-    messages = digests.advisor_digests(load_tables(spark, data_dir), options, report=Command.CLASS)
-    queued = digests.queue_digests(messages, options.window, _output(spark, out_dir))
-    own = queued.where(F.col("report") == Command.CLASS.value)
-    return own.drop("report", "subject", "start_date")
+    """Run the nightly job for each day of the window, and return the counts of every night."""
+    tables, out_dir = load_tables(spark, data_dir), _output(spark, out_dir)
+    store = SchoolStore(spark, f"{out_dir}/store", tables)
+    nights = [
+        nightly.run_night(store, tables, replace(options, as_of=day), out_dir)
+        for day in options.window.dates()
+    ]
+    return nightly.ranked_totals(nights, options.absent_status)

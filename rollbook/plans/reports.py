@@ -77,10 +77,11 @@ def _write_csv(table: DataFrame, path: str) -> None:
 
 
 def _write_sheet(sheet: reconcile.Sheet, path: str) -> None:
-    spreadsheet_csv(sheet.in_order(), path, SHEET_TEXT_COLUMNS, sheet.headers)
+    spreadsheet_csv(sheet.in_order(), path, SHEET_TEXT_COLUMNS, sheet.headers, tail="slots")
 
 
-def _cumulative_absences(records: DataFrame, options: ReportOptions) -> DataFrame:
+def cumulative_absences(records: DataFrame, options: ReportOptions) -> DataFrame:
+    """Each student's count per status, most absences first."""
     counts = cumulative_status_counts(records, absent_status=options.absent_status)
     counts = ensure_statuses(counts, options.manual_statuses)
     return order_by_absences(counts, options.absent_status)
@@ -99,10 +100,10 @@ def _summary_tables(
     built = run_together(
         records.sparkSession,
         {
-            "cumulative_absences": partial(_cumulative_absences, records, options),
-            not_present_name: not_present.by_date,
+            "cumulative_absences": partial(cumulative_absences, records, options),
+            not_present_name: partial(not_present.in_window, options.window),
             "status_breakdown": partial(breakdown, records),
-            "absent_days": absent_days.by_date,
+            "absent_days": partial(absent_days.in_window, options.window),
         },
     )
     both = {name: built[name] for name in (not_present_name, "absent_days")}
@@ -137,7 +138,7 @@ def combined_report(tables: Tables, options: ReportOptions) -> Report:
     """Two sheets of the days on which homeroom and class marks disagree."""
     window, absent = options.window, options.absent_status
     lessons = reconcile.contradicting_lessons(tables, window, absent_status=absent)
-    days = reconcile.class_slots(lessons, options.lessons_per_line)
+    days = reconcile.class_slots(lessons)
     if not options.match_date:
         days = reconcile.mismatch_homeroom_context(
             days.drop(*reconcile.HOMEROOM_CONTEXT),

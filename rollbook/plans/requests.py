@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,10 +16,12 @@ from rollbook.operators.records import RECORDS_OF
 from rollbook.options import ABSENT, Command, ReportOptions, Scope, WorkWeek
 from rollbook.plans.reports import Report, publish_report
 from rollbook.session import run_together
-from rollbook.sources.folders import Folder
-from rollbook.sources.stored import empty_table
+from rollbook.sources.folders import Folder, scratch_space
+from rollbook.sources.stored import StoredTable, empty_table
 from rollbook.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 _RECEIPT = "request_id bigint, records bigint, absent_records bigint"
 # However long the backlog, only this many requests are fetched at a time.
 _REQUESTS_PER_FETCH = 256
@@ -69,9 +72,10 @@ def _run_request(request: Row, tables: Tables, out_dir: str, receipts: Folder) -
         manual_statuses=tuple(s for s in request.manual_statuses or () if s is not None),
     )
     name = f"request-{request.request_id}"
-    report, _ = publish_report(request.command, tables, options, f"{out_dir}/{name}")
-    statuses = _statuses_covered(report, tables)
-    records, absent_records = statuses.agg(*mark_counts(options.absent_status)).first()
+    with scratch_space(tables["students"].sparkSession):
+        report, _ = publish_report(request.command, tables, options, f"{out_dir}/{name}")
+        statuses = _statuses_covered(report, tables)
+        records, absent_records = statuses.agg(*mark_counts(options.absent_status)).first()
     counts = {"records": records, "absent_records": absent_records}
     receipts.create_record(name, {"request_id": request.request_id} | counts)
 
@@ -81,6 +85,9 @@ def run_requests(requests: DataFrame, tables: Tables, out_dir: str) -> DataFrame
 
     A bad request is rejected and stops no other. A finished one leaves a receipt, so that after
     a stop, or once more requests have come in, only those without a receipt are run.
+
+    A request that fails stops no other either. Its error is raised last of all, when the outcomes
+    have been stored at ``<out_dir>/outcomes``, with ``failed`` for that request.
     """
     spark, checked = requests.sparkSession, check_requests(requests)
     receipts = Folder(spark, f"{out_dir}/receipts")
@@ -90,14 +97,28 @@ def run_requests(requests: DataFrame, tables: Tables, out_dir: str) -> DataFrame
             return empty_table(spark, StructType.fromDDL(_RECEIPT))
         return spark.read.schema(_RECEIPT).json(receipts.path)
 
-    sound, more_waiting = checked.where(F.col("fault").isNull()), True
-    while more_waiting:
-        waiting = sound.join(finished(), "request_id", "left_anti").orderBy("submitted_at")
-        fetched = waiting.drop("submitted_at", "start_date").take(_REQUESTS_PER_FETCH)
-        jobs = {r.request_id: partial(_run_request, r, tables, out_dir, receipts) for r in fetched}
-        run_together(spark, jobs)
-        more_waiting = len(fetched) == _REQUESTS_PER_FETCH
-    outcome = F.coalesce("fault", F.lit("done")).alias("outcome")
-    return checked.join(finished(), "request_id", "left").select(
-        "request_id", outcome, "start_date", "end_date", "records", "absent_records"
+    errors = []
+
+    def attempt(request: Row) -> None:
+        try:
+            _run_request(request, tables, out_dir, receipts)
+        except Exception as error:
+            log.error("Request %d failed: %s", request.request_id, error)
+            errors.append(error)
+
+    sound = checked.where(F.col("fault").isNull()).drop("submitted_at", "start_date")
+    waiting = untried = sound.join(finished(), "request_id", "left_anti")
+    while fetched := untried.orderBy("request_id").take(_REQUESTS_PER_FETCH):
+        run_together(spark, {request.request_id: partial(attempt, request) for request in fetched})
+        untried = waiting.where(F.col("request_id") > fetched[-1].request_id)
+    outcome = F.coalesce("fault", F.when(F.col("records").isNull(), "failed").otherwise("done"))
+    outcomes = StoredTable(spark, f"{out_dir}/outcomes")
+    outcomes.replace(
+        checked.join(finished(), "request_id", "left")
+        .withColumn("outcome", outcome)
+        .select("request_id", "outcome", "start_date", "end_date", "records", "absent_records")
     )
+    if errors:
+        errors[0].add_note(f"{len(errors)} requests failed; all outcomes are in {outcomes.path}")
+        raise errors[0]
+    return outcomes.read()

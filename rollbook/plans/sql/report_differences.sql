@@ -29,10 +29,23 @@ cells AS (
   FROM runs
   WHERE student_id IS NOT NULL AND homeroom_advisor IS NOT NULL
     AND grade IS NOT NULL AND grade_num IS NOT NULL
-  GROUP BY is_later, CUBE ((date, status), (grade, grade_num, homeroom_advisor)))
+  GROUP BY is_later, CUBE ((date, status), (grade, grade_num, homeroom_advisor))),
+details AS (
+  UNPIVOT (SELECT is_later, row_label, student_name AS "Student Name", grade AS "Grade",
+                  CAST(grade_num AS VARCHAR) AS "Grade #", homeroom_advisor AS "Homeroom Advisor"
+           FROM cells WHERE report <> 'status_breakdown' AND row_label IS NOT NULL)
+  ON COLUMNS(* EXCLUDE (is_later, row_label)) INTO NAME header VALUE cell),
+shown AS (
+  SELECT is_later, report, blank, row_label, header,
+         CASE blank WHEN '0' THEN CAST(sum(TRY_CAST(cell AS BIGINT)) AS VARCHAR)
+                    ELSE string_agg(DISTINCT cell, ' | ' ORDER BY cell) END AS cell
+  FROM (SELECT * FROM cells WHERE cell <> blank
+        UNION ALL BY NAME
+        SELECT 'roster' AS report, * FROM details)
+  GROUP BY is_later, report, blank, row_label, header)
 SELECT report, row_label, header,
        coalesce(max(cell) FILTER (NOT is_later), blank) AS old_cell,
        coalesce(max(cell) FILTER (is_later), blank) AS new_cell
-FROM cells
-GROUP BY report, blank, row_label, header, student_name, grade, grade_num, homeroom_advisor
+FROM shown
+GROUP BY report, blank, row_label, header
 HAVING old_cell <> new_cell

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,6 +57,7 @@ def run_together(
     """
     with ThreadPoolExecutor(at_once) as pool:
         futures = {
-            key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for key, job in jobs.items()
         }
     return {key: future.result() for key, future in futures.items()}

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from rollbook.functions.columns import named
 from rollbook.functions.text import csv_quoted, spreadsheet_text
@@ -41,24 +41,25 @@ def spreadsheet_header(headers: Sequence[str]) -> str:
     return ",".join('"' + header.replace('"', '""') + '"' for header in headers)
 
 
-def spreadsheet_record(schema: StructType, text_columns: Collection[str] = ()) -> Column:
+def spreadsheet_record(
+    schema: StructType, text_columns: Collection[str] = (), tail: str | None = None
+) -> Column:
     """A row as one CSV record in which numbers are bare and everything else is quoted.
 
-    ``text_columns`` are shielded from being read as numbers. An array gives one field per
-    element, so that a very wide sheet needs no equally wide schema.
+    ``text_columns`` are shielded from being read as numbers. The column ``tail`` holds finished
+    fields, each after a comma, so that a very wide sheet needs no equally wide schema.
     """
 
     def field(column: StructField) -> Column:
         value = named(column.name)
         if column.name in text_columns:
             return csv_quoted(spreadsheet_text(value))
-        if isinstance(column.dataType, ArrayType):
-            return F.transform(value, csv_quoted)
         if isinstance(column.dataType, NumericType):
             return F.coalesce(value.cast("string"), F.lit('""'))
         return csv_quoted(value)
 
-    return F.concat_ws(",", *map(field, schema))
+    record = F.concat_ws(",", *(field(column) for column in schema if column.name != tail))
+    return F.concat(record, named(tail)) if tail else record
 
 
 def spreadsheet_csv(
@@ -66,6 +67,7 @@ def spreadsheet_csv(
     path: str,
     text_columns: Collection[str] = (),
     headers: Sequence[str] | None = None,
+    tail: str | None = None,
 ) -> None:
     """Write :func:`spreadsheet_record` rows to a new folder, in the table's order.
 
@@ -77,6 +79,6 @@ def spreadsheet_csv(
         lines = table.sparkSession.range(1, numPartitions=1).select(F.lit(header))
     else:
         opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
-        record = spreadsheet_record(table.schema, text_columns)
+        record = spreadsheet_record(table.schema, text_columns, tail)
         lines = table.select(F.concat_ws("\n", F.when(opens_file, header), record))
     lines.write.option("maxRecordsPerFile", 0).text(path)

@@ -29,6 +29,8 @@ SCHEMAS = {
     "class_marks": (
         "student_id bigint, class_id bigint, date date, period int, status string, note string"
     ),
+    "class_teachers": "class_id bigint, teacher_id bigint, deleted_at timestamp_ntz",
+    "teacher_contacts": "teacher_id bigint, email string",
     "mark_feed": (
         f"{_CHANGE}, kind string, student_id bigint, year_group_id bigint, class_id bigint, "
         "date_text string, period_text string, status string, note string"

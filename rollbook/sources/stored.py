@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -99,12 +99,19 @@ class StoredTable:
 
     def folders_per_date(self) -> Counter[str]:
         """Over how many writes each partition is spread."""
-        return Counter(map(_date_of, self.folders()))
+        return Counter(map(_value_of, self.folders()))
 
     def folders(self) -> list[str]:
         """The folders in force, relative to ``path``. A retention job may clear all others."""
         return self._versions().current.get("folders", [])
 
+    def original_dates(self) -> list[str]:
+        """The partitions that ``replace`` has set, as opposed to only ``rewrite``.
+
+        For a table without partitions, this is empty unless ``replace`` has set the table.
+        """
+        return self._versions().current.get("original", [])
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch is in the table already."""
         return batch_id <= self._versions().current.get("batch_id", -1)
@@ -115,29 +122,35 @@ class StoredTable:
         schema = StructType.fromJson(current["schema"]) if current else self.schema
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in current.get("folders", [])
-            if dates is None or _date_of(folder) in dates
-        ]
-        if not paths:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(schema.names)
+        folders = current.get("folders", [])
+        return self._read([f for f in folders if dates is None or _value_of(f) in dates], schema)
 
     def replace(
         self, rows: DataFrame, dates: Collection[str] | None = None, batch_id: int | None = None
     ) -> None:
-        """Put the rows in place of the whole table, or of the partitions of ``dates``."""
-        versions = self._versions()
-        kept = [
-            folder
-            for folder in versions.current.get("folders", [])
-            if dates is not None and _date_of(folder) not in dates
-        ]
-        written = {"schema": rows.schema.jsonValue(), "folders": kept + self._write(rows)}
-        progress = {} if batch_id is None else {"batch_id": batch_id}
-        versions.commit(versions.current | written | progress)
+        """Put the rows in place of the whole table, or of the partitions of ``dates``.
+
+        Partitions that stay keep all their columns, which are null in rows that lack them.
+        """
+        versions, name = self._versions(), new_write_name()
+        self._dealt(rows).write.partitionBy(*self._partition).parquet(f"{self.path}/{name}")
+        record = self._record(versions.current, rows.schema, name, dates)
+        earlier = [] if dates is None else [*versions.current.get("original", []), *dates]
+        written = (folder for folder in record["folders"] if folder.startswith(name))
+        record["original"] = sorted({*earlier, *map(_value_of, written)})
+        versions.commit(record if batch_id is None else record | {"batch_id": batch_id})
+
+    def rewrite(self, rows: DataFrame, dates: Collection[str] | None, unless: Column) -> DataFrame:
+        """Like ``replace``, for rows that were derived from others, and without those ``unless``.
+
+        The same pass sets those aside in a folder that is not in force, and they are returned.
+        """
+        versions, name, aside = self._versions(), new_write_name(), new_write_name()
+        write = F.when(unless, _value_of(aside)).otherwise(_value_of(name))
+        writer = self._dealt(rows).withColumn("write", write).write.mode("append")
+        writer.partitionBy("write", *self._partition).parquet(self.path)
+        versions.commit(self._record(versions.current, rows.schema, name, dates))
+        return self._read(self._folders_of(aside), rows.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to the table."""
@@ -150,16 +163,36 @@ class StoredTable:
     def _versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = new_write_name()
-        target = f"{self.path}/{name}"
-        if self.partition_by is None:
-            rows.write.parquet(target)
-            return [name]
-        rebalanced(rows, self.partition_by).write.partitionBy(self.partition_by).parquet(target)
-        partitions = Folder(self.spark, target).names(f"{self.partition_by}=*")
-        return [f"{name}/{partition}" for partition in partitions]
+    @property
+    def _partition(self) -> list[str]:
+        return [] if self.partition_by is None else [self.partition_by]
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rebalanced(rows, self.partition_by) if self._partition else rows
+
+    def _folders_of(self, write: str) -> list[str]:
+        folder = Folder(self.spark, f"{self.path}/{write}")
+        if not self._partition:
+            return [write] if folder.exists() else []
+        return [f"{write}/{partition}" for partition in folder.names(f"{self.partition_by}=*")]
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
+
+    def _record(
+        self, current: dict[str, Any], schema: StructType, write: str, dates: Collection[str] | None
+    ) -> dict[str, Any]:
+        """The record in which a write takes the place of the table, or of its ``dates``."""
+        folders = [] if dates is None else current.get("folders", [])
+        kept = [folder for folder in folders if _value_of(folder) not in dates]
+        if kept:
+            held = StructType.fromJson(current["schema"])
+            schema = StructType([*schema, *(c for c in held if c.name not in schema.names)])
+        return current | {"schema": schema.jsonValue(), "folders": kept + self._folders_of(write)}
 
 
-def _date_of(folder: str) -> str:
+def _value_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.functions.dates import week_start
 from rollbook.functions.statuses import is_absent
@@ -15,9 +16,13 @@ from rollbook.operators.counts import chosen_status_counts
 from rollbook.operators.reconcile import daily_backbone, mismatch_days
 from rollbook.operators.records import STUDENT_COLUMNS, STUDENT_DAY, class_records, homeroom_records
 from rollbook.options import ABSENT, LATE, PRESENT, WorkWeek
+from rollbook.sources.folders import scratch_space, stage
 from rollbook.sources.stored import StoredTable, distinct_dates
 from rollbook.sources.tables import Tables
-from rollbook.streaming.live import LiveTable, add_counts, cached, fold_into
+from rollbook.streaming.live import LiveTable, add_counts
+
+_ALERT = "student_id string, threshold int, reached_on date, raised_in_batch bigint, shard bigint"
+_ALERT_SHARDS = 64
 
 
 def _without_notes(marks: DataFrame) -> DataFrame:
@@ -124,45 +129,37 @@ def absence_alerts(
     """Store an alert, with the batch that raised it, when a student reaches so many absent days.
 
     A late mark can move the day on which a threshold was reached, and corrects the stored alert.
-    A batch recounts only its own students, and rewrites only the weeks in which something changes.
+    Only a student's earliest days can matter, so those are all that is kept. They lie in shards by
+    a hash of the student. A batch reads its own students' shards, and rewrites those that change.
     """
-    spark = marks.sparkSession
+    spark, day = marks.sparkSession, ["shard", "student_id", "reached_on"]
 
     def absent_days(batch: DataFrame) -> DataFrame:
-        days = _homeroom_records(batch, roster, work_week).select(STUDENT_DAY).dropna().distinct()
-        return days.withColumn("week_start", week_start("date", work_week))
-
-    def reached(days: DataFrame, batch_id: int) -> DataFrame:
-        by_date = Window.partitionBy("student_id").orderBy("date")
-        return days.select(
-            "student_id",
-            F.row_number().over(by_date).alias("threshold"),
-            F.col("date").alias("reached_on"),
-            F.lit(batch_id).cast("long").alias("raised_in_batch"),
-            "week_start",
-        ).where(F.col("threshold").isin(*thresholds))
-
-    layout, path = absent_days(marks), f"{out_dir}/absence_alerts"
-    days = StoredTable(spark, f"{path}_days", "week_start", layout.schema)
-    alerts = StoredTable(spark, path, "week_start", reached(layout, 0).schema)
+        records = _homeroom_records(batch, roster, work_week).dropna(subset="student_id")
+        shard = F.pmod(F.xxhash64("student_id"), F.lit(_ALERT_SHARDS))
+        return records.select(shard, *STUDENT_DAY).toDF(*day).distinct()
+
+    def earliest(known: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy("student_id").orderBy("reached_on"))
+        numbered = known.select(day).union(arrived).distinct().withColumn("threshold", number)
+        before = known.drop("shard").withColumnRenamed("reached_on", "stored_on")
+        return (
+            numbered.where(F.col("threshold") <= max(thresholds))
+            .join(before, ["student_id", "threshold"], "left")
+            .fillna({"raised_in_batch": batch_id})
+        )
+
+    layout, path = StructType.fromDDL(_ALERT), f"{out_dir}/absence_alerts"
+    days, alerts = (StoredTable(spark, place, "shard", layout) for place in (f"{path}_days", path))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(absent_days(batch)) as new_days:
-            fold_into(days, new_days, lambda rows: rows.distinct(), batch_id)
-            theirs = days.read().join(new_days.select("student_id"), "student_id", "left_semi")
-            _store_alerts(alerts, reached(theirs, batch_id), work_week)
+        with scratch_space(spark):
+            arrived = stage(absent_days(batch))
+            now = stage(earliest(days.read(distinct_dates(arrived, "shard")), arrived, batch_id))
+            has_changed = ~F.col("reached_on").eqNullSafe(F.col("stored_on"))
+            # The days go last: until they are stored, a replayed batch finds the same changes.
+            for table, rows in ((alerts, now.where(now.threshold.isin(*thresholds))), (days, now)):
+                if shards := distinct_dates(rows.where(has_changed), "shard"):
+                    table.replace(rows.where(rows.shard.isin(shards)).select(layout.names), shards)
 
     return LiveTable(_without_notes(marks.where(is_absent(absent_status))), alerts, apply)
-
-
-def _store_alerts(alerts: StoredTable, found: DataFrame, work_week: str) -> None:
-    """Add the alerts that are new, and move those that were stored under a later day."""
-    alert = ["student_id", "threshold"]
-    stored = alerts.read().select(*alert, F.col("reached_on").alias("stored_on"))
-    compared = found.join(stored, alert, "left")
-    with cached(compared.where(~F.col("reached_on").eqNullSafe(F.col("stored_on")))) as changed:
-        both_weeks = F.array_compact(F.array("week_start", week_start("stored_on", work_week)))
-        if weeks := distinct_dates(changed.select(F.explode(both_weeks).alias("week")), "week"):
-            known = alerts.read(weeks).unionByName(changed.drop("stored_on"))
-            first = [F.min(column).alias(column) for column in known.columns if column not in alert]
-            alerts.replace(known.groupBy(alert).agg(*first), weeks)

@@ -73,4 +73,4 @@ def stream_absence_alerts(
     """The day on which each student reached 3, 5 and 10 absent days."""
     homeroom, roster = read_stream(spark, data_dir, "homeroom_marks"), load_tables(spark, data_dir)
     alerts = marks.absence_alerts(homeroom, roster, _output(spark, out_dir)).catch_up()
-    return alerts.drop("raised_in_batch", "week_start")
+    return alerts.drop("raised_in_batch", "shard")

@@ -54,6 +54,8 @@ SMALL_SCHOOL = {
         (3, 1, jan(8), 1, "Present", ""),
         (4, 1, jan(8), 1, "Present", ""),
     ],
+    "class_teachers": [(1, 2, None), (1, 3, None), (1, 3, None), (2, 1, datetime(2024, 1, 2))],
+    "teacher_contacts": [(1, "r@school.example"), (1, "A@home.example"), (1, " "), (3, None)],
     "mark_feed": [],
     "student_feed": [],
     "membership_feed": [],
@@ -170,6 +172,14 @@ def untidy_school(seed: int) -> dict[str, list[tuple]]:
         "membership_feed": school.feed(
             [school.membership() for _ in range(60)] + [(None, 1, None), (1, None, None)]
         ),
+        "class_teachers": [
+            *((1, 1, None), (1, 1, None), (1, 1, submitted), (1, 2, None), (2, 1, None)),
+            *((3, 3, submitted), (3, 9, None), (4, 4, None), (5, 3, None), (8, 3, None)),
+        ],
+        "teacher_contacts": [
+            *((1, "b@school.example"), (1, "b@school.example"), (1, "É@school.example ")),
+            *((2, None), (2, ""), (2, "\u3000\x1c"), (4, "B@school.example"), (9, "gone@example")),
+        ],
         "report_requests": [
             (1, submitted, "homeroom", None, None, None, None, ["late", None, "Gone", "Gone"]),
             (2, submitted, "class", "daily", "2024-02-11", "sun-thurs", "a.b`c", []),

@@ -7,16 +7,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import ReportOptions, load_tables
+from rollbook import InvalidOption, ReportOptions, load_tables
 from rollbook.cli import main
 from rollbook.imports import queries
+from rollbook.imports.extract import extract_window
 from rollbook.imports.feeds import CHANGE_ORDER
 from rollbook.imports.history import student_history
 from rollbook.imports.merge import FED_TABLES, import_changes
 from rollbook.imports.store import SchoolStore
 from rollbook.operators.records import class_records
-from rollbook.plans import reports
-from rollbook.plans.queries import import_then_class_report
+from rollbook.plans import nightly, reports
+from rollbook.plans.queries import (
+    import_then_class_report,
+    import_then_homeroom_report,
+    nightly_report_runs,
+)
 from rollbook.sources.database import SchoolDatabase
 from rollbook.sources.schemas import ROSTER_TABLES, SCHEMAS, SCHOOL_TABLES, SchemaMismatch
 from rollbook.sources.stored import Versions
@@ -81,6 +86,78 @@ def test_an_older_change_in_a_later_import_overwrites_nothing(spark, school, out
     assert rows_of(marks) == [(1, 1, jan(8), "Late", None), (1, 1, jan(9), "Newer", None)]
 
 
+class StandInDatabase:
+    """Serves tables as the school's database would."""
+
+    def __init__(self, tables):
+        self.read = tables.__getitem__
+
+    def read_marks(self, name, dates):
+        return self.read(name).where(F.col("date").isin(dates))
+
+
+@pytest.mark.parametrize(("extracted", "status"), [(9, "Late"), (8, "Absent")])
+def test_an_older_change_loses_after_an_extract(spark, school, out_dir, extracted, status):
+    newer = homeroom_change(1, 10, "2024-01-08", "Late")
+    older = homeroom_change(2, 9, "2024-01-08", "Older")
+    store = SchoolStore(spark, out_dir, school())
+    import_changes(store, school(mark_feed=[newer]), ["homeroom_marks"])
+    extract_window(StandInDatabase(school()), store, ReportOptions(jan(extracted), "daily").window)
+    import_changes(store, school(mark_feed=[newer, older]), ["homeroom_marks"])
+    marks = store.read("homeroom_marks").where("student_id = 1").orderBy("date")
+    assert rows_of(marks.select("date", "status")) == [(jan(8), status), (jan(9), "Absent")]
+
+
+def test_a_rerun_after_late_source_rows_equals_a_fresh_run(spark, tmp_path, out_dir):
+    change, week = homeroom_change(1, 9, "2024-01-08", "Late"), ReportOptions(jan(14))
+    data_dir = write_tables(tmp_path, SMALL_SCHOOL | {"mark_feed": [change]})
+    import_then_homeroom_report(spark, data_dir, out_dir, week)
+    late_marks = [(5, 1, jan(8), "Absent", ""), (1, 1, jan(9), "Absent", "again")]
+    newcomer = (5, "005", "Eli", "Grade 9", 10, 1, 1)
+    write_tables(tmp_path, {"homeroom_marks": late_marks, "students": [newcomer]})
+    rerun = import_then_homeroom_report(spark, data_dir, out_dir, week)
+    assert_same_table(rerun, import_then_homeroom_report(spark, data_dir, options=week))
+    absences = dict(rows_of(rerun.select("student_id", "absent")))
+    assert absences == {"001": 2, "002": 0, "003": 1, "005": 1}
+
+
+def test_a_second_upsert_tells_the_same_origins(spark, school_dir, out_dir):
+    data_dir = school_dir(mark_feed=[homeroom_change(n, 9, f"2024-01-0{n}", "X") for n in (2, 8)])
+    for _ in range(2):
+        changed = queries.homeroom_marks_upsert(spark, data_dir, out_dir).where("origin != 'kept'")
+        origins = dict(rows_of(changed.select("date", "origin")))
+        assert origins == {jan(2): "inserted", jan(8): "updated"}
+
+
+def test_nights_know_only_their_changes_and_resume_after_a_stop(
+    spark, school, school_dir, out_dir, monkeypatch
+):
+    def changed_on(day, change_id, date_text, status):
+        mark = homeroom_change(0, 0, date_text, status)[2:]
+        return (change_id, datetime(2024, 1, day, 23), *mark)
+
+    def import_and_note_changes(store, feeds, **window):
+        imported.append(sorted(row.change_id for row in feeds["mark_feed"].collect()))
+        import_changes(store, feeds, **window)
+        if len(imported) == 2:
+            raise Stopped
+
+    changes = [changed_on(9, 1, "2024-01-08", "Late"), changed_on(8, 2, "2024-01-10", "Absent")]
+    data_dir, imported = school_dir(mark_feed=[*changes, changed_on(8, 3, "soon", "Late")]), []
+    monkeypatch.setattr(nightly, "import_changes", import_and_note_changes)
+    with pytest.raises(Stopped):
+        nightly_report_runs(spark, data_dir, out_dir, ReportOptions(jan(10)))
+    write_tables(Path(data_dir), {"mark_feed": [changed_on(8, 4, "2024-01-08", "Absent")]})
+    nights = nightly_report_runs(spark, data_dir, out_dir, ReportOptions(jan(10)))
+    ari = nights.where("job = 'homeroom' AND student_id = '001'").orderBy("as_of")
+    assert rows_of(ari.select("marks", "absent_marks")) == [(1, 1), (2, 1), (3, 2)]
+    assert imported == [[3], [1], [1, 4], [2]]
+    store = SchoolStore(spark, f"{out_dir}/store", school())
+    assert rows_of(store.quarantine("mark_feed").read().select("verdict")) == [("bad_date",)]
+    with pytest.raises(InvalidOption, match="2024-01-10"):
+        nightly.run_night(store, school(), ReportOptions(jan(5)), out_dir)
+
+
 def test_importing_again_alters_neither_tables_nor_quarantines(spark, untidy_dir, out_dir):
     source = load_tables(spark, untidy_dir)
     store = SchoolStore(spark, out_dir, source)

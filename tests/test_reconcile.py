@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import csv
+from datetime import datetime
+
 from rollbook import ReportOptions
+from rollbook.cli import main
 from rollbook.operators import reconcile
 from rollbook.operators.records import class_records, homeroom_records
 from rollbook.plans.reports import combined_report
+from rollbook.sources.bundles import published_bundles
 from tests.schools import SMALL_SCHOOL, jan
-from tests.support import rows_of
+from tests.support import data_files, rows_of
 
 OPTIONS = ReportOptions(jan(14))
 
@@ -45,16 +50,20 @@ def test_slots_follow_the_periods_and_repeat_copies(school):
     ]
 
 
-def test_a_crowded_day_continues_on_further_lines(school):
-    math, art = (1, 1, jan(8), 1, "Present", ""), (1, 2, jan(8), 2, "Late", "")
-    tables = school(class_marks=[*[art, math] * 2, math, (1, 1, jan(9), 5, "Remote", None)])
-    sheet = combined_report(tables, ReportOptions(jan(14), lessons_per_line=2)).sheets[0].wide()
-    assert [(row[0], *row[9:]) for row in rows_of(sheet)] == [
-        (jan(8), 5, "Math", "Present", "Math", "Present"),
-        (jan(8), 5, "Math", "Present", "Art", "Late"),
-        (jan(8), 5, "Art", "Late", "", ""),
-        (jan(9), 1, "Math", "Remote", "", ""),
-    ]
+def test_a_crowded_day_is_one_record(spark, school_dir, out_dir):
+    marks = [*[(1, 1, jan(8), 1, "Present", "")] * 16_374, (1, 1, jan(9), 5, "Remote", None)]
+    request = (1, datetime(2024, 1, 14), "combined", *[None] * 5)
+    place = ["--source", school_dir(class_marks=marks, report_requests=[request]), "--out", out_dir]
+    main(["combined", *place, "--date", "2024-01-14", "--skip-import"])
+    main(["requests", *place])
+    for folder in (out_dir, f"{out_dir}/requests/request-1"):
+        (bundle,) = published_bundles(spark, f"{folder}/combined")
+        files = data_files(bundle.paths[reconcile.ABSENT_BUT_IN_CLASS.file_name])
+        lines = [line for file in files for line in file.read_text().splitlines()[1:]]
+        assert [record[10:] for record in csv.reader(lines)] == [
+            ["Math", "Present"] * 16_374,
+            ["Math", "Remote", *["", ""] * 16_373],
+        ]
 
 
 def test_a_day_needs_exactly_one_homeroom_mark_on_a_side(school):

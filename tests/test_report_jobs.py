@@ -2,16 +2,14 @@ from __future__ import annotations
 
 import csv
 from datetime import datetime
-from html.parser import HTMLParser
 from pathlib import Path
 
 import pytest
 
-from rollbook import Command, InvalidOption, ReportOptions, load_tables
+from rollbook import Command, InvalidOption, ReportOptions
 from rollbook.cli import main
-from rollbook.plans import backfill, digests, queries, reports, requests
+from rollbook.plans import backfill, queries, reports, requests
 from rollbook.plans.cells import bundle_differences
-from rollbook.plans.notices import Notice, queue_notice
 from rollbook.sources.bundles import open_bundle, published_bundles
 from rollbook.sources.stored import StoredTable
 from tests.schools import SMALL_SCHOOL, jan, untidy_school
@@ -106,6 +104,24 @@ def test_a_reissue_lists_only_the_cells_that_changed(spark, school_dir, out_dir)
     ]
 
 
+def test_a_roster_change_is_listed_once_and_moves_no_other_cell(spark, school_dir):
+    renamed = (1, datetime(2024, 1, 10), 1, "001", "Arianna", "Grade 9", 10, 1, 1)
+    moved = (2, datetime(2024, 1, 10), 2, "002", "Bo", "Grade 10", 11, 2, 1)
+    data_dir = school_dir(
+        student_feed=[renamed, moved],
+        students=[*SMALL_SCHOOL["students"], (5, "001", "Eli", "Grade 9", 10, 1, 1)],
+        homeroom_marks=[(key, 2 - key % 2, jan(8), "Absent", str(key)) for key in (1, 2, 5)],
+    )
+    assert sorted(rows_of(queries.report_differences(spark, data_dir, options=WEEK))) == [
+        ("roster", "001", "Student Name", "Ari | Eli", "Arianna | Eli"),
+        ("roster", "002", "Homeroom Advisor", "B. Chen", "A. Rivera"),
+        ("status_breakdown", "2024-01-08/Absent", "Grade 10/A. Rivera", "0", "1"),
+        ("status_breakdown", "2024-01-08/Absent", "Grade 10/B. Chen", "1", "0"),
+        ("status_breakdown", "Total", "Grade 10/A. Rivera", "0", "1"),
+        ("status_breakdown", "Total", "Grade 10/B. Chen", "1", "0"),
+    ]
+
+
 def test_runs_of_different_layouts_are_not_compared(school, out_dir):
     layouts = (ReportOptions(jan(14), advisor_columns=wide) for wide in (False, True))
     runs = [reports.homeroom_report(school(), options).publish(out_dir) for options in layouts]
@@ -113,20 +129,6 @@ def test_runs_of_different_layouts_are_not_compared(school, out_dir):
         bundle_differences(*runs)
 
 
-def test_each_recipient_is_told_once_of_a_run(spark, school_dir, out_dir):
-    # The addresses are made up for the test.
-    head, office = "head@school.example", "office@school.example"
-    place = ["--source", school_dir(), "--out", out_dir, "--skip-import"]
-    main(["combined", *place, "--date", "2024-01-14", "--to", head, "--from", office])
-    (bundle,) = published_bundles(spark, f"{out_dir}/combined")
-    queued = queue_notice(Notice([office, head, office], "Again"), bundle, out_dir).collect()
-    assert sorted((row.recipient, row.sender, row.subject) for row in queued) == [
-        (head, office, "Combined attendance"),
-        (office, None, "Again"),
-    ]
-    assert all(row.attachments == list(bundle.paths.values()) for row in queued)
-
-
 def test_the_sheets_on_disk_are_the_records_returned(spark_at_scale, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, untidy_school(seed=2))
     returned = queries.combined_report(spark_at_scale, data_dir, out_dir)
@@ -217,6 +219,23 @@ def test_a_backlog_of_requests_is_worked_off_in_parts(spark, school, out_dir, mo
     assert sorted(rows_of(outcomes.select("request_id", "records"))) == [(5, 1), (8, 3), (9, 3)]
 
 
+def test_a_request_that_always_fails_blocks_no_later_fetch(spark, school, out_dir, monkeypatch):
+    def publish_report(command, tables, options, path):
+        if options.as_of == jan(5):
+            raise ValueError("too wide")
+        return reports.publish_report(command, tables, options, path)
+
+    monkeypatch.setattr(requests, "_REQUESTS_PER_FETCH", 1)
+    monkeypatch.setattr(requests, "publish_report", publish_report)
+    rows = [(day, datetime(2024, 1, day), "homeroom", "daily", *[None] * 4) for day in (5, 8, 9)]
+    with pytest.raises(ValueError, match="too wide"):
+        requests.run_requests(frame(spark, rows, "report_requests"), school(), out_dir)
+    outcomes = StoredTable(spark, f"{out_dir}/outcomes").read()
+    assert sorted(rows_of(outcomes.select("request_id", "outcome", "records"))) == [
+        *((5, "failed", None), (8, "done", 3), (9, "done", 3))
+    ]
+
+
 def test_the_backfill_completes_a_half_written_week_and_leaves_the_rest(
     spark, school, out_dir, monkeypatch
 ):
@@ -245,105 +264,6 @@ def test_the_backfill_completes_a_half_written_week_and_leaves_the_rest(
         before = finished()
 
 
-class Message(HTMLParser):
-    """The tags of an HTML message, and the texts of its table's cells."""
-
-    def __init__(self, body: str) -> None:
-        super().__init__()
-        self.tags, self.table, self._in_cell = set(), [], False
-        self.feed(body)
-
-    def handle_starttag(self, tag, attrs):
-        self.tags.add(tag)
-        self._in_cell = tag in ("td", "th")
-        if tag == "tr":
-            self.table.append([])
-        elif self._in_cell:
-            self.table[-1].append("")
-
-    def handle_endtag(self, tag):
-        self._in_cell = False
-
-    def handle_data(self, data):
-        if self._in_cell:
-            self.table[-1][-1] += data
-
-
-@pytest.mark.parametrize(
-    ("query", "expected"),
-    [
-        (queries.advisor_digests, "advisor_digest_counts"),
-        (queries.advisor_class_digests, "advisor_class_digest_counts"),
-    ],
-)
-def test_a_digest_shows_the_advisors_own_students_as_text(spark, tmp_path, query, expected):
-    data_dir = write_tables(tmp_path, untidy_school(seed=1))
-    counts = [tuple(row.values()) for row in by_sql(data_dir, expected).to_pylist()]
-    messages = query(spark, data_dir).drop("page").collect()
-    assert sorted(row.advisor_id for row in messages) == sorted({row[0] for row in counts})
-    for advisor_id, advisor, report_rows, marks, absent_marks, body in messages:
-        own = {
-            tuple(map(str, row[2:7])): row[7] for row in counts if row[:2] == (advisor_id, advisor)
-        }
-        message = Message(body)
-        header, *lines = message.table
-        shown = {
-            (*line[:4], s): int(n)
-            for line in lines
-            for s, n in zip(header[4:], line[4:], strict=True)
-        }
-        assert {cell: n for cell, n in shown.items() if n} == own
-        order = [(shown[(*line[:4], "Absent")], int(line[3])) for line in lines]
-        assert order == sorted(order, reverse=True)
-        assert (report_rows, marks) == (len(lines), sum(own.values()))
-        assert absent_marks == sum(absences for absences, _ in order)
-        assert "2024-02-12" in body and not message.tags & {"script", "b"}
-
-
-def test_a_long_digest_continues_on_further_pages(spark_at_scale, tmp_path):
-    tables = load_tables(spark_at_scale, write_tables(tmp_path, untidy_school(seed=1)))
-
-    def lines(page_rows):
-        pages = digests.advisor_digests(tables, queries.STORED_WEEK, page_rows=page_rows)
-        for page in pages.orderBy("advisor_id", "page").collect():
-            header, *students = Message(page.body).table
-            assert page.report_rows == len(students) <= (page_rows or len(students))
-            absent = header.index("Absent")
-            yield from ((page.advisor_id, -int(s[absent]), -int(s[3]), s) for s in students)
-
-    whole, paged = list(lines(None)), list(lines(2))
-    assert [line[:3] for line in paged] == [line[:3] for line in whole]
-    assert sorted(paged) == sorted(whole) and len(whole) > 8
-
-
-def test_a_rerun_queues_only_the_messages_that_are_missing(school, out_dir):
-    def queue(tables, subject):
-        messages = digests.advisor_digests(tables, WEEK, subject, "${subject} for ${advisor}")
-        return sorted(
-            row.body for row in digests.queue_digests(messages, WEEK.window, out_dir).collect()
-        )
-
-    assert queue(school(teachers=[(1, "${table}")]), "A&B") == ["A&amp;B for ${table}"]
-    assert queue(school(), "New") == [
-        "A&amp;B for ${table}",
-        "New for B. Chen",
-        "New for C. Okafor",
-    ]
-
-
-def test_homeroom_and_class_digests_share_the_outbox(spark, school_dir, out_dir):
-    place = ["--source", school_dir(), "--out", out_dir, "--date", "2024-01-14"]
-    for report in ("homeroom", "class", "class"):
-        main(["digests", *place, "--report", report])
-    subjects = StoredTable(spark, f"{out_dir}/outbox").read().groupBy("subject").count()
-    assert dict(rows_of(subjects)) == {"Homeroom attendance": 3, "Class attendance": 3}
-
-
-def test_a_template_with_an_unknown_field_is_refused(school):
-    with pytest.raises(InvalidOption, match="pupils"):
-        digests.advisor_digests(school(), WEEK, template="${pupils}")
-
-
 def test_the_command_line_loads_imports_and_reports(spark, school_dir, out_dir):
     change = (1, datetime(2024, 1, 9), "homeroom", 1, 1, None, "2024-01-09", None, "Away", "trip")
     source, place = school_dir(mark_feed=[change]), ["--out", out_dir]

@@ -66,6 +66,24 @@ def test_too_wide_a_table_is_refused_rather_than_cut(spark, school_dir):
     assert HOMEROOM_STATUS_BREAKDOWN.long_table(records).select("header").distinct().count() == 4
 
 
+def test_long_forms_take_more_columns_than_a_pivot_could(spark):
+    records = spark.range(10_001).selectExpr(
+        *("'001' student_id", "'Ari' student_name", "'Grade 9' grade", "9 grade_num"),
+        *("DATE '2024-01-08' date", "format_string('s%05d', id) status", "int(id) number"),
+    )
+    cells = counts.ranked_status_cells(records, ["s00007", "Excused"]).orderBy("column_no")
+    assert rows_of(cells.select("column_no", "status", "marks", "sort_rank")) == [
+        (1, "Absent", 0, 1),
+        *((number + 2, f"s{number:05d}", 1, 1) for number in range(10_001)),
+        (10_003, "Excused", 0, 1),
+    ]
+    by_grade = records.withColumns({"grade_num": records.number, "status": records.student_name})
+    for layout in (STATUS_BY_GRADE, CLASS_STATUS_BREAKDOWN):
+        cells = layout.all_numbered_cells(by_grade).orderBy("row_no", "column_no")
+        row = [*((number + 1, number, 1) for number in range(10_001)), (10_002, None, 10_001)]
+        assert rows_of(cells.select("column_no", "grade_num", "marks")) == row * 2
+
+
 def test_grades_are_in_numeric_order_over_their_own_counts(homeroom):
     table = STATUS_BY_GRADE.wide_table(homeroom)
     assert table.columns == ["status", "Grade 9", "Grade 10", "Total"]

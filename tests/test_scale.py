@@ -5,23 +5,27 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollbook import ReportOptions, load_tables
 from rollbook.cli import main
+from rollbook.imports.queries import class_marks_upsert
 from rollbook.imports.store import SchoolStore
 from rollbook.operators.counts import status_counts
 from rollbook.operators.joins import lookup_join, marks_join
 from rollbook.operators.reconcile import flagged_days
 from rollbook.operators.records import class_records, homeroom_records
-from rollbook.operators.sequences import in_sequence
+from rollbook.operators.sequences import in_sequence, text_pieces, whole_texts
+from rollbook.options import ALL_DATES
 from tests.schools import SMALL_SCHOOL, jan
 from tests.support import assert_same_table, frame, physical_plan
 
 
+@pytest.mark.parametrize("window", [ALL_DATES, ReportOptions("2024-02-18").window])
 @pytest.mark.parametrize("records", [homeroom_records, class_records])
-def test_marks_are_not_shuffled_while_the_roster_is_small(spark, data_root, records):
-    plan = physical_plan(records(load_tables(spark, f"{data_root}/sf0.001")))
+def test_marks_are_not_shuffled_while_the_roster_is_small(spark, data_root, records, window):
+    plan = physical_plan(records(load_tables(spark, f"{data_root}/sf0.001"), *window))
     assert "Exchange hashpartitioning" not in plan
 
 
@@ -95,6 +99,30 @@ def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark_at_scale):
     assert slots.task.value_counts().max() < 10_000
 
 
+def test_a_large_groups_text_is_put_in_order_by_several_tasks(spark_at_scale):
+    lines = spark_at_scale.range(20_000, numPartitions=1).selectExpr(
+        "'a' AS student", "-id AS place", "concat(id, ';') AS text", "1 AS lines"
+    )
+    pieces = text_pieces(lines, ["place"], ["student"], ["lines"])
+    shares = pieces.select(F.spark_partition_id().alias("task"), "lines").toPandas()
+    assert shares.task.nunique() > 1 and shares.lines.max() < 10_000
+    (whole,) = whole_texts(pieces, ["student"]).collect()
+    assert whole.text == "".join(f"{number};" for number in reversed(range(20_000)))
+
+
+def test_an_upsert_reads_and_joins_the_stored_marks_once(spark_at_scale, school_dir, monkeypatch):
+    plans, write_parquet = [], DataFrameWriter.parquet
+
+    def write_and_note_plan(writer, path):
+        plans.append(physical_plan(writer._df))
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+    plans.append(physical_plan(class_marks_upsert(spark_at_scale, school_dir())))
+    stored_marks = r"FileScan parquet \[student_id#\d+L,class_id#(?![^\]]*change_id)"
+    assert len(re.findall(stored_marks, "".join(plans))) == 1
+
+
 def test_copies_of_one_mark_are_split_though_they_compress_to_nothing(spark, school_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

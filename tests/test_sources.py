@@ -4,6 +4,7 @@ import csv
 import io
 from itertools import chain, product
 from pathlib import Path
+from urllib.parse import urlparse
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook import load_tables
 from rollbook.session import run_together
 from rollbook.sources.csv_files import csv_export, read_csv, spreadsheet_csv
-from rollbook.sources.folders import shared_folder, stage
+from rollbook.sources.folders import scratch_space, shared_folder, stage
 from rollbook.sources.schemas import SchemaMismatch, conform
 from rollbook.sources.stored import StoredTable, Versions
 from tests.schools import ODD_NOTES, jan
@@ -158,3 +159,17 @@ def test_spreadsheet_csv_quotes_by_type_and_heads_every_file(spark_at_scale, out
     texts = [text_of(file) for file in data_files(f"{out_dir}/sheet")]
     assert len(texts) > 1 and all(text.startswith(header) for text in texts)
     assert "".join(text.removeprefix(header) for text in texts) == expected.getvalue()
+
+
+def test_scratch_space_removes_what_was_staged_in_it_and_nothing_else(spark, out_dir):
+    def is_there(table):
+        return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+    before = stage(spark.range(3))
+    with scratch_space(spark) as keep:
+        (in_a_thread,) = run_together(spark, {"job": lambda: stage(before)}).values()
+        with scratch_space(spark) as keep_for_now:
+            inner = keep_for_now(stage(in_a_thread))
+        kept, placed = keep(inner), stage(inner, f"{out_dir}/placed")
+    tables = (before, in_a_thread, inner, kept, placed)
+    assert list(map(is_there, tables)) == [True, False, False, True, True]

@@ -102,7 +102,7 @@ def test_an_alert_is_raised_once_and_its_date_corrected(spark, tmp_path, out_dir
 
     def alerts_after(*days):
         write_tables(tmp_path, {"homeroom_marks": [(1, 1, jan(day), "Absent", "") for day in days]})
-        return sorted(rows_of(alerts.catch_up().drop("week_start")))
+        return sorted(rows_of(alerts.catch_up().drop("shard")))
 
     assert alerts_after(15, 16, 16) == []
     assert alerts_after(17) == [("001", 3, jan(17), 1)]
@@ -112,6 +112,23 @@ def test_an_alert_is_raised_once_and_its_date_corrected(spark, tmp_path, out_dir
     assert alerts.table.folders() == folders
 
 
+def test_a_batch_of_one_student_reads_only_their_shard(spark, tmp_path, out_dir, monkeypatch):
+    absences = [(key, min(key, 2), jan(d), "Absent", "") for key in (1, 2, 3) for d in range(8, 27)]
+    data_dir = write_tables(tmp_path, NO_MARKS_YET | {"homeroom_marks": absences})
+    assert queries.stream_absence_alerts(spark, data_dir, out_dir).count() == 9
+    write_tables(tmp_path, {"homeroom_marks": [(1, 1, jan(5), "Absent", "")]})
+    seen, read = [], StoredTable.read
+
+    def read_and_note_students(table, *shards):
+        seen.extend(row.student_id for row in read(table, *shards).collect())
+        return read(table, *shards)
+
+    monkeypatch.setattr(StoredTable, "read", read_and_note_students)
+    homeroom = read_stream(spark, data_dir, "homeroom_marks")
+    marks.absence_alerts(homeroom, load_tables(spark, data_dir), out_dir).start().awaitTermination()
+    assert seen == ["001"] * 10
+
+
 def test_a_log_gathers_the_files_of_a_day_that_has_passed(spark, tmp_path, out_dir, monkeypatch):
     monkeypatch.setattr(live, "FOLDERS_PER_DATE", 1)
     log = StoredTable(spark, f"{out_dir}/change_log", "changed_on")
