@@ -84,12 +84,13 @@ def annotate(docs: DataFrame, text_column: str, compute: PerText, columns: str)
 
 
 def count_slots(
-    texts: DataFrame, slots_of: Callable[[list[str]], np.ndarray], size: int
+    texts: DataFrame, slots_of: Callable[[list[str]], np.ndarray], size: int, groups: int = 1
 ) -> np.ndarray:
-    """How often ``slots_of`` names each of ``size`` counters, over a whole table of one column.
+    """How often ``slots_of`` names each of ``size`` counters, over every ``text`` of a table.
 
+    With several ``groups``, the column ``group`` numbers them, and each has ``size`` counters.
     Each task counts into one array. Those are cut into rows and summed across the cluster, so the
-    ``size`` totals are all that is fetched, however large the table.
+    totals are all that is fetched, however large the table.
     """
 
     def rows(parts: Iterable[tuple[int, np.ndarray]]) -> Batches:
@@ -97,11 +98,13 @@ def count_slots(
             yield pa.record_batch([pa.array(part) for part in zip(*filled)], ["start", "counts"])
 
     def count(batches: Batches) -> Batches:
-        counts = np.zeros(size, np.int64)
+        counts = np.zeros(groups * size, np.int64)
         for batch in batches:
-            for some in text_slices(batch.column(0)):
-                np.add.at(counts, slots_of(some), 1)
-        starts = range(0, size, _COUNTERS_PER_ROW)
+            owners = batch["group"].to_numpy() if groups > 1 else np.zeros(len(batch), int)
+            for group in np.unique(owners):
+                for some in text_slices(batch["text"].filter(owners == group)):
+                    np.add.at(counts[group * size :], slots_of(some), 1)
+        starts = range(0, len(counts), _COUNTERS_PER_ROW)
         yield from rows((start, counts[start : start + _COUNTERS_PER_ROW]) for start in starts)
 
     def add_up(batches: Batches) -> Batches:
@@ -114,7 +117,7 @@ def count_slots(
     prepare_python_tasks(texts.sparkSession)
     schema = "start long, counts array<long>"
     partial = texts.mapInArrow(count, schema).repartition("start").sortWithinPartitions("start")
-    totals = np.zeros(size, np.int64)
+    totals = np.zeros(groups * size, np.int64)
     for start, counts in partial.mapInArrow(add_up, schema).collect():
         totals[start : start + len(counts)] = counts
     return totals

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import named
+from rollbook.functions.columns import named, text_array
 from rollbook.llm.batches import annotate, count_slots, prepare_python_tasks, per_text, text_slices
 from rollbook.llm.tokens import Bags, Characters, letters
-from rollbook.llm.training import sample_per_label, usable_examples
+from rollbook.llm.training import label_counts, sample_per_label, usable_examples
 
 UNDETERMINED = "und"
 
@@ -40,9 +40,25 @@ def _ngram_counts(texts: Sequence[str]) -> Bags:
     return Bags.counted(ngrams.ravel(), 3 * np.searchsorted(at, characters.bounds))
 
 
+def _idf(examples: DataFrame) -> np.ndarray:
+    """From the share of texts with each n-gram, averaged over the languages.
+
+    Pooling all texts instead would weigh the commonest language down in any text that mixes two.
+    """
+    texts = label_counts(examples)
+    if not texts:
+        return np.ones(_FEATURES, np.float32)
+    group = F.array_position(text_array(texts), F.col("label")) - 1
+    grouped = examples.select("text", group.alias("group"))
+    counts = count_slots(grouped, lambda some: _ngram_counts(some).keys, _FEATURES, len(texts))
+    shares = (counts.reshape(len(texts), -1).T / list(texts.values())).mean(axis=1)
+    unseen = 1 / sum(texts.values())
+    return (1 + np.log((1 + unseen) / (shares + unseen))).astype(np.float32)
+
+
 def _vectors(texts: Sequence[str], idf: np.ndarray) -> Bags:
     ngrams = _ngram_counts(texts)
-    frequencies = 1 + np.log(ngrams.values.astype(np.float32))
+    frequencies = np.sqrt(ngrams.values.astype(np.float32))
     return ngrams.with_values(frequencies * idf[ngrams.keys]).normalised()
 
 
@@ -146,11 +162,8 @@ class LanguageIdentifier:
         """
         labelled = usable_examples(examples, text_column, label_column)
         labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
-        texts = labelled.select("text")
-        frequencies = count_slots(texts, lambda some: _ngram_counts(some).keys, _FEATURES)
-        idf = (1 + np.log((texts.count() + 1) / (frequencies + 1))).astype(np.float32)
         sample = sample_per_label(labelled, texts_per_language)
-        centroids = _fit_centroids(sample, idf, centroids_per_language)
+        centroids = _fit_centroids(sample, _idf(labelled), centroids_per_language)
         return cls(centroids, _limits(labelled, centroids, closeness))
 
     def _verdicts(self, texts: list[str]) -> list[tuple[str, float, bool]]:

@@ -117,12 +117,23 @@ def _search_shard(
     return tuple(map(np.concatenate, zip(*answers)))
 
 
-def _unit_rows(vectors: DataFrame) -> np.ndarray:
-    column = vectors.toArrow().sort_by("id")["vector"]
+def _unit_rows(vectors: pa.Table) -> np.ndarray:
+    column = vectors.sort_by("id")["vector"]
     rows, lengths = _scaled(column, widest(column))
     return rows / lengths[:, None]
 
 
+def _far_apart(sample: pa.Table, count: int) -> pa.Table:
+    """So many of the vectors, each the farthest from all before it. A crowd thus gives just one."""
+    directions, chosen = _unit_rows(sample), []
+    nearness = np.full(len(directions), -np.inf)
+    while len(chosen) < min(count, len(directions)):
+        chosen.append(nearness.argmin())
+        nearness = np.maximum(nearness, np.einsum("ij,j", directions, directions[chosen[-1]]))
+        nearness[chosen[-1]] = np.inf
+    return sample.sort_by("id").take(np.array(chosen, int))
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """``build`` it once or ``load`` it, then ``search`` it any number of times.
@@ -148,24 +159,27 @@ class PermutationIndex:
     ) -> PermutationIndex:
         """Index every row by its ``prefix`` nearest pivots, in a new folder or at ``path``.
 
-        The pivots are a sample of at most ``pivots`` distinct vectors: those with the least hashes.
+        The pivots are chosen from a sample of at most four times as many distinct vectors: those
+        with the least hashes.
         """
         if not 1 <= prefix <= pivots < 1 << 15:
             raise ValueError("prefix must lie between 1 and pivots, and pivots under 32,768")
         path = path or work_folder(rows.sparkSession, "permutation-index")
         vectors = _directed(rows, id_column, vector_column)
         drawn = vectors.select(F.xxhash64("vector").alias("id"), "vector").distinct()
-        sample = drawn.orderBy("id").limit(pivots).withColumn("prefix", F.lit(prefix))
-        directions = _unit_rows(stage(sample, f"{path}/pivots"))
+        chosen = _far_apart(drawn.orderBy("id").limit(4 * pivots).toArrow(), pivots)
+        stored = rows.sparkSession.createDataFrame(chosen).coalesce(1)
+        stage(stored.withColumn("prefix", F.lit(prefix)), f"{path}/pivots")
+        directions = _unit_rows(chosen)
         entries = stage(_with_permutations(vectors, directions, prefix), f"{path}/entries")
         return cls(entries, directions, prefix)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PermutationIndex:
         """The index that was built at ``path``."""
-        sample = spark.read.parquet(f"{path}/pivots")
-        prefix = sample.agg(F.max("prefix")).first()[0] or 1
-        return cls(spark.read.parquet(f"{path}/entries"), _unit_rows(sample), prefix)
+        chosen = spark.read.parquet(f"{path}/pivots").toArrow()
+        prefix = max(chosen["prefix"].to_pylist(), default=1)
+        return cls(spark.read.parquet(f"{path}/entries"), _unit_rows(chosen), prefix)
 
     def search(
         self,

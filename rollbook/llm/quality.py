@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from rollbook.llm.batches import annotate
 from rollbook.llm.ordinal import fit_cumulative_link, sigmoid
 from rollbook.llm.tokens import Bags, Words, all_but_space, bounds_of, odd_multipliers, scrambled
-from rollbook.llm.training import sample_per_label, usable_examples
+from rollbook.llm.training import label_counts, sample_per_label, usable_examples
 
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
@@ -84,7 +84,7 @@ class QualityModel:
             return cls(np.empty(0), np.zeros(_FEATURES), np.empty(0))
         table = table.sort_by([("label", "ascending"), ("draw", "ascending")])
         grades, levels, drawn = np.unique(table["label"], return_inverse=True, return_counts=True)
-        totals = np.array([count for _, count in sorted(rated.groupBy("label").count().collect())])
+        totals = np.array(list(label_counts(rated).values()))
         features = Bags(
             *(pc.list_flatten(table[name]).to_numpy() for name in ("keys", "shares")),
             bounds_of(pc.list_value_length(table["keys"]).to_numpy()),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
@@ -36,6 +36,18 @@ def usable_examples(examples: DataFrame, text_column: str, label_column: str) ->
     return examples.select(text.alias("text"), named(label_column).alias("label")).dropna()
 
 
+def _per_label(rows: DataFrame, figure: Column) -> dict:
+    found = rows.groupBy("label").agg(figure).orderBy("label").take(MAX_LABELS + 1)
+    if len(found) > MAX_LABELS:
+        raise ValueError(f"A model can tell at most {MAX_LABELS} labels apart")
+    return dict(found)
+
+
+def label_counts(examples: DataFrame) -> dict:
+    """The number of examples of each label, in order. Over ``MAX_LABELS`` labels are refused."""
+    return _per_label(examples, F.count("*"))
+
+
 def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
     """Up to ``size`` distinct texts of each label: those with the least hashes.
 
@@ -46,10 +58,8 @@ def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
     draws = examples.select("label", draw.alias("draw")).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     chosen = draws.withColumn("place", place).where(F.col("place") <= size)
-    cutoffs = chosen.groupBy("label").agg(F.max("draw")).orderBy("label").take(MAX_LABELS + 1)
-    if len(cutoffs) > MAX_LABELS:
-        raise ValueError(f"A model can tell at most {MAX_LABELS} labels apart")
+    cutoffs = _per_label(chosen, F.max("draw"))
     if not cutoffs:
         return examples
-    cutoff = F.create_map(*(F.lit(value) for row in cutoffs for value in row))[F.col("label")]
+    cutoff = F.create_map(*(F.lit(value) for row in cutoffs.items() for value in row))[F.col("label")]
     return examples.where(draw <= cutoff).distinct()
