@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
-from rollbook.llm.batches import Batches, per_text, text_slices, unused_name
+from rollbook.llm.arrays import total
+from rollbook.llm.batches import Batches, annotate, per_text, text_slices, unused_name
 from rollbook.llm.tokens import band_keys, bands_needed
 from rollbook.llm.weighted_minhash import (
     ROUNDING,
@@ -163,21 +164,17 @@ def _partner_limits(texts: DataFrame, weights: ShingleWeights, threshold: float)
     def entries(some: list[str]) -> list[tuple]:
         return [(keys.view(np.int64), values) for keys, values in weights.vectors(some)]
 
-    def totals(some: list[str]) -> list[float]:
-        vectors = weights.vectors(some)
-        return vectors.totals(vectors.values).tolist()
-
-    vector = per_text(entries, "shingle array<long>, weight array<double>")("text")
+    vectors = annotate(texts, "text", entries, "shingle array<long>, weight array<double>")
+    vectors = stage(vectors.drop("text"))
     private = (
-        texts.select("node", vector["shingle"].alias("shingle"), vector["weight"].alias("weight"))
-        .select("node", F.inline(F.arrays_zip("shingle", "weight")))
+        vectors.select("node", F.inline(F.arrays_zip("shingle", "weight")))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("weight").alias("w"))
         .where(F.col("holders") == 1)
         .groupBy("node")
         .agg(F.sum("w").alias("private"))
     )
-    weighed = texts.select("node", per_text(totals, "double")("text").alias("weight"))
+    weighed = vectors.select("node", total(F.col("weight")).alias("weight"))
     weight, least = F.col("weight"), threshold * ROUNDING**2
     shared = weight - F.coalesce("private", F.lit(0.0))
     return (
