@@ -51,15 +51,15 @@ def label_counts(examples: DataFrame) -> dict:
 def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
     """Up to ``size`` distinct texts of each label: those with the least hashes.
 
-    The choice is made on hashes alone, so only the chosen texts are shuffled, and it does not
-    depend on the order or partitions of the rows. Over ``MAX_LABELS`` labels are refused.
+    An estimate of each label's distinct texts tells up to which hash there are a few more than
+    that. Only those are shuffled, and the choice does not depend on the order of the rows.
     """
     draw = F.xxhash64("text")
-    draws = examples.select("label", draw.alias("draw")).distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = draws.withColumn("place", place).where(F.col("place") <= size)
-    cutoffs = _per_label(chosen, F.max("draw"))
-    if not cutoffs:
+    distinct = _per_label(examples, F.approx_count_distinct(draw, 0.02))
+    if not distinct:
         return examples
-    cutoff = F.create_map(*(F.lit(value) for row in cutoffs.items() for value in row))[F.col("label")]
-    return examples.where(draw <= cutoff).distinct()
+    texts = F.create_map(*(F.lit(value) for row in distinct.items() for value in row))
+    enough = (draw / 2.0**64 + 0.5) * texts[F.col("label")] <= 1.25 * size + 50
+    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "text"))
+    placed = examples.where(enough).distinct().withColumn("place", place)
+    return placed.where(F.col("place") <= size).drop("place")
