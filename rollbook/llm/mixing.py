@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.columns import named
 from rollbook.llm.batches import unused_name
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.sequences import in_sequence
+from rollbook.operators.sequences import in_sequence, in_slices
 from rollbook.sources.folders import scratch_space, stage
 
 # Expected copies are whole numbers of these parts, so their sums do not depend on the partitions.
@@ -86,7 +86,7 @@ def _draw(units: DataFrame, mixture: Mixture) -> DataFrame:
     expecting = lookup_join(units, targets, ["source"], nullable=["source"]).withColumn(
         "expected", (rate * _PARTS_PER_COPY).cast("decimal(18,0)")
     )
-    laid_out = in_sequence(expecting, ["words", "key"], ["source"]).row_number("first", "expected")
+    laid_out = in_slices(expecting, ["words", "key"], ["source"]).row_number("first", "expected")
     offset = F.pmod(F.xxhash64(F.lit(mixture.seed), "source"), F.lit(_PARTS_PER_COPY))
     start = F.col("first") - 1 + offset
 
