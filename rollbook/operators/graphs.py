@@ -30,8 +30,8 @@ def _link_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """For each ``node`` in a table of linked pairs: its component's ``least`` node and ``size``.
+def component_leaders(pairs: DataFrame) -> DataFrame:
+    """For each ``node`` in a table of linked pairs, the ``leader`` that stands for its component.
 
     Every other step merges each node into a pseudo-random neighbour. That shrinks the graph by a
     steady factor, so even a long chain takes only logarithmically many steps (Bögeholz, Brand and
@@ -48,7 +48,12 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         for leaders in reversed(steps):
             followed = leaders.join(labels.toDF("leader", "last"), "leader", "left")
             labels = followed.select("node", F.coalesce("last", "leader").alias("leader"))
-        labels = keep(labels)
+        return keep(labels)
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """For each ``node`` in a table of linked pairs: its component's ``least`` node and ``size``."""
+    labels = component_leaders(pairs)
     components = labels.groupBy("leader").agg(
         F.min("node").alias("least"), F.count("*").alias("size")
     )
