@@ -13,6 +13,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.session import is_local
+
 _STAGING_OPTIONS = {
     # A staged file can be shared out among tasks in parts of this many rows.
     "parquet.block.row.count.limit": "250000",
@@ -83,7 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _checkpoint_dir_lock:
         if context.getCheckpointDir() is None:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
         return context.getCheckpointDir()
