@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -19,6 +20,7 @@ from pyspark.sql.types import DataType, StructType
 
 import rollbook
 from rollbook.functions.columns import named
+from rollbook.session import is_local
 from rollbook.sources.folders import Folder, work_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -33,15 +35,18 @@ _COUNTERS_PER_ROW = 1 << 10
 @cache
 def _send_library(spark: SparkSession) -> None:
     """Once per session. A library that was imported from an archive came with the application."""
-    package = Path(rollbook.__file__).parent
-    if package.is_dir():
+    package, context = Path(rollbook.__file__).resolve().parent, spark.sparkContext
+    if is_local(spark):
+        paths = (str(package.parent), context.environment.get("PYTHONPATH"))
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+    elif package.is_dir():
         packed = io.BytesIO()
         with ZipFile(packed, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
         folder = Folder(spark, work_folder(spark, "library"))
         name = f"rollbook-{uuid.uuid4().hex}.zip"
-        spark.sparkContext.addPyFile(folder.create_file(name, packed.getvalue()))
+        context.addPyFile(folder.create_file(name, packed.getvalue()))
 
 
 def prepare_python_tasks(spark: SparkSession) -> None:
