@@ -13,8 +13,9 @@ class Template(NamedTuple):
     text: str
 
 
-# From the freest to the strictest.
-TERMS = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
+# The later of two prevails. A bare reservation of rights gives way to any license beside it, and
+# the others run from the freest to the strictest.
+TERMS = ("reserved", "public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
 # Standard notices and opening grants of public licenses, under their SPDX identifiers.
 _BSD_CONDITIONS = (
@@ -68,7 +69,7 @@ _NOTICES = (
         "This is free and unencumbered software released into the public domain.",
     ),
     Template("CC0-1.0", "public_domain", "CC0 1.0"),
-    Template("All-Rights-Reserved", "proprietary", "All rights reserved"),
+    Template("All-Rights-Reserved", "reserved", "All rights reserved"),
 )
 
 # The GNU licenses: identifier, name and version as notices write it.

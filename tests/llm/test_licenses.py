@@ -38,6 +38,11 @@ def test_altered_templates_are_found_as_brute_force_finds_them():
     assert 50 < sum(map(bool, found)) < 180
 
 
+def test_a_reservation_of_rights_gives_way_to_a_license_beside_it():
+    texts = ["All rights reserved.", "All rights reserved. Released under the MIT License."]
+    assert [terms for _, terms in LicenseScanner().scan_texts(texts)] == ["reserved", "permissive"]
+
+
 def test_scattered_phrases_are_no_match():
     template = Template("L", "permissive", prose(40, 0, "south"))
     words = template.text.split()
