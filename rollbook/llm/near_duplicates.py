@@ -5,9 +5,9 @@
 3. The texts of a bucket meet in a *tile*, which checks their exact weighted Jaccard similarity
    and emits one link for each text at most. A crowded bucket is dealt into many tiles.
 4. Linked nodes form components. Each band deals a crowd differently, so a family of near copies
-   is whole by now. The *strays*, which are outside their bucket's largest component, still meet
-   the whole bucket, unless their weights prove that they can have no partner. No link is lost to
-   crowding, and no task holds more than a tile.
+   is whole by now.
+5. What the crowds could still link is found exactly, by :mod:`rollbook.llm.crowds`. So no link is
+   lost to crowding, and no task holds more than a tile.
 """
 
 from __future__ import annotations
@@ -22,20 +22,18 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
 from rollbook.llm.arrays import total
-from rollbook.llm.batches import Batches, annotate, per_text, text_slices, unused_name
+from rollbook.llm.batches import Batches, per_text, text_slices, unused_name
+from rollbook.llm.crowds import block_among, blocks_filled, remaining_tiles
 from rollbook.llm.tokens import band_keys, bands_needed
-from rollbook.llm.weighted_minhash import (
-    ROUNDING,
-    ShingleWeights,
-    consistent_samples,
-    merge_similar,
-)
-from rollbook.operators.graphs import connected_components
+from rollbook.llm.weighted_minhash import ShingleWeights, consistent_samples, merge_similar
+from rollbook.operators.graphs import component_leaders
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.folders import scratch_space, stage
 
 # A shorter text takes up this much of a tile all the same, which bounds the tile's texts.
 _LEAST_LOAD = 2_000
+# However long they are, a tile has room for this many texts.
+_LEAST_TILE_TEXTS = 4
 _LINKS_PER_BATCH = 10_000
 
 
@@ -68,14 +66,6 @@ def _row_key(doc_id: Column, digest: Column) -> Column:
     return F.concat(digest, F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary"))
 
 
-def _blocks(load: Column, similarity: Similarity) -> Column:
-    return F.ceil(F.sum(load) / similarity.tile_characters)
-
-
-def _block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("bucket", "node"), F.col(blocks))
-
-
 def _sketches(texts: DataFrame, weights: ShingleWeights, similarity: Similarity) -> DataFrame:
     rows = similarity.rows_per_band
     samples = rows * bands_needed(similarity.threshold, rows, similarity.miss_rate)
@@ -85,10 +75,11 @@ def _sketches(texts: DataFrame, weights: ShingleWeights, similarity: Similarity)
         keys = band_keys(consistent_samples(vectors, samples), rows).view(np.int64)
         return [own if size else own[:0] for own, size in zip(keys, vectors.sizes())]
 
+    load = F.greatest(F.octet_length("text"), F.lit(_LEAST_LOAD))
     return texts.select(
         "id",
         _digest(F.col("text")).alias("digest"),
-        F.greatest(F.octet_length("text"), F.lit(_LEAST_LOAD)).alias("load"),
+        F.least(load, F.lit(similarity.tile_characters // _LEAST_TILE_TEXTS)).alias("load"),
         per_text(bands, "array<long>")("text").alias("bands"),
     )
 
@@ -100,7 +91,7 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("nodes"),
         F.min("node").alias("least"),
         F.bit_xor(F.xxhash64("node")).alias("membership"),
-        _blocks(F.col("load"), similarity).alias("blocks"),
+        blocks_filled(F.col("load"), similarity.tile_characters).alias("blocks"),
     )
     # Near copies meet in many bands. Of the small buckets with the same nodes, one is enough.
     distinct = (
@@ -147,67 +138,10 @@ def _verified_links(tiles: DataFrame, weights: ShingleWeights, threshold: float)
     return dealt.sortWithinPartitions("tile").mapInArrow(verify, "a long, b long")
 
 
-def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace each ``component`` by the least of those that it was merged with."""
-    merged = components.select(F.col("node").alias("component"), "least")
-    found = lookup_join(rows, merged, ["component"], "left")
-    return found.withColumn("component", F.coalesce("least", "component")).drop("least")
-
-
-def _partner_limits(texts: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
-    """The ``weight`` of each node that can have a partner here, and the ``heaviest`` such partner.
-
-    A link needs an overlap of ``threshold / (1 + threshold)`` of both weights together, and no
-    overlap holds a shingle that only one of these texts has.
-    """
-
-    def entries(some: list[str]) -> list[tuple]:
-        return [(keys.view(np.int64), values) for keys, values in weights.vectors(some)]
-
-    vectors = annotate(texts, "text", entries, "shingle array<long>, weight array<double>")
-    vectors = stage(vectors.drop("text"))
-    private = (
-        vectors.select("node", F.inline(F.arrays_zip("shingle", "weight")))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("weight").alias("w"))
-        .where(F.col("holders") == 1)
-        .groupBy("node")
-        .agg(F.sum("w").alias("private"))
-    )
-    weighed = vectors.select("node", total(F.col("weight")).alias("weight"))
-    weight, least = F.col("weight"), threshold * ROUNDING**2
-    shared = weight - F.coalesce("private", F.lit(0.0))
-    return (
-        weighed.join(private, "node", "left")
-        .where(shared >= least * weight)
-        .select("node", "weight", (shared * (1 + least) / least - weight).alias("heaviest"))
-    )
-
-
-def _stray_tiles(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each block of a bucket's strays meets each block of the bucket."""
-    sizes = crowds.groupBy("bucket", "component").agg(
-        F.count("*").alias("nodes"), F.min("weight").alias("weight")
-    )
-    largest = sizes.groupBy("bucket").agg(
-        F.max(F.struct("nodes", "component"))["component"].alias("largest"),
-        F.min("weight").alias("lightest"),
-    )
-    is_stray = (F.col("component") != F.col("largest")) & (F.col("heaviest") >= F.col("lightest"))
-    marked = stage(lookup_join(crowds, largest, ["bucket"]).withColumn("is_stray", is_stray))
-    blocks = marked.groupBy("bucket").agg(
-        _blocks(F.when(F.col("is_stray"), F.col("load")), similarity).alias("rows"),
-        _blocks(F.col("load"), similarity).alias("columns"),
-    )
-    unsettled = lookup_join(marked, blocks.where(F.col("rows") > 0), ["bucket"])
-
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-
-    as_member = F.transform(every("rows"), lambda row: F.xxhash64("bucket", row, _block("columns")))
-    as_stray = F.transform(every("columns"), lambda to: F.xxhash64("bucket", _block("rows"), to))
-    tiles = F.when(F.col("is_stray"), F.array_union(as_member, as_stray)).otherwise(as_member)
-    return unsettled.select("node", "component", F.explode(tiles).alias("tile"))
+def _relabelled(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace each ``component`` by the leader of those that it was merged with."""
+    found = lookup_join(rows, leaders.withColumnRenamed("node", "component"), ["component"], "left")
+    return found.withColumn("component", F.coalesce("leader", "component")).drop("leader")
 
 
 def _components(
@@ -219,18 +153,19 @@ def _components(
 
     def merged_in(tiles: DataFrame) -> DataFrame:
         links = _verified_links(tiles.join(candidates, "node"), weights, similarity.threshold)
-        return stage(connected_components(links))
+        return component_leaders(links)
 
-    merged = merged_in(members.withColumn("tile", F.xxhash64("bucket", _block("blocks"))))
+    merged = merged_in(members.withColumn("tile", F.xxhash64("bucket", block_among("blocks"))))
     labelled = nodes.select("digest", "id", "copies", F.col("node").alias("component"))
     labelled = _relabelled(labelled, merged)
     crowds = members.where(F.col("blocks") > 1)
     if crowds.isEmpty():
         return labelled
-    crowded_texts = candidates.join(crowds, "node", "left_semi")
-    limits = _partner_limits(crowded_texts, weights, similarity.threshold)
-    crowds = stage(_relabelled(crowds.join(limits, "node"), merged))
-    return _relabelled(labelled, merged_in(_stray_tiles(crowds, similarity)))
+    crowded = _relabelled(crowds.select("node", "component", "load").distinct(), merged)
+    tiles = remaining_tiles(
+        crowded.join(candidates, "node"), weights, similarity.threshold, similarity.tile_characters
+    )
+    return _relabelled(labelled, merged_in(tiles))
 
 
 def _classify(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

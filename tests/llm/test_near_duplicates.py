@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -57,17 +58,27 @@ def test_classes_match_brute_force_however_crowded(spark, tile_characters):
     assert found[-1].class_size == 13 and found[0].class_size > 20
 
 
-def test_strays_that_no_first_tile_brings_together_are_still_linked(spark, monkeypatch):
-    verify, tile_sizes = near_duplicates._verified_links, []
+def test_the_prefix_filter_alone_loses_no_link_of_a_crowd(spark, monkeypatch):
+    verify, tiles_of = near_duplicates._verified_links, []
 
     def skip_first_tiles(tiles, *settings):
-        tile_sizes.append(tiles.groupBy("tile").count().agg(F.max("count")).first()[0])
-        return verify(tiles.where(F.lit(len(tile_sizes) > 1)), *settings)
+        tiles_of.append(tiles.select("tile", "text").collect())
+        return verify(tiles.where(F.lit(len(tiles_of) > 1)), *settings)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", skip_first_tiles)
-    texts = [edited(prose(300, 0), 1, seed) for seed in range(60)]
+    texts = [edited(prose(200, seed % 2), 1 + seed % 7, seed) for seed in range(100)]
+    hopeless = [f"{prose(200, 0)} {prose(60, seed)}" for seed in range(2, 12)]
+    docs = numbered(spark, texts + hopeless)
+    found = in_order(near_duplicate_classes(docs, Similarity(tile_characters=12_000)))
+    assert [row.class_id for row in found] == brute_force_classes(docs, texts + hopeless)
+    assert found[0].class_size > 10 and not {row.text for row in tiles_of[1]} & set(hopeless)
+    assert max(Counter(row.tile for tiles in tiles_of for row in tiles).values()) < 30
+
+
+def test_texts_longer_than_a_tile_still_meet(spark):
+    texts = [prose(20_000, 0), edited(prose(20_000, 0), 50, 1), prose(20_000, 1)]
     found = near_duplicate_classes(numbered(spark, texts), Similarity(tile_characters=12_000))
-    assert {row.class_id for row in found.collect()} == {0} and max(tile_sizes) < 30
+    assert [row.class_id for row in in_order(found)] == [0, 0, 2]
 
 
 def test_case_and_spacing_do_not_matter_even_in_short_texts(spark):
