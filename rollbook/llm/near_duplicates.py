@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
-from rollbook.llm.arrays import total
 from rollbook.llm.batches import Batches, per_text, text_slices, unused_name
 from rollbook.llm.crowds import block_among, blocks_filled, remaining_tiles
 from rollbook.llm.tokens import band_keys, bands_needed

@@ -45,11 +45,6 @@ def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
-def owners_of(bounds: np.ndarray) -> np.ndarray:
-    """For each item, the number of the run that it lies in."""
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-
-
 def places_in(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Each key's index in the sorted array ``known``, or ``len(known)`` if it is not there."""
     places = np.searchsorted(known, keys)
