@@ -28,7 +28,7 @@ from rollbook.imports.feeds import (
 from rollbook.imports.store import SchoolStore
 from rollbook.operators.joins import lookup_join, marks_join, union_all
 from rollbook.session import run_together
-from rollbook.sources.folders import stage
+from rollbook.sources.folders import scratch_space, stage
 from rollbook.sources.schemas import declared_schema
 from rollbook.sources.stored import StoredTable, distinct_dates
 from rollbook.sources.tables import Tables
@@ -152,5 +152,6 @@ def import_changes(
     jobs = {name: partial(_merge_table, store, feeds, name, start, end) for name in names}
     for feed in {FED_TABLES[name].feed for name in names}:
         jobs[feed] = partial(_quarantine_feed, store, feeds, feed)
-    done = run_together(store.spark, jobs)
+    with scratch_space(store.spark):
+        done = run_together(store.spark, jobs)
     return {name: done[name] for name in names}

@@ -174,7 +174,7 @@ def text_pieces(
     A large group is sorted and joined by many tasks, and gives a numbered ``piece`` for each.
     """
     ordered = in_sequence(rows, order, within, F.asc_nulls_first)
-    pieces = ordered._rows.withColumnRenamed(_SLICE, "piece")
+    pieces = ordered._rows.withColumn("piece", F.col(_SLICE) if ordered._is_sliced else F.lit(0))
     return _concatenated(pieces, order, [*within, "piece"], totals)
 
 

@@ -23,7 +23,8 @@ from rollbook.plans import nightly, reports
 from rollbook.plans.backfill import backfill_weekly_counts
 from rollbook.plans.cells import bundle_cells, bundle_differences, sheet_records, table_cells
 from rollbook.plans.requests import run_requests
-from rollbook.sources.folders import work_folder
+from rollbook.sources.bundles import Bundle
+from rollbook.sources.folders import scratch_space, work_folder
 from rollbook.sources.tables import load_tables
 
 STORED_WEEK = ReportOptions(as_of="2024-02-18", manual_statuses=(EXCUSED, SUSPENDED))
@@ -51,6 +52,19 @@ def _publish(
     return reports.publish_report(command, tables, options, out_dir)
 
 
+def _bundle(
+    command: Command,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    options: ReportOptions,
+    import_first: bool = False,
+) -> Bundle:
+    """Publish, and keep nothing but what was published."""
+    with scratch_space(spark):
+        return _publish(command, spark, data_dir, out_dir, options, import_first).bundle
+
+
 def homeroom_report(
     spark: SparkSession,
     data_dir: str,
@@ -58,7 +72,7 @@ def homeroom_report(
     options: ReportOptions = STORED_WEEK,
 ) -> DataFrame:
     """Publish the four homeroom tables, and return their cells."""
-    return bundle_cells(_publish(Command.HOMEROOM, spark, data_dir, out_dir, options).bundle)
+    return bundle_cells(_bundle(Command.HOMEROOM, spark, data_dir, out_dir, options))
 
 
 def class_report(
@@ -68,7 +82,7 @@ def class_report(
     options: ReportOptions = STORED_WEEK,
 ) -> DataFrame:
     """Publish the five class tables, and return their cells."""
-    return bundle_cells(_publish(Command.CLASS, spark, data_dir, out_dir, options).bundle)
+    return bundle_cells(_bundle(Command.CLASS, spark, data_dir, out_dir, options))
 
 
 def combined_report(
@@ -99,7 +113,7 @@ def monthly_sun_thurs_report(
     options: ReportOptions = SUN_THURS_MONTH,
 ) -> DataFrame:
     """Publish a month's homeroom report for Sunday-to-Thursday schools; return its absence grid."""
-    _, bundle = _publish(Command.HOMEROOM, spark, data_dir, out_dir, options)
+    bundle = _bundle(Command.HOMEROOM, spark, data_dir, out_dir, options)
     cells = table_cells(bundle, "absent_days")
     return cells.select(*HOMEROOM_ROW, F.col("header").cast("date").alias("date"), "cell")
 
@@ -155,9 +169,9 @@ def report_differences(
     options: ReportOptions = STORED_WEEK,
 ) -> DataFrame:
     """Publish a homeroom report, reissue it after an import, and return the cells that changed."""
-    run = partial(_publish, Command.HOMEROOM, spark, data_dir, _output(spark, out_dir), options)
+    run = partial(_bundle, Command.HOMEROOM, spark, data_dir, _output(spark, out_dir), options)
     issued, reissued = run(), run(import_first=True)
-    return bundle_differences(issued.bundle, reissued.bundle, options.present_status)
+    return bundle_differences(issued, reissued, options.present_status)
 
 
 def run_report_requests(

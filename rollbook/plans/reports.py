@@ -22,7 +22,7 @@ from rollbook.options import Command, ReportOptions, ReportWindow
 from rollbook.session import run_together
 from rollbook.sources.bundles import Bundle, BundleDraft, write_parquet
 from rollbook.sources.csv_files import csv_export, spreadsheet_csv
-from rollbook.sources.folders import stage
+from rollbook.sources.folders import scratch_space, stage
 from rollbook.sources.tables import Tables
 
 SHEET_TEXT_COLUMNS = ("student_id",)
@@ -137,16 +137,17 @@ def class_report(tables: Tables, options: ReportOptions) -> Report:
 def combined_report(tables: Tables, options: ReportOptions) -> Report:
     """Two sheets of the days on which homeroom and class marks disagree."""
     window, absent = options.window, options.absent_status
-    lessons = reconcile.contradicting_lessons(tables, window, absent_status=absent)
-    days = reconcile.class_slots(lessons)
-    if not options.match_date:
-        days = reconcile.mismatch_homeroom_context(
-            days.drop(*reconcile.HOMEROOM_CONTEXT),
-            homeroom_records(tables, *window),
-            absent_status=absent,
-            same=F.lit("whole window"),
-        )
-    return Report(Command.COMBINED, window, sheets=reconcile.mismatch_layout(stage(days)))
+    with scratch_space(tables["students"].sparkSession) as keep:
+        lessons = reconcile.contradicting_lessons(tables, window, absent_status=absent)
+        days = reconcile.class_slots(lessons)
+        if not options.match_date:
+            days = reconcile.mismatch_homeroom_context(
+                days.drop(*reconcile.HOMEROOM_CONTEXT),
+                homeroom_records(tables, *window),
+                absent_status=absent,
+                same=F.lit("whole window"),
+            )
+        return Report(Command.COMBINED, window, sheets=reconcile.mismatch_layout(keep(days)))
 
 
 def build_report(command: str, tables: Tables, options: ReportOptions) -> Report:

@@ -79,8 +79,9 @@ def distinct_dates(rows: DataFrame, column: str) -> list[str]:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``, whole or in one folder per value of the date column ``partition_by``.
+    """A table at ``path``, whole or in one folder per value of the column ``partition_by``.
 
+    That is nearly always a date, so its values are called ``dates`` here.
     ``schema`` lets the table be read, as empty, before its first write. Streams pass a
     ``batch_id`` with each write, so that they can tell a replayed batch from a new one.
     """

@@ -21,7 +21,7 @@ from rollbook.plans.reports import build_report
 from rollbook.sources.bundles import published_bundles
 from rollbook.sources.stored import StoredTable
 from tests.schools import SMALL_SCHOOL, jan, untidy_school
-from tests.support import Stopped, by_sql, rows_of, write_tables
+from tests.support import Stopped, assert_same_table, by_sql, rows_of, write_tables
 
 WEEK = ReportOptions(jan(14), manual_statuses=("Excused",))
 
@@ -236,6 +236,12 @@ def test_class_teachers_get_their_own_classes_even_with_nothing_to_count(spark,
     ]
 
 
+def test_class_teachers_figures_match_their_sql(spark, tmp_path, data_root):
+    for data_dir in (write_tables(tmp_path, untidy_school(seed=3)), f"{data_root}/sf0.001"):
+        figures = queries.class_teacher_digests(spark, data_dir).drop("body")
+        assert_same_table(figures, by_sql(data_dir, "class_teacher_digest_figures"))
+
+
 def test_mail_is_queued_once_per_window_even_after_a_stop(spark, school_dir, out_dir, monkeypatch):
     def stop_before_the_messages(outbox, rows):
         if "body" in rows.columns:
