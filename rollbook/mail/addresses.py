@@ -1,12 +1,16 @@
-"""Who teaches a class, and where a teacher is reached."""
+"""Who teaches a class, where a teacher is reached, and what keeps mail from arriving."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.statuses import sums
 from rollbook.functions.text import has_text
 from rollbook.operators.joins import lookup_join
+from rollbook.operators.records import homeroom_roster, reportable_enrolments
 from rollbook.operators.sequences import text_pieces, whole_texts
 from rollbook.sources.tables import Tables
 
@@ -25,13 +29,46 @@ def with_teacher_name(rows: DataFrame, teachers: DataFrame) -> DataFrame:
     return lookup_join(rows, names, ["teacher_id"], "left")
 
 
+def _addresses(contacts: DataFrame) -> DataFrame:
+    return contacts.where(has_text(F.col("email"))).select("teacher_id", "email").distinct()
+
+
 def with_recipients(rows: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add ``recipients``: the teacher's distinct addresses in order, joined by commas, or null.
 
     Blank addresses are passed over, and the others stay exactly as they are.
     """
-    addresses = contacts.where(has_text(F.col("email"))).select("teacher_id", "email").distinct()
-    listed = addresses.withColumn("text", F.concat(F.lit(","), "email"))
+    listed = _addresses(contacts).withColumn("text", F.concat(F.lit(","), "email"))
     lists = whole_texts(text_pieces(listed, ["email"], ["teacher_id"]), ["teacher_id"])
     recipients = lists.selectExpr("teacher_id", "substring(text, 2) AS recipients")
     return lookup_join(rows, recipients, ["teacher_id"], "left")
+
+
+def routing_faults(tables: Tables) -> DataFrame:
+    """What keeps a report from reaching only the right person, and how many ``places`` it affects.
+
+    A place is a student in a homeroom or an enrolment in a class. ``no_teacher`` is a class with
+    places that nobody is assigned to. ``no_address`` is a teacher with places but no usable
+    address. ``shared_address`` is an address of such a teacher that another teacher has too.
+    """
+    sizes = reportable_enrolments(tables).groupBy("class_id").agg(F.count("*").alias("places"))
+    taught = sizes.join(teachers_of_classes(tables), "class_id", "left")
+    roster = homeroom_roster(tables["students"], tables["year_groups"], tables["teachers"])
+    duties = (
+        roster.selectExpr("advisor_id AS teacher_id", "1 AS places")
+        .union(taught.select("teacher_id", "places").dropna())
+        .groupBy("teacher_id")
+        .agg(*sums("places"))
+    )
+    known = tables["teachers"].selectExpr("id AS teacher_id")
+    addresses = _addresses(tables["teacher_contacts"]).join(known, "teacher_id", "left_semi")
+    of_several = addresses.groupBy("email").count().where(F.col("count") > 1)
+    shared = lookup_join(addresses, of_several, ["email"], "left_semi")
+    faults = {
+        "no_teacher": taught.where(F.col("teacher_id").isNull()),
+        "no_address": duties.join(addresses, "teacher_id", "left_anti"),
+        "shared_address": lookup_join(shared, duties, ["teacher_id"]),
+    }
+    named = (rows.withColumn("problem", F.lit(problem)) for problem, rows in faults.items())
+    listed = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    return listed.select("problem", "teacher_id", "class_id", "email", "places")

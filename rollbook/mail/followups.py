@@ -1,15 +1,17 @@
-"""Who must check each day on which homeroom and class marks disagree."""
+"""Who must put which marks right: days on which the registers disagree, and unfinished lessons."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.audits.registers import incomplete_class_registers
+from rollbook.functions.dates import week_start
 from rollbook.functions.statuses import sums
 from rollbook.mail.addresses import teachers_of_classes, with_recipients
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.reconcile import FLAGGED_DAY, disagreeing_registers
-from rollbook.options import ABSENT, ALL_DATES, ReportWindow
+from rollbook.options import ABSENT, ALL_DATES, ReportWindow, WorkWeek
 from rollbook.sources.tables import Tables
 
 
@@ -33,3 +35,26 @@ def mismatch_followups(
     return with_recipients(people, tables["teacher_contacts"]).select(
         "report", "date", "student_id", "role", "teacher_id", "recipients", "lessons"
     )
+
+
+def register_reminders(tables: Tables, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
+    """For each class teacher and week, the registers that they have started and not finished.
+
+    Co-teachers are each reminded of a shared lesson. Classes without a teacher share a row whose
+    ``teacher_id`` is null.
+    """
+    by_class = (
+        incomplete_class_registers(tables, work_week)
+        .groupBy("class_id", week_start("date", work_week).alias("week_start"))
+        .agg(F.count("*").alias("lessons"), *sums("unmarked"), F.min("date").alias("date"))
+    )
+    by_teacher = (
+        lookup_join(by_class, teachers_of_classes(tables), ["class_id"], "left")
+        .groupBy("week_start", "teacher_id")
+        .agg(
+            F.count("*").alias("class_count"),
+            *sums("lessons", "unmarked"),
+            F.min("date").alias("first_date"),
+        )
+    )
+    return with_recipients(by_teacher, tables["teacher_contacts"])

@@ -1,6 +1,6 @@
 """Ready-made runs of the mail jobs over the Parquet tables in ``data_dir``.
 
-Each writes to ``out_dir``, by default a new folder under ``spark.checkpoint.dir``. None sends.
+They write to ``out_dir``, by default a new folder under ``spark.checkpoint.dir``. None sends.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.mail import digests, followups
+from rollbook.mail import addresses, digests, followups
 from rollbook.mail.messages import queue_messages
 from rollbook.options import Command, ReportOptions
 from rollbook.plans.queries import STORED_WEEK
@@ -92,3 +92,13 @@ def mismatch_followups(spark: SparkSession, data_dir: str, out_dir: str | None =
     with scratch_space(spark):
         table.replace(followups.mismatch_followups(load_tables(spark, data_dir)))
     return table.read()
+
+
+def register_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class teacher's unfinished registers per week, with their addresses."""
+    return followups.register_reminders(load_tables(spark, data_dir))
+
+
+def mail_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes without a teacher, teachers without an address, and addresses that are shared."""
+    return addresses.routing_faults(load_tables(spark, data_dir))

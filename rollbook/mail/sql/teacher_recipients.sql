@@ -1,4 +1,3 @@
-SELECT teacher_id, string_agg(DISTINCT email, ',' ORDER BY email) AS recipients
-FROM teacher_contacts
-WHERE regexp_matches(email, '[^\pZ\x09-\x0d\x1c-\x1f\x85]')
-GROUP BY teacher_id
+-- uses: teacher_addresses
+SELECT teacher_id, string_agg(email, ',' ORDER BY email) AS recipients
+FROM teacher_addresses GROUP BY teacher_id

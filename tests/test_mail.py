@@ -274,3 +274,23 @@ def test_a_disagreement_goes_to_the_advisor_and_each_lessons_teachers(spark, sch
         (jan(9), "002", "class_teacher", 2, None, 1),
         (jan(9), "002", "class_teacher", 3, None, 1),
     ]
+
+
+def test_co_teachers_are_each_reminded_of_an_unfinished_register(spark, school_dir):
+    source = school_dir(teacher_contacts=[(2, "chen@school.example")])
+    assert set(rows_of(queries.register_reminders(spark, source))) == {
+        (jan(8), 2, 1, 3, 6, jan(8), "chen@school.example"),
+        (jan(8), 3, 1, 3, 6, jan(8), None),
+        (jan(8), None, 1, 1, 1, jan(9), None),
+    }
+
+
+def test_routing_faults_leave_out_teachers_who_are_gone(spark, school_dir):
+    office, own = "office@school.example", "r@school.example"
+    source = school_dir(teacher_contacts=[(1, office), (2, office), (1, own), (9, own), (3, " ")])
+    assert sorted(rows_of(queries.mail_routing_audit(spark, source))) == [
+        ("no_address", 3, None, None, 5),
+        ("no_teacher", None, 2, None, 1),
+        ("shared_address", 1, None, office, 1),
+        ("shared_address", 2, None, office, 5),
+    ]
