@@ -17,7 +17,7 @@ from rollbook.session import is_local
 
 _STAGING_OPTIONS = {
     # A staged file can be shared out among tasks in parts of this many rows.
-    "parquet.block.row.count.limit": "250000",
+    "parquet.block.row.count.limit": "25000",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
