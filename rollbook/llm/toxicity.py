@@ -1,7 +1,8 @@
 """Toxic passages as maximum-scoring segments of words, and a calibrated score per document.
 
 1. A word scores its log-odds between toxic and clean texts, under a Dirichlet prior (Monroe,
-   Colaresi and Quinn, "Fightin' words", 2008), less a small cost that every word pays.
+   Colaresi and Quinn, "Fightin' words", 2008), less a small cost that every word pays. A rare
+   form of a word falls back on its stem.
 2. One linear scan finds every maximal segment (Ruzzo and Tompa, "A linear time algorithm for
    finding all maximal scoring subsequences", 1999), so a long text does not dilute a passage.
 3. The best segment of a clean text follows an extreme-value law (Karlin and Altschul, 1990).
@@ -21,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import Batches, annotate, prepare_python_tasks, text_slices
-from rollbook.llm.tokens import Bags, Words, letters_and_digits, places_in
+from rollbook.llm.tokens import (
+    Bags,
+    Words,
+    letters_and_digits,
+    odd_multipliers,
+    places_in,
+    scrambled,
+)
 from rollbook.llm.training import usable_examples
 from rollbook.sources.folders import scratch_space, stage
 
@@ -32,6 +40,9 @@ _WORD_COST = 0.05
 _FLAT_PRIOR, _POOLED_PRIOR = 1.0, 0.001
 # The likelihood-ratio statistic from which a word counts as telling: about 4.2 deviations.
 _TELLING = 18.0
+# A word too rare to tell takes the log-odds of all words that begin alike, if they reach this.
+_STEM_LETTERS, _TOXIC_STEM = 5, 2.0
+_STEM = np.uint64(0xFFFFFFFF << 32)
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, int]]:
@@ -54,18 +65,37 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, int]]:
     return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
+def _word_keys(words: Words) -> np.ndarray:
+    """Hashes whose ``_STEM`` bits depend only on a word's first letters, if it has more."""
+    is_long = words.ends - words.starts > _STEM_LETTERS
+    firsts = words.starts[is_long, None] + np.arange(_STEM_LETTERS)
+    letters, stems = words.characters.mapped(letters_and_digits, np.uint64), words.hashes.copy()
+    stems[is_long] = scrambled(letters[firsts] @ odd_multipliers(_STEM_LETTERS))
+    return stems & _STEM | words.hashes & ~_STEM
+
+
+def _words_of_stem(keys: np.ndarray, bounds: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """For the words at ``asked``, how many distinct words of their text have the same stem."""
+    distinct = Bags.counted(keys, bounds)
+    texts = np.arange(len(distinct), dtype=np.uint64) << 32
+    held = np.repeat(texts, distinct.sizes()) | distinct.keys >> 32
+    wanted = np.repeat(texts, np.diff(bounds))[asked] | keys[asked] >> 32
+    return np.searchsorted(held, wanted, "right") - np.searchsorted(held, wanted)
+
+
 @dataclass(frozen=True)
 class _Lexicon:
-    """Sorted word hashes, the number of toxic and clean texts with each, and the toxic share."""
+    """Sorted keys of words and stems, their toxic and clean counts, and the toxic share."""
 
-    words: np.ndarray
+    terms: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
     share: float
 
-    def scores(self, less_toxic: int = 0, less_clean: int = 0) -> np.ndarray:
-        """Each word's score with so many texts left out, and last the score of any other word."""
-        toxic, clean = (self.toxic - less_toxic).clip(0), (self.clean - less_clean).clip(0)
+    def _log_odds(self, places: np.ndarray, own: np.ndarray | int, is_toxic: bool) -> np.ndarray:
+        """Those of the terms that are telling without their ``own`` counts; 0 for the others."""
+        toxic = self.toxic[places] - own * is_toxic
+        clean = self.clean[places] - own * (not is_toxic)
         both = np.maximum(toxic + clean, 1)
         prior = _FLAT_PRIOR + _POOLED_PRIOR * both
         log_odds = np.log((toxic / self.share + prior) / (clean / (1 - self.share) + prior))
@@ -73,12 +103,26 @@ class _Lexicon:
             count * np.log(np.maximum(count, 1) / (both * share))
             for count, share in ((toxic, self.share), (clean, 1 - self.share))
         )
-        nats = np.append(log_odds * (ratio >= _TELLING), 0) - _WORD_COST
-        return np.rint(nats * _UNITS_PER_NAT).astype(np.int64)
-
-    def segments(self, words: Words, scores: np.ndarray) -> Iterator[tuple[int, list]]:
-        """Each text's number of words and maximal segments, with their scores in nats."""
-        per_word = scores[places_in(self.words, words.hashes.view(np.int64))]
+        return log_odds * (ratio >= _TELLING)
+
+    def _scores(self, words: Words, counted_as: bool | None) -> np.ndarray:
+        keys, nats = _word_keys(words), np.zeros((2, len(words.hashes)))
+        for is_stem, terms in enumerate((keys, keys & _STEM)):
+            places = places_in(self.terms, terms.view(np.int64))
+            known, own = np.flatnonzero(places < len(self.terms)), 0
+            if counted_as is not None:
+                own = _words_of_stem(keys, words.bounds, known) if is_stem else 1
+            nats[is_stem, known] = self._log_odds(places[known], own, bool(counted_as))
+        by_word, by_stem = nats
+        chosen = np.where(by_word != 0, by_word, by_stem * (by_stem >= _TOXIC_STEM))
+        return np.rint((chosen - _WORD_COST) * _UNITS_PER_NAT).astype(np.int64)
+
+    def segments(self, words: Words, counted_as: bool | None = None) -> Iterator[tuple[int, list]]:
+        """Each text's number of words and maximal segments, with their scores in nats.
+
+        Examples that were ``counted_as`` toxic or not are each scored as if they had not been.
+        """
+        per_word = self._scores(words, counted_as)
         for start, end in pairwise(words.bounds.tolist()):
             found = maximal_segments(per_word[start:end])
             yield end - start, [(*span, score / _UNITS_PER_NAT) for *span, score in found]
@@ -92,13 +136,14 @@ def _texts_by_class(batch: pa.RecordBatch) -> Iterator[tuple[bool, Words]]:
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """For every ``word``, the number of ``toxic`` and ``clean`` texts that have it."""
+    """How often each ``word`` or stem is among the distinct words of toxic and of clean texts."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
             found = {True: [], False: []}
             for toxic, words in _texts_by_class(batch):
-                found[toxic].append(Bags.counted(words.hashes, words.bounds).keys.view(np.int64))
+                keys = Bags.counted(_word_keys(words), words.bounds).keys
+                found[toxic].append(np.append(keys, keys & _STEM).view(np.int64))
             for toxic in compress(found, found.values()):
                 hashes, texts = np.unique(np.concatenate(found[toxic]), return_counts=True)
                 columns = [hashes, texts * toxic, texts * (not toxic)]
@@ -132,10 +177,9 @@ def _unseen_peaks(examples: DataFrame, lexicon: _Lexicon) -> DataFrame:
     """Each example's segment scores by a lexicon that was counted without that example."""
 
     def scan(batches: Batches) -> Batches:
-        scores = {True: lexicon.scores(less_toxic=1), False: lexicon.scores(less_clean=1)}
         for batch in batches:
             for toxic, words in _texts_by_class(batch):
-                sizes, found = zip(*lexicon.segments(words, scores[toxic]))
+                sizes, found = zip(*lexicon.segments(words, counted_as=toxic))
                 peaks = pa.array([[s[2] for s in own] for own in found], pa.list_(pa.float64()))
                 columns = [[toxic] * len(sizes), list(sizes), peaks]
                 yield pa.record_batch(columns, ["toxic", "words", "peaks"])
@@ -239,11 +283,10 @@ class ToxicityModel:
         agree and an empty table stays empty. A null or empty text scores as any text without a
         telling word. Unless the examples had both labels, every score is 0.
         """
-        scores = self.lexicon.scores()
 
         def judge(texts: list[str]) -> list[tuple]:
             words, results = Words.of(texts, letters_and_digits), []
-            for text, (size, segments) in enumerate(self.lexicon.segments(words, scores)):
+            for text, (size, segments) in enumerate(self.lexicon.segments(words)):
                 peaks = [peak for _, _, peak in segments]
                 p_values = np.exp(self.law.log_p_values(size, peaks)).tolist()
                 passages = [

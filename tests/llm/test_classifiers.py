@@ -83,6 +83,16 @@ def test_every_toxic_passage_of_a_long_text_is_found(spark):
     assert toxic.score > 0.8 and clean.score == empty.score < 0.05 and clean.passages == []
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    def insulting(seed):
+        return f"{prose(30, seed)} grubnik{seed}a grubnik{seed}b {prose(30, -seed)}"
+
+    rows = [*((prose(60, n), 0) for n in range(200)), *((insulting(n), 1) for n in range(200, 230))]
+    model = ToxicityModel.fit(frame(spark, rows, "text string, label int"))
+    toxic, clean = in_order(model.score(numbered(spark, [insulting(999), prose(60, 999)])))
+    assert toxic.score > 0.9 and clean.score < 0.05
+
+
 def test_one_label_alone_teaches_no_toxicity(spark):
     examples = frame(spark, [(prose(20, seed), 0) for seed in range(5)], "text string, label int")
     assert {row.score for row in ToxicityModel.fit(examples).score(examples).collect()} == {0}
