@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import prepare_python_tasks
 from rollbook.llm.tokens import bounds_of
+from rollbook.llm.training import sample_per_label
 from rollbook.llm.vectors import (
     BLOCK_VALUES,
     as_matrix,
@@ -40,7 +41,7 @@ _NEAR_TIE = 0.75
 
 def _directed(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vectors = finite_vectors(rows, id_column, vector_column)
-    return one_per_id(vectors.where(F.exists("vector", lambda x: x != 0)))
+    return vectors.where(F.exists("vector", lambda x: x != 0))
 
 
 def _scaled(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +52,7 @@ def _scaled(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray,
 
 
 def _with_permutations(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
-    """Add ``pivots``: the numbers of each vector's ``prefix`` nearest pivots, nearest first."""
+    """Each id once, with ``pivots``: the numbers of its ``prefix`` nearest ones, nearest first."""
 
     def nearest_pivots(column):
         orders, width = [], pivots.shape[1]
@@ -62,7 +63,8 @@ def _with_permutations(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> D
         return pa.array(orders, pa.list_(pa.int16()))
 
     prepare_python_tasks(vectors.sparkSession)
-    return vectors.withColumn("pivots", F.arrow_udf(nearest_pivots, "array<short>")("vector"))
+    permutation = F.arrow_udf(nearest_pivots, "array<short>")("vector")
+    return one_per_id(vectors).withColumn("pivots", permutation)
 
 
 class InvertedFiles:
@@ -166,8 +168,8 @@ class PermutationIndex:
             raise ValueError("prefix must lie between 1 and pivots, and pivots under 32,768")
         path = path or work_folder(rows.sparkSession, "permutation-index")
         vectors = _directed(rows, id_column, vector_column)
-        drawn = vectors.select(F.xxhash64("vector").alias("id"), "vector").distinct()
-        chosen = _far_apart(drawn.orderBy("id").limit(4 * pivots).toArrow(), pivots)
+        sample = sample_per_label(vectors.selectExpr("vector", "0 AS label"), 4 * pivots, "vector")
+        chosen = _far_apart(sample.selectExpr("xxhash64(vector) AS id", "vector").toArrow(), pivots)
         stored = rows.sparkSession.createDataFrame(chosen).coalesce(1)
         stage(stored.withColumn("prefix", F.lit(prefix)), f"{path}/pivots")
         directions = _unit_rows(chosen)

@@ -48,18 +48,18 @@ def label_counts(examples: DataFrame) -> dict:
     return _per_label(examples, F.count("*"))
 
 
-def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` distinct texts of each label: those with the least hashes.
+def sample_per_label(examples: DataFrame, size: int, column: str = "text") -> DataFrame:
+    """Up to ``size`` distinct values of ``column`` for each label: those with the least hashes.
 
-    An estimate of each label's distinct texts tells up to which hash there are a few more than
+    An estimate of each label's distinct values tells up to which hash there are a few more than
     that. Only those are shuffled, and the choice does not depend on the order of the rows.
     """
-    draw = F.xxhash64("text")
+    draw = F.xxhash64(column)
     distinct = _per_label(examples, F.approx_count_distinct(draw, 0.02))
     if not distinct:
         return examples
-    texts = F.create_map(*(F.lit(value) for row in distinct.items() for value in row))
-    enough = (draw / 2.0**64 + 0.5) * texts[F.col("label")] <= 1.25 * size + 50
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "text"))
+    counts = F.create_map(*(F.lit(value) for row in distinct.items() for value in row))
+    enough = (draw / 2.0**64 + 0.5) * counts[F.col("label")] <= 1.25 * size + 50
+    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, column))
     placed = examples.where(enough).distinct().withColumn("place", place)
     return placed.where(F.col("place") <= size).drop("place")
