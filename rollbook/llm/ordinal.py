@@ -19,27 +19,33 @@ def sigmoid(values: np.ndarray | float) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike ``@`` this starts no threads, which on a busy machine cost far more than they save."""
+    return np.einsum("i,i", left, right)
+
+
 def _minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search. ``objective`` gives its gradient too."""
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_REMEMBERED_STEPS)
     value, gradient = objective(point)
     for _ in range(_STEPS):
         direction, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(moved @ direction / (moved @ turned))
+        for moved, turned, curvature in reversed(history):
+            shares.append(_dot(moved, direction) / curvature)
             direction -= shares[-1] * turned
         if history:
-            direction *= history[-1][0] @ history[-1][1] / (history[-1][1] @ history[-1][1])
-        for (moved, turned), share in zip(history, reversed(shares)):
-            direction += (share - turned @ direction / (moved @ turned)) * moved
-        while (trial := objective(point + direction))[0] > value + 1e-4 * (gradient @ direction):
+            _, turned, curvature = history[-1]
+            direction *= curvature / _dot(turned, turned)
+        for (moved, turned, curvature), share in zip(history, reversed(shares)):
+            direction += (share - _dot(turned, direction) / curvature) * moved
+        while (trial := objective(point + direction))[0] > value + 1e-4 * _dot(gradient, direction):
             direction /= 2
         point, gain, turned = point + direction, value - trial[0], trial[1] - gradient
-        if gain <= _TOLERANCE * value or direction @ turned <= 0:
+        if gain <= _TOLERANCE * value or (curvature := _dot(direction, turned)) <= 0:
             break
-        history.append((direction, turned))
+        history.append((direction, turned, curvature))
         value, gradient = trial
     return point
 
@@ -66,7 +72,7 @@ def fit_cumulative_link(
         by_lower, by_upper = (shares * (sigmoid(x) + 1 / between - 1) for x in (under, over))
         by_weight = np.bincount(keys, features.values * np.repeat(by_upper - by_lower, sizes), size)
         by_threshold = np.bincount(levels, by_lower)[1:] - np.bincount(levels, by_upper)[:-1]
-        loss = shares @ losses + ridge * (weights @ weights) / 2
+        loss = _dot(shares, losses) + ridge * _dot(weights, weights) / 2
         return loss, np.concatenate((by_weight + ridge * weights, by_threshold))
 
     point = _minimise(objective, np.concatenate((np.zeros(size), np.log(below / (1 - below)))))
