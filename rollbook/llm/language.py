@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named, text_array
-from rollbook.llm.batches import annotate, count_slots, prepare_python_tasks, per_text, text_slices
-from rollbook.llm.tokens import Bags, Characters, letters
+from rollbook.llm.batches import annotate, count_slots, per_text, prepare_python_tasks, text_slices
+from rollbook.llm.tokens import Bags, Characters, letters, mapped
 from rollbook.llm.training import label_counts, sample_per_label, usable_examples
 
 UNDETERMINED = "und"
@@ -28,16 +29,30 @@ _CLUSTERING_STEPS = 10
 _REJECTED_DEVIATIONS = 5
 
 
-def _ngram_counts(texts: Sequence[str]) -> Bags:
-    """Hashed runs of one to three letters. The edge of a word counts as a letter of its own."""
-    characters = Characters.of(texts)
-    codes = characters.mapped(letters, np.uint32)
-    at = np.flatnonzero(codes)
+def _ngrams_between(characters: Characters, start: int, end: int) -> Bags:
+    """The n-grams of the letters in one piece. Those at its borders see their true neighbours."""
+    around = characters.points.take(np.arange(start - 1, end + 1), mode="wrap")
+    codes = mapped(around, letters, np.uint32)
+    at = np.flatnonzero(codes[1:-1])
     ngrams, hashes = np.empty((len(at), 3), np.uint32), np.uint32(0)
-    for order, letter in enumerate((codes[at], codes[at - 1], codes[at + 1])):
+    for order, letter in enumerate((codes[1:][at], codes[at], codes[2:][at])):
         hashes = ((hashes ^ (hashes >> 15)) + letter) * np.uint32(0x9E3779B1)
         ngrams[:, order] = hashes >> (32 - _FEATURE_BITS)
-    return Bags.counted(ngrams.ravel(), 3 * np.searchsorted(at, characters.bounds))
+    return Bags.counted(ngrams.ravel(), 3 * np.searchsorted(at, characters.bounds - start))
+
+
+def _added(*parts: Bags) -> Bags:
+    origins = np.arange(len(parts[0]) + 1) * _FEATURES
+    cells = [np.repeat(origins[:-1], part.sizes()) + part.keys for part in parts]
+    distinct, places = np.unique(np.concatenate(cells), return_inverse=True)
+    counts = np.bincount(places, np.concatenate([part.values for part in parts]))
+    return Bags(distinct % _FEATURES, counts.astype(np.int64), np.searchsorted(distinct, origins))
+
+
+def _ngram_counts(texts: Sequence[str]) -> Bags:
+    """Hashed runs of one to three letters. The edge of a word counts as a letter of its own."""
+    characters = Characters.of(texts)
+    return reduce(_added, (_ngrams_between(characters, *piece) for piece in characters.pieces()))
 
 
 def _idf(examples: DataFrame) -> np.ndarray:

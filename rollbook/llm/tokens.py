@@ -1,7 +1,7 @@
 """The characters, words and shingles of several texts at once, as flat NumPy arrays.
 
 In every class here, text ``i`` owns the items from ``bounds[i]`` up to ``bounds[i + 1]``. What a
-text gets never depends on the texts beside it.
+text gets never depends on the texts beside it, nor on the pieces in which a long one is read.
 """
 
 from __future__ import annotations
@@ -9,11 +9,14 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
+# Working arrays are as long as a piece, however long the text.
+_PIECE_CHARACTERS = 1 << 18
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -72,6 +75,16 @@ def all_but_space(character: str) -> int:
     return 0 if character.isspace() else _folded(character)
 
 
+def mapped(points: np.ndarray, rule: Callable[[str], int], dtype: type) -> np.ndarray:
+    """What the rule gives for each code point. It is called once for each distinct one."""
+    points = points.astype(np.intp)
+    counts = np.bincount(points)
+    present = np.flatnonzero(counts)
+    table = np.zeros(len(counts), dtype)
+    table[present] = [rule(chr(point)) for point in present]
+    return table[points]
+
+
 @dataclass(frozen=True)
 class Characters:
     """Code points. Each text is followed by one line feed, which it owns."""
@@ -82,16 +95,35 @@ class Characters:
     @classmethod
     def of(cls, texts: Sequence[str]) -> Characters:
         encoded = "\n".join([*texts, ""]).encode("utf-32-le")
-        points = np.frombuffer(encoded, "<u4").astype(np.intp)
-        return cls(points, bounds_of([len(text) + 1 for text in texts]))
+        return cls(np.frombuffer(encoded, "<u4"), bounds_of([len(text) + 1 for text in texts]))
+
+    def pieces(self) -> Iterator[tuple[int, int]]:
+        """The start and end of each piece of the points. There is always one."""
+        size = len(self.points)
+        return pairwise([0, *range(_PIECE_CHARACTERS, size, _PIECE_CHARACTERS), size])
+
+
+@cache
+def _powers(count: int, exponent: int) -> np.ndarray:
+    return np.cumprod(np.full(count, pow(_BASE, exponent, 1 << 64), np.uint64))
 
-    def mapped(self, rule: Callable[[str], int], dtype: type) -> np.ndarray:
-        """What the rule gives for each character. It is called once for each distinct one."""
-        counts = np.bincount(self.points)
-        present = np.flatnonzero(counts)
-        table = np.zeros(len(counts), dtype)
-        table[present] = [rule(chr(point)) for point in present]
-        return table[self.points]
+
+def _word_parts(values: np.ndarray, origin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The polynomial hash, start and end of each run of values other than 0 in one piece."""
+    edges = np.flatnonzero(np.diff(values != 0, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    # Each run is hashed where it lies, and moved to position 0 by the inverse power.
+    in_place = np.add.reduceat(values * _powers(_PIECE_CHARACTERS, 1)[: len(values)], starts)
+    return in_place * _powers(_PIECE_CHARACTERS, -1)[starts], origin + starts, origin + ends
+
+
+def _rejoined(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Put together the parts of the words that were cut by the border of a piece."""
+    cuts = np.flatnonzero(ends[:-1] == starts[1:])
+    for cut in cuts[::-1]:
+        shift = pow(_BASE, int(ends[cut] - starts[cut]), 1 << 64)
+        hashes[cut] = (int(hashes[cut]) + shift * int(hashes[cut + 1])) % (1 << 64)
+    return np.delete(hashes, cuts + 1), np.delete(starts, cuts + 1), np.delete(ends, cuts)
 
 
 @dataclass(frozen=True)
@@ -108,16 +140,13 @@ class Words:
     def of(cls, texts: Sequence[str], rule: Callable[[str], int]) -> Words:
         """Split where the rule gives 0. Characters for which it gives one number are the same."""
         characters = Characters.of(texts)
-        values = characters.mapped(rule, np.uint64)
-        edges = np.flatnonzero(np.diff(values != 0, prepend=False))
-        starts, ends = edges[::2], edges[1::2]
-        # A polynomial hash of each word where it lies, moved to position 0 by the inverse power.
-        powers, inverses = (
-            np.cumprod(np.broadcast_to(np.uint64(base), values.shape))
-            for base in (_BASE, pow(_BASE, -1, 1 << 64))
+        parts = (
+            _word_parts(mapped(characters.points[start:end], rule, np.uint64), start)
+            for start, end in characters.pieces()
         )
-        hashes = scrambled(np.add.reduceat(values * powers, starts) * inverses[starts])
-        return cls(characters, hashes, starts, ends, np.searchsorted(starts, characters.bounds))
+        hashes, starts, ends = _rejoined(*map(np.concatenate, zip(*parts)))
+        bounds = np.searchsorted(starts, characters.bounds)
+        return cls(characters, scrambled(hashes), starts, ends, bounds)
 
     def span(self, text: int, first: int, last: int) -> tuple[int, int]:
         """Where a text's words ``first`` to ``last`` lie in it, in code points, end exclusive."""
@@ -172,6 +201,11 @@ class Bags:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def part(self, start: int, end: int) -> Bags:
+        """The same texts, each with those of its keys that lie from ``start`` up to ``end``."""
+        bounds = self.bounds.clip(start, end) - start
+        return Bags(self.keys[start:end], self.values[start:end], bounds)
+
     def with_values(self, values: np.ndarray) -> Bags:
         return Bags(self.keys, values, self.bounds)
 

@@ -26,6 +26,7 @@ from rollbook.llm.tokens import (
     Bags,
     Words,
     letters_and_digits,
+    mapped,
     odd_multipliers,
     places_in,
     scrambled,
@@ -68,9 +69,12 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, int]]:
 def _word_keys(words: Words) -> np.ndarray:
     """Hashes whose ``_STEM`` bits depend only on a word's first letters, if it has more."""
     is_long = words.ends - words.starts > _STEM_LETTERS
-    firsts = words.starts[is_long, None] + np.arange(_STEM_LETTERS)
-    letters, stems = words.characters.mapped(letters_and_digits, np.uint64), words.hashes.copy()
-    stems[is_long] = scrambled(letters[firsts] @ odd_multipliers(_STEM_LETTERS))
+    points, starts, stems = words.characters.points, words.starts[is_long], words.hashes.copy()
+    letters = (
+        mapped(points[starts + ahead], letters_and_digits, np.uint64) * multiplier
+        for ahead, multiplier in enumerate(odd_multipliers(_STEM_LETTERS))
+    )
+    stems[is_long] = scrambled(sum(letters))
     return stems & _STEM | words.hashes & ~_STEM
 
 

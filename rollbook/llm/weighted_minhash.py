@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ from rollbook.llm.batches import count_slots
 from rollbook.llm.tokens import Bags, Words, all_but_space, bounds_of, odd_multipliers, scrambled
 
 _COUNTER_BITS = 20
+_KEYS_AT_ONCE = 1 << 15
 # Every shingle is taken to occur in so many documents, and this share of them, beyond those seen.
 _PRIOR_DOCUMENTS, _PRIOR_SHARE = 20, 0.03
 # Lets a similarity that equals the threshold pass, whichever way its sums were rounded.
@@ -55,19 +56,17 @@ class ShingleWeights:
         return shingles.with_values((1 + np.log(shingles.values)) * self.idf[_counters(shingles)])
 
 
-def consistent_samples(vectors: Bags, count: int) -> np.ndarray:
-    """``count`` hashed samples of each vector, or zeros if it is empty.
+def _draws(vectors: Bags, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of ``count`` samples: the least ``log a``, and its hash, of each vector with keys.
 
-    Two vectors agree in a sample with a chance equal to their weighted Jaccard similarity. The
-    letters are those of Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching"
-    (2010). The random draws are hashes of the key, so no table of them grows with the vocabulary.
+    The letters are those of Ioffe, "Improved consistent sampling, weighted minhash and L1
+    sketching" (2010).
     """
-    samples = np.zeros((len(vectors), count), np.uint64)
     filled = np.flatnonzero(vectors.sizes())
     starts, sizes = vectors.bounds[filled], vectors.sizes()[filled]
     log_weights = np.log(vectors.values).astype(np.float32)
     seeds = scrambled(vectors.keys * odd_multipliers(5)[:, None]).astype(np.uint32) | np.uint32(1)
-    for sample, multiplier in enumerate(odd_multipliers(count).astype(np.uint32)):
+    for multiplier in odd_multipliers(count).astype(np.uint32):
         uniform = (seeds * multiplier).astype(np.float32)
         uniform *= np.float32((1 - 2.0**-22) / 2**32)
         r = -np.log(uniform[0] * uniform[1])
@@ -75,9 +74,27 @@ def consistent_samples(vectors: Bags, count: int) -> np.ndarray:
         beta = uniform[4]
         t = np.floor(log_weights / r + beta)
         log_a = np.log(c) - r * (t - beta + 1)
-        least = np.flatnonzero(log_a == np.repeat(np.minimum.reduceat(log_a, starts), sizes))
-        chosen = least[np.searchsorted(least, starts)]
-        samples[filled, sample] = vectors.keys[chosen] + t[chosen].astype(np.int64).view(np.uint64)
+        least = np.minimum.reduceat(log_a, starts)
+        holders = np.flatnonzero(log_a == np.repeat(least, sizes))
+        chosen = holders[np.searchsorted(holders, starts)]
+        yield least, vectors.keys[chosen] + t[chosen].astype(np.int64).view(np.uint64)
+
+
+def consistent_samples(vectors: Bags, count: int) -> np.ndarray:
+    """``count`` hashed samples of each vector, or zeros if it is empty.
+
+    Two vectors agree in a sample with a chance equal to their weighted Jaccard similarity. The
+    random draws are hashes of the key, so no table of them grows with the vocabulary. A sample is
+    a minimum, so a long vector is sampled part by part.
+    """
+    samples = np.zeros((len(vectors), count), np.uint64)
+    least = np.full(samples.shape, np.inf, np.float32)
+    for start in range(0, len(vectors.keys), _KEYS_AT_ONCE):
+        part = vectors.part(start, start + _KEYS_AT_ONCE)
+        filled = np.flatnonzero(part.sizes())
+        log_a, drawn = map(np.column_stack, zip(*_draws(part, count)))
+        samples[filled] = np.where(log_a < least[filled], drawn, samples[filled])
+        least[filled] = np.minimum(log_a, least[filled])
     return samples
 
 
