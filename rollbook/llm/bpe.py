@@ -12,9 +12,10 @@ import heapq
 import json
 import re
 import sys
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +30,8 @@ from rollbook.functions.columns import named
 from rollbook.llm.batches import prepare_python_tasks, text_slices
 from rollbook.llm.tokens import Characters, bounds_of, places_in
 
-_SHORT_WORD_BYTES = 64
+# In a script without spaces, a whole clause is one word. This takes in most of those.
+_SHORT_WORD_BYTES = 256
 # The more text is encoded together, the more of its words are repeats.
 _SLICE_CHARACTERS = 1 << 21
 _SYMBOL, _LETTER, _NUMBER, _SPACE, _END = range(5)
@@ -130,24 +132,29 @@ class Merges:
                 row, pair = rows[exists], pair[exists]
                 ranks[row, pair] = self._rank(parts[row, pair], parts[row, pair + 1])
 
-    def _merge_long(self, ids: np.ndarray) -> np.ndarray:
-        parts, never = np.append(ids, -1), len(self.merged)
-        ranks = self._rank(parts[:-1], parts[1:]).tolist() + [never]
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 2))
-        waiting = sorted((rank, at) for at, rank in enumerate(ranks) if rank != never)
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        """For one pair at a time, a dictionary is far faster than a search in NumPy."""
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+
+    def _merge_long(self, ids: np.ndarray) -> list[int]:
+        """An entry of the heap is a rank, with the position of its pair in the lower 32 bits."""
+        parts, never, rank_of = [*ids.tolist(), -1], len(self.merged), self._rank_by_pair.get
+        ranks = [*self._rank(ids[:-1], ids[1:]).tolist(), never, never]
+        before, after = array("i", range(-1, len(ids))), array("i", [*range(1, len(parts)), 0])
+        waiting = sorted(rank << 32 | at for at, rank in enumerate(ranks) if rank != never)
         while waiting:
-            rank, at = heapq.heappop(waiting)
+            rank, at = divmod(heapq.heappop(waiting), 1 << 32)
             if rank != ranks[at]:
                 continue
             gone = after[at]
-            parts[at], parts[gone], ranks[gone] = self.merged[rank], -1, never
+            parts[at], parts[gone], ranks[gone] = self.merged.item(rank), -1, never
             after[at], before[after[gone]] = after[gone], at
-            around = parts[[before[at], at, after[at]]]
-            for pair, rank in zip((before[at], at), self._rank(around[:-1], around[1:]).tolist()):
-                ranks[pair] = rank
+            for pair in (before[at], at):
+                ranks[pair] = rank = rank_of(parts[pair] << 32 | parts[after[pair]], never)
                 if rank != never:
-                    heapq.heappush(waiting, (rank, pair))
-        return parts[parts >= 0]
+                    heapq.heappush(waiting, rank << 32 | pair)
+        return [part for part in parts if part >= 0]
 
 
 @dataclass(frozen=True)

@@ -43,11 +43,19 @@ def test_any_texts_get_the_librarys_ids_and_come_back(codec, library, texts):
 def test_long_words_and_rare_characters_get_the_librarys_ids(codec, library):
     points = random.Random(0).sample(range(0xE000, sys.maxunicode // 4), 20_000)
     unspaced = prose(9_000, 0).replace(" ", "")
-    texts = [*(unspaced[:size] for size in (63, 64, 65, None)), "=" * 30_001, " " * 500]
+    sizes = (63, 64, 65, 255, 256, 257, None)
+    texts = [*(unspaced[:size] for size in sizes), "=" * 30_001, " " * 500]
     texts.append("".join(f"a{chr(point)}'s1" for point in points))
     assert codec.encode_texts(pa.array(texts)).to_pylist() == ids_by_library(library, texts)
 
 
+def test_clauses_of_a_script_without_spaces_get_the_librarys_ids(codec, library):
+    pick = random.Random(0)
+    clauses = ("".join(pick.choices("のはをにがとでしたアイ日本語", k=size)) for size in range(150))
+    texts = ["。".join(clauses)]
+    assert codec.encode_texts(pa.array(texts)).to_pylist() == ids_by_library(library, texts)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_260)))
 def test_any_ids_decode_as_in_the_library(codec, library, ids):
