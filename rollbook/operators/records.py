@@ -184,14 +184,16 @@ def enrolled_marks(marks: DataFrame, memberships: DataFrame) -> DataFrame:
     return marks.join(live_memberships(memberships), ENROLMENT, "left_semi")
 
 
+def _in_active_classes(tables: Tables, how: str) -> DataFrame:
+    """Each live enrolment in an active class, once. A class of the whole school is salted."""
+    live, active = live_memberships(tables["memberships"]), active_classes(tables["classes"])
+    return marks_join(live, active, ["class_id"], how).distinct()
+
+
 def reportable_enrolments(tables: Tables) -> DataFrame:
     """Each pair, once, of a known student and an active class in which they are enrolled."""
-    return (
-        live_memberships(tables["memberships"])
-        .distinct()
-        .join(active_classes(tables["classes"]), "class_id", "left_semi")
-        .join(student_details(tables["students"]), "student_key", "left_semi")
-    )
+    enrolments = _in_active_classes(tables, "left_semi")
+    return enrolments.join(student_details(tables["students"]), "student_key", "left_semi")
 
 
 def narrowed_to_days(tables: Tables, marks: DataFrame) -> Tables:
@@ -250,8 +252,9 @@ def class_records(
     if fits_broadcast(students, classes, memberships):
         records = class_mark_join(students, classes, enrolled_marks(marks, memberships))
     else:
-        enrolments = class_mark_join(students, classes, live_memberships(memberships).distinct())
-        records = marks_join(marks, enrolments, ENROLMENT)
+        enrolments = _in_active_classes(tables, "inner")
+        roster = enrolments.join(student_details(students), "student_key")
+        records = marks_join(marks, roster, ENROLMENT)
     return _as_records(records, [*CLASS_COLUMNS, *extra])
 
 

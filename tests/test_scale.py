@@ -15,7 +15,7 @@ from rollbook.imports.store import SchoolStore
 from rollbook.operators.counts import status_counts
 from rollbook.operators.joins import lookup_join, marks_join
 from rollbook.operators.reconcile import flagged_days
-from rollbook.operators.records import class_records, homeroom_records
+from rollbook.operators.records import class_records, homeroom_records, reportable_enrolments
 from rollbook.operators.sequences import in_sequence, text_pieces, whole_texts
 from rollbook.options import ALL_DATES
 from tests.schools import SMALL_SCHOOL, jan
@@ -91,6 +91,15 @@ def test_a_hot_enrolment_is_split_over_tasks(spark, school_dir):
     assert sum(sizes) == 40_000 and max(sizes) <= 10_000
 
 
+def test_a_class_of_the_whole_school_is_salted(spark_at_scale, school_dir):
+    everyone = [(student, 1, None) for student in range(5_000)]
+    plain = load_tables(spark_at_scale, school_dir(memberships=everyone[:100]))
+    crowded = load_tables(spark_at_scale, school_dir(memberships=everyone * 2))
+    for enrolled in (reportable_enrolments, class_records):
+        assert re.search(r"hashpartitioning\(.*class_id.*_salt", physical_plan(enrolled(crowded)))
+        assert_same_table(enrolled(crowded), enrolled(plain))
+
+
 def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark_at_scale):
     copies = spark_at_scale.range(20_000, numPartitions=1).selectExpr("'a' student", "1 period")
     numbered = in_sequence(copies, ["period"], ["student"]).row_number("slot").rows()
