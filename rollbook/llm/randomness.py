@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -39,6 +40,8 @@ ENCODINGS = (
 _FAILING_DEVIATE = 4.0
 # The least that the combined deviate of an ordinary token is taken to grow per root of its length.
 _ORDINARY_DRIFT = 0.8
+# Stretches of a token that overlap by one symbol, so that each pair of neighbours is in just one.
+_STRETCHES = "(?=(.{2,4097})).{1,4096}"
 
 
 def _describe(name: str, classes: tuple[str, ...]) -> Column:
@@ -69,8 +72,14 @@ def _uniformity(token: Column, n: Column, code: Column) -> Column:
     return (F.cbrt((squares * size / n - n) / (size - 1)) - 1 + variance) / F.sqrt(variance)
 
 
+def _over_stretches(token: Column, term: Callable[[Column], Column]) -> Column:
+    """A sum over neighbouring symbols, a stretch at a time: a token may be a whole encoded file."""
+    return total(F.regexp_extract_all(token, F.lit(_STRETCHES)), term)
+
+
 def _runs(token: Column, n: Column, code: Column) -> Column:
-    changes = F.regexp_count(token, F.lit("[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+")) - 1
+    run = F.lit("[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+")
+    changes = _over_stretches(token, lambda stretch: F.regexp_count(stretch, run) - 1)
     alike = code.two_alike
     variance = (n - 1) * alike * (1 - alike) + 2 * (n - 2) * (code.three_alike - alike**2)
     return ((n - 1) * (1 - alike) - changes) / F.sqrt(variance)
@@ -78,13 +87,18 @@ def _runs(token: Column, n: Column, code: Column) -> Column:
 
 def _serial(token: Column, n: Column, code: Column) -> Column:
     size = F.length(code.alphabet)
-    centred = F.transform(F.split(token, ""), lambda s: F.instr(code.alphabet, s) - (size + 1) / 2)
+
+    def centred(symbol: Column) -> Column:
+        return F.instr(code.alphabet, symbol) - (size + 1) / 2
 
     def products(places: Column) -> Column:
         pairs = F.size(places) - 1
         return F.zip_with(F.slice(places, 1, pairs), F.slice(places, 2, pairs), lambda a, b: a * b)
 
-    return total(bind(centred, products)) / ((size**2 - 1) / 12 * F.sqrt(n - 1))
+    def within(stretch: Column) -> Column:
+        return total(bind(F.transform(F.split(stretch, ""), centred), products))
+
+    return _over_stretches(token, within) / ((size**2 - 1) / 12 * F.sqrt(n - 1))
 
 
 def battery(token: Column) -> Column:

@@ -5,6 +5,7 @@ Three patterns find the usual forms. A battery of randomness tests then adds key
 
 from __future__ import annotations
 
+import codecs
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,9 @@ PATTERNS = (
 )
 RANDOM = "random"
 
+# Big-endian, with four bytes for every code point. Decoding drops one leading byte order mark.
+_FIXED_WIDTH, _ORDER_MARK = "UTF-32", codecs.BOM_UTF32_BE
+
 
 def _matches(text: Column, regex: str) -> Column:
     """The ``token``, ``start`` and ``end`` of each leftmost, non-overlapping match.
@@ -116,21 +120,27 @@ def secret_spans(
 
 
 def redacted(text: Column, spans: Column, placeholder: str) -> Column:
-    """The text with one placeholder for each stretch that the spans' secrets cover."""
+    """The text with one placeholder for each stretch that the spans' secrets cover.
+
+    Spark finds a place in a string by counting from its start, so the gaps are cut from bytes.
+    """
 
     def between(known: Column) -> Column:
         # With starts and ends sorted apart, uncovered text runs from an end to the next start.
         afters = F.concat(F.array(F.lit(0)), F.sort_array(known.spans.end))
-        befores = F.concat(F.sort_array(known.spans.secret_start), F.array(F.size(known.points)))
+        length = (F.length(known.points) / 4).cast("int")
+        befores = F.concat(F.sort_array(known.spans.secret_start), F.array(length))
 
         def gap(after: Column, before: Column) -> Column:
-            piece = F.array_join(F.slice(known.points, after + 1, before - after), "")
-            return F.when(after <= before, piece)
+            piece = F.substring(known.points, 4 * after + 1, 4 * (before - after))
+            marked = F.concat(F.lit(_ORDER_MARK), piece)
+            return F.when(after <= before, F.decode(marked, _FIXED_WIDTH))
 
         return F.array_join(F.zip_with(afters, befores, gap), placeholder)
 
     def redact(found: Column) -> Column:
-        known = F.struct(found.alias("spans"), F.split(text, "").alias("points"))
+        points = F.encode(F.make_valid_utf8(text), _FIXED_WIDTH)
+        known = F.struct(found.alias("spans"), points.alias("points"))
         return F.when(F.size(found) > 0, bind(known, between)).otherwise(text)
 
     return bind(spans, redact)
