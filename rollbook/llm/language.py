@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named, text_array
-from rollbook.llm.batches import annotate, count_slots, per_text, prepare_python_tasks, text_slices
+from rollbook.llm.batches import (
+    Batches,
+    annotate,
+    count_slots,
+    per_text,
+    prepare_python_tasks,
+    text_slices,
+)
 from rollbook.llm.tokens import Bags, Characters, letters, mapped
 from rollbook.llm.training import label_counts, sample_per_label, usable_examples
 
@@ -46,7 +53,8 @@ def _added(*parts: Bags) -> Bags:
     cells = [np.repeat(origins[:-1], part.sizes()) + part.keys for part in parts]
     distinct, places = np.unique(np.concatenate(cells), return_inverse=True)
     counts = np.bincount(places, np.concatenate([part.values for part in parts]))
-    return Bags(distinct % _FEATURES, counts.astype(np.int64), np.searchsorted(distinct, origins))
+    keys = (distinct % _FEATURES).astype(np.uint32)
+    return Bags(keys, counts.astype(np.int64), np.searchsorted(distinct, origins))
 
 
 def _ngram_counts(texts: Sequence[str]) -> Bags:
@@ -119,11 +127,16 @@ class _Centroids:
 
 
 def _fit_centroids(sample: DataFrame, idf: np.ndarray, count: int) -> _Centroids:
-    def cluster(texts: pa.Table) -> pa.Table:
-        ordered = texts.sort_by("draw")["text"]
-        vectors = Bags.joined([_vectors(some, idf) for some in text_slices(ordered)])
-        directions = list(_spherical_kmeans(vectors, count).T)
-        return pa.table({"label": texts["label"][:1], "directions": [directions]})
+    def cluster(batches: Batches) -> Batches:
+        """Only the vectors are held, whose size is bounded however long the texts are."""
+        by_draw = {}
+        for batch in batches:
+            vectors = (row for some in text_slices(batch["text"]) for row in _vectors(some, idf))
+            by_draw.update(zip(batch["draw"].tolist(), vectors))
+            label = batch["label"][:1]
+        ordered = Bags.of([by_draw.pop(draw) for draw in sorted(by_draw)])
+        directions = pa.array([list(_spherical_kmeans(ordered, count).T)])
+        yield pa.record_batch([label, directions], ["label", "directions"])
 
     by_language = sample.withColumn("draw", F.xxhash64("text")).groupBy("label")
     fitted = by_language.applyInArrow(cluster, "label string, directions array<array<float>>")

@@ -186,10 +186,10 @@ class Bags:
         return cls(keys[edges[:-1]], np.diff(edges), np.searchsorted(edges, bounds))
 
     @classmethod
-    def joined(cls, parts: Sequence[Bags]) -> Bags:
-        columns = zip(*((part.keys, part.values, part.sizes()) for part in parts))
-        keys, values, sizes = map(np.concatenate, columns)
-        return cls(keys, values, bounds_of(sizes))
+    def of(cls, vectors: Sequence[tuple[np.ndarray, np.ndarray]]) -> Bags:
+        """From each text's keys and values."""
+        keys, values = map(np.concatenate, zip(*vectors))
+        return cls(keys, values, bounds_of([len(own) for own, _ in vectors]))
 
     def __len__(self) -> int:
         return len(self.bounds) - 1

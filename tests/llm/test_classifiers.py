@@ -38,6 +38,18 @@ def test_languages_are_told_in_each_script_and_strangers_rejected(spark):
     assert [row.doc_id for row in in_order(model.keep_recognised(docs))] == list(range(7))
 
 
+def test_a_sample_that_comes_in_many_batches_gives_the_same_centroids(spark):
+    batched = spark.newSession()
+    batched.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = [(prose(50, seed, own), own) for own in ("north", "south") for seed in range(20)]
+    whole, parted = (
+        LanguageIdentifier.fit(frame(session, rows, "text string, lang string")).centroids
+        for session in (spark, batched)
+    )
+    assert whole.languages == parted.languages
+    np.testing.assert_array_equal(whole.directions, parted.directions)
+
+
 def test_without_labels_no_text_with_a_letter_is_rejected(spark):
     docs = numbered(spark, ["some words", "123"]).selectExpr("*", "string(NULL) AS lang")
     found = in_order(LanguageIdentifier.fit(docs).identify(docs))
