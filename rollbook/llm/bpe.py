@@ -4,6 +4,7 @@ A short word is held as a contiguous array of its parts, beside the ranks of the
 Each step scans for the least rank, deletes that boundary, and refreshes the two ranks next to it.
 All distinct words of a batch with equally many parts take that step together, as one matrix.
 Scanning a long word again and again would take quadratic time, so those keep their ranks in a heap.
+A task remembers the tokens of the words that it has met, in a table of fixed size.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ import json
 import re
 import sys
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
 from pathlib import Path
 
 import numpy as np
@@ -28,12 +29,15 @@ from tokenizers.normalizers import Replace
 
 from rollbook.functions.columns import named
 from rollbook.llm.batches import prepare_python_tasks, text_slices
-from rollbook.llm.tokens import Characters, bounds_of, places_in
+from rollbook.llm.tokens import Characters, bounds_of, odd_multipliers, places_in
 
 # In a script without spaces, a whole clause is one word. This takes in most of those.
 _SHORT_WORD_BYTES = 256
-# The more text is encoded together, the more of its words are repeats.
-_SLICE_CHARACTERS = 1 << 21
+_SLICE_CHARACTERS = 1 << 19
+_PAIR_SLOT_BITS, _WORD_SLOT_BITS = 19, 20
+# A word is remembered if it fits a key, beside one byte for its length, and has so few tokens.
+_KEY_BYTES, _KEPT_TOKENS = 24, 8
+_SHARED_SLOT = -1
 _SYMBOL, _LETTER, _NUMBER, _SPACE, _END = range(5)
 # What is split off, together with an apostrophe before it, from the rest of a word.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -71,6 +75,19 @@ def _check_format(spec: dict) -> None:
         raise ValueError("Only plain byte-level BPE vocabularies are supported")
 
 
+def _slots(bits: int, *columns: np.ndarray) -> np.ndarray:
+    """A hash of so many bits for each row of some 64-bit columns."""
+    factors = odd_multipliers(len(columns))
+    mixed = sum(column.view(np.uint64) * factor for column, factor in zip(columns, factors))
+    return (mixed >> (64 - bits)).view(np.int64)
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of runs with these starts and sizes, one run after the other."""
+    bounds = bounds_of(sizes)
+    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+
+
 @dataclass(frozen=True)
 class Merges:
     """Sorted pairs of ids with their ranks, and the id that each rank gives.
@@ -89,8 +106,22 @@ class Merges:
         pairs, ranks = np.unique(left << 32 | right, return_index=True)
         return cls(pairs, np.append(ranks, len(merged)).astype(np.int32), merged.astype(np.int32))
 
+    @cached_property
+    def _pair_table(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each hash the place of the one pair that has it, and the pair at each place."""
+        slots = _slots(_PAIR_SLOT_BITS, self.pairs)
+        places = np.full(1 << _PAIR_SLOT_BITS, len(self.pairs), np.int32)
+        places[slots] = np.arange(len(slots))
+        places[np.bincount(slots, minlength=len(places)) > 1] = _SHARED_SLOT
+        return places, np.append(self.pairs, 0)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.ranks[places_in(self.pairs, left.astype(np.int64) << 32 | right)]
+        (by_slot, pairs), keys = self._pair_table, (left.astype(np.int64) << 32 | right).ravel()
+        places = by_slot.take(_slots(_PAIR_SLOT_BITS, keys)).astype(np.intp)
+        shared = np.flatnonzero(places == _SHARED_SLOT)
+        places[shared] = places_in(self.pairs, keys[shared])
+        ranks = np.where(pairs.take(places) == keys, self.ranks.take(places), self.ranks[-1])
+        return ranks.reshape(left.shape)
 
     def apply(self, ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """The tokens of each word, from the ids of all the words' bytes."""
@@ -106,31 +137,40 @@ class Merges:
     def _merge_short(
         self, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tokens: np.ndarray
     ) -> None:
-        """Write each word's tokens at its start. A row ends with a part -1, which never merges."""
-        longest, never = sizes.max(initial=0), len(self.merged)
-        words = np.empty(0, starts.dtype)
-        parts, ranks = np.empty((0, longest + 1), np.int32), np.empty((0, longest), np.int32)
-        for width in range(longest, 0, -1):
-            columns, joining = np.arange(width), starts[sizes == width]
-            fresh = np.full((len(joining), width + 1), -1, np.int32)
-            fresh[:, :-1] = ids[joining[:, None] + columns]
-            words, parts = np.append(words, joining), np.vstack([parts, fresh])
-            ranks = np.vstack([ranks, self._rank(fresh[:, :-1], fresh[:, 1:])])
-
-            at = ranks.argmin(axis=1)
-            least = ranks[np.arange(len(at)), at]
-            goes_on = least != never
-            tokens[words[~goes_on, None] + columns] = parts[~goes_on, :-1]
-
-            stays = (np.arange(width + 1) != at[:, None]) & goes_on[:, None]
-            words, at, rows = words[goes_on], at[goes_on], np.arange(np.count_nonzero(goes_on))
-            parts = parts[stays].reshape(len(rows), width)
-            ranks = ranks[stays[:, :-1]].reshape(len(rows), width - 1)
-            parts[rows, at] = self.merged[least[goes_on]]
-            for pair in (at - 1, at):
-                exists = (pair >= 0) & (pair < width - 1)
-                row, pair = rows[exists], pair[exists]
-                ranks[row, pair] = self._rank(parts[row, pair], parts[row, pair + 1])
+        """Write each word's tokens at its start.
+
+        A word is a column of the matrices, and ends with a part -1, which never merges.
+        """
+        never, words, width = len(self.merged), starts[:0], sizes.max(initial=0)
+        while width:
+            if not len(words):
+                parts, ranks = np.empty((width + 1, 0), np.int32), np.empty((width, 0), np.int32)
+            places = np.arange(width, dtype=np.int32)[:, None]
+            if len(joining := starts[sizes == width]):
+                fresh = np.full((width + 1, len(joining)), -1, np.int32)
+                fresh[:-1] = ids.take(joining + places)
+                words, parts = np.append(words, joining), np.hstack([parts, fresh])
+                ranks = np.hstack([ranks, self._rank(fresh[:-1], fresh[1:])])
+
+            least = ranks.min(axis=0)
+            if len(done := np.flatnonzero(least == never)):
+                tokens[words[done] + places] = parts[:-1].take(done, axis=1)
+                goes_on = np.flatnonzero(least != never)
+                words, least = words[goes_on], least[goes_on]
+                parts, ranks = parts.take(goes_on, axis=1), ranks.take(goes_on, axis=1)
+            if not len(words):
+                width = sizes.max(initial=0, where=sizes < width)
+                continue
+
+            at = width - ((ranks == least) * (width - places)).max(axis=0)
+            is_before = places < at
+            parts = parts[1:] + is_before * (parts[:-1] - parts[1:])
+            ranks = ranks[1:] + is_before[:-1] * (ranks[:-1] - ranks[1:])
+            parts[at, np.arange(len(at))] = self.merged[least]
+            cells = at * len(at) + np.arange(len(at))
+            cells = np.append(cells[at > 0] - len(at), cells[at < width - 1])
+            ranks.put(cells, self._rank(parts.take(cells), parts.take(cells + len(at))))
+            width -= 1
 
     @cached_property
     def _rank_by_pair(self) -> dict[int, int]:
@@ -157,6 +197,61 @@ class Merges:
         return [part for part in parts if part >= 0]
 
 
+class _WordEncoder:
+    """Merges the words that it does not remember. A new word displaces the one with its hash.
+
+    Keys hold a word's bytes and not a hash, so what is remembered never changes a result.
+    """
+
+    def __init__(self, byte_ids: np.ndarray, merges: Merges, bits: int = _WORD_SLOT_BITS) -> None:
+        self._byte_ids, self._merges, self._bits = byte_ids, merges, bits
+        self._keys = np.zeros((1 << bits, _KEY_BYTES // 8), np.uint64)
+        self._counts = np.zeros(1 << bits, np.uint8)
+        self._tokens = np.zeros(_KEPT_TOKENS << bits, np.int32)
+
+    def encode(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of the words into which ``bounds`` cut the data, and their own bounds."""
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        keys = self._keys_of(data, starts, sizes)
+        slots = _slots(self._bits, *keys.T)
+        new = np.flatnonzero(reduce(np.bitwise_or, (self._keys.take(slots, axis=0) ^ keys).T))
+        distinct, which = self._merged(data, bounds, new)
+        merged, counts = distinct.take(which), self._counts.take(slots).astype(np.int64)
+        counts[new] = merged.value_lengths().to_numpy()
+        tokens = self._tokens.take(_runs(slots * _KEPT_TOKENS, counts), mode="clip")
+        token_bounds = bounds_of(counts)
+        tokens[_runs(token_bounds[new], counts[new])] = merged.flatten().to_numpy()
+
+        kept = new[(sizes[new] < _KEY_BYTES) & (counts[new] <= _KEPT_TOKENS)]
+        taken, first = np.unique(slots[kept], return_index=True)
+        kept = kept[first]
+        self._keys[taken], self._counts[taken] = keys[kept], counts[kept]
+        theirs = tokens.take(_runs(token_bounds[kept], counts[kept]))
+        self._tokens[_runs(taken * _KEPT_TOKENS, counts[kept])] = theirs
+        return tokens, token_bounds
+
+    @staticmethod
+    def _keys_of(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each word's bytes, padded and ending with its length. No stored key is a long word's."""
+        sizes = np.minimum(sizes, _KEY_BYTES)
+        windows = np.ndarray(len(data), f"V{_KEY_BYTES}", data + bytes(_KEY_BYTES), strides=(1,))
+        keys = windows[starts].view(np.uint8).reshape(-1, _KEY_BYTES)
+        keys *= np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8).take(sizes, axis=0)
+        keys[:, -1] = sizes
+        return keys.view(np.uint64)
+
+    def _merged(
+        self, data: bytes, bounds: np.ndarray, chosen: np.ndarray
+    ) -> tuple[pa.ListArray, pa.Array]:
+        """The tokens of the distinct ones among the chosen words, and which of those each is."""
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        every = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        words = every.take(chosen).dictionary_encode()
+        bounds = bounds_of(pc.binary_length(words.dictionary).to_numpy())
+        distinct = np.frombuffer(words.dictionary.buffers()[2], np.uint8, bounds[-1])
+        return self._merges.apply(self._byte_ids.take(distinct), bounds), words.indices
+
+
 @dataclass(frozen=True)
 class BytePairCodec:
     """``load`` a vocabulary, then ``encode`` texts and ``decode`` ids.
@@ -194,7 +289,7 @@ class BytePairCodec:
 
     def _word_starts(self, characters: Characters) -> np.ndarray:
         """Words are runs of one kind of character, with a space before them, and contractions."""
-        points, kinds = characters.points, self.kinds[characters.points]
+        points, kinds = characters.points, self.kinds.take(characters.points)
         kinds[characters.bounds[1:] - 1] = _END
         is_start = (kinds != np.roll(kinds, 1)) | (kinds == _END)
         # The last of a run of white space is split off. If it is a blank, it leads the next word.
@@ -209,28 +304,33 @@ class BytePairCodec:
             is_start[at + 1], is_start[at + 1 + len(ending)] = False, True
         return np.flatnonzero(is_start)
 
-    def _encode_ordinary(self, texts: Sequence[str]) -> list[np.ndarray]:
+    def _encode_ordinary(self, texts: Sequence[str], words: _WordEncoder) -> list[np.ndarray]:
         characters, data = Characters.of(texts), "\n".join([*texts, ""]).encode()
         starts = self._word_starts(characters)
         first_bytes = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-        offsets = np.append(first_bytes[starts], len(data))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        bounds = bounds_of(pc.binary_length(words.dictionary).to_numpy())
-        distinct = np.frombuffer(words.dictionary.buffers()[2], np.uint8, bounds[-1])
-        tokens = self.merges.apply(self.byte_ids[distinct], bounds).take(words.indices)
-        cuts = tokens.offsets.to_numpy()[np.searchsorted(starts, characters.bounds[1:-1])]
+        tokens, bounds = words.encode(data, np.append(first_bytes[starts], len(data)))
+        cuts = bounds[np.searchsorted(starts, characters.bounds[1:-1])]
         # The line feed after each text has become a word and a token of its own.
-        return [own[:-1] for own in np.split(tokens.values.to_numpy(), cuts)]
+        return [own[:-1] for own in np.split(tokens, cuts)]
+
+    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """:meth:`encode_texts` of each batch, without merging the common words anew for each."""
+        words = _WordEncoder(self.byte_ids, self.merges)
+        return (self._encode_batch(texts, words) for texts in batches)
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. See :meth:`encode`."""
+        bits = min(_WORD_SLOT_BITS, (texts.nbytes // 8 + 1).bit_length())
+        return self._encode_batch(texts, _WordEncoder(self.byte_ids, self.merges, bits))
+
+    def _encode_batch(self, texts: pa.Array, words: _WordEncoder) -> pa.ListArray:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         encoded = []
         for some in text_slices(texts, _SLICE_CHARACTERS):
             split = [special.split(text) for text in some]
-            ordinary = iter(self._encode_ordinary([piece for own in split for piece in own[::2]]))
+            between = [piece for own in split for piece in own[::2]]
+            ordinary = iter(self._encode_ordinary(between, words))
             for pieces in split:
                 pieces[::2] = [next(ordinary) for _ in pieces[::2]]
                 pieces[1::2] = [[self.special_ids[token]] for token in pieces[1::2]]
@@ -253,9 +353,13 @@ class BytePairCodec:
         A special token that is spelt out in a text gets its own id; none is added. Of pairs that
         tie in rank, the leftmost merges first.
         """
+
+        def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return self.encode_batches(batches)
+
         prepare_python_tasks(docs.sparkSession)
         # Otherwise Spark would encode again for each Python function that reads the ids.
-        encoder = F.arrow_udf(lambda texts: self.encode_texts(texts), "array<int>")
+        encoder = F.arrow_udf(ids_of, "array<int>")
         return docs.withColumn(ids_column, encoder.asNondeterministic()(named(text_column)))
 
     def decode(

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rollbook.llm.bpe import BytePairCodec
+from rollbook.llm.bpe import BytePairCodec, Merges
 from rollbook.llm.recipe import standard_codec
 from tests.llm.corpus import in_order, numbered, prose
 
@@ -56,6 +56,27 @@ def test_clauses_of_a_script_without_spaces_get_the_librarys_ids(codec, library)
     assert codec.encode_texts(pa.array(texts)).to_pylist() == ids_by_library(library, texts)
 
 
+def test_later_batches_do_not_merge_the_same_words_again(codec, library, monkeypatch):
+    merged, apply = [], Merges.apply
+
+    def count_and_apply(merges, ids, bounds):
+        merged.append(len(bounds) - 1)
+        return apply(merges, ids, bounds)
+
+    monkeypatch.setattr(Merges, "apply", count_and_apply)
+    texts = ["Registers are taken twice daily"]
+    for ids in codec.encode_batches(iter([pa.array(texts)] * 3)):
+        assert ids.to_pylist() == ids_by_library(library, texts)
+    assert merged == [6, 0, 0]
+
+
+def test_remembered_words_are_told_from_those_that_begin_alike(codec, library):
+    alike = [stem * size for stem in ("a", "=", "\x00", "語") for size in range(1, 40)]
+    batches = [alike[::2], alike, [prose(50_000, 2)], alike[::-1], [prose(50_000, 3)], []]
+    found = codec.encode_batches(pa.array(texts, pa.string()) for texts in batches)
+    assert [ids.to_pylist() for ids in found] == [ids_by_library(library, b) for b in batches]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_260)))
 def test_any_ids_decode_as_in_the_library(codec, library, ids):
