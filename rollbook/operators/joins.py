@@ -6,6 +6,7 @@ row compress to almost nothing and escape it, so joins of raw marks count rows:
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
@@ -14,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
-from rollbook.session import max_group_rows, shuffle_partitions
+from rollbook.session import max_group_rows, shuffle_partitions, task_rows
 
 _SAMPLE_FRACTION = 0.01
 # Any further keys hold under 0.1% of the rows each, and are joined without salt.
 _HOTTEST_KEYS = 1000
+# The rows of so many tasks do no harm even if Spark gives them all to one.
+_FEW_TASKS = 4
 
 
 def fits_broadcast(*tables: DataFrame) -> bool:
@@ -28,22 +31,31 @@ def fits_broadcast(*tables: DataFrame) -> bool:
     return all(int(str(size)) <= conf.autoBroadcastJoinThreshold() for size in sizes)
 
 
+def _as_expression(key: Column) -> Column:
+    return F.coalesce(key, key)
+
+
 def _equi_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
     nullable: Collection[str],
-    equal: Callable[[Column, Column], Column] = operator.eq,
+    compared: Callable[[Column], Column] = lambda key: key,
+    tasks: int | None = None,
 ) -> DataFrame:
     theirs = {key: f"_lookup_{place}" for place, key in enumerate(keys)}
 
     def same(key: str) -> Column:
         left, right = named(key), F.col(theirs[key])
-        return left.eqNullSafe(right) if key in nullable else equal(left, right)
+        return left.eqNullSafe(right) if key in nullable else compared(left) == compared(right)
 
-    condition = reduce(operator.and_, map(same, keys))
-    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    lookup = lookup.withColumnsRenamed(theirs)
+    # Spark hashes a null-safe key in a form of its own, which no repartition would match.
+    if tasks and theirs.keys().isdisjoint(nullable):
+        # The rows follow the lookup into as many tasks, unless they lie in buckets already.
+        lookup = lookup.repartition(tasks, *(compared(F.col(name)) for name in theirs.values()))
+    return rows.join(lookup, reduce(operator.and_, map(same, keys)), how).drop(*theirs.values())
 
 
 def lookup_join(
@@ -59,17 +71,21 @@ def lookup_join(
     shares one with an aggregate before or after it. Comparing expressions instead of bare columns
     rules that out. In the ``nullable`` keys, a null matches a null.
     """
+    return _equi_join(rows, lookup, keys, how, nullable, _as_expression)
 
-    def equal(left: Column, right: Column) -> Column:
-        return F.coalesce(left, left) == F.coalesce(right, right)
 
-    return _equi_join(rows, lookup, keys, how, nullable, equal)
+def _size_and_hot_hashes(rows: DataFrame, key_hash: Column) -> tuple[float, list[int]]:
+    """By a sample: the number of rows, or 0 if too few to hold a hot key, and the hot keys."""
+    counts = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, 0).rollup("key").count()
+    hot = counts.where(F.col("count") > max_group_rows(rows.sparkSession) * _SAMPLE_FRACTION)
+    sampled = dict(hot.orderBy(F.desc("count")).take(_HOTTEST_KEYS + 1))
+    return sampled.pop(None, 0) / _SAMPLE_FRACTION, list(sampled)
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    counts = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, 0).groupBy("key").count()
-    hot = counts.where(F.col("count") > max_group_rows(rows.sparkSession) * _SAMPLE_FRACTION)
-    return [key for key, _ in hot.orderBy(F.desc("count")).take(_HOTTEST_KEYS)]
+def _tasks_for(spark: SparkSession, rows: float) -> int | None:
+    """Enough tasks for so many rows. None where they are few enough for Spark to choose."""
+    needed = math.ceil(rows / task_rows(spark))
+    return max(needed, shuffle_partitions(spark)) if needed > _FEW_TASKS else None
 
 
 def marks_join(
@@ -85,15 +101,22 @@ def marks_join(
     decides only which task a row goes to, never the result. A row's salt comes from the task that
     read it, so a retried task computes the same one. Without a hot key this is a plain join, in
     which marks that are bucketed by the keys stay where they lie.
+
+    The sample also sets the number of tasks. Adaptive execution would fill each with millions of
+    marks, since they compress so well, and the task would sort and count them all in memory.
     """
+    if marks.isStreaming or fits_broadcast(lookup):
+        return _equi_join(marks, lookup, keys, how, nullable)
     key_hash = F.xxhash64(*(named(key).cast(marks.schema[key].dataType) for key in keys))
-    hot = [] if marks.isStreaming or fits_broadcast(lookup) else _hot_hashes(marks, key_hash)
+    size, hot = _size_and_hot_hashes(marks, key_hash)
+    tasks = _tasks_for(marks.sparkSession, size)
     if not hot:
-        return _equi_join(marks, lookup, keys, how, nullable)
+        return _equi_join(marks, lookup, keys, how, nullable, tasks=tasks)
     ways = F.when(key_hash.isin(hot), shuffle_partitions(marks.sparkSession)).otherwise(1)
     salted = marks.withColumn("_salt", F.spark_partition_id() % ways)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return lookup_join(salted, repeated, [*keys, "_salt"], how, nullable).drop("_salt")
+    joined = _equi_join(salted, repeated, [*keys, "_salt"], how, nullable, _as_expression, tasks)
+    return joined.drop("_salt")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

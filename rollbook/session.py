@@ -14,6 +14,7 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 MAX_GROUP_ROWS = "spark.rollbook.maxGroupRows"
+TASK_ROWS = "spark.rollbook.taskRows"
 
 SETTINGS = {
     # Joins lean on adaptive execution to split a hot key, even at the price of a shuffle.
@@ -53,6 +54,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many marks one task of a join is given at most, however well they compress."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
 def run_together(
     spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]], at_once: int = 8
 ) -> dict[Key, Result]:

@@ -14,10 +14,11 @@ from rollbook.imports.queries import class_marks_upsert
 from rollbook.imports.store import SchoolStore
 from rollbook.operators.counts import status_counts
 from rollbook.operators.joins import lookup_join, marks_join
-from rollbook.operators.reconcile import flagged_days
+from rollbook.operators.reconcile import daily_backbone, flagged_days
 from rollbook.operators.records import class_records, homeroom_records, reportable_enrolments
 from rollbook.operators.sequences import in_sequence, text_pieces, whole_texts
 from rollbook.options import ALL_DATES
+from rollbook.session import MAX_GROUP_ROWS, TASK_ROWS
 from tests.schools import SMALL_SCHOOL, jan
 from tests.support import assert_same_table, frame, physical_plan
 
@@ -159,3 +160,38 @@ def test_salting_changes_no_result(spark_at_scale, how):
     salted = marks_join(rows, lookup, ["key"], how, nullable=["key"])
     assert "_salt" in physical_plan(salted)
     assert_same_table(salted, plain)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A session in which Spark would gather all marks in one task, and a task should get 2,000."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    session.conf.set(MAX_GROUP_ROWS, "1000")
+    session.conf.set(TASK_ROWS, "2000")
+    return session
+
+
+@pytest.mark.parametrize("rows", [20_000, 60_000])
+@pytest.mark.parametrize("key", ["id % 5000", "if(id % 8 = 0, 0, id % 5000)"])
+def test_a_tasks_share_of_a_join_does_not_grow_with_the_marks(small_tasks, rows, key):
+    marks = small_tasks.range(rows, numPartitions=8).selectExpr(f"{key} AS key")
+    joined = marks_join(marks, small_tasks.range(5000).selectExpr("id AS key"), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows and max(sizes) <= 4000
+
+
+def test_many_bucketed_marks_stay_where_they_lie(small_tasks, school_dir, out_dir, capsys):
+    tables = load_tables(small_tasks, school_dir())
+    expected = daily_backbone(homeroom_records(tables), class_records(tables))
+    strangers = small_tasks.range(1000, 31_000).selectExpr(
+        "id", "1L", "DATE '2024-01-08'", "1", "'Late'", "''"
+    )
+    writer = tables["class_marks"].union(strangers).write.option("path", f"{out_dir}/marks")
+    writer.bucketBy(3, "student_id", "class_id").saveAsTable("many_marks")
+    tables["class_marks"] = small_tasks.table("many_marks")
+    days = daily_backbone(homeroom_records(tables), class_records(tables))
+    days.explain("formatted")
+    assert not re.search(r"\) Exchange\nInput .*class_id#.*status#", capsys.readouterr().out)
+    assert_same_table(days, expected)
