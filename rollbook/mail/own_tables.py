@@ -2,7 +2,7 @@
 
 Each teacher's tables have columns of their own, so no schema could hold them. All cells of all
 tables therefore stay in one long table. Their columns are numbered per teacher and table, and each
-row is then laid out as a list of fields.
+row is then laid out as a list of fields. The raw records have fixed columns, and need none of that.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from rollbook.options import Command, ReportOptions
 from rollbook.sources.folders import stage
 from rollbook.sources.schemas import DISPLAY_NAMES
 
-COUNTS = "cumulative_absences"
+COUNTS, RAW_DATA = "cumulative_absences", "raw_data"
 TABLE = ["teacher_id", "part"]
 ROW_ORDER = ["absences_first", "row_rank", "row_text", "labels"]
 FIGURES = ["table_rows", "marks", "absent_marks"]
@@ -42,6 +42,10 @@ _COLUMN = ["column_rank", "column_text", "header"]
 _DEFAULTS = {"column_rank": 0, "column_text": "", "marks": 0, "absent_marks": 0, "copies": 1}
 
 
+def _nulls_last(text: Column) -> Column:
+    return F.struct(text.isNull().alias("is_null"), text.alias("row_text"))
+
+
 @dataclass(frozen=True)
 class _Part:
     """One table: its ``cells``, the columns that label a row, and what an empty cell shows."""
@@ -57,7 +61,7 @@ class _Part:
             F.lit(name).alias("part"),
             F.array(*(F.col(label).cast("string") for label in self.labels)).alias("labels"),
             *(F.coalesce(rank, F.lit(_LAST)).alias(rank) for rank in ("row_rank", "column_rank")),
-            F.struct(F.col("row_text").isNull().alias("is_null"), "row_text").alias("row_text"),
+            _nulls_last(F.col("row_text")).alias("row_text"),
             F.coalesce("column_text", F.lit("")).alias("column_text"),
             *(F.col(text).cast("string") for text in ("header", "cell")),
             *(F.col(count).cast("long") for count in ("marks", "absent_marks", "copies")),
@@ -96,19 +100,6 @@ def _breakdown(records: DataFrame, layout: Breakdown) -> _Part:
     return _Part(layout.label_total_row(cells).withColumnRenamed("marks", "cell"), layout.rows, "0")
 
 
-def _raw_data(records: DataFrame) -> _Part:
-    distinct = records.groupBy("teacher_id", *CLASS_COLUMNS).agg(F.count("*").alias("copies"))
-    cells = with_summary(distinct).withColumns(
-        {
-            "row_rank": F.unix_date("date"),
-            "row_text": F.lit(""),
-            "header": F.lit(DISPLAY_NAMES["summary"]),
-            "cell": F.col("summary"),
-        }
-    )
-    return _Part(cells, CLASS_COLUMNS, "")
-
-
 def not_present_part(report: str) -> str:
     """What a report calls its grid of marks other than present."""
     return "not_present" if report == Command.HOMEROOM else "non_presents"
@@ -119,13 +110,12 @@ def _parts(records: DataFrame, report: str, options: ReportOptions) -> dict[str,
     row = grids.HOMEROOM_ROW if is_homeroom else grids.CLASS_ROW
     layout = HOMEROOM_STATUS_BREAKDOWN if is_homeroom else CLASS_STATUS_BREAKDOWN
     present, absent = options.present_status, options.absent_status
-    summaries = {
+    return {
         COUNTS: partial(_counts, records, absent),
         not_present_part(report): lambda: _grid(grids.not_present(records, row, present)),
         "status_breakdown": partial(_breakdown, records, layout),
         "absent_days": lambda: _grid(grids.absent_days(records, row, absent)),
     }
-    return summaries if is_homeroom else summaries | {"raw_data": partial(_raw_data, records)}
 
 
 def _numbered_columns(cells: DataFrame, teachers: DataFrame, options: ReportOptions) -> DataFrame:
@@ -173,10 +163,40 @@ class OwnTables:
         return OwnTables(self.heads.where(wanted), self.lines.where(wanted))
 
 
+def _raw_data(records: DataFrame) -> OwnTables:
+    """A line for each record, made where the record lies."""
+    columns, part = [*CLASS_COLUMNS, "summary"], F.lit(RAW_DATA)
+    header = text_array(DISPLAY_NAMES[column] for column in columns)
+    teachers = records.select("teacher_id").distinct()
+    heads = teachers.withColumns({"part": part, "fields": header, "width": F.lit(1)})
+    fields, zero = [F.col(column).cast("string") for column in columns], F.lit(0).cast("long")
+    lines = with_summary(records).withColumns(
+        {
+            "part": part,
+            "row_rank": F.unix_date("date").cast("long"),
+            "row_text": _nulls_last(F.lit("")),
+            "labels": F.array(*fields[:-1]),
+            "fields": F.array(*fields),
+            "table_rows": zero + 1,
+            **dict.fromkeys(("absences_first", "marks", "absent_marks"), zero),
+        }
+    )
+    return OwnTables(heads, lines.select(*TABLE, *ROW_ORDER, "fields", *FIGURES))
+
+
 def own_tables(
     records: DataFrame, report: str, options: ReportOptions, only: Collection[str] | None = None
 ) -> OwnTables:
     """The report's tables, or ``only`` some, for each ``teacher_id`` among the staged records."""
+    tables = [_summaries(records, report, options, only)]
+    if report == Command.CLASS and (only is None or RAW_DATA in only):
+        tables.append(_raw_data(records))
+    return OwnTables(union_all(t.heads for t in tables), union_all(t.lines for t in tables))
+
+
+def _summaries(
+    records: DataFrame, report: str, options: ReportOptions, only: Collection[str] | None
+) -> OwnTables:
     parts = {
         name: build()
         for name, build in _parts(records, report, options).items()

@@ -40,15 +40,20 @@ def csv_pieces(tables: OwnTables) -> DataFrame:
 
     The header is a piece, and a long table has many, so that no row grows with a teacher's records.
     """
-    record = F.concat(F.array_join(F.transform("fields", csv_field), ","), F.lit("\n"))
-    lines = tables.lines.withColumns(
-        {
-            "text": F.repeat(record, F.col("table_rows").cast("int")),
-            "value_cells": F.col("table_rows") * (F.size("fields") - F.size("labels")),
-        }
-    )
-    pieces = text_pieces(lines.drop("fields"), ROW_ORDER, TABLE, ["table_rows", "value_cells"])
-    return pieces.union(tables.heads.select(*TABLE, F.lit(-1), record, F.lit(0), F.lit(0)))
+
+    def record(fields: Column) -> Column:
+        return F.concat(F.array_join(F.transform(fields, csv_field), ","), F.lit("\n"))
+
+    def text(line: Column) -> Column:
+        return F.repeat(record(F.concat(line.labels, line.cells)), line.table_rows.cast("int"))
+
+    cells = F.slice("fields", F.size("labels") + 1, F.size("fields"))
+    lines = tables.lines.select(*TABLE, *ROW_ORDER, cells.alias("cells"), "table_rows")
+    lines = lines.withColumn("value_cells", F.col("table_rows") * F.size("cells"))
+    order = [*ROW_ORDER, "cells", "table_rows"]
+    pieces = text_pieces(lines, order, TABLE, ["table_rows", "value_cells"], text)
+    header = record(F.col("fields"))
+    return pieces.union(tables.heads.select(*TABLE, F.lit(-1), header, F.lit(0), F.lit(0)))
 
 
 def _html_row(tag: str) -> Column:

@@ -24,6 +24,7 @@ from rollbook.sources.folders import stage
 _WHOLE, _SLICE = "_whole", "_slice"
 
 Direction = Callable[[Column], Column]
+Render = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -84,10 +85,13 @@ class Sequenced:
     def _add(self, rows: DataFrame, name: str, value: Column) -> Sequenced:
         return replace(self, _rows=rows.withColumn(name, value).drop("_carried"))
 
-    def _has_large_group(self) -> bool:
+    def _large_groups(self) -> DataFrame:
         limit = max_group_rows(self._rows.sparkSession)
         sizes = self._rows.groupBy(*self._group).agg(F.count("*").alias("_rows"))
-        return not sizes.where(F.col("_rows") > limit).isEmpty()
+        return sizes.where(F.col("_rows") > limit).drop("_rows")
+
+    def _has_large_group(self) -> bool:
+        return not self._large_groups().isEmpty()
 
     def _sliced(self) -> Sequenced:
         # The salt lets a long run of ties span slices. A retried task computes the same salt.
@@ -160,22 +164,40 @@ def expand_copies(rows: DataFrame, number: str, copies: str) -> DataFrame:
 
 
 def _concatenated(
-    rows: DataFrame, order: Sequence[str], within: Sequence[str], totals: Sequence[str]
+    rows: DataFrame,
+    order: Sequence[str],
+    within: Sequence[str],
+    totals: Sequence[str],
+    render: Render | None = None,
 ) -> DataFrame:
-    texts = F.sort_array(F.collect_list(F.struct(*order, "text")))["text"]
+    ordered = F.sort_array(F.collect_list(F.struct(*order) if render else F.struct(*order, "text")))
+    texts = F.transform(ordered, render) if render else ordered["text"]
     return rows.groupBy(*within).agg(F.array_join(texts, "").alias("text"), *sums(*totals))
 
 
 def text_pieces(
-    rows: DataFrame, order: Sequence[str], within: Sequence[str], totals: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    within: Sequence[str],
+    totals: Sequence[str] = (),
+    render: Render | None = None,
 ) -> DataFrame:
     """Each group's ``text``s joined in ``order``, nulls first, with the sums of ``totals``.
 
     A large group is sorted and joined by many tasks, and gives a numbered ``piece`` for each.
+    Every other group is shuffled once, and is piece 0. With ``render``, rows carry no ``text``:
+    it is made after the shuffle, from a struct of the ``order`` columns.
     """
-    ordered = in_sequence(rows, order, within, F.asc_nulls_first)
-    pieces = ordered._rows.withColumn("piece", F.col(_SLICE) if ordered._is_sliced else F.lit(0))
-    return _concatenated(pieces, order, [*within, "piece"], totals)
+    whole = _in_one_slice(rows, order, within, F.asc_nulls_first)
+    pieces = whole._rows
+    if whole._has_large_group():
+        groups, keys = stage(whole._large_groups()), whole._group
+        large = lookup_join(pieces, groups, keys, "left_semi", nullable=keys)
+        small = lookup_join(pieces, groups, keys, "left_anti", nullable=keys)
+        sliced = _in_one_slice(large, order, within, F.asc_nulls_first)._sliced()
+        pieces = small.unionByName(sliced._rows)
+    pieces = pieces.withColumn("piece", F.col(_SLICE))
+    return _concatenated(pieces, order, [*within, "piece"], totals, render)
 
 
 def whole_texts(pieces: DataFrame, within: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:

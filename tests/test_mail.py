@@ -16,12 +16,16 @@ from rollbook.mail import digests, queries
 from rollbook.mail.messages import queue_messages
 from rollbook.mail.notices import Notice, queue_notice
 from rollbook.mail.outbox import Outbox
+from rollbook.mail.own_tables import own_tables
 from rollbook.operators.pivot import value_columns, with_display_names, with_exact_headers
+from rollbook.operators.records import class_records
+from rollbook.operators.sequences import text_pieces, whole_texts
 from rollbook.plans.reports import build_report
 from rollbook.sources.bundles import published_bundles
+from rollbook.sources.folders import stage
 from rollbook.sources.stored import StoredTable
 from tests.schools import SMALL_SCHOOL, jan, untidy_school
-from tests.support import Stopped, assert_same_table, by_sql, rows_of, write_tables
+from tests.support import Stopped, assert_same_table, by_sql, physical_plan, rows_of, write_tables
 
 WEEK = ReportOptions(jan(14), manual_statuses=("Excused",))
 
@@ -294,3 +298,22 @@ def test_routing_faults_leave_out_teachers_who_are_gone(spark, school_dir):
         ("shared_address", 1, None, office, 1),
         ("shared_address", 2, None, office, 5),
     ]
+
+
+def test_raw_records_become_lines_without_a_join_or_a_shuffle(school):
+    records = stage(class_records(school(), *WEEK.window).selectExpr("1L AS teacher_id", "*"))
+    lines = own_tables(records, "class", WEEK).lines
+    raw_branch = physical_plan(lines).rpartition("\n   +- ")[2]
+    assert "raw_data" in raw_branch and "Exchange" not in raw_branch
+    assert lines.where("part = 'raw_data'").count() == records.count()
+
+
+def test_only_a_long_attachment_is_cut_into_pieces(spark_at_scale):
+    lines = spark_at_scale.range(300).selectExpr(
+        "if(id < 100, id, NULL) AS teacher_id", "id AS place", "concat(id, ';') AS text"
+    )
+    pieces = text_pieces(lines, ["place"], ["teacher_id"])
+    assert {row.teacher_id for row in pieces.collect() if row.piece > 0} == {None}
+    long = "".join(f"{number};" for number in range(100, 300))
+    expected = {number: f"{number};" for number in range(100)} | {None: long}
+    assert dict(rows_of(whole_texts(pieces, ["teacher_id"]))) == expected
