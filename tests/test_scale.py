@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollbook import ReportOptions, load_tables
+from rollbook.catalog import all_queries
 from rollbook.cli import main
 from rollbook.imports.queries import class_marks_upsert
 from rollbook.imports.store import SchoolStore
@@ -20,7 +21,7 @@ from rollbook.operators.sequences import in_sequence, text_pieces, whole_texts
 from rollbook.options import ALL_DATES
 from rollbook.session import MAX_GROUP_ROWS, TASK_ROWS
 from tests.schools import SMALL_SCHOOL, jan
-from tests.support import assert_same_table, frame, physical_plan
+from tests.support import assert_same_table, by_sql, frame, physical_plan
 
 
 @pytest.mark.parametrize("window", [ALL_DATES, ReportOptions("2024-02-18").window])
@@ -195,3 +196,26 @@ def test_many_bucketed_marks_stay_where_they_lie(small_tasks, school_dir, out_di
     days.explain("formatted")
     assert not re.search(r"\) Exchange\nInput .*class_id#.*status#", capsys.readouterr().out)
     assert_same_table(days, expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_mismatch_days",
+    ],
+)
+def test_a_whole_terms_marks_are_joined_in_enough_tasks(small_tasks, school_dir, monkeypatch, name):
+    plans, write_parquet = [], DataFrameWriter.parquet
+
+    def write_and_note_plan(writer, path):
+        plans.append(physical_plan(writer._df))
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+    strangers = [(student, 1, jan(8), 1, "Late", "") for student in range(1000, 31_000)]
+    source = school_dir(class_marks=[*SMALL_SCHOOL["class_marks"], *strangers])
+    result = all_queries()[name](small_tasks, source)
+    plans.append(physical_plan(result))
+    by_enrolment = r"hashpartitioning\(student_key#\d+L, class_id#\d+L, (\d+)\)"
+    assert max(map(int, re.findall(by_enrolment, "".join(plans)))) >= 12
+    assert_same_table(result, by_sql(source, name))
