@@ -205,6 +205,7 @@ def test_many_bucketed_marks_stay_where_they_lie(small_tasks, school_dir, out_di
         "advisor_mismatch_rates",
         "homeroom_class_agreement",
         "incomplete_class_registers",
+        "register_reminders",
     ],
 )
 def test_a_whole_terms_marks_are_joined_in_enough_tasks(small_tasks, school_dir, monkeypatch, name):
