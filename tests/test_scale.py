@@ -207,6 +207,7 @@ def test_many_bucketed_marks_stay_where_they_lie(small_tasks, school_dir, out_di
         "incomplete_class_registers",
         "register_reminders",
         "partial_day_patterns",
+        "mismatch_week_context",
     ],
 )
 def test_a_whole_terms_marks_are_joined_in_enough_tasks(small_tasks, school_dir, monkeypatch, name):
