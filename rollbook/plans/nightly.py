@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
-from rollbook.functions.dates import between_dates, date_literal
+from rollbook.functions.dates import date_literal
 from rollbook.imports.feeds import FEED_CHECKS, is_valid
 from rollbook.imports.merge import import_changes
 from rollbook.imports.store import SchoolStore
@@ -40,7 +40,9 @@ def _pending(feed: str, changes: DataFrame, ledger: StoredTable, window: ReportW
     """
     checked = FEED_CHECKS[feed](changes.where(F.to_date("changed_at") <= date_literal(window.end)))
     if "date" in checked.columns:
-        checked = checked.where(~is_valid() | between_dates(F.col("date"), *window[:2]))
+        # Valid dates sort as their text does, so the window's own changes need no check here.
+        in_window = F.col("date_text").between(str(window.start), str(window.end))
+        checked = checked.where(in_window | ~is_valid())
     if ledger.exists():
         checked = checked.join(ledger.read(), "change_id", "left_anti")
     return stage(checked.select(changes.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook import InvalidOption, ReportOptions, load_tables
 from rollbook.cli import main
-from rollbook.imports import queries
+from rollbook.imports import merge, queries
 from rollbook.imports.extract import extract_window
 from rollbook.imports.feeds import CHANGE_ORDER
 from rollbook.imports.history import student_history
@@ -86,6 +86,16 @@ def test_an_older_change_in_a_later_import_overwrites_nothing(spark, school, out
     assert rows_of(marks) == [(1, 1, jan(8), "Late", None), (1, 1, jan(9), "Newer", None)]
 
 
+def test_a_later_import_picks_its_winners_in_one_pass(spark, school, out_dir, monkeypatch):
+    first, second = ([homeroom_change(n, n, "2024-01-08", f"Status {n}")] for n in (9, 10))
+    store, staged, stage = SchoolStore(spark, out_dir, school()), [], merge.stage
+    import_changes(store, school(mark_feed=first), ["homeroom_marks"])
+    monkeypatch.setattr(merge, "stage", lambda rows: staged.append(rows) or stage(rows))
+    import_changes(store, school(mark_feed=second), ["homeroom_marks"])
+    marks = store.read("homeroom_marks").where("student_id = 1 AND date = '2024-01-08'")
+    assert len(staged) == 1 and rows_of(marks.select("status")) == [("Status 10",)]
+
+
 class StandInDatabase:
     """Serves tables as the school's database would."""
 
