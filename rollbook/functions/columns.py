@@ -17,3 +17,8 @@ def named(name: str) -> Column:
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array. Unlike ``lit``, it takes no longer to plan for thousands of texts."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def row_in_task() -> Column:
+    """A row's place among those of its task, from 0: the lower 33 bits of its increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

@@ -10,18 +10,21 @@ import math
 import operator
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import named
-from rollbook.session import max_group_rows, shuffle_partitions, task_rows
+from rollbook.functions.columns import named, row_in_task
+from rollbook.session import max_group_rows, shuffle_partitions, task_rows, unbuffered_partitions
 
 _SAMPLE_FRACTION = 0.01
 # Any further keys hold under 0.1% of the rows each, and are joined without salt.
 _HOTTEST_KEYS = 1000
 # The rows of so many tasks do no harm even if Spark gives them all to one.
 _FEW_TASKS = 4
+# A join's task holds a row once to sort it, and once more to count it.
+_TIMES_HELD_IN_JOIN = 2
 
 
 def fits_broadcast(*tables: DataFrame) -> bool:
@@ -74,18 +77,38 @@ def lookup_join(
     return _equi_join(rows, lookup, keys, how, nullable, _as_expression)
 
 
-def _size_and_hot_hashes(rows: DataFrame, key_hash: Column) -> tuple[float, list[int]]:
-    """By a sample: the number of rows, or 0 if too few to hold a hot key, and the hot keys."""
-    counts = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, 0).rollup("key").count()
-    hot = counts.where(F.col("count") > max_group_rows(rows.sparkSession) * _SAMPLE_FRACTION)
-    sampled = dict(hot.orderBy(F.desc("count")).take(_HOTTEST_KEYS + 1))
-    return sampled.pop(None, 0) / _SAMPLE_FRACTION, list(sampled)
+class _Sample(NamedTuple):
+    rows: float
+    most_in_a_task: int
+    hot_hashes: list[int]
 
 
-def _tasks_for(spark: SparkSession, rows: float) -> int | None:
-    """Enough tasks for so many rows. None where they are few enough for Spark to choose."""
-    needed = math.ceil(rows / task_rows(spark))
-    return max(needed, shuffle_partitions(spark)) if needed > _FEW_TASKS else None
+def _sampled(rows: DataFrame, key_hash: Column) -> _Sample:
+    """Estimate how the rows lie. Rows that are too few to hold a hot key count as none."""
+    sample = rows.select(key_hash.alias("key"), row_in_task().alias("place"))
+    keys = sample.sample(_SAMPLE_FRACTION, 0).rollup("key")
+    counts = keys.agg(F.count("*").alias("sampled"), F.max("place").alias("place"))
+    hot = counts.where(F.col("sampled") > max_group_rows(rows.sparkSession) * _SAMPLE_FRACTION)
+    hottest = hot.orderBy(F.desc("sampled")).take(_HOTTEST_KEYS + 1)
+    found = {key: (sampled, place + 1) for key, sampled, place in hottest}
+    sampled, most_in_a_task = found.pop(None, (0, 0))
+    return _Sample(sampled / _SAMPLE_FRACTION, most_in_a_task, list(found))
+
+
+def _tasks_for(spark: SparkSession, sample: _Sample) -> int | None:
+    """Enough tasks for so many rows. None where they are few enough for Spark to choose.
+
+    Beyond the :func:`unbuffered_partitions`, every task that reads rows holds all of them. The
+    join goes that far only where its own tasks would otherwise hold even more.
+    """
+    needed = math.ceil(sample.rows / task_rows(spark))
+    if needed <= _FEW_TASKS:
+        return None
+    fewest, unbuffered = shuffle_partitions(spark), unbuffered_partitions(spark)
+    readers_hold_more = sample.most_in_a_task * unbuffered > sample.rows * _TIMES_HELD_IN_JOIN
+    if fewest <= unbuffered < needed and readers_hold_more:
+        return unbuffered
+    return max(needed, fewest)
 
 
 def marks_join(
@@ -108,8 +131,8 @@ def marks_join(
     if marks.isStreaming or fits_broadcast(lookup):
         return _equi_join(marks, lookup, keys, how, nullable)
     key_hash = F.xxhash64(*(named(key).cast(marks.schema[key].dataType) for key in keys))
-    size, hot = _size_and_hot_hashes(marks, key_hash)
-    tasks = _tasks_for(marks.sparkSession, size)
+    sample = _sampled(marks, key_hash)
+    hot, tasks = sample.hot_hashes, _tasks_for(marks.sparkSession, sample)
     if not hot:
         return _equi_join(marks, lookup, keys, how, nullable, tasks=tasks)
     ways = F.when(key_hash.isin(hot), shuffle_partitions(marks.sparkSession)).otherwise(1)

@@ -55,10 +55,15 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def task_rows(spark: SparkSession) -> int:
-    """About how many marks one task of a join is given at most, however well they compress."""
+    """About how many marks one task of a join should be given, however well they compress."""
     return int(spark.conf.get(TASK_ROWS, "500000"))
 
 
+def unbuffered_partitions(spark: SparkSession) -> int:
+    """The widest shuffle that a task writes row by row, without first sorting them in memory."""
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def run_together(
     spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]], at_once: int = 8
 ) -> dict[Key, Result]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
-from rollbook.functions.columns import named
+from rollbook.functions.columns import named, row_in_task
 from rollbook.functions.text import csv_quoted, spreadsheet_text
 
 # Spark's defaults would escape quotes with a backslash, trim white space and lose NULs.
@@ -21,9 +21,6 @@ _PLAIN_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# monotonically_increasing_id() counts a task's rows in its lower 33 bits.
-_ROW_IN_TASK_MASK = (1 << 33) - 1
-
 
 def csv_export(table: DataFrame, path: str) -> None:
     """Write plain CSV to a new folder, quoting only the fields that need it."""
@@ -78,7 +75,7 @@ def spreadsheet_csv(
     if table.isEmpty():
         lines = table.sparkSession.range(1, numPartitions=1).select(F.lit(header))
     else:
-        opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
+        opens_file = row_in_task() == 0
         record = spreadsheet_record(table.schema, text_columns, tail)
         lines = table.select(F.concat_ws("\n", F.when(opens_file, header), record))
     lines.write.option("maxRecordsPerFile", 0).text(path)

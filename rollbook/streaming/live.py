@@ -109,6 +109,15 @@ def fold_into(
 def add_counts(
     table: StoredTable, counts: DataFrame, keys: Sequence[str], batch_id: int
 ) -> list[str]:
-    """Add a batch's counts to the stored ones, exactly once; return the dates touched."""
-    totals = sums(*(column for column in counts.columns if column not in keys))
-    return fold_into(table, counts, lambda rows: rows.groupBy(*keys).agg(*totals), batch_id)
+    """Add a batch's counts, a row per key, to the stored ones exactly once; return their dates.
+
+    The first batch holds the whole backlog. It has nothing to be added to, and is stored as it is.
+    """
+    values = [column for column in counts.columns if column not in keys]
+
+    def totals(rows: DataFrame) -> DataFrame:
+        if not table.exists():
+            return rows.select(*keys, *values)
+        return rows.groupBy(*keys).agg(*sums(*values))
+
+    return fold_into(table, counts, totals, batch_id)

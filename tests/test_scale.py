@@ -20,6 +20,8 @@ from rollbook.operators.records import class_records, homeroom_records, reportab
 from rollbook.operators.sequences import in_sequence, text_pieces, whole_texts
 from rollbook.options import ALL_DATES
 from rollbook.session import MAX_GROUP_ROWS, TASK_ROWS
+from rollbook.sources.stored import StoredTable
+from rollbook.streaming.live import add_counts
 from tests.schools import SMALL_SCHOOL, jan
 from tests.support import assert_same_table, by_sql, frame, physical_plan
 
@@ -225,3 +227,59 @@ def test_a_whole_terms_marks_are_joined_in_enough_tasks(small_tasks, school_dir,
     by_enrolment = r"hashpartitioning\(student_key#\d+L, class_id#\d+L, (\d+)\)"
     assert max(map(int, re.findall(by_enrolment, "".join(plans)))) >= 12
     assert_same_table(result, by_sql(source, name))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every Parquet table that the test writes."""
+    plans, write_parquet = [], DataFrameWriter.parquet
+
+    def write_and_note_plan(writer, path):
+        plans.append(physical_plan(writer._df))
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "readers, partitions, tasks",
+    [(2, 8, [200]), (150, 8, range(250, 350)), (2, 201, range(250, 350))],
+)
+def test_a_join_is_wider_than_readers_can_stream_only_where_that_holds_less(
+    small_tasks, readers, partitions, tasks
+):
+    small_tasks.conf.set(TASK_ROWS, "1000")
+    small_tasks.conf.set("spark.sql.shuffle.partitions", partitions)
+    marks = small_tasks.range(300_000, numPartitions=readers).selectExpr("id % 50000 AS key")
+    joined = marks_join(marks, small_tasks.range(50_000).selectExpr("id AS key"), ["key"])
+    (width,) = re.findall(r"hashpartitioning\(key#\d+L, (\d+)\)", physical_plan(joined))
+    assert int(width) in tasks
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_mismatch_days",
+    ],
+)
+def test_no_task_buffers_all_the_marks_that_it_reads(small_tasks, school_dir, written_plans, name):
+    small_tasks.conf.set(TASK_ROWS, "100")
+    strangers = [(student, 1, jan(8), 1, "Late", "") for student in range(1000, 31_000)]
+    source = school_dir(class_marks=[*SMALL_SCHOOL["class_marks"], *strangers])
+    result = all_queries()[name](small_tasks, source)
+    plans = "".join([*written_plans, physical_plan(result)])
+    widths = re.findall(r"hashpartitioning\(student_key#\d+L, class_id#\d+L, (\d+)\)", plans)
+    assert max(map(int, widths)) == 200
+    assert_same_table(result, by_sql(source, name))
+
+
+def test_a_streams_backlog_is_not_counted_a_second_time(spark, out_dir, written_plans):
+    layout = "student_id string, date date, marks bigint"
+    counts = frame(spark, [("a", jan(8), 2), (None, jan(9), 1)], layout)
+    table = StoredTable(spark, out_dir, "date", counts.schema)
+    add_counts(table, counts, ["student_id", "date"], 0)
+    assert len(written_plans) == 1 and "Aggregate" not in written_plans[0]
+    for batch_id in (0, 1, 1):
+        add_counts(table, counts, ["student_id", "date"], batch_id)
+    assert_same_table(table.read(), frame(spark, [("a", jan(8), 4), (None, jan(9), 2)], layout))
