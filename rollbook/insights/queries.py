@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.imports.history import daily_placements
 from rollbook.insights import agreement, cohorts, dated, estimates, lessons, students
+from rollbook.operators.joins import sized_shuffles
 from rollbook.operators.records import absence_split, class_records, homeroom_records, marked_days
 from rollbook.sources.tables import load_tables
 
@@ -85,8 +86,9 @@ def homeroom_class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def advisor_mismatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each advisor's homeroom marks disagree with class marks."""
     tables = load_tables(spark, data_dir)
-    homeroom = homeroom_records(tables, extra=["advisor_id"])
-    return agreement.advisor_mismatch_rates(homeroom, class_records(tables), tables["teachers"])
+    with sized_shuffles(tables["homeroom_marks"], tables["class_marks"]) as finish:
+        homeroom, classes = homeroom_records(tables, extra=["advisor_id"]), class_records(tables)
+        return finish(agreement.advisor_mismatch_rates(homeroom, classes, tables["teachers"]))
 
 
 def homeroom_counts_dated_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 Adaptive execution splits a key that is large in bytes, given a :func:`lookup_join`. Copies of one
 row compress to almost nothing and escape it, so joins of raw marks count rows: :func:`marks_join`.
+The shuffles that follow such a join are sized by rows too: :func:`sized_shuffles`.
 """
 
 from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,7 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named, row_in_task
-from rollbook.session import max_group_rows, shuffle_partitions, task_rows, unbuffered_partitions
+from rollbook.session import (
+    max_group_rows,
+    overridden,
+    shuffle_partitions,
+    task_rows,
+    unbuffered_partitions,
+)
+from rollbook.sources.folders import stage
 
 _SAMPLE_FRACTION = 0.01
 # Any further keys hold under 0.1% of the rows each, and are joined without salt.
@@ -25,6 +34,12 @@ _HOTTEST_KEYS = 1000
 _FEW_TASKS = 4
 # A join's task holds a row once to sort it, and once more to count it.
 _TIMES_HELD_IN_JOIN = 2
+# About what a mark, or its tally, takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 16
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGED_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_LEAST_PARTITION_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def fits_broadcast(*tables: DataFrame) -> bool:
@@ -142,6 +157,40 @@ def marks_join(
     return joined.drop("_salt")
 
 
+def _counted(rows: DataFrame) -> _Sample:
+    """How many rows there are, and how they lie. No column is read unless a filter needs it."""
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    total, most_in_a_task = tasks.agg(F.sum("count"), F.max("count")).first()
+    return _Sample(total or 0, most_in_a_task or 0, [])
+
+
+@contextmanager
+def sized_shuffles(*registers: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give each shuffle of the block as many tasks as a :func:`marks_join` of the largest register.
+
+    Spark spreads an aggregate over a fixed number of tasks, so that each holds ever more days or
+    lessons as the marks grow. A repartition would leave a hot key to one task. Here every task
+    still combines its own rows first, and adaptive execution merges the partitions that are small.
+
+    Yields a function to pass the block's result through. A shuffle takes its width when it runs,
+    so the result is staged, unless the marks are few enough for the session's own settings.
+    """
+    spark = registers[0].sparkSession
+    large = (marks for marks in registers if not fits_broadcast(marks))
+    tasks = max((_tasks_for(spark, _counted(marks)) or 0 for marks in large), default=0)
+    if not tasks:
+        yield lambda rows: rows
+        return
+    task_bytes = task_rows(spark) * _SHUFFLED_ROW_BYTES
+    settings = {
+        _INITIAL_PARTITIONS: max(tasks, int(spark.conf.get(_INITIAL_PARTITIONS, None) or 0)),
+        _MERGED_PARTITION_BYTES: task_bytes,
+        _LEAST_PARTITION_BYTES: task_bytes // 8,
+    }
+    with overridden(spark, settings):
+        yield stage
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, whose columns are matched by name."""
     return reduce(lambda left, right: left.unionByName(right), tables)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import week_start
 from rollbook.functions.text import status_note
 from rollbook.operators import breakdowns, calendar, counts, grids, reconcile, records
-from rollbook.operators.joins import union_all
+from rollbook.operators.joins import sized_shuffles, union_all
 from rollbook.options import ABSENT, EXCUSED, LATE, PRESENT, SUSPENDED
 from rollbook.session import run_together
 from rollbook.sources.csv_files import csv_export, read_csv
@@ -150,8 +150,10 @@ def class_non_presents(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def daily_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student and day, the absent and the other marks in homeroom and in classes."""
-    homeroom, classes = homeroom_records(spark, data_dir), class_records(spark, data_dir)
-    return reconcile.daily_backbone(homeroom, classes)
+    tables = load_tables(spark, data_dir)
+    with sized_shuffles(tables["homeroom_marks"], tables["class_marks"]) as finish:
+        homeroom, classes = records.homeroom_records(tables), records.class_records(tables)
+        return finish(reconcile.daily_backbone(homeroom, classes))
 
 
 def _contradicting_lessons(spark: SparkSession, data_dir: str, rule: reconcile.Rule) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -33,6 +35,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overrides_lock = threading.Lock()
+_overrides: set[tuple[SparkSession, str]] = set()
+
 
 def session_builder(app_name: str = "rollbook") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and sizing are the cluster's to choose."""
@@ -64,6 +69,31 @@ def unbuffered_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change the session's settings until the block ends.
+
+    A setting belongs to the first open block that changed it, so blocks may end in any order.
+    """
+    before: dict[str, str | None] = {}
+    try:
+        with _overrides_lock:
+            for key, value in settings.items():
+                if (spark, key) not in _overrides:
+                    before[key] = spark.conf.get(key, None)
+                    _overrides.add((spark, key))
+                    spark.conf.set(key, value)
+        yield
+    finally:
+        with _overrides_lock:
+            for key, former in before.items():
+                _overrides.discard((spark, key))
+                if former is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, former)
+
+
 def run_together(
     spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]], at_once: int = 8
 ) -> dict[Key, Result]:

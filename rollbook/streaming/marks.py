@@ -13,6 +13,7 @@ from rollbook.functions.dates import week_start
 from rollbook.functions.statuses import is_absent
 from rollbook.operators.breakdowns import CLASS_STATUS_BREAKDOWN
 from rollbook.operators.counts import chosen_status_counts
+from rollbook.operators.joins import sized_shuffles
 from rollbook.operators.reconcile import daily_backbone, mismatch_days
 from rollbook.operators.records import STUDENT_COLUMNS, STUDENT_DAY, class_records, homeroom_records
 from rollbook.options import ABSENT, LATE, PRESENT, WorkWeek
@@ -112,7 +113,8 @@ def flagged_days(
     flags = StoredTable(spark, f"{out_dir}/flagged_days", "date", mismatch_days(backbone).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dates = add_counts(days, count(batch), STUDENT_DAY, batch_id)
+        with sized_shuffles(batch):
+            dates = add_counts(days, count(batch), STUDENT_DAY, batch_id)
         flags.replace(mismatch_days(days.read(dates)), dates, batch_id)
 
     return LiveTable(_without_notes(both), flags, apply)

@@ -14,16 +14,16 @@ from rollbook.cli import main
 from rollbook.imports.queries import class_marks_upsert
 from rollbook.imports.store import SchoolStore
 from rollbook.operators.counts import status_counts
-from rollbook.operators.joins import lookup_join, marks_join
+from rollbook.operators.joins import lookup_join, marks_join, sized_shuffles
 from rollbook.operators.reconcile import daily_backbone, flagged_days
 from rollbook.operators.records import class_records, homeroom_records, reportable_enrolments
 from rollbook.operators.sequences import in_sequence, text_pieces, whole_texts
 from rollbook.options import ALL_DATES
-from rollbook.session import MAX_GROUP_ROWS, TASK_ROWS
+from rollbook.session import MAX_GROUP_ROWS, TASK_ROWS, overridden
 from rollbook.sources.stored import StoredTable
 from rollbook.streaming.live import add_counts
 from tests.schools import SMALL_SCHOOL, jan
-from tests.support import assert_same_table, by_sql, frame, physical_plan
+from tests.support import Stopped, assert_same_table, by_sql, frame, physical_plan
 
 
 @pytest.mark.parametrize("window", [ALL_DATES, ReportOptions("2024-02-18").window])
@@ -280,6 +280,58 @@ def test_no_task_buffers_all_the_marks_that_it_reads(small_tasks, school_dir, wr
     assert_same_table(result, by_sql(source, name))
 
 
+@pytest.mark.parametrize("rows", [40_000, 120_000])
+def test_a_tasks_share_of_an_aggregate_does_not_grow_with_the_marks(small_tasks, rows):
+    marks = small_tasks.range(rows, numPartitions=8).selectExpr("xxhash64(id) AS key")
+    with sized_shuffles(marks) as finish:
+        groups = finish(marks.groupBy("key").count().withColumn("task", F.spark_partition_id()))
+    sizes = [size for _, size in groups.groupBy("task").count().collect()]
+    assert sum(sizes) == rows and max(sizes) <= 4000
+
+
+def test_a_result_of_few_marks_is_not_staged(small_tasks):
+    for marks in (small_tasks.range(0), small_tasks.range(5000)):
+        with sized_shuffles(marks) as finish:
+            assert finish(marks) is marks
+
+
+def test_a_job_that_stops_leaves_the_sessions_shuffles_as_they_were(small_tasks):
+    small_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "3m")
+    before = small_tasks.conf.getAll
+    with pytest.raises(Stopped), sized_shuffles(small_tasks.range(40_000)):
+        assert small_tasks.conf.getAll != before
+        raise Stopped
+    assert small_tasks.conf.getAll == before
+
+
+def test_overlapping_jobs_restore_a_setting_in_whichever_order_they_end(small_tasks):
+    jobs = [overridden(small_tasks, {TASK_ROWS: rows}) for rows in (1, 2)]
+    for job in jobs:
+        job.__enter__()
+    for job in jobs:
+        job.__exit__(None, None, None)
+    assert small_tasks.conf.get(TASK_ROWS) == "2000"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "advisor_mismatch_rates",
+        "daily_backbone",
+    ],
+)
+def test_the_shuffles_after_a_join_widen_with_the_marks(
+    small_tasks, school_dir, written_plans, name
+):
+    strangers = [(student, 1, jan(8), 1, "Late", "") for student in range(1000, 31_000)]
+    source = school_dir(class_marks=[*SMALL_SCHOOL["class_marks"], *strangers])
+    result = all_queries()[name](small_tasks, source)
+    plans = "".join([*written_plans, physical_plan(result)])
+    widths = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ENSURE_REQUIREMENTS", plans)
+    assert min(map(int, widths)) >= 12
+    assert_same_table(result, by_sql(source, name))
+
+
 def test_a_streams_backlog_is_not_counted_a_second_time(spark, out_dir, written_plans):
     layout = "student_id string, date date, marks bigint"
     counts = frame(spark, [("a", jan(8), 2), (None, jan(9), 1)], layout)
