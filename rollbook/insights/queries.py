@@ -80,7 +80,9 @@ def absence_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def homeroom_class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What class teachers marked for each homeroom status."""
     tables = load_tables(spark, data_dir)
-    return agreement.homeroom_class_agreement(homeroom_records(tables), class_records(tables))
+    with sized_shuffles(tables["homeroom_marks"], tables["class_marks"]) as finish:
+        homeroom, classes = homeroom_records(tables), class_records(tables)
+        return finish(agreement.homeroom_class_agreement(homeroom, classes))
 
 
 def advisor_mismatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
