@@ -11,7 +11,7 @@ from rollbook.functions.bits import bit_of, block_of
 from rollbook.functions.dates import day_name
 from rollbook.functions.statuses import has_status, sums
 from rollbook.operators.calendar import marked_period, roster_days
-from rollbook.operators.joins import marks_join
+from rollbook.operators.joins import marks_join, sized_shuffles
 from rollbook.operators.records import (
     ENROLMENT,
     LESSON,
@@ -95,8 +95,8 @@ def homeroom_work_weeks(tables: Tables, absent_words: Sequence[str] = (ABSENT, A
     return advisors.withColumns({"work_week": work_week, "absent_status": commonest}).drop(*uses)
 
 
-def incomplete_class_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
-    """The lessons whose register was started but leaves enrolled students without a status.
+def _class_registers(tables: Tables, work_week: str) -> DataFrame:
+    """How many students each lesson has ``enrolled``, ``marked`` and ``unmarked``.
 
     Each class numbers its students' seats, so that a lesson's marked students are a few bits.
     """
@@ -113,5 +113,10 @@ def incomplete_class_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI
         .agg(F.sum(F.bit_count("seats")).alias("marked"))
     )
     unmarked = (F.col("enrolled") - F.col("marked")).alias("unmarked")
-    registers = lessons.join(sizes, "class_id").select(*LESSON, "enrolled", "marked", unmarked)
-    return registers.where(F.col("unmarked") > 0)
+    return lessons.join(sizes, "class_id").select(*LESSON, "enrolled", "marked", unmarked)
+
+
+def incomplete_class_registers(tables: Tables, work_week: str = WorkWeek.MON_FRI) -> DataFrame:
+    """The lessons whose register was started but leaves enrolled students without a status."""
+    with sized_shuffles(tables["class_marks"]) as finish:
+        return finish(_class_registers(tables, work_week).where(F.col("unmarked") > 0))
