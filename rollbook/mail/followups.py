@@ -9,7 +9,7 @@ from rollbook.audits.registers import incomplete_class_registers
 from rollbook.functions.dates import week_start
 from rollbook.functions.statuses import sums
 from rollbook.mail.addresses import teachers_of_classes, with_recipients
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import lookup_join, sized_shuffles
 from rollbook.operators.reconcile import FLAGGED_DAY, disagreeing_registers
 from rollbook.options import ABSENT, ALL_DATES, ReportWindow, WorkWeek
 from rollbook.sources.tables import Tables
@@ -43,18 +43,19 @@ def register_reminders(tables: Tables, work_week: str = WorkWeek.MON_FRI) -> Dat
     Co-teachers are each reminded of a shared lesson. Classes without a teacher share a row whose
     ``teacher_id`` is null.
     """
-    by_class = (
-        incomplete_class_registers(tables, work_week)
-        .groupBy("class_id", week_start("date", work_week).alias("week_start"))
-        .agg(F.count("*").alias("lessons"), *sums("unmarked"), F.min("date").alias("date"))
-    )
-    by_teacher = (
-        lookup_join(by_class, teachers_of_classes(tables), ["class_id"], "left")
-        .groupBy("week_start", "teacher_id")
-        .agg(
-            F.count("*").alias("class_count"),
-            *sums("lessons", "unmarked"),
-            F.min("date").alias("first_date"),
+    with sized_shuffles(tables["class_marks"]) as finish:
+        by_class = (
+            incomplete_class_registers(tables, work_week)
+            .groupBy("class_id", week_start("date", work_week).alias("week_start"))
+            .agg(F.count("*").alias("lessons"), *sums("unmarked"), F.min("date").alias("date"))
         )
-    )
-    return with_recipients(by_teacher, tables["teacher_contacts"])
+        by_teacher = (
+            lookup_join(by_class, teachers_of_classes(tables), ["class_id"], "left")
+            .groupBy("week_start", "teacher_id")
+            .agg(
+                F.count("*").alias("class_count"),
+                *sums("lessons", "unmarked"),
+                F.min("date").alias("first_date"),
+            )
+        )
+        return finish(with_recipients(by_teacher, tables["teacher_contacts"]))
