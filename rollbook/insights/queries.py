@@ -49,7 +49,9 @@ def top_absentees_by_year_group(spark: SparkSession, data_dir: str) -> DataFrame
 
 def partial_day_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whole-day absence from coming late, leaving early and scattered missed periods."""
-    return students.partial_day_patterns(class_records(load_tables(spark, data_dir)))
+    tables = load_tables(spark, data_dir)
+    with sized_shuffles(tables["class_marks"]) as finish:
+        return finish(students.partial_day_patterns(class_records(tables)))
 
 
 def weekly_grade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
