@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.mail import addresses, digests, followups
 from rollbook.mail.messages import queue_messages
+from rollbook.operators.joins import sized_shuffles
 from rollbook.options import Command, ReportOptions
 from rollbook.plans.queries import STORED_WEEK
 from rollbook.sources.folders import scratch_space, work_folder
@@ -89,8 +90,9 @@ def homeroom_report_messages(
 def mismatch_followups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return who must check each disagreement of the term, with their addresses."""
     table = StoredTable(spark, f"{_output(spark, out_dir)}/followups")
-    with scratch_space(spark):
-        table.replace(followups.mismatch_followups(load_tables(spark, data_dir)))
+    tables = load_tables(spark, data_dir)
+    with scratch_space(spark), sized_shuffles(tables["homeroom_marks"], tables["class_marks"]):
+        table.replace(followups.mismatch_followups(tables))
     return table.read()
 
 

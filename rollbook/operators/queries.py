@@ -157,8 +157,10 @@ def daily_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contradicting_lessons(spark: SparkSession, data_dir: str, rule: reconcile.Rule) -> DataFrame:
-    found = reconcile.contradicting_lessons(load_tables(spark, data_dir), rules=[rule])
-    lessons = reconcile.class_index(found)
+    tables = load_tables(spark, data_dir)
+    with sized_shuffles(tables["homeroom_marks"], tables["class_marks"]) as finish:
+        found = reconcile.contradicting_lessons(tables, rules=[rule])
+        lessons = finish(reconcile.class_index(found))
     text = status_note(F.col("status"), F.col("note")).alias("status_note")
     return lessons.select(*reconcile.day_columns(rule), "slot_no", "class_name", text)
 
@@ -175,9 +177,11 @@ def in_homeroom_but_absent_from_class(spark: SparkSession, data_dir: str) -> Dat
 
 def mismatch_week_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each disagreeing day, beside all the student's like homeroom entries of that week."""
-    days = reconcile.flagged_days(load_tables(spark, data_dir))
-    homeroom = homeroom_records(spark, data_dir)
-    return reconcile.mismatch_homeroom_context(days, homeroom, same=week_start("date")).select(
+    tables = load_tables(spark, data_dir)
+    with sized_shuffles(tables["homeroom_marks"], tables["class_marks"]) as finish:
+        days, homeroom = reconcile.flagged_days(tables), records.homeroom_records(tables)
+        shown = finish(reconcile.mismatch_homeroom_context(days, homeroom, same=week_start("date")))
+    return shown.select(
         "report",
         "date",
         "student_id",

@@ -322,6 +322,9 @@ def test_overlapping_jobs_restore_a_setting_in_whichever_order_they_end(small_ta
         "incomplete_class_registers",
         "register_reminders",
         "partial_day_patterns",
+        "mismatch_week_context",
+        "in_homeroom_but_absent_from_class",
+        "mismatch_followups",
     ],
 )
 def test_the_shuffles_after_a_join_widen_with_the_marks(
